@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_FIELD = "_end"
+INTACT = "_intact"
+
+_END = "_end"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
 _INTEGER_LIST = r"\A[ \t\r\n]*\[[-0-9, \t\r\n]*\][ \t\r\n]*\z"
 
 
@@ -14,26 +24,51 @@ def json_struct(line: Column, fields: dict[str, str]) -> Column:
     """The named `fields` of a line that is exactly one JSON object; null for any other line.
 
     A field of type `string` takes any value, as JSON text if need be. One of type `variant` keeps
-    the kind of its value, so that callers can tell the number 7 from the text "7".
+    the kind of its value, so that callers can tell the number 7 from the text "7". An added field
+    `INTACT` is false if some value could not be held in its type.
     """
     declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    return _only_object(line, f"struct<{declared}, {_END_FIELD}: string>")
+    return _only_object(
+        line,
+        f"struct<{declared}, {_END}: string>",
+        lambda record, intact: record.withField(INTACT, intact),
+    )
 
 
-def json_map(line: Column, value_type: str) -> Column:
-    """All fields, in order and with repeats, of a line that is exactly one JSON object."""
-    return _only_object(line, f"map<string, {value_type}>")
+def json_names(line: Column) -> Column:
+    """The distinct top-level names of a line that is exactly one JSON object; else null."""
+    return _only_object(
+        line, "map<string, string>", lambda record, _: F.array_distinct(F.map_keys(record))
+    )
 
 
-def json_kind(value: Column, text: Column) -> Column:
-    """null, string, boolean, array, object, integer or number, for one value read both ways.
+def json_fields(line: Column) -> Column:
+    """`json_names`, each with the kind of its last value.
 
-    Only the variant `value` knows a string from its look-alikes, and only the `text` knows 1.0
-    from 1.
+    The kinds are null, string, boolean, array, object, integer (a number written without fraction
+    or exponent) and number. Strings are emptied first, so that none passes for another kind.
     """
+    emptied = F.regexp_replace(line, _NAME_OR_STRING, "$1$2$3")
+    last_first = F.reverse(F.map_entries(F.from_json(emptied, "map<string, string>")))
+
+    def describe(entries: Column, name: Column) -> Column:
+        place = F.array_position(entries["key"], name).cast("int")
+        return F.struct(name, _kind_of(F.try_element_at(entries, place)["value"]))
+
+    return _let(
+        last_first, lambda entries: F.transform(json_names(line), lambda n: describe(entries, n))
+    )
+
+
+def json_integers(text: Column) -> Column:
+    """The items of a JSON list that holds only integers; null for any other text."""
+    return F.when(text.rlike(_INTEGER_LIST), F.from_json(text, "array<bigint>"))
+
+
+def _kind_of(text: Column) -> Column:
     return (
         F.when(text.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(text == "", "string")
         .when(text.isin("true", "false"), "boolean")
         .when(text.startswith("["), "array")
         .when(text.startswith("{"), "object")
@@ -42,23 +77,23 @@ def json_kind(value: Column, text: Column) -> Column:
     )
 
 
-def json_integers(text: Column) -> Column:
-    """The items of a JSON list that holds only integers; null for any other text."""
-    return F.when(text.rlike(_INTEGER_LIST), F.from_json(text, "array<bigint>"))
-
-
-def _only_object(line: Column, object_type: str) -> Column:
+def _only_object(line: Column, kind: str, use: Callable[[Column, Column], Column]) -> Column:
     """Spark stops reading after a first complete value, so `{"id": 1} junk` would pass.
 
     The line is therefore parsed as the first item of a list. It is exactly one object only if the
     second and last item is the end mark, which holds the line's own hash and so cannot be faked.
     """
     mark = F.xxhash64(line).cast("string")
-    listed = F.concat(F.lit("["), line, F.lit(f',{{"{_END_FIELD}":"'), mark, F.lit('"}]'))
+    listed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]}'))
+
+    def use_if_alone(parsed: Column) -> Column:
+        items = parsed["items"]
+        alone = (F.size(items) == 2) & (F.get(items, 1)[_END] == mark)
+        return F.when(alone, use(F.get(items, 0), parsed["fault"].isNull()))
+
+    return _let(F.from_json(listed, f"items array<{kind}>, fault string", _STRICT), use_if_alone)
 
-    def first_if_alone(items: Column) -> Column:
-        ends_on_mark = F.get(items, 1)[_END_FIELD].cast("string") == mark
-        return F.when((F.size(items) == 2) & ends_on_mark, F.get(items, 0))
 
-    parsed_once = F.array(F.from_json(listed, f"array<{object_type}>", _STRICT))
-    return F.transform(parsed_once, first_if_alone)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -55,6 +55,15 @@ class Member(NamedTuple):
             pass
 
 
+class _ArchiveFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """`zipfile` probes before the start of short files and expects an `OSError` for it."""
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise io.UnsupportedOperation(str(error)) from error
+
+
 def is_gzip(file_name: str) -> bool:
     return file_name.endswith(".gz")
 
@@ -68,7 +77,7 @@ def open_members(uri: str, file_name: str) -> Iterator[list[Member]]:
     """
     files, path = task_files(uri)
     try:
-        with io.BufferedReader(files.open_input_file(path), _CHUNK_BYTES) as file:
+        with _ArchiveFile(files.open_input_file(path), _CHUNK_BYTES) as file:
             if not file.peek(1):
                 raise EOFError("empty file")
             if is_gzip(file_name):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.strict_json import json_kind, json_map
+from reelmood.functions.strict_json import json_fields, json_names
 from reelmood.operators.frames import evaluate_once, ranked_within
 from reelmood.operators.joins import skew_join
 from reelmood.schemas import JSON_SOURCES, TSV_SOURCES
@@ -19,17 +19,9 @@ def infer_fields(feed_lines: DataFrame) -> DataFrame:
     Unlike Spark's own inference this reports a conflict as 'mixed' instead of widening it to text,
     and it counts each field, so rare and misspelt ones stand out.
     """
-    line = F.col("line")
-    objects = evaluate_once(_lines_of(feed_lines, JSON_SOURCES), "texts", json_map(line, "string"))
-    objects = evaluate_once(objects, "values", F.map_values(json_map(line, "variant")))
-    names, texts = F.map_keys("texts"), F.map_values("texts")
-
-    def describe(name):
-        last = F.size(names) - F.array_position(F.reverse(names), name).cast("int")
-        kind = json_kind(F.get("values", last), F.get(texts, last))
-        return F.struct(name.alias("field_name"), kind.alias("kind"))
-
-    fields = objects.select("source", F.inline(F.transform(F.array_distinct(names), describe)))
+    fields = _lines_of(feed_lines, JSON_SOURCES).select(
+        "source", F.inline(json_fields(F.col("line"))).alias("field_name", "kind")
+    )
     per_kind = fields.groupBy("source", "field_name", "kind").agg(F.count("*").alias("rows"))
     kinds = F.sort_array(F.collect_set(F.nullif("kind", F.lit("null"))))
     inferred = (
@@ -47,10 +39,8 @@ def infer_fields(feed_lines: DataFrame) -> DataFrame:
 def preview(feed_lines: DataFrame, records: int = 5) -> DataFrame:
     """Each source's first well-formed records, with the field names that the files give."""
     place = ["source", "file_name", "line_no"]
-    names = F.array_distinct(F.map_keys(json_map(F.col("line"), "string")))
-    objects = evaluate_once(_lines_of(feed_lines, JSON_SOURCES), "names", names).dropna(
-        subset="names"
-    )
+    parsed = evaluate_once(_lines_of(feed_lines, JSON_SOURCES), "names", json_names(F.col("line")))
+    objects = parsed.where(F.isnotnull("names"))
 
     tabular = _lines_of(feed_lines, TSV_SOURCES)
     headers = tabular.where(F.col("line_no") == 1).select(

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.strict_json import json_struct
+from reelmood.functions.strict_json import INTACT, json_struct
 from reelmood.operators.frames import evaluate_once
 from reelmood.schemas import JSON_SOURCES, STAGING
 
@@ -80,7 +80,7 @@ def _tsv_record(columns: dict[str, str]) -> tuple[Column, dict[str, Column], Col
 def _json_record(columns: dict[str, str]) -> tuple[Column, dict[str, Column], Column]:
     """Fields bind by name. Text columns take any value; the others only values of their kind."""
     read_as = {name: "string" if kind == "string" else "variant" for name, kind in columns.items()}
-    values, fitting = {}, []
+    values, fitting = {}, [F.col("_fields")[INTACT]]
     for name, kind in columns.items():
         field = F.col("_fields")[name]
         if kind == "string":

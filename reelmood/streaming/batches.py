@@ -42,6 +42,9 @@ class Batch:
         if table.notes.get(note, -1) < self.number:
             write(rows, {note: self.number})
             table.discard_own_superseded(_KEPT_WRITES)
+        else:
+            # A stateful stream saves its state only while the batch's rows are being computed.
+            self.rows.write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)

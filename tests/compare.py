@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from pathlib import Path
 
@@ -13,12 +12,6 @@ from pyspark.sql import DataFrame
 from reelmood.definitions import defining_sql, with_shared_views
 
 
-def queries_of(module) -> list:
-    """The public functions that `module` defines."""
-    functions = (f for name, f in vars(module).items() if not name.startswith("_"))
-    return [f for f in functions if inspect.isfunction(f) and f.__module__ == module.__name__]
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
