@@ -13,7 +13,6 @@ from reelmood.plans.report import numbered, publish_report, section
 from reelmood.plans.warehouse import Warehouse
 from reelmood.quality.census import row_counts
 from reelmood.quality.gates import failed_checks, run_gates
-from reelmood.sources.staging import StagingArea
 
 
 def build_warehouse(
@@ -37,9 +36,8 @@ def build_warehouse(
     """
     model = load_model(spark, model_path)
     warehouse = Warehouse(spark, warehouse_path)
-    staging = StagingArea(spark, f"{warehouse.path}/staging")
-    load_staging(landing, staging, strict_load, run_id)
-    warehouse.build(staging, model, run_id)
+    load_staging(landing, warehouse.staging, strict_load, run_id)
+    warehouse.build(warehouse.staging, model, run_id)
 
     star = warehouse.star()
     gates = run_gates(star, strict_gates)

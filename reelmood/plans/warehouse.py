@@ -15,6 +15,7 @@ from reelmood.operators import star
 from reelmood.operators.updates import greatest_scores, with_scores
 from reelmood.runtime import concurrently
 from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, STAR
+from reelmood.sources.staging import StagingArea
 from reelmood.sources.stored import Table
 
 
@@ -39,7 +40,7 @@ BOTH_FACTS = (ClassTarget(FILM_FACTS), ClassTarget(CAST_FACTS))
 
 
 class Warehouse:
-    """The star tables in one folder.
+    """The star tables in one folder, beside a staging area to build them from.
 
     Every step writes one table and, in the same commit, notes the `run_id` it belongs to. Calling
     `build` again with the id of an interrupted run therefore skips exactly the finished steps.
@@ -48,6 +49,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.staging = StagingArea(spark, f"{self.path}/staging")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
