@@ -33,6 +33,7 @@ _LOCATIONS = {
     "warehouse": "folder of the star tables",
     "reports": "folder of the dated reports",
     "data": "folder of input tables, one <name>.parquet each",
+    "folder": "where this stream keeps its tables and its checkpoint",
 }
 _SHOWN_ROWS = 50
 
@@ -109,6 +110,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """let a ready-made stream catch up with the files that arrived since its last run"""
+    return all_queries()[options.name](spark, options.data, options.folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelmood")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -144,5 +150,7 @@ def _parser() -> ArgumentParser:
     past_runs.add_argument("--last", type=date.fromisoformat)
 
     add("query", _query, "data").add_argument("name", choices=all_queries(), metavar="name")
+    streams = [name for name in all_queries() if name.startswith("stream_")]
+    add("stream", _stream, "data", "folder").add_argument("name", choices=streams)
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -17,7 +17,7 @@ DEFAULT_VOCAB_SIZE = 10_000
 
 
 class SentimentModel(ABC):
-    """Judges each row by its own text. A null text counts as empty."""
+    """Classifies each row by its own text. A null text counts as empty."""
 
     @abstractmethod
     def predict(self, rows: DataFrame, text: str = "text") -> DataFrame:

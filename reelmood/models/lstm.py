@@ -1,7 +1,12 @@
-"""The arithmetic of the recurrent classifier for one batch: embedding, LSTM, softmax."""
+"""The arithmetic of the recurrent classifier for one batch: embedding, LSTM, softmax.
+
+Tokens are laid out step by step with the longest sequence first. Each step then works on a leading
+block of rows, and padding costs nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -38,84 +43,103 @@ def initial_network(vocab_size: int, dimensions: int, units: int, seed: int) ->
     return Network(*(np.ascontiguousarray(part, np.float32) for part in weights))
 
 
-class ForwardPass:
-    """Runs padded sequences through `network`; `probabilities` has a row per sequence.
+def predictor(network: Network) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from padded ids to probabilities. Each word meets the input kernel only once."""
+    word_sums = network.embedding @ network.kernel + network.bias
+
+    def predict(padded_ids: np.ndarray) -> np.ndarray:
+        order, _, ids, steps = _by_step(padded_ids)
+        state, cell = np.zeros((2, len(order), len(network.dense_kernel)), word_sums.dtype)
+        for n, span in steps:
+            sums = state[:n] @ network.recurrent_kernel
+            sums += word_sums[ids[span]]
+            admit, forget, candidate, emit = _activate(sums)
+            cell = forget * cell[:n] + admit * candidate
+            state[:n] = emit * np.tanh(cell)
+        return _softmax(state @ network.dense_kernel + network.dense_bias)[np.argsort(order)]
+
+    return predict
 
-    Tokens are laid out step by step with the longest sequence first. Each step then works on a
-    leading block of rows, and padding costs nothing. With `dropout`, every sequence loses the same
-    inputs and recurrent units at all of its steps.
+
+def backpropagate(
+    network: Network,
+    padded_ids: np.ndarray,
+    labels: np.ndarray,
+    dropout: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, Network]:
+    """A training pass: the probabilities, and the gradient of their mean cross-entropy.
+
+    A sequence loses the same inputs and recurrent units to `dropout` at all of its steps.
     """
+    order, rows, ids, steps = _by_step(padded_ids)
+    dtype, units = network.kernel.dtype, len(network.dense_kernel)
+    keep_input, keep_state = (
+        ((random.random((len(order), size)) >= dropout) / (1 - dropout)).astype(dtype)
+        for size in (len(network.kernel), units)
+    )
+    inputs = network.embedding[ids] * keep_input[rows]
+    sums = inputs @ network.kernel + network.bias
+    carried = np.zeros((len(ids), units), dtype)
+    (state, cell), trace = np.zeros((2, len(order), units), dtype), []
+    for n, span in steps:
+        carried[span], earlier = state[:n] * keep_state[:n], cell[:n]
+        sums[span] += carried[span] @ network.recurrent_kernel
+        admit, forget, candidate, emit = _activate(sums[span])
+        cell = forget * earlier + admit * candidate
+        squashed = np.tanh(cell)
+        state[:n] = emit * squashed
+        trace.append((n, span, earlier, squashed, admit, forget, candidate, emit))
+    probabilities = _softmax(state @ network.dense_kernel + network.dense_bias)
+
+    d_logits = (probabilities - np.eye(2, dtype=dtype)[labels[order]]) / len(order)
+    d_state, d_cell = d_logits @ network.dense_kernel.T, np.zeros_like(state)
+    d_sums, backwards = np.empty_like(sums), network.recurrent_kernel.T.copy()
+    for n, span, earlier, squashed, admit, forget, candidate, emit in reversed(trace):
+        into_cell = d_cell[:n] + d_state[:n] * emit * (1 - squashed**2)
+        blocks = [
+            into_cell * candidate * admit * (1 - admit),
+            into_cell * earlier * forget * (1 - forget),
+            into_cell * admit * (1 - candidate**2),
+            d_state[:n] * squashed * emit * (1 - emit),
+        ]
+        np.concatenate(blocks, axis=1, out=d_sums[span])
+        d_cell[:n] = into_cell * forget
+        d_state[:n] = d_sums[span] @ backwards * keep_state[:n]
+
+    d_inputs = d_sums @ network.kernel.T * keep_input[rows]
+    d_embedding = [np.bincount(ids, column, len(network.embedding)) for column in d_inputs.T]
+    return probabilities[np.argsort(order)], Network(
+        embedding=np.array(d_embedding, dtype).T.copy(),
+        kernel=inputs.T @ d_sums,
+        recurrent_kernel=carried.T @ d_sums,
+        bias=d_sums.sum(axis=0),
+        dense_kernel=state.T @ d_logits,
+        dense_bias=d_logits.sum(axis=0),
+    )
+
+
+def _by_step(padded_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """The sequences by length; each token's row in that order and its id; each step's tokens."""
+    order = np.argsort(-(padded_ids != PADDING_ID).sum(axis=1), kind="stable")
+    places, rows = np.nonzero(padded_ids[order].T != PADDING_ID)
+    widths = np.bincount(places)
+    steps = [(n, slice(end - n, end)) for n, end in zip(widths, np.cumsum(widths), strict=True)]
+    return order, rows, padded_ids[order[rows], places], steps
+
+
+def _activate(sums: np.ndarray) -> np.ndarray:
+    """Turn `sums` into the four blocks in place, using tanh(x) = 2 sigmoid(2x) - 1."""
+    blocks = sums.reshape(len(sums), 4, -1).swapaxes(0, 1)
+    blocks[2] *= 2
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(sums, out=sums), out=sums)
+    sums += 1
+    np.divide(1, sums, out=sums)
+    blocks[2] = 2 * blocks[2] - 1
+    return blocks
+
 
-    def __init__(
-        self,
-        network: Network,
-        padded_ids: np.ndarray,
-        dropout: float = 0.0,
-        random: np.random.Generator | None = None,
-    ):
-        self._network = network
-        self._order = np.argsort(-(padded_ids != PADDING_ID).sum(axis=1), kind="stable")
-        steps, rows = np.nonzero(padded_ids[self._order].T != PADDING_ID)
-        self._ids = padded_ids[self._order[rows], steps]
-        widths = np.bincount(steps)
-        self._steps = [(n, slice(end - n, end)) for n, end in zip(widths, np.cumsum(widths), strict=True)]
-
-        dtype, units = network.kernel.dtype, len(network.recurrent_kernel)
-
-        def keep(size: int) -> np.ndarray:
-            if not dropout:
-                return np.ones((len(padded_ids), 1), dtype)
-            return ((random.random((len(padded_ids), size)) >= dropout) / (1 - dropout)).astype(dtype)
-
-        self._keep_input, self._keep_state = keep(len(network.kernel))[rows], keep(units)
-        self._inputs = network.embedding[self._ids] * self._keep_input
-        # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four blocks.
-        half = np.repeat(np.array([0.5, 0.5, 1, 0.5], dtype), units)
-        self._state, cell = np.zeros((2, len(padded_ids), units), dtype)
-        self._trace = []
-        for n, span in self._steps:
-            carried, earlier = self._state[:n] * self._keep_state[:n], cell[:n]
-            sums = self._inputs[span] @ network.kernel + carried @ network.recurrent_kernel
-            gates = np.tanh((sums + network.bias) * half) * half + (1 - half)
-            admit, forget, candidate, emit = gates.reshape(n, 4, units).swapaxes(0, 1)
-            cell = forget * earlier + admit * candidate
-            squashed = np.tanh(cell)
-            self._state[:n] = emit * squashed
-            if random is not None:
-                self._trace.append((carried, earlier, squashed, admit, forget, candidate, emit))
-
-        logits = self._state @ network.dense_kernel + network.dense_bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        self.probabilities = (odds / odds.sum(axis=1, keepdims=True))[np.argsort(self._order)]
-
-    def gradient(self, labels: np.ndarray) -> Network:
-        """The gradient of the mean cross-entropy, for a training pass (one given `random`)."""
-        network = self._network
-        truth = np.eye(2, dtype=self._state.dtype)[labels]
-        d_logits = (self.probabilities - truth)[self._order] / len(labels)
-        d_state, d_cell = d_logits @ network.dense_kernel.T, np.zeros_like(self._state)
-        d_sums = np.zeros((len(self._ids), len(network.bias)), d_state.dtype)
-        all_carried = np.zeros((len(self._ids), d_state.shape[1]), d_state.dtype)
-        for (n, span), trace in zip(self._steps[::-1], self._trace[::-1], strict=True):
-            all_carried[span], earlier, squashed, admit, forget, candidate, emit = trace
-            into_cell = d_cell[:n] + d_state[:n] * emit * (1 - squashed**2)
-            blocks = [
-                into_cell * candidate * admit * (1 - admit),
-                into_cell * earlier * forget * (1 - forget),
-                into_cell * admit * (1 - candidate**2),
-                d_state[:n] * squashed * emit * (1 - emit),
-            ]
-            np.concatenate(blocks, axis=1, out=d_sums[span])
-            d_cell[:n] = into_cell * forget
-            d_state[:n] = d_sums[span] @ network.recurrent_kernel.T * self._keep_state[:n]
-
-        d_embedding = np.zeros_like(network.embedding)
-        np.add.at(d_embedding, self._ids, d_sums @ network.kernel.T * self._keep_input)
-        return Network(
-            embedding=d_embedding,
-            kernel=self._inputs.T @ d_sums,
-            recurrent_kernel=all_carried.T @ d_sums,
-            bias=d_sums.sum(axis=0),
-            dense_kernel=self._state.T @ d_logits,
-            dense_bias=d_logits.sum(axis=0),
-        )
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

@@ -169,7 +169,8 @@ def classifier_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for max_length in SEQUENCE_LENGTHS
         for vocab_size in (1000, DEFAULT_VOCAB_SIZE)
     ]
-    best, results = selection.search_settings(rows.where(~held_out), rows.where(held_out), candidates)
+    train, valid = rows.where(~held_out), rows.where(held_out)
+    best, results = selection.search_settings(train, valid, candidates)
     save_model(best, work_folder(spark, "model"), results.where("best").first().asDict())
     return results
 

@@ -1,4 +1,4 @@
-"""Judging word models on examples that they never saw. The candidates train side by side."""
+"""Measuring word models on examples that they never saw. The candidates train side by side."""
 
 from __future__ import annotations
 
@@ -50,7 +50,8 @@ def search_settings(
     train_rows = train.count()
     with scratch_folder(spark, "settings-search") as folder:
         counts = materialize(word_counts(train), f"{folder}/counts")
-        models = concurrently(spark, (partial(fit_word_model, train, c, counts) for c in candidates))
+        fits = (partial(fit_word_model, train, settings, counts) for settings in candidates)
+        models = concurrently(spark, fits)
 
     measured = union_all(
         model.predict(valid).agg(

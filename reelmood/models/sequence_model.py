@@ -15,7 +15,7 @@ from reelmood.functions.sentiment import sentiment_class
 from reelmood.functions.text import UNKNOWN_ID
 from reelmood.models.base import SentimentModel
 from reelmood.models.lookup import collect_words
-from reelmood.models.lstm import ForwardPass, Network
+from reelmood.models.lstm import Network, predictor
 from reelmood.models.vocabulary import Tokenizer
 from reelmood.runtime import spread
 from reelmood.schemas import CLASS
@@ -71,12 +71,7 @@ class RecurrentModel(SequenceModel):
     def __init__(self, tokenizer: Tokenizer, max_length: int, network: Network):
         self.network = network
         weights = tokenizer.words.sparkSession.sparkContext.broadcast(tuple(network))
-
-        def load_predictor() -> Predictor:
-            loaded = Network(*weights.value)
-            return lambda padded_ids: ForwardPass(loaded, padded_ids).probabilities
-
-        super().__init__(tokenizer, max_length, load_predictor)
+        super().__init__(tokenizer, max_length, lambda: predictor(Network(*weights.value)))
 
     @classmethod
     def from_tables(cls, words: DataFrame, layers: DataFrame, max_length: int) -> RecurrentModel:

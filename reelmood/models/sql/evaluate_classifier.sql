@@ -4,7 +4,7 @@ WITH scores AS (
     WHERE place >= token_count - 500
     GROUP BY row_id
 ),
-judged AS (
+checked AS (
     SELECT unnest([['positive', 'negative'][sentiment + 1], 'all']) AS scope, sentiment,
            coalesce(log_odds, 0) AS s
     FROM labelled_reviews LEFT JOIN scores USING (row_id)
@@ -13,5 +13,5 @@ judged AS (
 SELECT scope, count(s) AS examples, count(*) FILTER ((s < 0) = (sentiment = 1)) AS correct,
        correct / nullif(examples, 0) AS accuracy,
        avg(ln(1 + exp(CASE sentiment WHEN 0 THEN -s ELSE s END))) AS cross_entropy
-FROM (SELECT unnest(['positive', 'negative', 'all']) AS scope) LEFT JOIN judged USING (scope)
+FROM (SELECT unnest(['positive', 'negative', 'all']) AS scope) LEFT JOIN checked USING (scope)
 GROUP BY scope

@@ -1,12 +1,12 @@
-"""Training word weights epoch by epoch with full-batch RMSprop.
+"""Training word weights epoch by epoch, with one full-batch step per epoch.
 
 The corpus is encoded once. An epoch is one pass over it, in which every task reduces its rows to
-one gradient the size of the vocabulary, so the shuffle does not grow with the corpus.
+one number per word, so the shuffle does not grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,11 @@ from reelmood.models.lookup import collect_words
 from reelmood.models.rmsprop import RMSprop
 from reelmood.models.vocabulary import Tokenizer, most_frequent, word_counts
 from reelmood.models.word_model import WordModel
+from reelmood.operators.frames import in_memory
 from reelmood.runtime import materialize, scratch_folder
 
-# A handful of full-batch steps from zero need a longer stride than fine-tuning does.
-_FROM_SCRATCH = RMSprop(learning_rate=0.02)
+# Gives a number for each text of a batch, from their token ids and labels.
+TextValue = Callable[[pa.ListArray, np.ndarray], np.ndarray]
 
 
 def finetune(
@@ -35,13 +36,15 @@ def finetune(
     spark = examples.sparkSession
     words = collect_words(model.words)
     ids = words["token_id"].to_numpy()
-    weights = np.zeros(ids.max(initial=FIRST_WORD_ID) + 1)
+    weights, mean_squares = np.zeros((2, ids.max(initial=FIRST_WORD_ID) + 1))
     weights[ids] = words["weight"].to_numpy() / model.weight_scale
 
     encoded = Tokenizer(model.words).encode(examples, last=model.max_length)
     with scratch_folder(spark, "finetuning") as folder:
         encoded = materialize(encoded.select("token_ids", "sentiment"), f"{folder}/encoded")
-        *_, weights = weights, *_descend(encoded, weights, epochs, optimizer)
+        rows = max(encoded.count(), 1)
+        for _ in range(epochs):
+            optimizer.step(weights, mean_squares, _summed_gradient(encoded, weights) / rows)
     tuned = words.drop_columns("weight").append_column("weight", pa.array(weights[ids]))
     return WordModel(spark.createDataFrame(tuned), model.max_length)
 
@@ -62,61 +65,77 @@ def epoch_history(
     epochs: int = 5,
     max_length: int = DEFAULT_MAX_LENGTH,
     vocab_size: int = DEFAULT_VOCAB_SIZE,
-    optimizer: RMSprop = _FROM_SCRATCH,
 ) -> DataFrame:
-    """Train from zero on the training `split` of `examples`, and measure both splits per epoch."""
+    """Train from zero on the training `split` of `examples`, and measure both splits per epoch.
+
+    Each word's step is its gradient over a bound on the loss's curvature. So no epoch can raise
+    the training loss, whatever the corpus, and there is no learning rate to tune.
+    """
     tokenizer = Tokenizer(most_frequent(word_counts(training_part(examples)), vocab_size))
-    encoded = materialize(
-        tokenizer.encode(examples, last=max_length).select("split", "token_ids", "sentiment")
-    )
-    snapshots = examples.sparkSession.sparkContext.broadcast(
-        list(_descend(training_part(encoded), np.zeros(vocab_size), epochs, optimizer))
-    )
+    encoded = tokenizer.encode(examples, last=max_length).select("split", "token_ids", "sentiment")
+    with scratch_folder(examples.sparkSession, "epochs") as folder:
+        encoded = materialize(encoded, f"{folder}/encoded")
+        train, weights, snapshots = training_part(encoded), np.zeros(vocab_size), []
+        curvature = _curvature_bound(train, vocab_size)
+        for _ in range(epochs):
+            weights = weights - _summed_gradient(train, weights) / curvature
+            snapshots.append(weights)
+        return in_memory(learning_curve(_scored_per_epoch(encoded, snapshots)))
 
-    def score_every_epoch(sequences: pa.Array) -> pa.Array:
-        ids = sequences.flatten().to_numpy()
-        scores = np.column_stack([arrow_text.row_sums(sequences, w[ids]) for w in snapshots.value])
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), epochs).cast(pa.list_(pa.float64()))
 
-    scores = F.arrow_udf(score_every_epoch, "array<double>")("token_ids")
-    scored = encoded.select("split", "sentiment", F.posexplode(scores).alias("epoch", "log_odds"))
-    return learning_curve(scored.withColumn("epoch", F.col("epoch") + 1))
+def _summed_gradient(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def error(sequences: pa.ListArray, labels: np.ndarray) -> np.ndarray:
+        return labels - np.exp(-np.logaddexp(0, _scores(sequences, weights)))
 
+    return _sum_per_word(encoded, error, len(weights))
 
-def _descend(
-    encoded: DataFrame, weights: np.ndarray, epochs: int, optimizer: RMSprop
-) -> Iterator[np.ndarray]:
-    """The weights, indexed by token id, after each epoch."""
-    rows, mean_squares = max(encoded.count(), 1), np.zeros_like(weights)
-    for _ in range(epochs):
-        weights = weights.copy()
-        optimizer.step(weights, mean_squares, _summed_gradient(encoded, weights) / rows)
-        yield weights
 
+def _curvature_bound(encoded: DataFrame, size: int) -> np.ndarray:
+    """The loss curves by at most 1/4 per unit of score, and all words of a text move at once."""
 
-def _summed_gradient(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
-    shared = encoded.sparkSession.sparkContext.broadcast(weights)
+    def quarter_length(sequences: pa.ListArray, _: np.ndarray) -> np.ndarray:
+        return sequences.value_lengths().to_numpy() / 4
+
+    bound = _sum_per_word(encoded, quarter_length, size)
+    return np.where(bound > 0, bound, np.inf)
+
+
+def _sum_per_word(encoded: DataFrame, text_value: TextValue, size: int) -> np.ndarray:
+    """By token id, the sum of `text_value` over all occurrences. Unknown words get 0."""
 
-    def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient = np.zeros_like(shared.value)
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
         for batch in batches:
             sequences = batch["token_ids"]
+            values = text_value(sequences, batch["sentiment"].to_numpy())
             ids = sequences.flatten().to_numpy()
-            p_negative = np.exp(-np.logaddexp(0, arrow_text.row_sums(sequences, shared.value[ids])))
-            errors = batch["sentiment"].to_numpy() - p_negative
-            gradient += np.bincount(ids, errors[arrow_text.owner_rows(sequences)], len(gradient))
-        gradient[:FIRST_WORD_ID] = 0
-        touched = np.flatnonzero(gradient)
-        yield pa.record_batch({"token_id": touched, "gradient": gradient[touched]})
-
-    sums = (
+            sums += np.bincount(ids, values[arrow_text.owner_rows(sequences)], size)
+        sums[:FIRST_WORD_ID] = 0
+        touched = np.flatnonzero(sums)
+        yield pa.record_batch({"token_id": touched, "value": sums[touched]})
+
+    totals = (
         encoded.select("token_ids", "sentiment")
-        .mapInArrow(task_gradient, "token_id bigint, gradient double")
+        .mapInArrow(sum_in_task, "token_id bigint, value double")
         .groupBy("token_id")
-        .agg(F.sum("gradient").alias("gradient"))
+        .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    shared.unpersist()
-    gradient = np.zeros_like(weights)
-    gradient[sums["token_id"].to_numpy()] = sums["gradient"].to_numpy()
-    return gradient
+    return np.bincount(totals["token_id"].to_numpy(), totals["value"].to_numpy(), size)
+
+
+def _scored_per_epoch(encoded: DataFrame, snapshots: list[np.ndarray]) -> DataFrame:
+    """Every text's `log_odds` under the weights of every `epoch`, from a single pass."""
+
+    def score_all(sequences: pa.Array) -> pa.Array:
+        scores = np.column_stack([_scores(sequences, weights) for weights in snapshots])
+        offsets = np.arange(0, scores.size + 1, len(snapshots), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, scores.ravel())
+
+    scores = F.arrow_udf(score_all, "array<double>")("token_ids")
+    scored = encoded.select("split", "sentiment", F.posexplode(scores).alias("epoch", "log_odds"))
+    return scored.withColumn("epoch", F.col("epoch") + 1)
+
+
+def _scores(sequences: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    return arrow_text.row_sums(sequences, weights[sequences.flatten().to_numpy()])

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import arrow_text
@@ -127,10 +127,12 @@ def _draw(facts: DataFrame, identity: list[str], size: int, seed: int) -> DataFr
     Every copy gets an exponential waiting time and the earliest are drawn. Of a row's copies only
     the first `size` can win, and their times are sums of gaps that can be generated directly.
     """
-    turn = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
-    gap: Column = -F.log(uniform_draw(*identity, "turn", seed=seed)) / (
-        F.col("copies") - F.col("turn")
-    )
-    time = F.sum(gap).over(Window.partitionBy(*identity).orderBy("turn"))
-    waiting = facts.withColumn("turn", turn).withColumn("time", time)
+
+    def add_next(times: Column, turn: Column) -> Column:
+        gap = -F.log(uniform_draw(*identity, turn, seed=seed)) / (F.col("copies") - turn)
+        return F.array_append(times, F.element_at(times, -1) + gap)
+
+    turns = F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)
+    times = F.slice(F.aggregate(turns, F.array(F.lit(0.0)), add_next), 2, size)
+    waiting = facts.withColumn("time", F.explode(times))
     return ranked_within(waiting, "year", ["time", *identity], size).select(identity)

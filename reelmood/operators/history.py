@@ -55,7 +55,7 @@ def _fact_changes(film_arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     events = union_all(
         [
             film_arrivals.withColumn("films", F.lit(1)),
-            verdicts.select("film_id", "run_date", F.lit(1).alias("reviews"), own_class.alias("net")),
+            verdicts.withColumns({"reviews": F.lit(1), "net": own_class}),
             _upgrades(verdicts),
         ]
     )
@@ -103,6 +103,5 @@ def _gate_changes(film_arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     spans = rows.groupBy("review_id").agg(
         F.min("run_date").alias("seen"), F.min(matched_on).alias("matched")
     )
-    return spans.select(
-        F.stack(F.lit(2), "seen", F.lit(1), "matched", F.lit(-1)).alias("run_date", "missing_reviews")
-    ).where(F.col("run_date").isNotNull())
+    both_ends = F.stack(F.lit(2), "seen", F.lit(1), "matched", F.lit(-1))
+    return spans.select(both_ends.alias("run_date", "missing_reviews")).dropna()

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.frames import total
+from reelmood.operators.frames import in_memory, total
+from reelmood.runtime import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
+JOINED_ROWS_PER_TASK = 4_000_000
 
 _HASH_ENTRY_BYTES = 64
 _ROUTE = "_route"
 
+# A key with no more rows than this on one side yields output in proportion to the other side.
+_MODEST_FANOUT = 64
+_MAX_TILED_KEYS = 100_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on `key` in a shape in which adaptive execution can split a hot key over many tasks.
@@ -24,8 +30,41 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     Other than in an inner join only `left` can be split, so `right` should hold each key once.
     """
     route = F.xxhash64(key)
-    joined = left.withColumn(_ROUTE, route).join(right.withColumn(_ROUTE, route), [key, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
+    return left.join(right, [key, _ROUTE], how).drop(_ROUTE)
+
+
+def fanout_join(
+    left: DataFrame, right: DataFrame, key: str, rows_per_task: int = JOINED_ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join with many rows per key on both sides, of which `right` is the smaller.
+
+    Adaptive execution weighs a partition by its input, so it misses a key whose modest input
+    multiplies into a huge output. Such keys are cut into tiles of about
+    `rows_per_task` joined rows: each side is salted along one axis and copied along the other.
+    All other keys go through `skew_join`.
+    """
+    grids = _tile_grids(left, right, key, rows_per_task)
+    if grids.isEmpty():
+        return skew_join(left, right, key)
+    tiles = grids.agg(F.sum(F.col("_across") * F.col("_down"))).first()[0]
+
+    # Only a random salt parts identical rows. Storing it keeps it the same for retried tasks.
+    left, right = (materialize(side.withColumn("_salt", F.rand())) for side in (left, right))
+    grids, tile = F.broadcast(grids), [key, "_across", "_down"]
+
+    def tiled(side: DataFrame, salted: str, copied: str) -> DataFrame:
+        return (
+            side.join(grids, key)
+            .withColumn(salted, F.floor(F.col("_salt") * F.col(salted)))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            .drop("_salt")
+            .repartition(tiles, *tile)
+        )
+
+    light = skew_join(left.join(grids, key, "left_anti").drop("_salt"), right.drop("_salt"), key)
+    columns, rows = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
+    return light.unionByName(columns.join(rows.hint("merge"), tile).drop("_across", "_down"))
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -51,3 +90,19 @@ def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     (key,) = keys.columns
     size = keys.agg(total(F.coalesce(F.octet_length(key), F.lit(0)) + _HASH_ENTRY_BYTES)).first()[0]
     return F.broadcast(keys) if size <= max_bytes else keys
+
+
+def _tile_grids(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """For a bounded number of heavy keys, the tiles across and down that copy the fewest rows.
+
+    `left` is not read at all unless some key is crowded on the `right`.
+    """
+    crowded = rows_per_key(right, key, "_right").dropna().where(F.col("_right") > _MODEST_FANOUT)
+    crowded = in_memory(crowded.orderBy(F.desc("_right")).limit(_MAX_TILED_KEYS))
+    if crowded.isEmpty():
+        return crowded
+    sizes = left.join(F.broadcast(crowded), key).groupBy(key, "_right").count()
+    tiles = F.ceil(F.col("count") / rows_per_task * F.col("_right"))
+    across = F.least(F.ceil(F.sqrt(tiles / F.col("_right") * F.col("count"))), tiles)
+    grid = [across.alias("_across"), F.ceil(tiles / across).alias("_down")]
+    return in_memory(sizes.where(tiles > 1).select(key, *grid))

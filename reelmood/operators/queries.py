@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.dataset import Dataset
+from reelmood.models.base import SHORT_MAX_LENGTH
 from reelmood.operators import (
     distribution,
     drilldown,
@@ -14,6 +15,7 @@ from reelmood.operators import (
     rollups,
     sentiment,
 )
+from reelmood.operators.star import DerivedStar
 
 # The release years that the catalogue is meant to cover.
 CATALOGUE_YEARS = range(2000, 2021)
@@ -50,23 +52,25 @@ def fact_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_sentiment_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title's net sentiment and report score."""
-    return sentiment.with_normalized(_titles(spark, data_dir))
+    """Every title's net sentiment and report score, best first."""
+    return sentiment.with_normalized(_titles(spark, data_dir)).orderBy(rankings.best_first("title"))
 
 
 def cast_sentiment_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name's net sentiment and report score, inflated by its number of credits."""
-    return sentiment.with_normalized(_names(spark, data_dir))
+    scored = sentiment.with_normalized(_names(spark, data_dir))
+    return scored.orderBy(rankings.best_first("full_name"))
 
 
 def year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net sentiment per release year."""
-    return sentiment.by_year(Dataset(spark, data_dir).scored_star.film_facts)
+    """Net sentiment per release year, in order."""
+    return sentiment.by_year(Dataset(spark, data_dir).scored_star.film_facts).orderBy("year")
 
 
 def year_sentiment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly series as one row, with a column per year."""
-    return sentiment.years_as_columns(year_sentiment(spark, data_dir), CATALOGUE_YEARS)
+    yearly = sentiment.by_year(Dataset(spark, data_dir).scored_star.film_facts)
+    return sentiment.years_as_columns(yearly, CATALOGUE_YEARS)
 
 
 def votes_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +94,13 @@ def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_normalized(_titles(spark, data_dir), "title")
 
 
+def top_films_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-reviewed titles when the saved recurrent network gives the verdicts."""
+    data = Dataset(spark, data_dir)
+    star = DerivedStar(data, data.recurrent_model(SHORT_MAX_LENGTH))
+    return rankings.best_normalized(sentiment.by_title(star.film_facts, star.dim_films), "title")
+
+
 def headline_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single best-reviewed title, which opens the report."""
     return rankings.best_normalized(_titles(spark, data_dir), "title", size=1)

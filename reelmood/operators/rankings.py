@@ -5,7 +5,7 @@ Ties go to the smaller label, null last, so a ranking is the same on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import REPORT_SCALE, normalized
@@ -15,8 +15,12 @@ from reelmood.operators.sentiment import with_normalized
 RANKING_SIZE = 10
 
 
+def best_first(label: str) -> list[Column]:
+    return [F.desc("sentiment"), F.asc_nulls_last(label)]
+
+
 def best(totals: DataFrame, label: str, size: int = RANKING_SIZE) -> DataFrame:
-    return ranked(totals, [F.desc("sentiment"), F.asc_nulls_last(label)], size)
+    return ranked(totals, best_first(label), size)
 
 
 def worst(totals: DataFrame, label: str, size: int = RANKING_SIZE) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import UNSCORED
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import skew_join
+from reelmood.operators.joins import fanout_join, skew_join
 from reelmood.operators.updates import greatest_scores, with_scores
 from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, STAR
 
@@ -100,7 +100,7 @@ def unscored_film_facts(dim_films: DataFrame, dim_reviews: DataFrame) -> DataFra
 
 def cast_facts(dim_cast: DataFrame, facts: DataFrame) -> DataFrame:
     """Pass every film fact on to every acting credit of its film."""
-    passed_on = skew_join(facts, dim_cast.select("film_id", "cast_id"), "film_id")
+    passed_on = fanout_join(facts, dim_cast.select("film_id", "cast_id"), "film_id")
     return passed_on.select(*STAR[CAST_FACTS].columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.frames import total, union_all, union_labelled
 from reelmood.runtime import concurrently, scratch_folder
-from reelmood.schemas import JSON_SOURCES, STAGING
+from reelmood.schemas import STAGING
 from reelmood.sources import archives
 from reelmood.sources.files import ClusterFiles
 from reelmood.sources.landing import list_archives
@@ -30,13 +30,14 @@ def load_staging(
     if run_id and area.manifest.notes.get("run_id") == run_id:
         return
     spark = area.spark
+    waiting = list_archives(spark, landing, list(STAGING))
     with scratch_folder(spark, "unpacked") as unpacked:
-        manifest = archives.unpack(list_archives(spark, landing, list(STAGING)), unpacked, flat=True)
+        manifest = archives.unpack(waiting, unpacked, flat=True)
 
         def load(source: str) -> None:
             folder = f"{unpacked}/{source}"
             ClusterFiles(spark, folder).make_folder(folder)
-            pattern = "*.json" if source in JSON_SOURCES else "*"
+            pattern = "*.json" if STAGING[source].file_format == "json" else "*"
             area.table(source).load_files(folder, pattern, strict)
 
         concurrently(spark, (partial(load, source) for source in STAGING))

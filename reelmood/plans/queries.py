@@ -24,7 +24,7 @@ from reelmood.plans.warehouse import ClassTarget, Warehouse
 from reelmood.quality import census
 from reelmood.quality.gates import run_acceptance
 from reelmood.runtime import concurrently, work_folder
-from reelmood.schemas import CLASS, FILM_FACTS
+from reelmood.schemas import CLASS, FILM_FACTS, STAGING
 from reelmood.sources.landing import landed
 from reelmood.sources.staging import StagingArea, StagingTable
 from reelmood.sources.stored import Table
@@ -73,7 +73,10 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes in both stored facts once the saved model's verdicts are written into them."""
-    return census.class_census(_scored_warehouse(Dataset(spark, data_dir)).star())
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    warehouse.refresh(data)
+    warehouse.classify(data.word_model)
+    return census.class_census(warehouse.star())
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,7 @@ def merge_film_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the downloaded corpus, then judge the labelled reviews with the reloaded model."""
+    """Train on the downloaded corpus, then score the labelled reviews with the reloaded model."""
     data, model_path = Dataset(spark, data_dir), work_folder(spark, "model")
     with landed(data.archives) as landing:
         train_from_archives(spark, landing, model_path)
@@ -165,7 +168,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _scored_warehouse(data: Dataset) -> Warehouse:
     warehouse = _new_warehouse(data.spark)
-    warehouse.build(data, data.word_model)
+    warehouse.build_in_one_pass(data, data.word_model)
     return warehouse
 
 
@@ -173,7 +176,7 @@ def _store_and_deliver(data: Dataset, rows: DataFrame, source: str) -> tuple[Tab
     """Store `rows`, and meanwhile load the feed's lines of `source`, quarantining the bad ones."""
     spark, folder = data.spark, work_folder(data.spark, "merge")
     table = Table(spark, f"{folder}/target")
-    delivery = StagingTable(spark, f"{folder}/delivery", source)
+    delivery = StagingTable(spark, f"{folder}/delivery", STAGING[source])
     lines = data.feed_lines.where(F.col("source") == source)
     concurrently(spark, [lambda: table.replace(rows), lambda: delivery.load(lines)])
     return table, delivery

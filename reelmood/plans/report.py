@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import REPORT_SCALE
@@ -42,13 +42,13 @@ def report_table(spark: SparkSession, folder: str, as_of: datetime) -> Table:
 
 def section(rows: DataFrame, **sources: str) -> DataFrame:
     """`rows` in the shape of a section. `sources` name the columns that are called otherwise."""
-    names = {name: sources.get(name, name) for name in SECTION_COLUMNS}
-    return rows.select(
-        *(
-            (F.col(names[name]) if names[name] in rows.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in SECTION_COLUMNS.items()
-        )
-    )
+
+    def column(name: str) -> Column:
+        source = sources.get(name, name)
+        value = F.col(source) if source in rows.columns else F.lit(None)
+        return value.cast(SECTION_COLUMNS[name]).alias(name)
+
+    return rows.select(*map(column, SECTION_COLUMNS))
 
 
 def numbered(rows: DataFrame, order: str) -> DataFrame:

@@ -8,13 +8,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmood.models.base import SentimentModel
 from reelmood.operators import star
 from reelmood.operators.updates import greatest_scores, with_scores
 from reelmood.runtime import concurrently
-from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, STAR
+from reelmood.schemas import CAST_FACTS, CLASS, DIMENSIONS, FILM_FACTS, STAR
 from reelmood.sources.staging import StagingArea
 from reelmood.sources.stored import Table
 
@@ -73,33 +72,26 @@ class Warehouse:
     def build(
         self, staging: star.Staging, model: SentimentModel, run_id: str | None = None
     ) -> None:
-        """Refresh all tables and score both facts."""
+        """Refresh all tables, then update both facts with the model's classes."""
         self.refresh(staging, run_id)
         self.classify(model, run_id=run_id)
 
+    def build_in_one_pass(
+        self, staging: star.Staging, model: SentimentModel, run_id: str | None = None
+    ) -> None:
+        """Give the tables of `build`, but score first, so that each fact is written only once."""
+        self._refresh_dimensions(staging, run_id)
+        scored = with_scores(self._unscored_facts(), self._score(model, REVIEW_TEXTS, run_id))
+        self._run_steps("refresh", run_id, {FILM_FACTS: lambda: scored})
+        cast_facts = partial(star.cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
+        self._run_steps("refresh", run_id, {CAST_FACTS: cast_facts})
+
     def refresh(self, staging: star.Staging, run_id: str | None = None) -> None:
         """Replace the four dimensions, then the two facts, which are left unscored."""
-        self._run_steps(
-            "refresh",
-            run_id,
-            {
-                "dim_dates": lambda: star.date_dimension(staging.films),
-                "dim_films": lambda: star.film_dimension(staging.films),
-                "dim_reviews": lambda: star.review_dimension(staging.reviews),
-                "dim_cast": lambda: star.cast_dimension(
-                    staging.credits, staging.people, staging.films
-                ),
-            },
-        )
-        facts = star.unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
-        self._run_steps(
-            "refresh",
-            run_id,
-            {
-                FILM_FACTS: lambda: facts,
-                CAST_FACTS: lambda: star.cast_facts(self._read("dim_cast"), facts),
-            },
-        )
+        self._refresh_dimensions(staging, run_id)
+        facts = self._unscored_facts()
+        cast_facts = partial(star.cast_facts, self._read("dim_cast"), facts)
+        self._run_steps("refresh", run_id, {FILM_FACTS: lambda: facts, CAST_FACTS: cast_facts})
 
     def classify(
         self,
@@ -109,17 +101,12 @@ class Warehouse:
         run_id: str | None = None,
     ) -> None:
         """Score the texts of `source` once, and update each target table by key."""
-
-        def score() -> DataFrame:
-            texts = self._read(source.table).select(source.key, source.text)
-            return greatest_scores(model.classify(texts, source.text), source.key)
+        scores = self._score(model, source, run_id)
 
         def update(target: ClassTarget) -> DataFrame:
-            renamed = self._read(scores).toDF(target.key, target.column)
+            renamed = scores.toDF(target.key, target.column)
             return with_scores(self._read(target.table), renamed, target.key, target.column)
 
-        scores = f"{source.table}_scores"
-        self._run_steps("score", run_id, {scores: score})
         self._run_steps("classify", run_id, {t.table: partial(update, t) for t in targets})
 
     def finished_steps(self, name: str, run_id: str) -> list[str]:
@@ -130,9 +117,27 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def _refresh_dimensions(self, staging: star.Staging, run_id: str | None) -> None:
+        derived = star.DerivedStar(staging)
+        contents = {name: partial(getattr, derived, name) for name in DIMENSIONS}
+        self._run_steps("refresh", run_id, contents)
+
+    def _unscored_facts(self) -> DataFrame:
+        return star.unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
+
+    def _score(self, model: SentimentModel, source: TextSource, run_id: str | None) -> DataFrame:
+        def score() -> DataFrame:
+            texts = self._read(source.table).select(source.key, source.text)
+            return greatest_scores(model.classify(texts, source.text), source.key)
+
+        name = f"{source.table}_scores"
+        self._run_steps("score", run_id, {name: score})
+        return self._read(name)
+
     def _run_steps(
         self, step: str, run_id: str | None, contents: dict[str, Callable[[], DataFrame]]
     ) -> None:
+        """Write the named tables side by side, except those that have had this run's `step`."""
         run_id = run_id or uuid.uuid4().hex
 
         def write(name: str) -> None:

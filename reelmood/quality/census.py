@@ -17,7 +17,8 @@ _COUNTED_IDS = {table: key for key, table in KEY_OWNERS.items()} | {
 
 
 def row_counts(star: Star) -> DataFrame:
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in star.tables().items()}
+    row_count = F.count("*").alias("row_count")
+    counts = {name: rows.agg(row_count) for name, rows in star.tables().items()}
     return union_labelled("table_name", counts)
 
 
@@ -39,7 +40,10 @@ def class_census(star: Star) -> DataFrame:
     return (
         _both_facts(star)
         .groupBy("table_name", CLASS)
-        .agg(F.count("*").alias("fact_rows"), F.count_distinct("review_id").alias("distinct_reviews"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("review_id").alias("distinct_reviews"),
+        )
     )
 
 

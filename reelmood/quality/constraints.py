@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +35,15 @@ def check_primary_keys(tables: Tables, specs: Mapping[str, TableSpec] = STAR) ->
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """Per foreign key of the six star tables, the non-null values that its dimension lacks.
 
-    All keys share one aggregate and one join, so each table is read once however many it has.
+    A table's keys are counted in one pass, and all keys share one join.
     """
     children = {name: spec.foreign_keys for name, spec in STAR.items() if spec.foreign_keys}
     used = union_labelled(
-        "table_name", {name: _key_values(tables[name], keys) for name, keys in children.items()}
-    )
-    offered = union_all(_key_values(tables[owner], [key]) for key, owner in KEY_OWNERS.items())
-    per_value = (
-        used.groupBy("table_name", "column_name", "value")
-        .count()
-        .join(offered.distinct().withColumn("found", F.lit(True)), ["column_name", "value"], "left")
+        "table_name", {name: _key_counts(tables[name], keys) for name, keys in children.items()}
     )
+    offered = union_all(_key_counts(tables[owner], [key]) for key, owner in KEY_OWNERS.items())
+    found = offered.select("column_name", "value", F.lit(True).alias("found"))
+    per_value = used.join(found, ["column_name", "value"], "left")
     declared = constant_rows(
         used.sparkSession,
         table_name=[name for name, keys in children.items() for _ in keys],
@@ -84,7 +81,7 @@ def observed_classes(*facts: DataFrame) -> DataFrame:
 
 
 def check_class_domain(*facts: DataFrame) -> DataFrame:
-    """The classes must be exactly -1 and 1: an unscored row fails, and so does a one-class model."""
+    """The classes must be exactly -1 and 1: an unscored row fails, as does a one-class model."""
     allowed = constant_rows(facts[0].sparkSession, value=[NEGATIVE, POSITIVE])
     candidates = union_labelled(
         "observed",
@@ -101,9 +98,11 @@ def check_class_domain(*facts: DataFrame) -> DataFrame:
     )
 
 
-def _key_values(rows: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
-    as_text = rows.select(*(F.col(key).cast("string") for key in keys))
-    return as_text.unpivot([], list(keys), "column_name", "value").where(F.isnotnull("value"))
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `count` of rows for each `column_name` among `keys` and each non-null `value` of it."""
+    counts = rows.groupingSets([[key] for key in keys], *keys).count()
+    as_text = counts.select("count", *(F.col(key).cast("string") for key in keys))
+    return as_text.unpivot("count", list(keys), "column_name", "value").where(F.isnotnull("value"))
 
 
 def _column_findings(name: str, spec: TableSpec) -> Column:

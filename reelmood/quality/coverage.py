@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.frames import union_labelled
 from reelmood.operators.joins import having_key, lacking_key, skew_join
-from reelmood.operators.star import Star
+from reelmood.operators.star import Staging, Star, acting, dated, review_dimension
 
 
 def missing_keys(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -35,7 +35,10 @@ def gate_keys(star: Star) -> dict[str, tuple[DataFrame, DataFrame]]:
             star.dim_reviews.select("review_id"),
             star.film_facts.select("review_id"),
         ),
-        "cast_in_cast_fact": (_reviewed_cast(star), star.cast_facts.select("cast_id")),
+        "cast_in_cast_fact": (
+            having_key(star.dim_cast, star.dim_reviews, "film_id").select("cast_id"),
+            star.cast_facts.select("cast_id"),
+        ),
     }
 
 
@@ -61,14 +64,20 @@ def uncovered_rows(star: Star) -> DataFrame:
     )
 
 
-def stale_ids(dimensions: Star, facts: Star) -> DataFrame:
-    """The distinct ids, by `kind`, that newer `dimensions` call for and older `facts` lack."""
-    films = having_key(dimensions.dim_films, dimensions.dim_reviews, "film_id").select("film_id")
-    reviews = dimensions.dim_reviews.select("review_id")
+def stale_ids(staging: Staging, star: Star) -> DataFrame:
+    """The distinct ids, by `kind`, that dimensions of newer `staging` have and the facts lack.
+
+    Only ids matter here, so semi joins stand in for the dimensions and repeats never multiply.
+    """
+    reviews = review_dimension(staging.reviews)
+    films = having_key(dated(staging.films), reviews, "film_id")
+    titles = films.select(F.col("id_imdb").alias("tconst"))
+    roles = having_key(acting(staging.credits), titles, "tconst")
+    cast = having_key(roles, staging.people, "nconst")
     return _by_kind(
-        films=missing_keys(films, facts.film_facts.select("film_id")),
-        reviews=missing_keys(reviews, facts.film_facts.select("review_id")),
-        cast=missing_keys(_reviewed_cast(dimensions), facts.cast_facts.select("cast_id")),
+        films=missing_keys(films.select("film_id"), star.film_facts.select("film_id")),
+        reviews=missing_keys(reviews.select("review_id"), star.film_facts.select("review_id")),
+        cast=missing_keys(cast.select("nconst"), star.cast_facts.select("cast_id")),
     ).where(F.col("missing_id").isNotNull())
 
 
@@ -84,9 +93,5 @@ def _presence(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return seen.where(~F.col("_unexpected"))
 
 
-def _reviewed_cast(star: Star) -> DataFrame:
-    return having_key(star.dim_cast, star.dim_reviews, "film_id").select("cast_id")
-
-
 def _by_kind(**ids: DataFrame) -> DataFrame:
     return union_labelled("kind", {kind: rows.toDF("missing_id") for kind, rows in ids.items()})

@@ -10,12 +10,13 @@ from reelmood.operators.star import ACTING_CATEGORIES, acting
 
 
 def credit_outcomes(credits: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
-    """Every credit's `tconst` and `nconst`, with the first reason for its loss or else 'matched'."""
+    """Every credit's `tconst` and `nconst`, with the first reason for its loss, or 'matched'."""
     titles = films.groupBy(F.col("id_imdb").alias("tconst")).agg(
         F.bool_or(F.isnotnull("release_date")).alias("dated")
     )
     known = people.select("nconst").distinct().withColumn("known", F.lit(True))
-    looked_up = skew_join(skew_join(acting(credits), titles, "tconst", "left"), known, "nconst", "left")
+    with_films = skew_join(acting(credits), titles, "tconst", "left")
+    looked_up = skew_join(with_films, known, "nconst", "left")
     outcome = (
         F.when(F.col("dated").isNull(), "unknown_title")
         .when(~F.col("dated"), "undated_film")

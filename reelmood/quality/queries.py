@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.dataset import Dataset
-from reelmood.operators.star import DerivedStar, StagingFrames, Star
+from reelmood.operators.star import StagingFrames, Star
 from reelmood.plans.warehouse import Warehouse
 from reelmood.quality import constraints, coverage, credits, gates, reconciliation
 from reelmood.runtime import concurrently, materialize, work_folder
@@ -36,11 +36,11 @@ def stale_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def with_feed(source: str) -> DataFrame:
-        delivered = materialize(records.accepted(records.parse_feed(data.feed_lines, source), source))
-        return data.read(source).select(delivered.columns).union(delivered)
+        delivered = records.accepted(records.parse_feed(data.feed_lines, source), STAGING[source])
+        return data.read(source).select(delivered.columns).union(materialize(delivered))
 
-    grown = StagingFrames(*concurrently(spark, (partial(with_feed, s) for s in StagingFrames._fields)))
-    return coverage.stale_ids(dimensions=DerivedStar(grown), facts=data.star)
+    grown = concurrently(spark, (partial(with_feed, source) for source in StagingFrames._fields))
+    return coverage.stale_ids(StagingFrames(*grown), data.star)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A folder that is made for one block of work and removed when the block ends."""
     folder = work_folder(spark, purpose)
     files = ClusterFiles(spark, folder)
-    files.make_folder(folder)
+    files.claim_folder(folder)
     try:
         yield folder
     finally:
-        files.remove_folder(folder)
+        files.release_folder(folder)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

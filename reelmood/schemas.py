@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Literal
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,16 @@ class TableSpec:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
+@dataclass(frozen=True, kw_only=True)
+class SourceSpec(TableSpec):
+    """A table that is loaded from files: JSON Lines by field name, or tab-separated by position."""
+
+    file_format: Literal["json", "tsv"]
+
+
 STAGING = {
-    "films": TableSpec(
+    "films": SourceSpec(
+        file_format="json",
         columns={
             "id": "bigint",
             "video": "boolean",
@@ -53,7 +62,8 @@ STAGING = {
             "id_imdb": 32,
         },
     ),
-    "reviews": TableSpec(
+    "reviews": SourceSpec(
+        file_format="json",
         columns={
             "author": "string",
             "content": "string",
@@ -63,7 +73,8 @@ STAGING = {
         },
         widths={"author": 256, "content": 40_000, "id": 40, "url": 256},
     ),
-    "credits": TableSpec(
+    "credits": SourceSpec(
+        file_format="tsv",
         columns=dict.fromkeys(
             ["tconst", "ordering", "nconst", "category", "job", "characters"], "string"
         ),
@@ -76,7 +87,8 @@ STAGING = {
             "characters": 1024,
         },
     ),
-    "people": TableSpec(
+    "people": SourceSpec(
+        file_format="tsv",
         columns=dict.fromkeys(
             [
                 "nconst",
@@ -98,13 +110,10 @@ STAGING = {
         },
     ),
 }
-JSON_SOURCES = ("films", "reviews")
-TSV_SOURCES = ("credits", "people")
 
 FILM_FACTS = "fact_film_review_sentiments"
 CAST_FACTS = "fact_cast_review_sentiments"
 DIMENSIONS = ("dim_dates", "dim_films", "dim_cast", "dim_reviews")
-FACTS = (FILM_FACTS, CAST_FACTS)
 
 # The column of both facts that holds a review's verdict.
 CLASS = "review_sentiment_class"

@@ -96,7 +96,8 @@ def _draft_share(archive: dict, members: list[Member], target: str, flat: bool)
         else:
             plain = _plain_name(archive["archive"], member.name)
             inner = member.name if _can_name_a_file(member.name, folders) else plain
-            path = posixpath.join(archive["source"], plain if flat else f"{archive['archive']}/{inner}")
+            steps = [plain] if flat else [archive["archive"], inner]
+            path = posixpath.join(archive["source"], *steps)
             yield {"member_name": member.name, "status": OK, "path": path} | _draft(member, target)
 
 
@@ -127,10 +128,11 @@ def _move_all(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _can_name_a_file(name: str, folders: set[str]) -> bool:
     """False for names such as `a//b`, for over-long ones, and for `a` beside `a/b`."""
+    steps = name.encode().split(b"/")
     return (
         name not in folders
         and len(name.encode()) <= _MAX_PATH_BYTES
-        and all(step != "." and 0 < len(step.encode()) <= _MAX_NAME_BYTES for step in name.split("/"))
+        and all(step != b"." and 0 < len(step) <= _MAX_NAME_BYTES for step in steps)
     )
 
 

@@ -16,6 +16,7 @@ class ClusterFiles:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The full URI of `path`, which means the same on every machine."""
@@ -53,14 +54,19 @@ class ClusterFiles:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def remove_folder(self, folder: str) -> None:
-        """Only for folders that the caller made itself during this run."""
+    def claim_folder(self, folder: str) -> None:
+        """Make a folder that must not exist yet, and that is this object's own from then on."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        self._claimed.add(folder)
+
+    def release_folder(self, folder: str) -> None:
+        """Remove a folder that `claim_folder` made. No other path can be removed."""
+        if folder not in self._claimed:
+            raise PermissionError(f"{folder} was not made by this run")
         self._system.delete(self._path(folder), True)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a URI that tasks can pass to `task_files`."""
-    return ClusterFiles(spark, path).qualify(path)
+        self._claimed.remove(folder)
 
 
 def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -13,20 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.schemas import TSV_SOURCES
 
+def read_lines(
+    spark: SparkSession, path: str, pattern: str = "*", numbered: bool = False
+) -> DataFrame:
+    """`file_name`, `line_no` and `line` from the plain or gzipped files under `path`.
 
-def read_lines(spark: SparkSession, path: str, source: str, pattern: str = "*") -> DataFrame:
-    """`file_name`, `line_no` and `line` from a source's plain or gzipped files under `path`.
-
-    Lines end at line feeds only, and bytes that are not UTF-8 become U+FFFD. Line numbers serve
-    to find the header of tab-separated files. They are null for JSON and, because a large file is
-    read by many tasks, beyond a file's first split.
+    Lines end at line feeds only, and bytes that are not UTF-8 become U+FFFD. `line_no` is null
+    unless `numbered` and, because a large file is read by many tasks, beyond a file's first split.
     """
     text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     line_no = F.lit(None).cast("bigint")
-    if source in TSV_SOURCES:
+    if numbered:
         number_in_split = F.arrow_udf(_number_within_runs, "bigint").asNondeterministic()
         line_no = F.when(start == 0, number_in_split(F.xxhash64(file, start)))
     return text.select(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.strict_json import json_fields, json_names
 from reelmood.operators.frames import evaluate_once, ranked_within
 from reelmood.operators.joins import skew_join
-from reelmood.schemas import JSON_SOURCES, TSV_SOURCES
+from reelmood.schemas import STAGING
+from reelmood.sources.lines import read_lines
 
 DEADLINE_HOUR = 7
 
@@ -19,7 +20,7 @@ def infer_fields(feed_lines: DataFrame) -> DataFrame:
     Unlike Spark's own inference this reports a conflict as 'mixed' instead of widening it to text,
     and it counts each field, so rare and misspelt ones stand out.
     """
-    fields = _lines_of(feed_lines, JSON_SOURCES).select(
+    fields = _lines_of(feed_lines, "json").select(
         "source", F.inline(json_fields(F.col("line"))).alias("field_name", "kind")
     )
     per_kind = fields.groupBy("source", "field_name", "kind").agg(F.count("*").alias("rows"))
@@ -39,14 +40,13 @@ def infer_fields(feed_lines: DataFrame) -> DataFrame:
 def preview(feed_lines: DataFrame, records: int = 5) -> DataFrame:
     """Each source's first well-formed records, with the field names that the files give."""
     place = ["source", "file_name", "line_no"]
-    parsed = evaluate_once(_lines_of(feed_lines, JSON_SOURCES), "names", json_names(F.col("line")))
+    parsed = evaluate_once(_lines_of(feed_lines, "json"), "names", json_names(F.col("line")))
     objects = parsed.where(F.isnotnull("names"))
 
-    tabular = _lines_of(feed_lines, TSV_SOURCES)
-    headers = tabular.where(F.col("line_no") == 1).select(
+    headers = feed_lines.where(F.col("line_no") == 1).select(
         "file_name", F.split("line", "\t").alias("names")
     )
-    body = tabular.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    body = _lines_of(feed_lines, "tsv").where((F.col("line_no") > 1) & (F.col("line") != ""))
     rows = skew_join(body, headers, "file_name").where(
         F.size(F.split("line", "\t")) == F.size("names")
     )
@@ -57,6 +57,12 @@ def preview(feed_lines: DataFrame, records: int = 5) -> DataFrame:
     )
 
 
+def preview_files(spark: SparkSession, path: str, source: str, records: int = 5) -> DataFrame:
+    """`preview` for one source's plain or gzipped files."""
+    lines = read_lines(spark, path, numbered=True).where(F.isnotnull("line_no"))
+    return preview(lines.withColumn("source", F.lit(source)), records)
+
+
 def delivery_delays(archives: DataFrame, deadline_hour: int = DEADLINE_HOUR) -> DataFrame:
     """Per source and due date, how many deliveries landed after the deadline and by how much."""
     deadline = F.col("due_date").cast("timestamp_ntz") + F.make_dt_interval(
@@ -73,5 +79,6 @@ def delivery_delays(archives: DataFrame, deadline_hour: int = DEADLINE_HOUR) ->
     )
 
 
-def _lines_of(feed_lines: DataFrame, sources: tuple[str, ...]) -> DataFrame:
+def _lines_of(feed_lines: DataFrame, file_format: str) -> DataFrame:
+    sources = (name for name, spec in STAGING.items() if spec.file_format == file_format)
     return feed_lines.where(F.col("source").isin(*sources))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.strict_json import INTACT, json_struct
 from reelmood.operators.frames import evaluate_once
-from reelmood.schemas import JSON_SOURCES, STAGING
+from reelmood.schemas import STAGING, SourceSpec
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -22,26 +23,25 @@ TSV_NULLS = ("", "\\N")
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def parse_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Add the source's declared columns, a `status` and a `reason` to `lines` (`line`, `line_no`).
+def parse_lines(lines: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Add the declared columns, a `status` and a `reason` to `lines` (`line`, `line_no`).
 
     Blank lines and headers are `SKIPPED`. A line is `REJECTED` as 'bad_json' if it is not exactly
     one JSON object, as 'bad_value' if a field does not fit its type, and as 'field_count' if it
     has too few or too many tabs. The declared columns are null unless the line is `ACCEPTED`.
     Works on streams too.
     """
-    columns = STAGING[source].columns
     skipped = F.ltrim("line") == ""
-    if source in JSON_SOURCES:
-        fields, values, fault = _json_record(columns)
+    if spec.file_format == "json":
+        fields, values, fault = _json_record(spec.columns)
     else:
-        fields, values, fault = _tsv_record(columns)
+        fields, values, fault = _tsv_record(spec.columns)
         skipped |= F.col("line_no").eqNullSafe(1)
     parsed = evaluate_once(lines, "_fields", fields)
-    judged = evaluate_once(parsed, "reason", F.when(~skipped, fault))
+    checked = evaluate_once(parsed, "reason", F.when(~skipped, fault))
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
     is_accepted = F.col("status") == ACCEPTED
-    return judged.withColumn("status", status).select(
+    return checked.withColumn("status", status).select(
         *lines.columns,
         "status",
         "reason",
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
 
 def parse_feed(feed_lines: DataFrame, source: str) -> DataFrame:
     """`parse_lines` for one `source` of a table that holds the lines of several."""
-    return parse_lines(feed_lines.where(F.col("source") == source), source)
+    return parse_lines(feed_lines.where(F.col("source") == source), STAGING[source])
 
 
 def without_good_lines(parsed: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def without_good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.col("status") == REJECTED, F.col("line")))
 
 
-def accepted(parsed: DataFrame, source: str, *carried: str) -> DataFrame:
+def accepted(parsed: DataFrame, spec: SourceSpec, *carried: str) -> DataFrame:
     """The records among parsed lines, with any `carried` columns of their lines."""
-    return parsed.where(F.col("status") == ACCEPTED).select(*STAGING[source].columns, *carried)
+    return parsed.where(F.col("status") == ACCEPTED).select(*spec.columns, *carried)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -70,42 +70,60 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "line", "reason")
 
 
-def _tsv_record(columns: dict[str, str]) -> tuple[Column, dict[str, Column], Column]:
-    """Fields bind by position. Quotes and backslashes are ordinary characters."""
-    fields = {name: F.get("_fields", place) for place, name in enumerate(columns)}
-    values = {name: F.when(~field.isin(*TSV_NULLS), field) for name, field in fields.items()}
-    return F.split("line", "\t"), values, F.when(F.size("_fields") != len(columns), "field_count")
+class _Record(NamedTuple):
+    """How to split a line, and expressions over the result, which they find in `_fields`."""
+
+    fields: Column
+    values: dict[str, Column]
+    fault: Column
 
 
-def _json_record(columns: dict[str, str]) -> tuple[Column, dict[str, Column], Column]:
+def _tsv_record(columns: dict[str, str]) -> _Record:
+    """Fields bind by position. Quotes and backslashes are ordinary characters."""
+    values, fitting = {}, [F.lit(True)]
+    for place, (name, kind) in enumerate(columns.items()):
+        field = F.get("_fields", place)
+        values[name] = text = F.when(~field.isin(*TSV_NULLS), field)
+        if kind != "string":
+            values[name] = text.try_cast(kind)
+            fitting.append(values[name].isNotNull() | text.isNull())
+    miscounted = F.size("_fields") != len(columns)
+    fault = F.when(miscounted, "field_count").when(~reduce(and_, fitting), "bad_value")
+    return _Record(F.split("line", "\t"), values, fault)
+
+
+def _json_record(columns: dict[str, str]) -> _Record:
     """Fields bind by name. Text columns take any value; the others only values of their kind."""
     read_as = {name: "string" if kind == "string" else "variant" for name, kind in columns.items()}
-    values, fitting = {}, [F.col("_fields")[INTACT]]
+    fields = F.col("_fields")
+    values, fitting = {}, [fields[INTACT]]
     for name, kind in columns.items():
-        field = F.col("_fields")[name]
-        if kind == "string":
-            values[name] = field
-        else:
+        values[name] = field = fields[name]
+        if kind != "string":
             values[name] = _typed(field, kind)
             fitting.append(values[name].isNotNull() | _is_missing(field, kind))
-    fault = F.when(F.col("_fields").isNull(), "bad_json").when(~reduce(and_, fitting), "bad_value")
-    return json_struct(F.col("line"), read_as), values, fault
+    fault = F.when(fields.isNull(), "bad_json").when(~reduce(and_, fitting), "bad_value")
+    return _Record(json_struct(F.col("line"), read_as), values, fault)
 
 
 def _typed(value: Column, kind: str) -> Column:
     """A JSON value as the Spark type `kind`, or null if it is of another kind or out of range."""
     found = F.schema_of_variant(value)
-    if kind == "timestamp_ntz":
+    if kind in ("date", "timestamp_ntz"):
         fits = F.try_variant_get(value, "$", "string").rlike(_DATE)
-    elif kind.startswith("decimal"):
+    elif kind in ("int", "bigint"):
+        fits = found == "BIGINT"
+    elif kind == "boolean":
+        fits = found == "BOOLEAN"
+    elif kind == "double" or kind.startswith("decimal"):
         fits = ~found.isin("STRING", "BOOLEAN")
     else:
-        fits = found == kind.upper()
+        raise ValueError(f"JSON fields cannot be loaded as {kind}")
     return F.when(fits, F.try_variant_get(value, "$", kind))
 
 
 def _is_missing(value: Column, kind: str) -> Column:
     missing = value.isNull() | F.is_variant_null(value)
-    if kind == "timestamp_ntz":
+    if kind in ("date", "timestamp_ntz"):
         return missing | F.try_variant_get(value, "$", "string").eqNullSafe("")
     return missing

@@ -1,3 +1,3 @@
 SELECT source, file_name, line_no, line, reason
-FROM (FROM judged_json UNION ALL BY NAME FROM judged_tsv)
+FROM (FROM checked_json UNION ALL BY NAME FROM checked_tsv)
 WHERE reason IS NOT NULL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.errors import RejectedLinesError
+from reelmood.schemas import STAGING, SourceSpec
 from reelmood.sources import records
 from reelmood.sources.archives import UNREADABLE, UNSAFE
 from reelmood.sources.lines import read_lines
@@ -20,23 +21,24 @@ class StagingTable:
     So a load parses each line once, and the quarantine always belongs to the rows beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: str):
-        self.source = source
+    def __init__(self, spark: SparkSession, path: str, spec: SourceSpec):
+        self.spec = spec
         self._table = Table(spark, path, partition_by=["status"])
 
     def load(self, lines: DataFrame, strict: bool = False) -> None:
         """Replace the contents. If `strict`, any rejected line fails the load and keeps the old."""
-        parsed = records.parse_lines(lines, self.source)
+        parsed = records.parse_lines(lines, self.spec)
         kept = records.without_good_lines(parsed).where(F.col("status") != records.SKIPPED)
         self._table.replace(kept, audit=self._refuse_rejects if strict else None)
 
     def load_files(self, path: str, pattern: str = "*", strict: bool = False) -> None:
         """`load` the JSON Lines or tab-separated files under `path`, plain or gzipped."""
-        self.load(read_lines(self._table.spark, path, self.source, pattern), strict)
+        has_header = self.spec.file_format == "tsv"
+        self.load(read_lines(self._table.spark, path, pattern, numbered=has_header), strict)
 
     def rows(self, *carried: str) -> DataFrame:
         """The loaded records, with any `carried` columns of their lines."""
-        return records.accepted(self._table.read(), self.source, *carried)
+        return records.accepted(self._table.read(), self.spec, *carried)
 
     def quarantine(self) -> DataFrame:
         return records.rejected(self._table.read())
@@ -53,7 +55,7 @@ class StagingTable:
         examples = records.rejected(written).take(_SHOWN_REJECTS)
         if examples:
             shown = "; ".join(f"{e.reason} in {e.file_name}: {e.line[:80]!r}" for e in examples)
-            raise RejectedLinesError(f"the {self.source} load rejected lines, such as {shown}")
+            raise RejectedLinesError(f"{self._table.path} cannot take lines such as {shown}")
 
 
 class StagingArea:
@@ -65,7 +67,7 @@ class StagingArea:
         self.manifest = Table(spark, f"{self.path}/manifest")
 
     def table(self, source: str) -> StagingTable:
-        return StagingTable(self.spark, f"{self.path}/{source}", source)
+        return StagingTable(self.spark, f"{self.path}/{source}", STAGING[source])
 
     def quarantined_archives(self) -> DataFrame:
         """The unreadable archives and unsafe members that the last load set aside."""

@@ -81,6 +81,10 @@ class Table:
         notes = last.notes | (notes or {})
         self._publish(version, Commit([*last.parts, version], last.schema, notes))
 
+    def compact(self) -> None:
+        """Rewrite the table as one part of evenly sized files, with the same rows and notes."""
+        self.replace(self.read().hint("rebalance", *self._partition_by), self.notes)
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the storage's retention rules to expire."""
         parts = self._required_commit().parts
@@ -91,10 +95,13 @@ class Table:
 
         Folders of earlier runs are never touched.
         """
-        recent = [self._commit_of(version) for version in sorted(self._made_here)[-keep_writes:]]
-        in_use = {part for commit in [*recent, self._last_commit()] if commit for part in commit.parts}
+        if len(self._made_here) <= keep_writes:
+            return
+        recent = map(self._commit_of, sorted(self._made_here)[-keep_writes:])
+        commits = filter(None, [*recent, self._last_commit()])
+        in_use = {part for commit in commits for part in commit.parts}
         for version in self._made_here - in_use:
-            self._files.remove_folder(self._folder(version))
+            self._files.release_folder(self._folder(version))
         self._made_here &= in_use
 
     def _folder(self, version: int) -> str:
@@ -121,8 +128,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> int:
         version = max(self._versions(), default=0) + 1
-        rows.write.parquet(self._folder(version), partitionBy=self._partition_by or None)
+        self._files.claim_folder(self._folder(version))
         self._made_here.add(version)
+        rows.write.parquet(self._folder(version), "append", self._partition_by or None)
         return version
 
     def _publish(self, version: int, commit: Commit) -> None:
@@ -156,7 +164,7 @@ class KeyedTable(Table):
         self._max_parts = max_parts
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `only` selects by key, before the rows of a key are brought together."""
+        """The current rows. `only` selects by key, before a key's rows are brought together."""
         commit = self._required_commit()
         rows = self._read_parts(commit)
         columns = [name for name in rows.columns if name != VERSION]
@@ -169,6 +177,5 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert `rows`, which hold each key once, in place of any stored rows with their keys."""
         self.append(rows, notes)
-        commit = self._required_commit()
-        if len(commit.parts) > self._max_parts:
-            self.replace(self.read(), commit.notes)
+        if len(self._required_commit().parts) > self._max_parts:
+            self.compact()

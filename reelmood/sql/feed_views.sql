@@ -24,11 +24,11 @@ unfit_lines AS (
             THEN text <> '' AND try_cast(text AS DATE)::VARCHAR IS DISTINCT FROM text
     END
 ),
-judged_json AS MATERIALIZED (
+checked_json AS MATERIALIZED (
     SELECT *, CASE WHEN doc IS NULL THEN 'bad_json' ELSE fault END AS reason
     FROM json_lines LEFT JOIN unfit_lines USING (file_name, line_no)
 ),
-judged_tsv AS (
+checked_tsv AS (
     SELECT *,
            [nullif(nullif(field, ''), '\N') FOR field IN string_split(line, chr(9))] AS fields,
            CASE WHEN len(string_split(line, chr(9))) <> 6 THEN 'field_count' END AS reason
@@ -52,26 +52,26 @@ feed_films AS (
            try_cast(doc ->> 'popularity' AS DECIMAL(10, 6)) AS popularity,
            doc ->> 'id_imdb' AS id_imdb,
            (landed_at, file_name, line_no) AS arrival
-    FROM judged_json
+    FROM checked_json
     WHERE source = 'films' AND reason IS NULL
 ),
 feed_reviews AS (
     SELECT doc ->> 'author' AS author, doc ->> 'content' AS content, doc ->> 'id' AS id,
            doc ->> 'url' AS url, try_cast(doc ->> 'movie_id' AS BIGINT) AS movie_id,
            landed_at, file_name, line_no
-    FROM judged_json
+    FROM checked_json
     WHERE source = 'reviews' AND reason IS NULL
 ),
 feed_credits AS (
     SELECT fields[1] AS tconst, fields[2] AS ordering, fields[3] AS nconst,
            fields[4] AS category, fields[5] AS job, fields[6] AS characters
-    FROM judged_tsv
+    FROM checked_tsv
     WHERE source = 'credits' AND reason IS NULL
 ),
 feed_people AS (
     SELECT fields[1] AS nconst, fields[2] AS primaryname, fields[3] AS birthyear,
            fields[4] AS deathyear, fields[5] AS primaryprofession, fields[6] AS knownfortitles
-    FROM judged_tsv
+    FROM checked_tsv
     WHERE source = 'people' AND reason IS NULL
 ),
 feed_review_scores AS (

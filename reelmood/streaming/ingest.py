@@ -11,7 +11,7 @@ from reelmood.operators import star
 from reelmood.operators.frames import total
 from reelmood.operators.joins import rows_per_key, skew_join
 from reelmood.runtime import cached
-from reelmood.schemas import CLASS
+from reelmood.schemas import CLASS, STAGING
 from reelmood.sources import records
 from reelmood.sources.stored import Table
 from reelmood.streaming.batches import Batch, Schedule
@@ -31,10 +31,10 @@ class ReviewIngest:
         """Follow a stream of `file_name`, `line_no` and `line`."""
 
         def handle(batch: Batch) -> None:
-            with cached(_judge(batch.rows, model)) as judged:
-                batch.append(self.quarantine, records.rejected(judged))
-                batch.append(self.facts, star.film_facts(dim_films, judged))
-                batch.append(self._entries, _account_entries(judged, dim_films))
+            with cached(_scored_lines(batch.rows, model)) as scored:
+                batch.append(self.quarantine, records.rejected(scored))
+                batch.append(self.facts, star.film_facts(dim_films, scored))
+                batch.append(self._entries, _account_entries(scored, dim_films))
 
         return schedule.start(lines.select("file_name", "line_no", "line"), handle)
 
@@ -44,16 +44,15 @@ class ReviewIngest:
         return entries.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in entries.columns[1:]))
 
 
-def _judge(lines: DataFrame, model: SentimentModel) -> DataFrame:
+def _scored_lines(lines: DataFrame, model: SentimentModel) -> DataFrame:
     """A narrow row per line. Only accepted lines have a film id, and only rejected ones a text."""
-    parsed = records.parse_lines(lines, "reviews")
-    reviews = star.review_dimension(records.without_good_lines(parsed), *lines.columns, "status", "reason")
-    return model.classify(reviews)
+    parsed = records.without_good_lines(records.parse_lines(lines, STAGING["reviews"]))
+    return model.classify(star.review_dimension(parsed, *lines.columns, "status", "reason"))
 
 
-def _account_entries(judged: DataFrame, dim_films: DataFrame) -> DataFrame:
+def _account_entries(scored: DataFrame, dim_films: DataFrame) -> DataFrame:
     status, facts = F.col("status"), F.col("film_rows")
-    matched = skew_join(judged, rows_per_key(dim_films, "film_id", "film_rows"), "film_id", "left")
+    matched = skew_join(scored, rows_per_key(dim_films, "film_id", "film_rows"), "film_id", "left")
     return matched.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count_if(status == records.SKIPPED).alias("skipped"),

@@ -1,7 +1,8 @@
 """Ready-made streams over a folder of input tables.
 
-Each follows the tables' files until it has caught up, in a new working folder with its own
-checkpoint, and returns what it has stored by then.
+Each follows the tables' files until it has caught up, stops, and returns what it has stored. Its
+tables and checkpoint lie in `folder`, by default a new one. Given the same folder again, it resumes
+where it stopped or crashed and takes in only the files that have arrived since.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from reelmood.streaming.monitors import DailySentiment, FilmRankings
 from reelmood.streaming.versions import CurrentReviews, YearlySentiment
 
 
-def stream_film_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_film_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The film fact, compiled from arriving review files."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     table, unmatched = Table(spark, f"{folder}/facts"), Table(spark, f"{folder}/unmatched")
     facts.start_film_facts(
         data.stream("reviews"), data.star.dim_films, data.word_model, table, unmatched, schedule
@@ -29,9 +30,9 @@ def stream_film_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_cast_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cast_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cast fact, compiled from arriving review files."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     table, star = Table(spark, f"{folder}/facts"), data.star
     facts.start_cast_facts(
         data.stream("reviews"), star.dim_films, star.dim_cast, data.word_model, table, schedule
@@ -39,9 +40,9 @@ def stream_cast_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_late_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_films(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The film fact when films arrive as a stream too, so that reviews may have to wait."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     table = Table(spark, f"{folder}/facts")
     facts.start_facts_from_two_streams(
         data.stream("films"), data.stream("reviews"), data.word_model, table, schedule
@@ -49,47 +50,57 @@ def stream_late_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per raw review file, how many lines were skipped, rejected and turned into facts."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     lines = data.stream("feed_lines").where(F.col("source") == "reviews")
     ingest = ReviewIngest(spark, f"{folder}/ingest")
     ingest.start(lines, data.star.dim_films, data.word_model, schedule).awaitTermination()
     return ingest.accounts()
 
 
-def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each review's current version and class."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     current = CurrentReviews(spark, f"{folder}/reviews")
     current.start(data.stream("reviews"), data.word_model, schedule).awaitTermination()
     return current.read()
 
 
-def stream_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_year_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The yearly series, counting only each review's current version."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     yearly, reviews = YearlySentiment(spark, f"{folder}/yearly"), data.stream("reviews")
     yearly.start(reviews, data.star.dim_films, data.word_model, schedule).awaitTermination()
     return yearly.read()
 
 
-def stream_film_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_film_rankings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The ten best and ten worst films, counting redelivered reviews once."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     rankings, reviews = FilmRankings(spark, f"{folder}/rankings"), data.stream("reviews")
     rankings.start(reviews, data.star.dim_films, data.word_model, schedule).awaitTermination()
     return rankings.read()
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The volume and verdicts of reviews per film and day of fetching."""
-    data, folder, schedule = _new_run(spark, data_dir)
+    data, folder, schedule = _open_run(spark, data_dir, folder)
     daily = DailySentiment(spark, f"{folder}/daily")
     daily.start(data.stream("reviews"), data.word_model, schedule).awaitTermination()
     return daily.read()
 
 
-def _new_run(spark: SparkSession, data_dir: str) -> tuple[Dataset, str, Schedule]:
-    folder = work_folder(spark, "stream")
+def _open_run(
+    spark: SparkSession, data_dir: str, folder: str | None
+) -> tuple[Dataset, str, Schedule]:
+    folder = folder or work_folder(spark, "stream")
     return Dataset(spark, data_dir), folder, Schedule(f"{folder}/checkpoint")

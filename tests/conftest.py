@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .appName("reelmood-tests")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")

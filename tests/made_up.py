@@ -148,7 +148,7 @@ def odd_tables(seed: int = 0) -> dict[str, Rows]:
     draw = random.Random(seed)
 
     def rows(count: int, **choices: list) -> Rows:
-        drawn = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(count)]
+        drawn = [{name: draw.choice(choices[name]) for name in choices} for _ in range(count)]
         return drawn + drawn[: count // 6]
 
     film_ids = [None, -3, 2**40, *range(5, 21)]
@@ -159,7 +159,8 @@ def odd_tables(seed: int = 0) -> dict[str, Rows]:
     # 2018-11-04 began at 01:00 in the zone of the tests' session.
     dates = [None, *(datetime(*day) for day in [(1999, 12, 31), (2000, 1, 1), (2018, 11, 4)])]
     dates += [datetime(2018, 11, 5), datetime(2020, 2, 29), datetime(2021, 1, 1)]
-    times = [datetime(2021, 1, day) - timedelta(microseconds=n) for day in (2, 3, 9) for n in (0, 1)]
+    midnights = [datetime(2021, 1, day) for day in (2, 3, 9)]
+    times = [midnight - timedelta(microseconds=n) for midnight in midnights for n in (0, 1)]
     genres = [None, "[]", "[1,2]", "[2, 2,-7]", '[1,"2"]', "[1.0]", "[3] x", "[null]", "4", "[[5]]"]
     categories = ["actor"] * 4 + ["actress"] * 4 + ["Actor", "actress ", "writer", None]
     corpus = rows(40, text=ODD_TEXTS, sentiment=[0, 0, 1, 1, 2, None])
@@ -202,7 +203,10 @@ def _odd_feed(films: Rows, reviews: Rows) -> Rows:
     junk = ["", "  ", "\t", "[]", "null", '{"id": 5} x', '{"id": 5', "{}", '{"error": {"code": 1}}']
     files = {
         "films/a": [*map(json.dumps, films[:7]), *junk, '{"id": "5"}', '{"popularity": 10000}'],
-        "films/b": [*map(json.dumps, films[7:]), '{"id": 7, "genre_ids": [1, 2], "popularity": 1.5}'],
+        "films/b": [
+            *map(json.dumps, films[7:]),
+            '{"id": 7, "genre_ids": [1, 2], "popularity": 1.5}',
+        ],
         "reviews/a": [*map(json.dumps, reviews[:15]), *junk, '{"movie_id": 5.5, "rating": null}'],
         "reviews/b": [json.dumps(row, ensure_ascii=False) for row in reviews[15:]],
         "reviews/blank": [""],
@@ -241,7 +245,9 @@ def _odd_archives() -> Rows:
         ("r.json", '{"id": "r2", "movie_id": 2, "content": "bad"}\n{"movie_id": "2"}'),
     )
     credits = gzip.compress(b"h\nt\t1\ntt1\t1\tnm1\tactor\t\\N\ta\rb\n")
-    corpus = 'text,sentiment\ngood,0\n"bad, ""very""\nbad",1\n,0\nx,2\nx\nx,0,1\n"never closed,1\nlost,0\n'
+    corpus = 'text,sentiment\ngood,0\n"bad, ""very""\nbad",1\n,0\n'
+    corpus += 'x,2\nx\nx,0,1\n"never closed,1\nlost,0\n'
+    clashing_names = zipped(("a", "1"), ("a/b", "2"), ("a//b", "3"), ("é" * 200, "4"))
     return downloads(
         ("films", "films.zip", films),
         ("films", "films.zip", films),
@@ -257,5 +263,5 @@ def _odd_archives() -> Rows:
         ("training", "corpus.zip", zipped(("train.csv", corpus), ("test.csv", corpus))),
         ("training", "nested.zip", zipped(("data/train.csv", corpus))),
         ("training", "train.csv.gz", gzip.compress(corpus.encode())),
-        ("posters", "posters.zip", zipped(("a", "1"), ("a/b", "2"), ("a//b", "3"), ("é" * 200, "4"))),
+        ("posters", "posters.zip", clashing_names),
     )

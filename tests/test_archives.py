@@ -8,6 +8,7 @@ import zipfile
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from reelmood.sources import archives, queries
 from reelmood.sources.corpus import labelled_records
@@ -63,6 +64,22 @@ def test_one_corrupt_member_withholds_its_whole_archive(spark, tmp_path, bytes_p
     assert files == {}
 
 
+def test_tasks_that_die_after_doing_their_work_can_be_retried(spark, tmp_path, monkeypatch):
+    def dying_once(task):
+        def attempt(*arguments):
+            yield from task(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+        return attempt
+
+    for name in ("_draft_all", "_move_all"):
+        monkeypatch.setattr(archives, name, dying_once(getattr(archives, name)))
+    manifest, files = unpack(spark, tmp_path, zipped(("a", "1"), ("b", "2")))
+    assert manifest == [("a", "ok"), ("b", "ok")]
+    assert files == {"out/films/a.zip/a": b"1", "out/films/a.zip/b": b"2"}
+
+
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_no_flipped_or_missing_byte_raises_anything_but_damage(tmp_path, method):
     content, file = zipped(("a.json", "text " * 50), ("é", "x"), method=method), tmp_path / "a.zip"
@@ -88,7 +105,10 @@ def test_a_missing_landing_folder_is_an_error_rather_than_an_empty_load(spark, t
         list_archives(spark, str(tmp_path / "misspelt"))
 
 
-@given(st.lists(st.tuples(st.text('a ,"\\\r\n\0é'), st.integers(0, 1))), st.sampled_from(["\n", "\r\n"]))
+@given(
+    st.lists(st.tuples(st.text('a ,"\\\r\n\0é'), st.integers(0, 1))),
+    st.sampled_from(["\n", "\r\n"]),
+)
 def test_csv_records_survive_a_round_trip(rows, line_end):
     written = io.StringIO()
     csv.writer(written, lineterminator=line_end).writerows([("text", "sentiment"), *rows])

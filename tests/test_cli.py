@@ -35,6 +35,13 @@ def test_ready_made_queries_are_listed_and_run(spark, tiny_dir, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_a_stream_run_again_takes_nothing_twice(spark, tmp_path, tiny_dir):
+    command = ["stream", "stream_film_facts", f"--data={tiny_dir}", f"--folder={tmp_path}/work"]
+    for output in ("first", "second"):
+        assert main([*command, f"--output={tmp_path}/{output}"]) == 0
+        assert spark.read.parquet(f"{tmp_path}/{output}").count() == 7
+
+
 def test_backfill(spark, tmp_path, tiny_dir, capsys):
     places = [f"--data={tiny_dir}", f"--model={tiny_dir}/model_words.parquet"]
     assert main(["backfill", *places, f"--warehouse={tmp_path}"]) == 0

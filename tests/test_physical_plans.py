@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelmood.models import queries as text_queries
 from reelmood.models.lookup import WordLookup
 from reelmood.operators import queries
-from reelmood.operators.joins import broadcast_if_small, skew_join
+from reelmood.operators.joins import broadcast_if_small, fanout_join, skew_join
 from reelmood.quality import queries as audits
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 
 # With these options small inputs are planned as large ones would be.
 AS_IF_LARGE = {
@@ -39,6 +39,20 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(spark,
     assert "skew=true" in plan_of(skew_join(rows, counts, "key", how))
 
 
+def test_a_key_that_multiplies_is_shared_out_even_if_its_rows_are_all_alike(spark):
+    def side(name: str, hot_rows: int):
+        key = F.when(F.col("id") < hot_rows, 0).otherwise(F.nullif(F.col("id") % 9, F.lit(0)))
+        return spark.range(0, hot_rows + 50, 1, 1).select(key.alias("key"), F.lit(1).alias(name))
+
+    left, right = side("review", 2000), side("credit", 300)
+    joined = fanout_join(left, right, "key", rows_per_task=20_000)
+    assert joined.columns == ["key", "review", "credit"]
+    plain = left.join(right, "key")
+    assert rows_of(joined.groupBy("key").count()) == rows_of(plain.groupBy("key").count())
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2000 * 300 / 5
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.fact_cast, queries.top_cast_raw, queries.cast_sentiment_rollup, audits.uncovered_keys],
@@ -78,7 +92,7 @@ def test_texts_are_looked_up_once_where_they_are_read(spark, small_dir, query):
     ids=lambda query: query.__name__,
 )
 @pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["small", "large"])
-def test_a_result_used_twice_scores_the_texts_once(spark, settings, odd_dir, query, options, scored):
+def test_a_result_used_twice_is_scored_once(spark, settings, odd_dir, query, options, scored):
     settings(options)
     query(spark, odd_dir).collect()
     reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet")

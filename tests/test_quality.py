@@ -100,8 +100,8 @@ def test_unscored_and_null_classes_are_out_of_range(star):
 
 
 def test_missing_keys_compare_whole_rows_and_null_equals_null(spark):
-    expected = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, None)], "x int, y string")
-    actual = spark.createDataFrame([(1, "a"), (2, "b"), (None, None)], "other int, names string")
+    expected = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, None)], ["x", "y"])
+    actual = spark.createDataFrame([(1, "a"), (2, "b"), (None, None)], ["other", "names"])
     assert rows_of(coverage.missing_keys(expected, actual)) == [(1, "b")]
 
 

@@ -1,18 +1,20 @@
 """Parsing and loading raw lines. The broken lines are made up for the tests."""
 
 import gzip
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from reelmood.errors import RejectedLinesError
-from reelmood.schemas import STAGING
+from reelmood.schemas import STAGING, SourceSpec
 from reelmood.sources import profiling, records
 from reelmood.sources.inputs import Inputs
 from reelmood.sources.staging import StagingTable
 from tests.compare import assert_rows_equal, rows_of, sql_rows
 
+FILMS, PEOPLE = STAGING["films"], STAGING["people"]
+
 GOOD_FILMS = {
     "{}": {},
     ' {"id": -0}\r': {"id": 0},
@@ -80,23 +82,23 @@ def as_lines(spark, texts, source="films"):
 
 
 def test_json_values_are_typed_and_matched_by_exact_name(spark):
-    parsed = records.parse_lines(as_lines(spark, GOOD_FILMS), "films")
+    parsed = records.parse_lines(as_lines(spark, GOOD_FILMS), FILMS)
     found = {
         row.pop("line"): {name: value for name, value in row.items() if value is not None}
-        for row in records.accepted(parsed, "films", "line").toArrow().to_pylist()
+        for row in records.accepted(parsed, FILMS, "line").toArrow().to_pylist()
     }
     assert found == GOOD_FILMS
 
 
 @pytest.mark.parametrize(("texts", "reason"), [(BAD_JSON, "bad_json"), (BAD_VALUES, "bad_value")])
 def test_bad_json_lines_are_rejected_with_their_reason(spark, texts, reason):
-    rejects = records.rejected(records.parse_lines(as_lines(spark, [*texts, "", "  "]), "films"))
+    rejects = records.rejected(records.parse_lines(as_lines(spark, [*texts, "", "  "]), FILMS))
     assert {row.line: row.reason for row in rejects.collect()} == dict.fromkeys(texts, reason)
 
 
 @pytest.mark.parametrize("source", STAGING)
 def test_loaded_records_equal_the_sql_definition(spark, tmp_path, data_dir, source):
-    table = StagingTable(spark, str(tmp_path), source)
+    table = StagingTable(spark, str(tmp_path), STAGING[source])
     table.load(Inputs(spark, data_dir).feed_lines.where(f"source = '{source}'"))
     expected = sql_rows(f"SELECT {', '.join(STAGING[source].columns)} FROM feed_{source}", data_dir)
     assert_rows_equal(rows_of(table.rows()), expected)
@@ -105,10 +107,11 @@ def test_loaded_records_equal_the_sql_definition(spark, tmp_path, data_dir, sour
 def test_tab_separated_files_lose_exactly_their_first_line(spark, tmp_path):
     folder, header = tmp_path / "files", "a\tb\tc\td\te\tf"
     folder.mkdir()
-    (folder / "1.tsv.gz").write_bytes(gzip.compress(f'{header}\nn1\t"Ash\t\\N\t\t x \t\r\n'.encode()))
+    awkward = 'n1\t"Ash\t\\N\t\t x \t\r'
+    (folder / "1.tsv.gz").write_bytes(gzip.compress(f"{header}\n{awkward}\n".encode()))
     (folder / "2.tsv").write_bytes(f"{header}\n{header}\n\t\t\t\t\t\n\t\n".encode())
     (folder / "3.tsv").write_bytes(b"\nn\xff\t1\t2\t3\t4\t5")
-    table = StagingTable(spark, str(tmp_path / "table"), "people")
+    table = StagingTable(spark, str(tmp_path / "table"), PEOPLE)
     table.load_files(str(folder))
     assert rows_of(table.rows()) == [
         (None,) * 6,
@@ -128,13 +131,13 @@ def test_a_file_read_by_many_tasks_in_many_batches_has_one_header(spark, tmp_pat
     )
     file = tmp_path / "people.tsv"
     file.write_text("".join(f"{number}\t\t\t\t\t\n" for number in range(1000)))
-    table = StagingTable(spark, str(tmp_path / "table"), "people")
+    table = StagingTable(spark, str(tmp_path / "table"), PEOPLE)
     table.load_files(str(file))
     assert sorted(int(row.nconst) for row in table.rows().collect()) == list(range(1, 1000))
 
 
 def test_a_load_replaces_the_table_and_a_failed_strict_load_keeps_it(spark, tmp_path):
-    table = StagingTable(spark, str(tmp_path), "films")
+    table = StagingTable(spark, str(tmp_path), FILMS)
     table.load(as_lines(spark, ['{"id": 1}', "junk"]))
     table.load(as_lines(spark, ['{"id": 2}']), strict=True)
     with pytest.raises(RejectedLinesError, match="bad_json in file: 'junk'"):
@@ -143,9 +146,31 @@ def test_a_load_replaces_the_table_and_a_failed_strict_load_keeps_it(spark, tmp_
     assert table.quarantine().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("file_format", "lines"),
+    [
+        ("json", ['{"n": 1, "share": 0.5, "day": "2020-01-02"}', '{"n": 2147483648}']),
+        ("tsv", ["header", "1\t0.5\t2020-01-02", "2147483648\t\t"]),
+    ],
+)
+def test_any_declared_table_can_be_loaded(spark, tmp_path, file_format, lines):
+    spec = SourceSpec({"n": "int", "share": "double", "day": "date"}, file_format=file_format)
+    table = StagingTable(spark, str(tmp_path), spec)
+    table.load(as_lines(spark, lines))
+    assert rows_of(table.rows()) == [(1, 0.5, date(2020, 1, 2))]
+    assert rows_of(table.quarantine().select("line", "reason")) == [(lines[-1], "bad_value")]
+
+
+def test_files_can_be_previewed_without_a_schema(spark, tmp_path):
+    (tmp_path / "p.tsv.gz").write_bytes(gzip.compress(b"key\tName\nshort\n1\tAsh\n2\tBo\n"))
+    found = rows_of(profiling.preview_files(spark, str(tmp_path), "people", records=1))
+    assert found == [("people", 1, "p.tsv.gz", 3, ["Name", "key"], "1\tAsh")]
+
+
 def test_inference_goes_by_how_values_are_written_and_by_the_last_of_a_name(spark):
     lines = [
-        '{"big": 99999999999999999999999999999999999999999, "whole": 1.0, "twice": 1, "twice": "1"}',
+        '{"big": 99999999999999999999999999999999999999999, "whole": 1.0}',
+        '{"twice": 1, "twice": "1"}',
         '{"big": -1, "whole": 1, "power": 1e2, "text": "true", "none": 1, "none": null}',
         '{"text": "[1]", "mixed": [], "nested": {"a": 1, "a": 2}}',
         '{"mixed": {}, "_end": "x"}',

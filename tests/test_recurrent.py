@@ -1,5 +1,6 @@
 """The recurrent classifier: its arithmetic, scoring on Spark, and training by averaging."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,16 +9,18 @@ import pytest
 from reelmood.dataset import Dataset
 from reelmood.models import examples, queries
 from reelmood.models.averaging import average_over_tasks
-from reelmood.models.lstm import ForwardPass, Network, initial_network
+from reelmood.models.lstm import Network, backpropagate, initial_network
 from reelmood.models.recurrent_training import RecurrentSettings, train_recurrent
 from reelmood.models.rmsprop import RMSprop
 from reelmood.models.sequence_model import LAYER_COLUMNS, SequenceModel
 from reelmood.models.store import load_model, save_model
 from reelmood.models.vocabulary import Tokenizer
+from reelmood.operators.queries import top_films_recurrent
 from reelmood.operators.star import DerivedStar
 from reelmood.plans.queries import recurrent_classifier_train
+from reelmood.schemas import CLASS
 from tests import brute_force
-from tests.compare import assert_rows_equal, in_order, rows_of
+from tests.compare import assert_rows_equal, in_order, rows_of, sql_rows
 
 SMALL = RecurrentSettings(
     max_length=6,
@@ -37,12 +40,23 @@ def test_scores_equal_a_token_by_token_computation(spark, data_dir):
     vectors = {row["word"]: row["embedding"] for row in brute_force.table(data_dir, "model_words")}
     expected = []
     for review in brute_force.table(data_dir, "reviews"):
-        seen = [vectors.get(w, vectors["<oov>"]) for w in brute_force.tokens(review["content"])[-30:]]
+        words = brute_force.tokens(review["content"])[-30:]
+        seen = [vectors.get(word, vectors["<oov>"]) for word in words]
         positive, negative = brute_force.lstm_probabilities(seen, layers).tolist()
         expected.append((review["id"], positive, negative, -1 if negative > positive else 1))
     assert_rows_equal(rows_of(queries.score_reviews_recurrent(spark, data_dir)), in_order(expected))
 
 
+def test_the_ranking_adds_up_the_networks_verdicts(spark, odd_dir):
+    scores = rows_of(queries.score_reviews_recurrent(spark, odd_dir).select("review_id", CLASS))
+    classes, totals = dict(scores) | {None: 0}, Counter()
+    facts = "SELECT title, review_id FROM unscored_film_facts JOIN dim_films USING (film_id)"
+    for title, review_id in sql_rows(facts, odd_dir):
+        totals[title] += classes[review_id]
+    expected = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0] is None, entry[0]))
+    assert [row[1:3] for row in rows_of(top_films_recurrent(spark, odd_dir))] == expected[:10]
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.5])
 def test_gradients_equal_finite_differences(dropout):
     numbers = np.random.default_rng(0)
@@ -50,13 +64,13 @@ def test_gradients_equal_finite_differences(dropout):
     ids = np.array([[2, 0, 0, 0], [0, 0, 0, 0], [1, 5, 5, 3], [4, 2, 0, 0]])
     labels = np.array([0, 1, 1, 0])
 
-    def forward() -> ForwardPass:
-        return ForwardPass(network, ids, dropout, np.random.default_rng(1))
+    def training_pass() -> tuple[np.ndarray, Network]:
+        return backpropagate(network, ids, labels, dropout, np.random.default_rng(1))
 
     def loss() -> float:
-        return -np.log(forward().probabilities[np.arange(4), labels]).mean()
+        return -np.log(training_pass()[0][np.arange(4), labels]).mean()
 
-    for weights, gradient in zip(network, forward().gradient(labels), strict=True):
+    for weights, gradient in zip(network, training_pass()[1], strict=True):
         for place in np.ndindex(weights.shape):
             weights[place] += 1e-6
             above = loss()
@@ -70,7 +84,7 @@ def test_any_predictor_over_padded_ids_can_score_the_facts(spark, tiny_dir):
 
     data = Dataset(spark, tiny_dir)
     model = SequenceModel(Tokenizer(data.word_model.words), 3, load_contrarian)
-    classes = DerivedStar(data, model).film_facts.select("film_id", "review_sentiment_class")
+    classes = DerivedStar(data, model).film_facts.select("film_id", CLASS)
     assert rows_of(classes.distinct()) == [("1", -1), ("2", 1), ("3", -1)]
 
 
@@ -82,13 +96,13 @@ def test_task_vectors_are_averaged_by_weight(spark):
     uneven = spark.range(0, 100, 1, 10).where("id < 25")
     averaged = average_over_tasks(uneven, mean_id_times_place)
     np.testing.assert_allclose(averaged, np.arange(40_000) * 12, rtol=1e-6)
-    assert average_over_tasks(uneven.where("id < 0"), mean_id_times_place) is None
+    assert average_over_tasks(uneven.where("id < 0"), mean_id_times_place).size == 0
 
 
 def test_training_over_several_tasks_and_slices_learns_word_order(spark, tmp_path):
     # Both texts have the same words, so only a model that reads in order can tell them apart.
     rows = [(n, ["bad not good", "good not bad"][1 - n % 2], n % 2) for n in range(1200)]
-    corpus = examples.with_split(spark.createDataFrame(rows, "row_id long, text string, sentiment int"))
+    corpus = examples.with_split(spark.createDataFrame(rows, ["row_id", "text", "sentiment"]))
     model, curve = train_recurrent(corpus, replace(SMALL, max_local_batches=8))
     assert rows_of(curve.where("epoch = 2").select("accuracy")) == [(1.0,), (1.0,)]
 

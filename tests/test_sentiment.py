@@ -48,12 +48,13 @@ def test_normalized_scores(spark, scores):
 
 
 def test_the_scale_can_be_changed(spark):
-    assert rows_of(sentiment.with_normalized(totals(spark, 4, 1), scale=50)) == [(1, 62.5), (4, 100)]
+    scored = sentiment.with_normalized(totals(spark, 4, 1), scale=50)
+    assert rows_of(scored) == [(1, 62.5), (4, 100)]
 
 
 def test_ties_go_by_code_point_with_null_last(spark):
     labels = ["B", "a", "Ａ", "🎬", None]
-    rows = spark.createDataFrame([(label, 1) for label in labels[::-1]], "title string, sentiment long")
+    rows = spark.createDataFrame([(label, 1) for label in labels[::-1]], ["title", "sentiment"])
     for ranking in (rankings.best, rankings.worst):
         assert [row[1] for row in rows_of(ranking(rows, "title"))] == labels
 

@@ -65,6 +65,15 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_away(spark):
     assert not ClusterFiles(spark, folder).exists(folder)
 
 
+def test_a_folder_that_was_already_there_cannot_be_removed(spark, tmp_path):
+    files = ClusterFiles(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.claim_folder(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.release_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ReelmoodError, match="spark.checkpoint.dir"):

@@ -15,21 +15,23 @@ from reelmood.streaming.versions import YearlySentiment
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
 
-STREAMED_TABLES = {
-    name: ["reviews"] for name, query in all_queries().items() if query.__module__ == queries.__name__
-} | {"stream_late_films": ["reviews", "films"], "stream_review_files": ["feed_lines"]}
+STREAMED_TABLES = {name: ["reviews"] for name in all_queries() if name.startswith("stream_")} | {
+    "stream_late_films": ["reviews", "films"],
+    "stream_review_files": ["feed_lines"],
+}
 
 
 class Deliveries:
     """A data folder in which the rows of some tables arrive in shuffled instalments."""
 
     def __init__(self, folder, tables, streamed, instalments):
-        self.folder, self.pending = folder, []
+        self.folder, self.pending = folder, [{} for _ in range(instalments)]
         folder.mkdir()
         made_up.write_tables(folder, tables, skip=streamed)
-        shuffled = {name: random.Random(1).sample(tables[name], len(tables[name])) for name in streamed}
-        for number in range(instalments):
-            self.pending.append({name: rows[number::instalments] for name, rows in shuffled.items()})
+        for name in streamed:
+            shuffled = random.Random(1).sample(tables[name], len(tables[name]))
+            for number, instalment in enumerate(self.pending):
+                instalment[name] = shuffled[number::instalments]
 
     def deliver_next(self):
         for name, rows in self.pending.pop().items():
@@ -44,14 +46,16 @@ def test_a_stream_that_crashes_after_every_write_loses_and_doubles_nothing(
 ):
     query, publish = getattr(queries, name), Table._publish
     data = Deliveries(tmp_path / "data", made_up.odd_tables(seed=1), STREAMED_TABLES[name], 3)
-    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path / "work"))
+
+    def catch_up():
+        assert_matches_sql(query(spark, data.folder, f"{tmp_path}/work"), query, data.folder)
 
     def publish_and_die(table, version, commit):
         publish(table, version, commit)
         raise OSError("made-up crash")
 
     data.deliver_next()
-    assert_matches_sql(query(spark, data.folder), query, data.folder)
+    catch_up()
 
     data.deliver_next()
     crashes = 0
@@ -59,7 +63,7 @@ def test_a_stream_that_crashes_after_every_write_loses_and_doubles_nothing(
         patch.setattr(Table, "_publish", publish_and_die)
         for _ in range(5):
             try:
-                assert_matches_sql(query(spark, data.folder), query, data.folder)
+                catch_up()
                 break
             except StreamingQueryException as error:
                 assert "made-up crash" in str(error)
@@ -67,7 +71,7 @@ def test_a_stream_that_crashes_after_every_write_loses_and_doubles_nothing(
     assert 1 <= crashes <= 3
 
     data.deliver_next()
-    assert_matches_sql(query(spark, data.folder), query, data.folder)
+    catch_up()
 
 
 def test_unmatched_reviews_are_kept_whole(spark, tmp_path, tiny_dir):
@@ -92,6 +96,6 @@ def test_an_edit_withdraws_what_was_counted_even_if_the_film_was_redated(spark,
     films = data.star.dim_films
     for dimension in (films, films.selectExpr("film_id", "date_id + INTERVAL 1 YEAR AS date_id")):
         deliveries.deliver_next()
-        schedule = Schedule(f"{tmp_path}/checkpoint")
-        yearly.start(data.stream("reviews"), dimension, data.word_model, schedule).awaitTermination()
+        reviews, schedule = data.stream("reviews"), Schedule(f"{tmp_path}/checkpoint")
+        yearly.start(reviews, dimension, data.word_model, schedule).awaitTermination()
     assert rows_of(yearly.read()) == [(2020, 1, 1, 0, 1)]

@@ -1,5 +1,4 @@
 import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -26,7 +25,7 @@ def test_arrow_tokens_equal_plain_python(texts, last, skipped):
 
 
 def test_both_tokenizers_agree_on_every_cased_letter(spark):
-    letters = [chr(n) for n in range(sys.maxunicode) if unicodedata.category(chr(n)) in ("Lu", "Lt")]
+    letters = [c for c in map(chr, range(sys.maxunicode)) if c.lower() != c]
     texts = [*ODD_TEXTS, "".join(map(chr, range(256))), *(f"a{c} {c}" for c in letters)]
     rows = spark.createDataFrame(pa.table({"text": texts}))
     for text, found, count in rows.select("text", tokens("text"), token_count("text")).collect():
@@ -42,7 +41,7 @@ def test_padding_follows_short_sequences_and_long_ones_keep_their_end(spark):
 
 
 def test_vocabulary_breaks_ties_by_first_appearance(spark):
-    corpus = spark.createDataFrame([(2**63 - 1, "c a"), (-(2**63), "b a b")], "row_id long, text string")
+    corpus = spark.createDataFrame([(2**63 - 1, "c a"), (-(2**63), "b a b")], ["row_id", "text"])
     words = fit_vocabulary(corpus, size=4)
     assert rows_of(words) == [("<oov>", 1, 1), ("a", 3, 2), ("b", 2, 2)]
 

@@ -20,7 +20,7 @@ from reelmood.quality import census
 from reelmood.quality.queries import check_no_missing_ids
 from reelmood.schemas import CAST_FACTS, STAGING, STAR
 from reelmood.sources.landing import landed
-from reelmood.sources.staging import StagingArea, StagingTable
+from reelmood.sources.staging import StagingArea
 from reelmood.sources.stored import Table
 from tests import brute_force, made_up
 from tests.compare import (
@@ -75,7 +75,8 @@ def test_the_staging_load_accounts_for_every_archive_and_line(spark, tmp_path, d
     for source, key in zip(STAGING, ["id", "id", "tconst", "nconst"], strict=True):
         files = [row for row in brute_force.table(data_dir, "archives") if row["source"] == source]
         broken = sum(brute_force.members(row) is None for row in files)
-        rejects = f"""SELECT count(reason) FROM (FROM judged_json UNION ALL BY NAME FROM judged_tsv)
+        rejects = f"""SELECT count(reason)
+                      FROM (FROM checked_json UNION ALL BY NAME FROM checked_tsv)
                       WHERE source = '{source}'"""
         counts = f"SELECT count(*), ({rejects}), count(DISTINCT {key}) FROM {source}"
         expected.append((source, len(files) - broken, broken, *sql_rows(counts, unpacked)[0]))
@@ -169,8 +170,8 @@ def test_any_table_can_be_scored_into_any_other(spark, tmp_path, tiny_dir):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.table("blurbs").replace(spark.createDataFrame([(1, "bad")], "n int, body string"))
     warehouse.table("moods").replace(spark.createDataFrame([(1, 0), (2, 7)], "blurb int, mood int"))
-    model = Dataset(spark, tiny_dir).word_model
-    warehouse.classify(model, TextSource("blurbs", "n", "body"), [ClassTarget("moods", "blurb", "mood")])
+    source, target = TextSource("blurbs", "n", "body"), ClassTarget("moods", "blurb", "mood")
+    warehouse.classify(Dataset(spark, tiny_dir).word_model, source, [target])
     assert rows_of(warehouse.table("moods").read()) == [(1, -1), (2, 7)]
 
 
@@ -212,10 +213,11 @@ def test_merging_a_delivery_again_changes_nothing(spark, tmp_path, odd_dir):
     facts, catalogue = Table(spark, f"{tmp_path}/facts"), Table(spark, f"{tmp_path}/catalogue")
     facts.replace(data.scored_star.film_facts)
     catalogue.replace(feeds.film_catalogue(data.films))
-    reviews, films = (StagingTable(spark, f"{tmp_path}/{s}", s) for s in ("reviews", "films"))
-    for delivery in (reviews, films):
-        delivery.load(data.feed_lines.where(F.col("source") == delivery.source))
-        assert not delivery.quarantine().isEmpty()
+    delivery = StagingArea(spark, f"{tmp_path}/delivery")
+    for source in ("reviews", "films"):
+        delivery.table(source).load(data.feed_lines.where(F.col("source") == source))
+        assert not delivery.table(source).quarantine().isEmpty()
+    reviews, films = delivery.table("reviews"), delivery.table("films")
 
     def merge():
         merged = feeds.merge_reviews(facts, reviews, data.star.dim_films, data.word_model)

@@ -1,4 +1,4 @@
-"""Training word models: optimality, exact updates, held-out accuracy and round trips."""
+"""Training word models: optimality, exact updates, held-out accuracy and reloading."""
 
 import math
 from collections import Counter
@@ -38,7 +38,8 @@ def test_a_word_in_every_text_of_a_single_label_still_gets_its_weight(spark):
 
 
 def test_finetuning_equals_five_plain_rmsprop_steps(spark, data_dir):
-    start = {row["word"]: row["weight"] / 1000 for row in brute_force.table(data_dir, "model_words")}
+    saved = brute_force.table(data_dir, "model_words")
+    start = {row["word"]: row["weight"] / 1000 for row in saved}
     rows = brute_force.examples(data_dir)
     matrix = brute_force.count_matrix(rows, list(start))
     weights, mean_squares = np.array(list(start.values())), 0
@@ -83,7 +84,8 @@ def test_training_loss_falls_over_the_epochs(spark, request, size):
 def test_cross_validated_accuracy(spark, request, size, least):
     data_dir = request.getfixturevalue(size)
     found = rows_of(queries.classifier_cross_validate(spark, data_dir))
-    expected = [(r["row_id"], r["row_id"] % 5, r["sentiment"]) for r in brute_force.examples(data_dir)]
+    used = brute_force.examples(data_dir)
+    expected = [(row["row_id"], row["row_id"] % 5, row["sentiment"]) for row in used]
     assert [row[:3] for row in found] == sorted(expected)
     assert all(label == (p_negative > 0.5) for *_, p_negative, label in found)
     assert np.mean([row[2] == row[4] for row in found]) >= least
@@ -91,8 +93,7 @@ def test_cross_validated_accuracy(spark, request, size, least):
 
 def test_a_folds_labels_never_reach_its_own_predictions(spark, odd_dir):
     rows = examples.labelled(Dataset(spark, odd_dir).labelled_reviews)
-    label = F.col("sentiment")
-    flipped = rows.withColumn("sentiment", F.when(examples.fold(2) == 1, 1 - label).otherwise(label))
+    flipped = rows.withColumn("sentiment", F.col("sentiment").bitwiseXOR(examples.fold(2)))
     before, after = (
         rows_of(selection.cross_validate(r, 2).where("fold = 1").select("row_id", "p_negative"))
         for r in (rows, flipped)
@@ -105,7 +106,9 @@ def test_the_settings_search_marks_the_most_accurate(spark, large_dir):
     found = queries.classifier_settings_search(spark, large_dir).collect()
     sizes = Counter(row["row_id"] % 5 == 0 for row in brute_force.examples(large_dir))
     assert sorted(row[:4] for row in found) == [
-        (length, words, sizes[False], sizes[True]) for length in (30, 500) for words in (1000, 10_000)
+        (length, words, sizes[False], sizes[True])
+        for length in (30, 500)
+        for words in (1000, 10_000)
     ]
     winner = min(found, key=lambda row: (-row.accuracy, row.max_length, row.vocab_size))
     assert [row for row in found if row.best] == [winner]
@@ -119,10 +122,9 @@ def test_words_of_like_sentiment_get_like_vectors(spark, large_dir):
     matrix = np.array(list(vectors.values()))
     assert matrix.shape[1] == 64 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
-    praise, blame = (
-        Counter(w for row in rows if row["sentiment"] == label for w in brute_force.tokens(row["text"]))
-        for label in (0, 1)
-    )
+    praise, blame = by_label = Counter(), Counter()
+    for row in brute_force.examples(large_dir):
+        by_label[row["sentiment"]].update(brute_force.tokens(row["text"]))
     by_lean = sorted(vectors, key=lambda w: (praise[w] - blame[w]) / (praise[w] + blame[w] + 100))
     ends = np.array([vectors[word] for word in by_lean[:20] + by_lean[-20:]])
     ends /= np.linalg.norm(ends, axis=1, keepdims=True)
@@ -139,7 +141,8 @@ def test_a_model_trained_on_the_archives_judges_unseen_texts(spark, request, siz
     for row in rows:
         p_negative, verdict = found[row["row_id"]]
         assert verdict == (-1 if p_negative > 0.5 else 1)
-        assert by_tokens.setdefault(tuple(brute_force.tokens(row["text"])), p_negative) == p_negative
+        tokens = tuple(brute_force.tokens(row["text"]))
+        assert by_tokens.setdefault(tokens, p_negative) == p_negative
     labelled = brute_force.examples(data_dir)
     assert np.mean([found[r["row_id"]][1] == 1 - 2 * r["sentiment"] for r in labelled]) >= least
 
@@ -150,7 +153,7 @@ def test_a_freshly_trained_model_mostly_agrees_with_the_saved_one(spark, request
     found = rows_of(jobs.train_then_classify(spark, data_dir))
     saved = sql_rows("FROM film_facts", data_dir)
     assert [row[:3] for row in found] == [row[:3] for row in saved]
-    assert np.mean([ours[3] == theirs[3] for ours, theirs in zip(found, saved, strict=True)]) >= least
+    assert np.mean([new == old for new, old in zip(found, saved, strict=True)]) >= least
 
 
 def test_a_saved_model_replaces_the_older_and_predicts_the_same(spark, tmp_path, odd_dir):
