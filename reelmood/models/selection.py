@@ -15,7 +15,7 @@ from reelmood.models.vocabulary import word_counts
 from reelmood.models.word_model import WordModel
 from reelmood.models.word_training import WordSettings, fit_word_model
 from reelmood.operators.frames import in_memory, union_all
-from reelmood.runtime import concurrently, materialize, scratch_folder
+from reelmood.runtime import concurrently, materialized
 
 
 def cross_validate(
@@ -24,8 +24,7 @@ def cross_validate(
     """Predict each fold with a model whose vocabulary and weights come from the other folds."""
     spark = examples.sparkSession
     examples = examples.withColumn("fold", fold(folds))
-    with scratch_folder(spark, "cross-validation") as folder:
-        counts = materialize(word_counts(examples, "fold"), f"{folder}/counts")
+    with materialized(word_counts(examples, "fold")) as counts:
 
         def predict_fold(number: int) -> DataFrame:
             inside = F.col("fold") == number
@@ -48,8 +47,7 @@ def search_settings(
     """
     spark = train.sparkSession
     train_rows = train.count()
-    with scratch_folder(spark, "settings-search") as folder:
-        counts = materialize(word_counts(train), f"{folder}/counts")
+    with materialized(word_counts(train)) as counts:
         fits = (partial(fit_word_model, train, settings, counts) for settings in candidates)
         models = concurrently(spark, fits)
 

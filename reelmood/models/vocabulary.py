@@ -16,7 +16,7 @@ from reelmood.operators.frames import (
     union_all,
     union_labelled,
 )
-from reelmood.runtime import cached
+from reelmood.runtime import materialized
 
 _PLACES_PER_TEXT = 2**31
 
@@ -71,7 +71,7 @@ def most_frequent(counts: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFram
 
 def fit_vocabulary(corpus: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """The `most_frequent` words, and the unknown word with the frequency of all the others."""
-    with cached(word_counts(corpus)) as counts:
+    with materialized(word_counts(corpus)) as counts:
         words = in_memory(most_frequent(counts, size))
         taken = words.select((-F.col("frequency")).alias("frequency"))
         unknown = union_all([counts.select("frequency"), taken]).agg(

@@ -23,7 +23,7 @@ from reelmood.models.rmsprop import RMSprop
 from reelmood.models.vocabulary import Tokenizer, most_frequent, word_counts
 from reelmood.models.word_model import WordModel
 from reelmood.operators.frames import in_memory
-from reelmood.runtime import materialize, scratch_folder
+from reelmood.runtime import materialized
 
 # Gives a number for each text of a batch, from their token ids and labels.
 TextValue = Callable[[pa.ListArray, np.ndarray], np.ndarray]
@@ -40,8 +40,7 @@ def finetune(
     weights[ids] = words["weight"].to_numpy() / model.weight_scale
 
     encoded = Tokenizer(model.words).encode(examples, last=model.max_length)
-    with scratch_folder(spark, "finetuning") as folder:
-        encoded = materialize(encoded.select("token_ids", "sentiment"), f"{folder}/encoded")
+    with materialized(encoded.select("token_ids", "sentiment")) as encoded:
         rows = max(encoded.count(), 1)
         for _ in range(epochs):
             optimizer.step(weights, mean_squares, _summed_gradient(encoded, weights) / rows)
@@ -72,9 +71,8 @@ def epoch_history(
     the training loss, whatever the corpus, and there is no learning rate to tune.
     """
     tokenizer = Tokenizer(most_frequent(word_counts(training_part(examples)), vocab_size))
-    encoded = tokenizer.encode(examples, last=max_length).select("split", "token_ids", "sentiment")
-    with scratch_folder(examples.sparkSession, "epochs") as folder:
-        encoded = materialize(encoded, f"{folder}/encoded")
+    encoded = tokenizer.encode(examples, last=max_length)
+    with materialized(encoded.select("split", "token_ids", "sentiment")) as encoded:
         train, weights, snapshots = training_part(encoded), np.zeros(vocab_size), []
         curvature = _curvature_bound(train, vocab_size)
         for _ in range(epochs):

@@ -11,7 +11,7 @@ from reelmood.functions.sentiment import REPORT_SCALE
 from reelmood.operators import distribution, rankings, sentiment
 from reelmood.operators.frames import union_labelled
 from reelmood.operators.star import Star
-from reelmood.runtime import cached
+from reelmood.runtime import materialized
 from reelmood.sources.stored import Table
 
 SECTION_COLUMNS = {"position": "int", "label": "string", "sentiment": "double", "value": "double"}
@@ -29,7 +29,7 @@ def publish_report(
     normalized score; 'density', the distribution curve; and 'years', the yearly series.
     """
     table = report_table(star.film_facts.sparkSession, folder, as_of)
-    with cached(sentiment.by_title(star.film_facts, star.dim_films)) as titles:
+    with materialized(sentiment.by_title(star.film_facts, star.dim_films)) as titles:
         rows = _sections(star, titles, scale).repartition(1)
         return table.replace(rows, {"title": f"What audiences think of films ({as_of:%Y-%m-%d})"})
 

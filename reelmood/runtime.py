@@ -58,6 +58,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block of work, after which the files are removed again."""
+    with scratch_folder(rows.sparkSession, "scratch") as folder:
+        yield materialize(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for one block. Their lineage is kept, so lost partitions are recomputed."""

@@ -13,6 +13,8 @@ from reelmood.sources.stored import KeyedTable, Notes, Table
 # A stream supersedes its own writes all the time. This many are kept for readers still on them.
 _KEPT_WRITES = 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,10 +55,13 @@ class Schedule:
 
     Without an `interval`, such as "5 minutes", it works through what has arrived and stops.
     Starting it again with the same `checkpoint` continues from there.
+
+    `state_partitions`, by default one per core, is fixed by a stateful stream's first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
@@ -73,3 +78,19 @@ class Schedule:
             .trigger(**trigger)
             .start()
         )
+
+    def start_stateful(
+        self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str
+    ) -> StreamingQuery:
+        """`start` for a stream that keeps state in Spark.
+
+        Each partition of state costs files in every batch and none is ever coalesced, so the
+        session's generous setting for batch jobs is set aside while the stream takes its copy.
+        """
+        spark = stream.sparkSession
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, self.state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return self.start(stream, handle, output_mode)
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -83,4 +83,4 @@ def start_facts_from_two_streams(
         F.greatest("fetched_at", "film_fetched_at").alias("ready_at"),
         (F.col("film_fetched_at") > F.col("fetched_at")).alias("waited"),
     )
-    return schedule.start(joined, lambda batch: batch.append(facts, batch.rows))
+    return schedule.start_stateful(joined, lambda batch: batch.append(facts, batch.rows), "append")

@@ -16,7 +16,7 @@ from reelmood.runtime import cached
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Schedule
-from reelmood.streaming.retraction import adjusted, stored_rows
+from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
 
 
 class FilmRankings:
@@ -39,16 +39,13 @@ class FilmRankings:
         def handle(batch: Batch) -> None:
             # Rows of unknown films count for no film, but their class still holds for their id.
             matched = skew_join(model.classify(batch.rows), known.distinct(), "film_id", "left")
-            with (
-                cached(matched.select("review_id", "movie_id", CLASS)) as arrived,
-                cached(stored_rows(self._counted, arrived)) as before,
-                cached(_with_greatest_class(arrived.unionByName(before))) as after,
-            ):
-                totals = adjusted(self._totals, "movie_id", _per_film(before), _per_film(after))
-                batch.replace(self._totals, totals)
-                rankings = best_and_worst(self._totals.read(), "movie_id", self._size)
-                batch.replace(self._rankings, rankings)
-                batch.upsert(self._counted, after)
+            arrived = matched.select("review_id", "movie_id", CLASS)
+            with cached(with_stored(batch, self._counted, arrived)) as verdicts:
+                changes = store_changes(batch, self._counted, _with_greatest_class(verdicts))
+            before, after = map(_per_film, changes)
+            batch.replace(self._totals, adjusted(self._totals, "movie_id", before, after))
+            rankings = best_and_worst(self._totals.read(), "movie_id", self._size)
+            batch.replace(self._rankings, rankings)
 
         return schedule.start(review_dimension(reviews.where(F.isnotnull("id"))), handle)
 
@@ -74,14 +71,16 @@ class DailySentiment:
             .groupBy(F.to_date("fetched_at").alias("fetch_date"), "movie_id")
             .agg(F.count("*").alias("review_rows"), *verdict_counts())
         )
-        return schedule.start(counts, lambda batch: batch.upsert(self._days, batch.rows), "update")
+        return schedule.start_stateful(
+            counts, lambda batch: batch.upsert(self._days, batch.rows), "update"
+        )
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
 def _with_greatest_class(verdicts: DataFrame) -> DataFrame:
-    pairs = verdicts.select("review_id", "movie_id").distinct()
+    pairs = verdicts.groupBy("review_id", "movie_id").agg(as_stored("movie_id", CLASS))
     return skew_join(pairs, greatest_scores(verdicts), "review_id")
 
 

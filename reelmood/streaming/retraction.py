@@ -1,26 +1,42 @@
 """Keeping totals right when an arriving row changes what an earlier one said.
 
-A batch looks up the stored rows of the reviews that it touches, withdraws what they contributed
-and adds what their successors contribute. Totals must be written before the reviews themselves,
-so that a batch repeated after a crash still finds the rows as they were.
+A batch merges its rows with the stored rows of the reviews that it touches, and stores the result
+together with what those reviews contributed before. Totals then withdraw the one and add the other,
+so they are never recomputed, and a batch repeated after a crash finds the same changes again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.frames import union_all
+from reelmood.operators.frames import union_all, union_labelled
 from reelmood.operators.joins import broadcast_if_small, skew_join
 from reelmood.sources.stored import KeyedTable, Table
+from reelmood.streaming.batches import Batch
 
 
-def stored_rows(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """The rows of `table` whose review id is among the `arrived` rows, which have its columns."""
-    if not table.exists():
-        return arrived.limit(0)
-    ids = broadcast_if_small(arrived.select("review_id").distinct())
-    return table.read(only=lambda rows: skew_join(rows, ids, "review_id", "left_semi"))
+def with_stored(batch: Batch, table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """`arrived`, which derives from the batch, and the table's rows of the batch's review ids."""
+    parts = {False: arrived}
+    if table.exists():
+        ids = broadcast_if_small(batch.rows.select("review_id").distinct())
+        touched = table.read(only=lambda rows: skew_join(rows, ids, "review_id", "left_semi"))
+        parts[True] = touched.select(arrived.columns)
+    return union_labelled("stored", parts)
+
+
+def as_stored(*columns: str) -> Column:
+    """Aggregate over `with_stored`: the struct `before`, of a key's stored values, if any."""
+    return F.max(F.when(F.col("stored"), F.struct(*columns))).alias("before")
+
+
+def store_changes(batch: Batch, table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert `rows`, and read back the values that they replaced and the rows themselves."""
+    tag = f"{batch.stream_id}/{batch.number}"
+    batch.upsert(table, rows.withColumn("changed_by", F.lit(tag)))
+    changed = table.read(only=lambda stored: stored.where(F.col("changed_by") == tag))
+    return changed.where(F.isnotnull("before")).select("before.*"), changed
 
 
 def adjusted(totals: Table, key: str, withdrawn: DataFrame, added: DataFrame) -> DataFrame:

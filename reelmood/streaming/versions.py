@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmood.functions.sentiment import verdict_counts
 from reelmood.models.base import SentimentModel
 from reelmood.operators.joins import skew_join
-from reelmood.runtime import cached
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Schedule
-from reelmood.streaming.retraction import adjusted, stored_rows
+from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
 
 _PRECEDENCE = ("fetched_at", "content", "movie_id")
 
@@ -32,8 +31,8 @@ class CurrentReviews:
         self, reviews: DataFrame, model: SentimentModel, schedule: Schedule
     ) -> StreamingQuery:
         def handle(batch: Batch) -> None:
-            arrived = _scored(batch.rows, model)
-            batch.upsert(self._versions, _newest(stored_rows(self._versions, arrived), arrived))
+            rivals = with_stored(batch, self._versions, _scored(batch.rows, model))
+            batch.upsert(self._versions, _newest(rivals, CLASS).drop("before"))
 
         return schedule.start(_keyed(reviews), handle)
 
@@ -60,13 +59,9 @@ class YearlySentiment:
 
         def handle(batch: Batch) -> None:
             arrived = skew_join(_scored(batch.rows, model), years, "movie_id", "left")
-            with (
-                cached(stored_rows(self._versions, arrived)) as before,
-                cached(_newest(before, arrived)) as after,
-            ):
-                series = adjusted(self._series, "year", _per_year(before), _per_year(after))
-                batch.replace(self._series, series)
-                batch.upsert(self._versions, after)
+            newest = _newest(with_stored(batch, self._versions, arrived), CLASS, "year")
+            before, after = map(_per_year, store_changes(batch, self._versions, newest))
+            batch.replace(self._series, adjusted(self._series, "year", before, after))
 
         return schedule.start(_keyed(reviews), handle)
 
@@ -83,17 +78,14 @@ def _scored(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     return model.predict(reviews, "content").select(*reviews.columns, CLASS, once)
 
 
-def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    derived = [c for c in arrived.columns if c not in ("review_id", "times_seen", *_PRECEDENCE)]
-    merged = (
-        arrived.unionByName(stored)
-        .groupBy("review_id")
-        .agg(
-            F.max(F.struct(*_PRECEDENCE, *derived)).alias("newest"),
-            F.sum("times_seen").alias("times_seen"),
-        )
+def _newest(rivals: DataFrame, *derived: str) -> DataFrame:
+    """Each review's winning version, with its `derived` columns as they are and as they were."""
+    merged = rivals.groupBy("review_id").agg(
+        F.max(F.struct(*_PRECEDENCE, *derived)).alias("newest"),
+        F.sum("times_seen").alias("times_seen"),
+        as_stored(*derived),
     )
-    return merged.select("review_id", "newest.*", "times_seen")
+    return merged.select("review_id", "newest.*", "times_seen", "before")
 
 
 def _per_year(versions: DataFrame) -> DataFrame:
