@@ -21,7 +21,8 @@ from reelmood.plans.build import build_warehouse
 from reelmood.plans.report import publish_report
 from reelmood.plans.training import train_from_archives
 from reelmood.plans.warehouse import Warehouse
-from reelmood.quality.gates import run_acceptance
+from reelmood.quality.coverage import KeySets
+from reelmood.quality.gates import run_acceptance, run_id_checks
 from reelmood.sources.inputs import Inputs
 
 Handler = Callable[[SparkSession, Namespace], DataFrame]
@@ -86,6 +87,12 @@ def _accept(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_acceptance(warehouse.staging, warehouse.star(), options.strict)
 
 
+def _check_ids(spark: SparkSession, options: Namespace) -> DataFrame:
+    """fail unless every key of one SQL query is among those of another"""
+    expected, actual = map(Warehouse(spark, options.warehouse).sql, options.statements)
+    return run_id_checks({"the second query": KeySets(expected, actual)}, strict=True)
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """publish the report of a built warehouse, whatever its gates say"""
     star = Warehouse(spark, options.warehouse).star()
@@ -144,6 +151,7 @@ def _parser() -> ArgumentParser:
 
     add("accept", _accept, "warehouse").add_argument("--strict", action="store_true")
     add("sql", _sql, "warehouse").add_argument("statement")
+    add("check-ids", _check_ids, "warehouse").add_argument("statements", nargs=2, metavar="sql")
 
     past_runs = add("backfill", _backfill, "data", "model", "warehouse")
     past_runs.add_argument("--first", type=date.fromisoformat)

@@ -153,7 +153,8 @@ def finetune_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word model's accuracy and loss on both splits after each of five epochs."""
-    return word_epochs.epoch_history(examples.with_split(_labelled(spark, data_dir)))
+    _, curve = word_epochs.train_by_epochs(examples.with_split(_labelled(spark, data_dir)))
+    return curve
 
 
 def classifier_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ def finetune(
     model: WordModel, examples: DataFrame, epochs: int = 5, optimizer: RMSprop = RMSprop()
 ) -> WordModel:
     """Adapt `model` to labelled `examples`. Words that they never use keep their weight."""
-    spark = examples.sparkSession
     words = collect_words(model.words)
     ids = words["token_id"].to_numpy()
     weights, mean_squares = np.zeros((2, ids.max(initial=FIRST_WORD_ID) + 1))
@@ -44,8 +43,7 @@ def finetune(
         rows = max(encoded.count(), 1)
         for _ in range(epochs):
             optimizer.step(weights, mean_squares, _summed_gradient(encoded, weights) / rows)
-    tuned = words.drop_columns("weight").append_column("weight", pa.array(weights[ids]))
-    return WordModel(spark.createDataFrame(tuned), model.max_length)
+    return WordModel.from_weights(examples.sparkSession, words, weights, model.max_length)
 
 
 def weight_changes(before: WordModel, after: WordModel, negligible: float = 1e-6) -> DataFrame:
@@ -59,26 +57,28 @@ def weight_changes(before: WordModel, after: WordModel, negligible: float = 1e-6
     return both.withColumn("new_weight", F.when(F.abs(new) < negligible, 0.0).otherwise(new))
 
 
-def epoch_history(
+def train_by_epochs(
     examples: DataFrame,
     epochs: int = 5,
     max_length: int = DEFAULT_MAX_LENGTH,
     vocab_size: int = DEFAULT_VOCAB_SIZE,
-) -> DataFrame:
-    """Train from zero on the training `split` of `examples`, and measure both splits per epoch.
+) -> tuple[WordModel, DataFrame]:
+    """Train from zero on the training `split` of `examples`. Returns model and learning curve.
 
     Each word's step is its gradient over a bound on the loss's curvature. So no epoch can raise
     the training loss, whatever the corpus, and there is no learning rate to tune.
     """
-    tokenizer = Tokenizer(most_frequent(word_counts(training_part(examples)), vocab_size))
-    encoded = tokenizer.encode(examples, last=max_length)
+    spark = examples.sparkSession
+    words = most_frequent(word_counts(training_part(examples)), vocab_size).toArrow()
+    encoded = Tokenizer(spark.createDataFrame(words)).encode(examples, last=max_length)
     with materialized(encoded.select("split", "token_ids", "sentiment")) as encoded:
         train, weights, snapshots = training_part(encoded), np.zeros(vocab_size), []
         curvature = _curvature_bound(train, vocab_size)
         for _ in range(epochs):
             weights = weights - _summed_gradient(train, weights) / curvature
             snapshots.append(weights)
-        return in_memory(learning_curve(_scored_per_epoch(encoded, snapshots)))
+        curve = in_memory(learning_curve(_scored_per_epoch(encoded, snapshots)))
+    return WordModel.from_weights(spark, words, weights, max_length), curve
 
 
 def _summed_gradient(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import copy
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import sentiment_class, sigmoid
@@ -28,6 +30,15 @@ class WordModel(SentimentModel):
         self.weight_scale = weight_scale
         self._weights = WordLookup(self.words, "weight", default=0)
 
+    @classmethod
+    def from_weights(
+        cls, spark: SparkSession, vocabulary: pa.Table, weights: np.ndarray, max_length: int
+    ) -> WordModel:
+        """A freshly trained model, whose `weights` are indexed by token id."""
+        own = pa.array(weights[vocabulary["token_id"].to_numpy()])
+        words = vocabulary.select(["word", "token_id"]).append_column("weight", own)
+        return cls(spark.createDataFrame(words), max_length)
+
     def with_max_length(self, max_length: int) -> WordModel:
         """The same weights, applied to another number of tokens."""
         model = copy.copy(self)

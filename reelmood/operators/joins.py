@@ -24,14 +24,15 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on that shuffle. A plain join beside an aggregate or another join on the same key
-    shares their shuffle and silently loses the protection. Joining on one bit of the key's hash as
-    well changes no result but gives the join shuffles of its own. Small sides are still broadcast.
+    shares their shuffle and silently loses the protection. Joining on the key's hash as well
+    changes no result but gives the join shuffles of its own, and sorts faster than long ids do.
+    Small sides are still broadcast.
 
     Other than in an inner join only `left` can be split, so `right` should hold each key once.
     """
-    route = F.hash(key) < 0
+    route = F.hash(key)
     left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
-    return left.join(right, [key, _ROUTE], how).drop(_ROUTE)
+    return left.join(right, [_ROUTE, key], how).drop(_ROUTE)
 
 
 def fanout_join(

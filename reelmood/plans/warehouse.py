@@ -82,16 +82,12 @@ class Warehouse:
         """Give the tables of `build`, but score first, so that each fact is written only once."""
         self._refresh_dimensions(staging, run_id)
         scored = with_scores(self._unscored_facts(), self._score(model, REVIEW_TEXTS, run_id))
-        self._run_steps("refresh", run_id, {FILM_FACTS: lambda: scored})
-        cast_facts = partial(star.cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
-        self._run_steps("refresh", run_id, {CAST_FACTS: cast_facts})
+        self._write_facts("refresh with scores", run_id, scored)
 
     def refresh(self, staging: star.Staging, run_id: str | None = None) -> None:
         """Replace the four dimensions, then the two facts, which are left unscored."""
         self._refresh_dimensions(staging, run_id)
-        facts = self._unscored_facts()
-        cast_facts = partial(star.cast_facts, self._read("dim_cast"), facts)
-        self._run_steps("refresh", run_id, {FILM_FACTS: lambda: facts, CAST_FACTS: cast_facts})
+        self._write_facts("refresh", run_id, self._unscored_facts())
 
     def classify(
         self,
@@ -125,6 +121,11 @@ class Warehouse:
     def _unscored_facts(self) -> DataFrame:
         return star.unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
 
+    def _write_facts(self, step: str, run_id: str | None, film_facts: DataFrame) -> None:
+        self._run_steps(step, run_id, {FILM_FACTS: lambda: film_facts})
+        cast_facts = partial(star.cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
+        self._run_steps(step, run_id, {CAST_FACTS: cast_facts})
+
     def _score(self, model: SentimentModel, source: TextSource, run_id: str | None) -> DataFrame:
         def score() -> DataFrame:
             texts = self._read(source.table).select(source.key, source.text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,13 @@ from reelmood.operators.joins import having_key, lacking_key, skew_join
 from reelmood.operators.star import Staging, Star, acting, dated, review_dimension
 
 
+class KeySets(NamedTuple):
+    """The keys that should be there, and those that are."""
+
+    expected: DataFrame
+    actual: DataFrame
+
+
 def missing_keys(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The distinct rows of `expected` that `actual` lacks, wherever the two come from.
 
@@ -28,26 +37,19 @@ def count_missing(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def gate_keys(star: Star) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """The expected and actual ids of the two gates that stand before the report."""
+def gate_keys(star: Star) -> dict[str, KeySets]:
+    """The ids behind the report's two gates. Reviews of unknown or undated films fail the first."""
+    reviewed_cast = having_key(star.dim_cast, star.dim_reviews, "film_id")
     return {
-        "reviews_in_film_fact": (
-            star.dim_reviews.select("review_id"),
-            star.film_facts.select("review_id"),
+        "reviews_in_film_fact": KeySets(
+            star.dim_reviews.select("review_id"), star.film_facts.select("review_id")
         ),
-        "cast_in_cast_fact": (
-            having_key(star.dim_cast, star.dim_reviews, "film_id").select("cast_id"),
-            star.cast_facts.select("cast_id"),
+        "cast_in_cast_fact": KeySets(
+            reviewed_cast.select("cast_id"), star.cast_facts.select("cast_id")
         ),
     }
 
 
-def check_gates(star: Star) -> DataFrame:
-    """`count_missing` for each gate. Reviews of unknown or undated films count as missing."""
-    gates = gate_keys(star)
-    return union_labelled("check_name", {name: count_missing(*gates[name]) for name in gates})
-
-
 def uncovered_rows(star: Star) -> DataFrame:
     """A `kind` and `missing_id` for each fact that the lack of a film, review or person costs.
 

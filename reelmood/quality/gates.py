@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.errors import QualityError
-from reelmood.operators.frames import constant_rows, in_memory, total, union_all
+from reelmood.operators.frames import constant_rows, in_memory, total, union_all, union_labelled
 from reelmood.operators.star import Staging, Star
 from reelmood.quality import constraints, coverage
 from reelmood.quality.reconciliation import reconcile
@@ -26,16 +26,23 @@ def require_passed(findings: DataFrame) -> None:
 
 
 def run_gates(star: Star, strict: bool = False) -> DataFrame:
-    """Run the two missing-id gates now. If `strict`, a failure raises and shows some of the ids."""
-    findings = in_memory(coverage.check_gates(star))
+    """`run_id_checks` for the two gates that stand before the report."""
+    return run_id_checks(coverage.gate_keys(star), strict)
+
+
+def run_id_checks(checks: dict[str, coverage.KeySets], strict: bool = False) -> DataFrame:
+    """Count each named check's missing ids now. `strict` raises on any, showing the first."""
+    counts = {name: coverage.count_missing(*keys) for name, keys in checks.items()}
+    findings = in_memory(union_labelled("check_name", counts))
+
+    def complaint(check_name: str, missing_ids: int, **_: int) -> str:
+        missing = coverage.missing_keys(*checks[check_name])
+        first = missing.orderBy(missing.columns).take(_SHOWN_IDS)
+        shown = [row[0] if len(row) == 1 else tuple(row) for row in first]
+        return f"{check_name} misses {missing_ids} ids: {shown}"
+
     if strict and (failed := failed_checks(findings)):
-        keys = coverage.gate_keys(star)
-        complaints = []
-        for gate in failed:
-            missing = coverage.missing_keys(*keys[gate["check_name"]])
-            shown = [row[0] for row in missing.orderBy(missing.columns).take(_SHOWN_IDS)]
-            complaints.append(f"{gate['check_name']} misses {gate['missing_ids']} ids: {shown}")
-        raise QualityError("; ".join(complaints))
+        raise QualityError("; ".join(complaint(**check) for check in failed))
     return findings
 
 

@@ -23,6 +23,9 @@ from reelmood.sources.files import ClusterFiles
 VERSION = "table_version"
 COMMIT_FILE = "_commit.json"
 
+# Facts of one film compress so well that a file of ordinary size could hold billions of rows.
+_MAX_ROWS_PER_FILE = 10_000_000
+
 Notes = dict[str, Any]
 
 
@@ -130,7 +133,8 @@ class Table:
         version = max(self._versions(), default=0) + 1
         self._files.claim_folder(self._folder(version))
         self._made_here.add(version)
-        rows.write.parquet(self._folder(version), "append", self._partition_by or None)
+        writer = rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+        writer.parquet(self._folder(version), "append", self._partition_by or None)
         return version
 
     def _publish(self, version: int, commit: Commit) -> None:

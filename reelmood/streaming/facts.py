@@ -75,9 +75,9 @@ def start_facts_from_two_streams(
         F.col("fetched_at").alias("film_fetched_at"),
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
-    verdicts = model.classify(star.review_dimension(reviews, "fetched_at")).withColumn(
-        "salt", F.pmod(F.hash("review_id", "fetched_at"), F.lit(salts))
-    )
+    # The input split parts even exact copies, and is the same for a retried task.
+    salt = F.pmod(F.hash("review_id", "fetched_at", F.spark_partition_id()), F.lit(salts))
+    verdicts = model.classify(star.review_dimension(reviews, "fetched_at")).withColumn("salt", salt)
     joined = verdicts.join(film_rows, ["film_id", "salt"]).select(
         *STAR[FILM_FACTS].columns,
         F.greatest("fetched_at", "film_fetched_at").alias("ready_at"),

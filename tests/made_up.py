@@ -162,6 +162,7 @@ def odd_tables(seed: int = 0) -> dict[str, Rows]:
     midnights = [datetime(2021, 1, day) for day in (2, 3, 9)]
     times = [midnight - timedelta(microseconds=n) for midnight in midnights for n in (0, 1)]
     genres = [None, "[]", "[1,2]", "[2, 2,-7]", '[1,"2"]', "[1.0]", "[3] x", "[null]", "4", "[[5]]"]
+    genres += ["[6,,7]", "[08]", " [ 9 ] "]
     categories = ["actor"] * 4 + ["actress"] * 4 + ["Actor", "actress ", "writer", None]
     corpus = rows(40, text=ODD_TEXTS, sentiment=[0, 0, 1, 1, 2, None])
     return {

@@ -24,6 +24,8 @@ def test_train_build_check_and_query(spark, tmp_path, odd_dir, capsys):
     assert "count_films" in capsys.readouterr().err
 
     titles = "SELECT DISTINCT title FROM dim_films"
+    assert main(["check-ids", warehouse, titles, "SELECT 'One'"]) == 1
+    assert "misses 1 ids: ['Two']" in capsys.readouterr().err
     assert main(["sql", warehouse, titles, f"--output={tmp_path}/out"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("One",), ("Two",)]
 
