@@ -5,6 +5,10 @@ class ReelmoodError(Exception):
     """Base class of the errors below."""
 
 
+class MissingLandingError(ReelmoodError):
+    """The landing folder does not exist."""
+
+
 class MissingTableError(ReelmoodError):
     """A table was read before any write to it had finished."""
 

@@ -19,19 +19,35 @@ from pyspark.sql.types import ArrayType
 
 from reelmood.functions import arrow_text
 from reelmood.functions.text import last_items, tokens
-from reelmood.operators.joins import skew_join
+from reelmood.operators.joins import MAX_BROADCAST_BYTES, skew_join
 
 MAX_BROADCAST_WORDS = 1_000_000
 
+_USUAL_WORD_BYTES = MAX_BROADCAST_BYTES // MAX_BROADCAST_WORDS
+
 
 def collect_words(words: DataFrame) -> pa.Table:
     """A model's word table in memory, for work that needs its weights as one array."""
-    table = words.limit(MAX_BROADCAST_WORDS + 1).toArrow()
-    if table.num_rows > MAX_BROADCAST_WORDS:
-        raise ValueError(f"this needs a model of at most {MAX_BROADCAST_WORDS} words")
+    table = _collect_if_small(words, MAX_BROADCAST_WORDS)
+    if table is None:
+        raise ValueError("this needs a model whose words are few enough to broadcast")
     return table
 
 
+def _collect_if_small(words: DataFrame, max_words: int) -> pa.Table | None:
+    """`words`, unless they exceed `max_words` or `MAX_BROADCAST_BYTES`.
+
+    Unusually long words are held back until the sizes are known, so an ordinary table is checked
+    and fetched by a single job.
+    """
+    size = F.octet_length("word")
+    usual = F.when(size <= _USUAL_WORD_BYTES, F.col("word"))
+    table = words.withColumns({"word": usual, "_size": size}).limit(max_words + 1).toArrow()
+    if len(table) > max_words or table["_size"].to_numpy().sum() > MAX_BROADCAST_BYTES:
+        return None
+    return words.toArrow() if table["word"].null_count else table.drop_columns("_size")
+
+
 class WordLookup:
     """Maps tokens to the number in column `value` of `words`, and unlisted ones to `default`."""
 
@@ -73,8 +89,8 @@ class WordLookup:
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        table = self._words.limit(self._max_broadcast_words + 1).toArrow()
-        if table.num_rows > self._max_broadcast_words:
+        table = _collect_if_small(self._words, self._max_broadcast_words)
+        if table is None:
             return None
         columns = tuple(column.combine_chunks() for column in table.columns)
         return self._words.sparkSession.sparkContext.broadcast(columns)

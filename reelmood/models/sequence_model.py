@@ -78,7 +78,7 @@ class RecurrentModel(SequenceModel):
         """From rows of `word`, `token_id` and `embedding`, and one row of `LAYER_COLUMNS`."""
         row = layers.select(*LAYER_COLUMNS).first()
         dense = {name: np.array(row[name], np.float64) for name in LAYER_COLUMNS}
-        table = collect_words(words.select("token_id", "embedding"))
+        table = collect_words(words.select("word", "token_id", "embedding"))
         ids = table["token_id"].to_numpy()
         embedding = np.zeros((ids.max(initial=UNKNOWN_ID) + 1, len(dense["kernel"])))
         vectors = table["embedding"].combine_chunks().flatten().to_numpy()

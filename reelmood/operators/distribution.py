@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.frames import total
@@ -20,7 +20,15 @@ _NEGLIGIBLE_DENSITY = 1e-250
 
 def describe(totals: DataFrame) -> DataFrame:
     """One row: count, mean, sample deviation, extremes and exact, interpolated quartiles."""
-    return _summary(_histogram(totals))
+    quartiles = F.percentile("sentiment", [0.25, 0.5, 0.75], F.col("titles"))
+    return _histogram(totals).agg(
+        *_moments(),
+        F.min("sentiment").alias("minimum"),
+        quartiles[0].alias("q1"),
+        quartiles[1].alias("median"),
+        quartiles[2].alias("q3"),
+        F.max("sentiment").alias("maximum"),
+    )
 
 
 def density(totals: DataFrame, points: int = DENSITY_POINTS, bandwidth: float = 1.0) -> DataFrame:
@@ -30,15 +38,15 @@ def density(totals: DataFrame, points: int = DENSITY_POINTS, bandwidth: float =
     curve, and the result is empty.
     """
     histogram = _histogram(totals)
-    shape = _summary(histogram).select(F.struct("titles", "stddev", "minimum", "maximum")).scalar()
-    span = (F.col("shape.maximum") - F.col("shape.minimum")).cast("double")
-    width = F.col("shape.stddev") * bandwidth
-    point = F.col("shape.minimum") - span / 2 + 2 * span * (F.col("position") - 1) / (points - 1)
+    low, high = F.min("sentiment"), F.max("sentiment")
+    shape = histogram.agg(F.struct(*_moments(), low.alias("low"), (high - low).alias("span")))
+    span, width = F.col("shape.span").cast("double"), F.col("shape.stddev") * bandwidth
+    point = F.col("shape.low") - span / 2 + 2 * span * (F.col("position") - 1) / (points - 1)
     distance = (point - F.col("sentiment")) / width
     share = F.col("titles") / F.col("shape.titles")
     height = share * F.exp(-distance * distance / 2) / (width * math.sqrt(2 * math.pi))
     curve = (
-        histogram.withColumn("shape", shape)
+        histogram.withColumn("shape", shape.scalar())
         .where(span > 0)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .groupBy("position")
@@ -52,19 +60,13 @@ def _histogram(totals: DataFrame) -> DataFrame:
     return totals.groupBy("sentiment").agg(F.count("*").alias("titles"))
 
 
-def _summary(histogram: DataFrame) -> DataFrame:
-    """The moments are exact decimals, so the variance suffers no cancellation."""
+def _moments() -> list[Column]:
+    """Aggregates over a histogram. Its sums are exact decimals, so the variance loses no digits."""
     value, count = F.col("sentiment").cast("decimal(19,0)"), total("titles")
     first, second = F.sum(value * F.col("titles")), F.sum(value * value * F.col("titles"))
     spread = (count * second - first * first).cast("double")
-    quartiles = F.percentile("sentiment", [0.25, 0.5, 0.75], F.col("titles"))
-    return histogram.agg(
+    return [
         count.alias("titles"),
         F.try_divide(first.cast("double"), count).alias("mean"),
         F.sqrt(F.try_divide(spread, count.cast("double") * (count - 1))).alias("stddev"),
-        F.min("sentiment").alias("minimum"),
-        quartiles[0].alias("q1"),
-        quartiles[1].alias("median"),
-        quartiles[2].alias("q3"),
-        F.max("sentiment").alias("maximum"),
-    )
+    ]

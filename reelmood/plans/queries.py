@@ -25,6 +25,7 @@ from reelmood.quality import census
 from reelmood.quality.gates import run_acceptance
 from reelmood.runtime import concurrently, work_folder
 from reelmood.schemas import CLASS, FILM_FACTS, STAGING
+from reelmood.sources.corpus import TRAINING_SOURCE
 from reelmood.sources.landing import landed
 from reelmood.sources.staging import StagingArea, StagingTable
 from reelmood.sources.stored import Table
@@ -44,7 +45,7 @@ YEARLY_CAST_BREAKDOWN = """
 def warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """The whole warehouse job on the downloaded archives: table sizes, gates and the report."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "build")
-    with landed(data.archives) as landing:
+    with landed(data.archives, list(STAGING)) as landing:
         return build_warehouse(
             spark,
             landing=landing,
@@ -58,7 +59,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging tables from the downloaded archives, and account for files and lines."""
     area = StagingArea(spark, work_folder(spark, "staging"))
-    with landed(Dataset(spark, data_dir).archives) as landing:
+    with landed(Dataset(spark, data_dir).archives, list(STAGING)) as landing:
         load_staging(landing, area)
     return load_summary(area)
 
@@ -142,7 +143,7 @@ def merge_film_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the downloaded corpus, then score the labelled reviews with the reloaded model."""
     data, model_path = Dataset(spark, data_dir), work_folder(spark, "model")
-    with landed(data.archives) as landing:
+    with landed(data.archives, [TRAINING_SOURCE]) as landing:
         train_from_archives(spark, landing, model_path)
     predictions = load_model(spark, model_path).predict(data.labelled_reviews)
     return predictions.select("row_id", "p_negative", CLASS)

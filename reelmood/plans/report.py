@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,20 +58,19 @@ def numbered(rows: DataFrame, order: str) -> DataFrame:
 
 
 def _sections(star: Star, titles: DataFrame, scale: float) -> DataFrame:
-    names = sentiment.by_name(star.film_facts, star.dim_cast)
-
-    def listed(ranking: DataFrame, label: str) -> DataFrame:
-        return section(ranking, label=label, value="normalized_sentiment")
+    def listed(ranking: Callable[..., DataFrame], totals: DataFrame, label: str) -> DataFrame:
+        rows = ranking(totals, label, scale=scale)
+        return section(rows, label=label, value="normalized_sentiment")
 
+    names = sentiment.by_name(star.film_facts, star.dim_cast)
+    top_films = listed(rankings.best_normalized, titles, "title")
     return union_labelled(
         "section",
         {
-            "headline": listed(rankings.best_normalized(titles, "title", 1, scale), "title"),
-            "top_films": listed(rankings.best_normalized(titles, "title", scale=scale), "title"),
-            "worst_films": listed(rankings.worst_normalized(titles, "title", scale=scale), "title"),
-            "top_cast": listed(
-                rankings.best_normalized(names, "full_name", scale=scale), "full_name"
-            ),
+            "headline": top_films.where(F.col("position") == 1),
+            "top_films": top_films,
+            "worst_films": listed(rankings.worst_normalized, titles, "title"),
+            "top_cast": listed(rankings.best_normalized, names, "full_name"),
             "density": section(distribution.density(titles), value="density"),
             "years": section(numbered(sentiment.by_year(star.film_facts), "year"), label="year"),
         },

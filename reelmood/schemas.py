@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass
 from typing import Literal
 
+_VARCHAR = re.compile(r"varchar\((\d+)\)")
+_NOT_NULL = " not null"
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Parquet enforces none of the rules; `quality.constraints` audits them.
+    """A table's SQL types by column, in order, and its keys.
 
-    `columns` maps names to Spark types, in order. `widths` are limits in UTF-8 bytes.
+    Parquet enforces no keys, widths or `not null`; `quality.constraints` audits them.
     """
 
-    columns: dict[str, str]
-    widths: dict[str, int] = field(default_factory=dict)
-    required: tuple[str, ...] = ()
+    declared: dict[str, str]
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The Spark types that the columns are stored as."""
+        return {
+            name: _VARCHAR.sub("string", kind).removesuffix(_NOT_NULL)
+            for name, kind in self.declared.items()
+        }
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """The limits of the text columns, in UTF-8 bytes."""
+        matches = {name: _VARCHAR.match(kind) for name, kind in self.declared.items()}
+        return {name: int(match[1]) for name, match in matches.items() if match}
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name, kind in self.declared.items() if kind.endswith(_NOT_NULL)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
@@ -31,83 +51,59 @@ class SourceSpec(TableSpec):
     file_format: Literal["json", "tsv"]
 
 
+# The fields that the four sources deliver, with their staging types and widths.
 STAGING = {
     "films": SourceSpec(
-        file_format="json",
-        columns={
+        {
             "id": "bigint",
             "video": "boolean",
             "vote_count": "bigint",
             "vote_average": "decimal(10,6)",
-            "title": "string",
+            "title": "varchar(256)",
             "release_date": "timestamp_ntz",
-            "original_language": "string",
-            "original_title": "string",
-            "genre_ids": "string",
-            "backdrop_path": "string",
+            "original_language": "varchar(10)",
+            "original_title": "varchar(256)",
+            "genre_ids": "varchar(1024)",
+            "backdrop_path": "varchar(1024)",
             "adult": "boolean",
-            "overview": "string",
-            "poster_path": "string",
+            "overview": "varchar(10000)",
+            "poster_path": "varchar(1024)",
             "popularity": "decimal(10,6)",
-            "id_imdb": "string",
-        },
-        widths={
-            "title": 256,
-            "original_language": 10,
-            "original_title": 256,
-            "genre_ids": 1024,
-            "backdrop_path": 1024,
-            "overview": 10_000,
-            "poster_path": 1024,
-            "id_imdb": 32,
+            "id_imdb": "varchar(32)",
         },
+        file_format="json",
     ),
     "reviews": SourceSpec(
-        file_format="json",
-        columns={
-            "author": "string",
-            "content": "string",
-            "id": "string",
-            "url": "string",
+        {
+            "author": "varchar(256)",
+            "content": "varchar(40000)",
+            "id": "varchar(40)",
+            "url": "varchar(256)",
             "movie_id": "bigint",
         },
-        widths={"author": 256, "content": 40_000, "id": 40, "url": 256},
+        file_format="json",
     ),
     "credits": SourceSpec(
-        file_format="tsv",
-        columns=dict.fromkeys(
-            ["tconst", "ordering", "nconst", "category", "job", "characters"], "string"
-        ),
-        widths={
-            "tconst": 40,
-            "ordering": 10,
-            "nconst": 40,
-            "category": 256,
-            "job": 1024,
-            "characters": 1024,
+        {
+            "tconst": "varchar(40)",
+            "ordering": "varchar(10)",
+            "nconst": "varchar(40)",
+            "category": "varchar(256)",
+            "job": "varchar(1024)",
+            "characters": "varchar(1024)",
         },
+        file_format="tsv",
     ),
     "people": SourceSpec(
-        file_format="tsv",
-        columns=dict.fromkeys(
-            [
-                "nconst",
-                "primaryname",
-                "birthyear",
-                "deathyear",
-                "primaryprofession",
-                "knownfortitles",
-            ],
-            "string",
-        ),
-        widths={
-            "nconst": 40,
-            "primaryname": 256,
-            "birthyear": 10,
-            "deathyear": 10,
-            "primaryprofession": 256,
-            "knownfortitles": 256,
+        {
+            "nconst": "varchar(40)",
+            "primaryname": "varchar(256)",
+            "birthyear": "varchar(10)",
+            "deathyear": "varchar(10)",
+            "primaryprofession": "varchar(256)",
+            "knownfortitles": "varchar(256)",
         },
+        file_format="tsv",
     ),
 }
 
@@ -118,63 +114,65 @@ DIMENSIONS = ("dim_dates", "dim_films", "dim_cast", "dim_reviews")
 # The column of both facts that holds a review's verdict.
 CLASS = "review_sentiment_class"
 
+# The columns and keys of the four dimensions and two facts.
 STAR = {
     "dim_dates": TableSpec(
-        columns={"date_id": "timestamp_ntz", "year": "int", "month": "int", "day": "int"},
-        required=("date_id", "year", "month"),
+        {
+            "date_id": "timestamp_ntz not null",
+            "year": "int not null",
+            "month": "int not null",
+            "day": "int",
+        },
         primary_key=("date_id",),
     ),
     "dim_films": TableSpec(
-        columns={"film_id": "string", "date_id": "timestamp_ntz", "title": "string"},
-        widths={"film_id": 32, "title": 256},
-        required=("film_id", "date_id", "title"),
+        {
+            "film_id": "varchar(32) not null",
+            "date_id": "timestamp_ntz not null",
+            "title": "varchar(256) not null",
+        },
         primary_key=("film_id",),
         foreign_keys=("date_id",),
     ),
     "dim_cast": TableSpec(
-        columns={"cast_id": "string", "film_id": "string", "full_name": "string"},
-        widths={"cast_id": 32, "film_id": 32, "full_name": 256},
-        required=("cast_id", "film_id", "full_name"),
+        {
+            "cast_id": "varchar(32) not null",
+            "film_id": "varchar(32) not null",
+            "full_name": "varchar(256) not null",
+        },
         primary_key=("cast_id",),
         foreign_keys=("film_id",),
     ),
     "dim_reviews": TableSpec(
-        columns={"review_id": "string", "film_id": "string", "text": "string"},
-        widths={"review_id": 32, "film_id": 32, "text": 40_000},
-        required=("review_id", "film_id", "text"),
+        {
+            "review_id": "varchar(32) not null",
+            "film_id": "varchar(32) not null",
+            "text": "varchar(40000) not null",
+        },
         primary_key=("review_id",),
         foreign_keys=("film_id",),
     ),
     FILM_FACTS: TableSpec(
-        columns={
-            "date_id": "timestamp_ntz",
-            "film_id": "string",
-            "review_id": "string",
-            CLASS: "int",
+        {
+            "date_id": "timestamp_ntz not null",
+            "film_id": "varchar(32) not null",
+            "review_id": "varchar(32) not null",
+            CLASS: "int not null",
         },
-        widths={"film_id": 32, "review_id": 32},
-        required=("date_id", "film_id", "review_id", CLASS),
         primary_key=("date_id", "film_id", "review_id"),
         foreign_keys=("date_id", "film_id", "review_id"),
     ),
     CAST_FACTS: TableSpec(
-        columns={
-            "date_id": "timestamp_ntz",
-            "cast_id": "string",
-            "review_id": "string",
-            CLASS: "int",
+        {
+            "date_id": "timestamp_ntz not null",
+            "cast_id": "varchar(32) not null",
+            "review_id": "varchar(32) not null",
+            CLASS: "int not null",
         },
-        widths={"cast_id": 32, "review_id": 32},
-        required=("date_id", "cast_id", "review_id", CLASS),
         primary_key=("date_id", "cast_id", "review_id"),
         foreign_keys=("date_id", "cast_id", "review_id"),
     ),
 }
 
-# A foreign key points at the column of the same name in its dimension.
-KEY_OWNERS = {
-    "date_id": "dim_dates",
-    "film_id": "dim_films",
-    "cast_id": "dim_cast",
-    "review_id": "dim_reviews",
-}
+# A foreign key points at the dimension whose primary key has the same name.
+KEY_OWNERS = {STAR[name].primary_key[0]: name for name in DIMENSIONS}

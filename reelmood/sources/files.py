@@ -79,7 +79,3 @@ def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def draft_name(path: str) -> str:
     """A name beside `path` that no other writer uses and that Spark's readers ignore."""
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-
-
-def is_draft(path: str) -> bool:
-    return posixpath.basename(path).startswith("_draft-")

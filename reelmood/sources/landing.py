@@ -14,8 +14,9 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.errors import MissingLandingError
 from reelmood.runtime import scratch_folder
-from reelmood.sources.files import ClusterFiles, draft_name, is_draft, task_files
+from reelmood.sources.files import ClusterFiles, draft_name, task_files
 
 ARCHIVE_BYTES_PER_TASK = 64 << 20
 
@@ -48,8 +49,10 @@ def land_downloads(downloads: DataFrame, folder: str) -> None:
 
 
 @contextmanager
-def landed(downloads: DataFrame) -> Iterator[str]:
-    """A landing folder that holds `downloads` for one block of work."""
+def landed(downloads: DataFrame, sources: Sequence[str] | None = None) -> Iterator[str]:
+    """A landing folder that holds the downloads of `sources`, or all, for one block of work."""
+    if sources is not None:
+        downloads = downloads.where(F.col("source").isin(*sources))
     with scratch_folder(downloads.sparkSession, "landing") as folder:
         land_downloads(downloads, folder)
         yield folder
@@ -70,11 +73,12 @@ def list_archives(
 
     `archive` is a file's path within its source's folder. A large file has several rows, numbered
     by `share` out of `shares`, so that several tasks can divide its members among themselves.
-    Spark's binary file source will not do: it skips empty files and stops at 2 GiB.
+    Names that start with `_` or `.` are passed over, as by Spark's binary file source. That source
+    itself will not do: it skips empty files and stops at 2 GiB.
     """
     cluster_files = ClusterFiles(spark, folder)
     if not cluster_files.exists(folder):
-        raise FileNotFoundError(f"no landing folder at {folder}")
+        raise MissingLandingError(f"no landing folder at {folder}")
     uri = cluster_files.qualify(folder)
     present = [name for name in cluster_files.names_in(uri) if sources is None or name in sources]
     size = sum(cluster_files.bytes_in(f"{uri}/{source}") for source in present)
@@ -101,7 +105,7 @@ def _files_of(source: str, uri: str) -> Iterator[dict]:
     if files.get_file_info(root).is_file:
         return
     for entry in files.get_file_info(pyarrow.fs.FileSelector(root, recursive=True)):
-        if entry.is_file and not is_draft(entry.path):
+        if entry.is_file and not entry.base_name.startswith(("_", ".")):
             archive = posixpath.relpath(entry.path, root)
             yield {
                 "source": source,

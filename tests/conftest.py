@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from reelmood.runtime import concurrently
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -70,6 +73,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def on_all_tables(spark, small_dir, odd_dir, empty_dir):
+    """Runs a query on each `data_dir` side by side, since tiny jobs mostly wait."""
+
+    def run(query) -> dict[str, pa.Table]:
+        def result_on(folder: str) -> pa.Table:
+            return query(spark, folder).toArrow()
+
+        folders = [small_dir, odd_dir, empty_dir]
+        results = concurrently(spark, (partial(result_on, folder) for folder in folders))
+        return dict(zip(folders, results, strict=True))
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Sets session options for one test."""

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from reelmood.errors import MissingLandingError
 from reelmood.sources import archives, queries
 from reelmood.sources.corpus import labelled_records
 from reelmood.sources.landing import list_archives
@@ -101,10 +102,18 @@ def test_a_storage_failure_is_not_mistaken_for_damage(tmp_path):
 
 
 def test_a_missing_landing_folder_is_an_error_rather_than_an_empty_load(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingLandingError):
         list_archives(spark, str(tmp_path / "misspelt"))
 
 
+def test_markers_and_stray_files_are_not_taken_for_archives(spark, tmp_path):
+    (tmp_path / "films").mkdir()
+    for name in ("README", "films/_SUCCESS", "films/.a.zip.crc", "films/a.zip"):
+        (tmp_path / name).touch()
+    found = list_archives(spark, str(tmp_path)).select("source", "archive")
+    assert rows_of(found) == [("films", "a.zip")]
+
+
 @given(
     st.lists(st.tuples(st.text('a ,"\\\r\n\0é'), st.integers(0, 1))),
     st.sampled_from(["\n", "\r\n"]),

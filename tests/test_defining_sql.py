@@ -4,11 +4,13 @@ import pytest
 
 from reelmood.catalog import all_queries
 from reelmood.definitions import defining_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_tables_equal, run_sql
 
 WITH_SQL = {name: query for name, query in all_queries().items() if defining_sql(query)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(WITH_SQL[name](spark, data_dir), WITH_SQL[name], data_dir)
+def test_query_matches_its_sql(on_all_tables, name):
+    query = WITH_SQL[name]
+    for data_dir, result in on_all_tables(query).items():
+        assert_tables_equal(result, run_sql(defining_sql(query), data_dir))

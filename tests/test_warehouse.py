@@ -70,8 +70,7 @@ def commits_under(folder):
     return {str(path.parent.relative_to(folder)) for path in folder.rglob("_commit.json")}
 
 
-def test_the_staging_load_accounts_for_every_archive_and_line(spark, tmp_path, data_dir):
-    unpacked, expected = unpack_without_spark(data_dir, tmp_path), []
+def expected_load_summary(data_dir, unpacked):
     for source, key in zip(STAGING, ["id", "id", "tconst", "nconst"], strict=True):
         files = [row for row in brute_force.table(data_dir, "archives") if row["source"] == source]
         broken = sum(brute_force.members(row) is None for row in files)
@@ -79,8 +78,13 @@ def test_the_staging_load_accounts_for_every_archive_and_line(spark, tmp_path, d
                       FROM (FROM checked_json UNION ALL BY NAME FROM checked_tsv)
                       WHERE source = '{source}'"""
         counts = f"SELECT count(*), ({rejects}), count(DISTINCT {key}) FROM {source}"
-        expected.append((source, len(files) - broken, broken, *sql_rows(counts, unpacked)[0]))
-    assert rows_of(queries.staging_load(spark, data_dir)) == in_order(expected)
+        yield source, len(files) - broken, broken, *sql_rows(counts, unpacked)[0]
+
+
+def test_the_staging_load_accounts_for_every_archive_and_line(on_all_tables, tmp_path):
+    for data_dir, result in on_all_tables(queries.staging_load).items():
+        expected = expected_load_summary(data_dir, unpack_without_spark(data_dir, tmp_path))
+        assert rows_of(result) == in_order(expected)
 
 
 def test_loading_again_replaces_and_bad_input_is_quarantined(spark, tmp_path, odd_dir):
@@ -98,15 +102,16 @@ def test_loading_again_replaces_and_bad_input_is_quarantined(spark, tmp_path, od
     assert rows_of(area.reviews.select("content")) == [("bad",), ("good �",)]
 
 
-def test_the_whole_job_equals_its_steps_done_without_spark(spark, tmp_path, data_dir):
-    staged = unpack_without_spark(data_dir, tmp_path)
-    tables = defined_rows(queries.star_refresh, staged)
-    gates = defined_rows(check_no_missing_ids, staged)
-    assert all(passed for *_, passed in gates)
-    expected = expected_report(staged)
-    expected += [("table", n, row[0], None, row[1]) for n, row in enumerate(tables, 1)]
-    expected += [("gate", n, row[0], None, row[2]) for n, row in enumerate(gates, 1)]
-    assert_rows_equal(rows_of(queries.warehouse_build(spark, data_dir)), in_order(expected))
+def test_the_whole_job_equals_its_steps_done_without_spark(on_all_tables, tmp_path):
+    for data_dir, result in on_all_tables(queries.warehouse_build).items():
+        staged = unpack_without_spark(data_dir, tmp_path)
+        tables = defined_rows(queries.star_refresh, staged)
+        gates = defined_rows(check_no_missing_ids, staged)
+        assert all(passed for *_, passed in gates)
+        expected = expected_report(staged)
+        expected += [("table", n, row[0], None, row[1]) for n, row in enumerate(tables, 1)]
+        expected += [("gate", n, row[0], None, row[2]) for n, row in enumerate(gates, 1)]
+        assert_rows_equal(rows_of(result), in_order(expected))
 
 
 def test_a_failed_gate_blocks_the_report(spark, tmp_path, tiny_dir):
@@ -175,9 +180,9 @@ def test_any_table_can_be_scored_into_any_other(spark, tmp_path, tiny_dir):
     assert rows_of(warehouse.table("moods").read()) == [(1, -1), (2, 7)]
 
 
-def test_the_report_holds_its_six_sections(spark, data_dir):
-    found = rows_of(queries.report_publish(spark, data_dir))
-    assert_rows_equal(found, in_order(expected_report(data_dir)))
+def test_the_report_holds_its_six_sections(on_all_tables):
+    for data_dir, result in on_all_tables(queries.report_publish).items():
+        assert_rows_equal(rows_of(result), in_order(expected_report(data_dir)))
 
 
 def test_publishing_again_replaces_that_report_only(spark, tmp_path, tiny_dir):

@@ -24,11 +24,11 @@ def largest_derivative(weights: dict, rows: list[dict]) -> float:
     return np.abs(brute_force.loss_gradient(matrix, rows, values) + 0.001 * values).max(initial=0)
 
 
-def test_converged_weights_are_optimal(spark, data_dir):
-    weights = dict(rows_of(queries.train_word_classifier(spark, data_dir)))
-    rows = brute_force.examples(data_dir)
-    assert set(weights) == set(brute_force.vocabulary(rows))
-    assert largest_derivative(weights, rows) <= 1e-4
+def test_converged_weights_are_optimal(on_all_tables):
+    for data_dir, result in on_all_tables(queries.train_word_classifier).items():
+        weights, rows = dict(rows_of(result)), brute_force.examples(data_dir)
+        assert set(weights) == set(brute_force.vocabulary(rows))
+        assert largest_derivative(weights, rows) <= 1e-4
 
 
 def test_a_word_in_every_text_of_a_single_label_still_gets_its_weight(spark):
@@ -173,7 +173,6 @@ def test_the_loss_of_a_confidently_wrong_model_is_finite(spark):
     assert rows_of(rows.agg(*metrics())) == [(2, 1, 0.5, pytest.approx(2500 + math.log(2) / 2))]
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "query",
     [
@@ -186,7 +185,8 @@ def test_the_loss_of_a_confidently_wrong_model_is_finite(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_training_copes_with_odd_and_missing_examples(spark, request, query, tables):
-    rows = rows_of(query(spark, request.getfixturevalue(tables)))
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
-    assert rows or tables == "empty_dir"
+def test_training_copes_with_odd_and_missing_examples(on_all_tables, empty_dir, query):
+    for data_dir, result in on_all_tables(query).items():
+        numbers = [value for row in rows_of(result) for value in row if isinstance(value, float)]
+        assert all(map(math.isfinite, numbers))
+        assert len(result) or data_dir == empty_dir
