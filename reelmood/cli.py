@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -47,6 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelmood").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reelmood {options.command}").getOrCreate()
     try:
         result = options.handler(spark, options)

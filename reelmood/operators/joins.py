@@ -30,6 +30,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
 
     Other than in an inner join only `left` can be split, so `right` should hold each key once.
     """
+    if left.schema[key].dataType != right.schema[key].dataType:
+        raise TypeError(f"{key} must have the same type on both sides, or its hashes would differ")
     route = F.hash(key)
     left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
     return left.join(right, [_ROUTE, key], how).drop(_ROUTE)
@@ -41,9 +43,9 @@ def fanout_join(
     """An inner join with many rows per key on both sides, of which `right` is the smaller.
 
     Adaptive execution weighs a partition by its input, so it misses a key whose modest input
-    multiplies into a huge output. Such keys are cut into tiles of about
-    `rows_per_task` joined rows: each side is salted along one axis and copied along the other.
-    All other keys go through `skew_join`.
+    multiplies into a huge output. Such keys are cut into tiles of about `rows_per_task` joined
+    rows: each side is salted along one axis and copied along the other. All other keys go through
+    `skew_join`.
     """
     grids = _tile_grids(left, right, key, rows_per_task)
     if grids.isEmpty():
@@ -64,8 +66,9 @@ def fanout_join(
         )
 
     light = skew_join(left.join(grids, key, "left_anti").drop("_salt"), right.drop("_salt"), key)
-    columns, rows = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
-    return light.unionByName(columns.join(rows.hint("merge"), tile).drop("_across", "_down"))
+    heavy_left, heavy_right = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
+    heavy = heavy_left.join(heavy_right.hint("merge"), tile)
+    return light.unionByName(heavy.drop("_across", "_down"))
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

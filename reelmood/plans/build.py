@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from reelmood.plans.warehouse import Warehouse
 from reelmood.quality.census import row_counts
 from reelmood.quality.gates import failed_checks, run_gates
 
+_log = logging.getLogger(__name__)
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -50,6 +53,7 @@ def build_warehouse(
             "gate": section(numbered(gates, "check_name"), label="check_name", value="missing_ids"),
         },
     )
-    if failed_checks(gates):
+    if failed := failed_checks(gates):
+        _log.warning("the report is withheld because of %s", failed)
         return outcome
     return outcome.unionByName(publish_report(star, report_folder, as_of))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -10,13 +12,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.models.base import SentimentModel
-from reelmood.operators import star
+from reelmood.operators.star import (
+    DerivedStar,
+    Staging,
+    Star,
+    StarFrames,
+    cast_facts,
+    unscored_film_facts,
+)
 from reelmood.operators.updates import greatest_scores, with_scores
 from reelmood.runtime import concurrently
 from reelmood.schemas import CAST_FACTS, CLASS, DIMENSIONS, FILM_FACTS, STAR
 from reelmood.sources.staging import StagingArea
 from reelmood.sources.stored import Table
 
+_log = logging.getLogger(__name__)
+
+# View names belong to the session, which several warehouses may share.
+_NAMING_VIEWS = threading.Lock()
+
 
 class TextSource(NamedTuple):
     """Where the texts to be scored are."""
@@ -53,15 +67,16 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
-    def star(self) -> star.Star:
+    def star(self) -> Star:
         """The six tables as they stand now. Later writes do not affect the returned DataFrames."""
-        return star.StarFrames(*(self.table(name).read() for name in STAR))
+        return StarFrames(*(self.table(name).read() for name in STAR))
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL over the six tables, by their names. `parameters` fill its `:name` markers."""
-        for name, rows in self.star().tables().items():
-            rows.createOrReplaceTempView(name)
-        return self.spark.sql(statement, parameters or None)
+        with _NAMING_VIEWS:
+            for name, rows in self.star().tables().items():
+                rows.createOrReplaceTempView(name)
+            return self.spark.sql(statement, parameters or None)
 
     def create(self) -> None:
         """Create, empty but typed, whichever of the six tables do not exist yet."""
@@ -69,22 +84,20 @@ class Warehouse:
             if not self.table(name).exists():
                 self.table(name).replace(self.spark.createDataFrame([], spec.ddl))
 
-    def build(
-        self, staging: star.Staging, model: SentimentModel, run_id: str | None = None
-    ) -> None:
+    def build(self, staging: Staging, model: SentimentModel, run_id: str | None = None) -> None:
         """Refresh all tables, then update both facts with the model's classes."""
         self.refresh(staging, run_id)
         self.classify(model, run_id=run_id)
 
     def build_in_one_pass(
-        self, staging: star.Staging, model: SentimentModel, run_id: str | None = None
+        self, staging: Staging, model: SentimentModel, run_id: str | None = None
     ) -> None:
         """Give the tables of `build`, but score first, so that each fact is written only once."""
         self._refresh_dimensions(staging, run_id)
         scored = with_scores(self._unscored_facts(), self._score(model, REVIEW_TEXTS, run_id))
         self._write_facts("refresh with scores", run_id, scored)
 
-    def refresh(self, staging: star.Staging, run_id: str | None = None) -> None:
+    def refresh(self, staging: Staging, run_id: str | None = None) -> None:
         """Replace the four dimensions, then the two facts, which are left unscored."""
         self._refresh_dimensions(staging, run_id)
         self._write_facts("refresh", run_id, self._unscored_facts())
@@ -113,18 +126,18 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def _refresh_dimensions(self, staging: star.Staging, run_id: str | None) -> None:
-        derived = star.DerivedStar(staging)
+    def _refresh_dimensions(self, staging: Staging, run_id: str | None) -> None:
+        derived = DerivedStar(staging)
         contents = {name: partial(getattr, derived, name) for name in DIMENSIONS}
         self._run_steps("refresh", run_id, contents)
 
     def _unscored_facts(self) -> DataFrame:
-        return star.unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
+        return unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
 
     def _write_facts(self, step: str, run_id: str | None, film_facts: DataFrame) -> None:
         self._run_steps(step, run_id, {FILM_FACTS: lambda: film_facts})
-        cast_facts = partial(star.cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
-        self._run_steps(step, run_id, {CAST_FACTS: cast_facts})
+        passed_on = partial(cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
+        self._run_steps(step, run_id, {CAST_FACTS: passed_on})
 
     def _score(self, model: SentimentModel, source: TextSource, run_id: str | None) -> DataFrame:
         def score() -> DataFrame:
@@ -143,8 +156,11 @@ class Warehouse:
 
         def write(name: str) -> None:
             finished = self.finished_steps(name, run_id)
-            if step not in finished:
-                notes = {"run_id": run_id, "steps": [*finished, step]}
-                self.table(name).replace(contents[name](), notes)
+            if step in finished:
+                _log.info("%s: step '%s' was finished before", name, step)
+                return
+            notes = {"run_id": run_id, "steps": [*finished, step]}
+            self.table(name).replace(contents[name](), notes)
+            _log.info("%s: step '%s' is finished", name, step)
 
         concurrently(self.spark, (partial(write, name) for name in contents))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from reelmood.sources.stored import KeyedTable, Notes, Table
 _KEPT_WRITES = 20
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_PARTITIONS = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,11 @@ class Schedule:
         session's generous setting for batch jobs is set aside while the stream takes its copy.
         """
         spark = stream.sparkSession
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, self.state_partitions or spark.sparkContext.defaultParallelism)
-        try:
-            return self.start(stream, handle, output_mode)
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with _CHANGING_PARTITIONS:
+            usual = spark.conf.get(_PARTITIONS)
+            spark.conf.set(_PARTITIONS, partitions)
+            try:
+                return self.start(stream, handle, output_mode)
+            finally:
+                spark.conf.set(_PARTITIONS, usual)

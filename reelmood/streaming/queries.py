@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.dataset import Dataset
-from reelmood.runtime import work_folder
+from reelmood.runtime import materialize, work_folder
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts
 from reelmood.streaming.batches import Schedule
@@ -33,9 +33,9 @@ def stream_film_facts(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_cast_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cast fact, compiled from arriving review files."""
     data, folder, schedule = _open_run(spark, data_dir, folder)
-    table, star = Table(spark, f"{folder}/facts"), data.star
+    table, dim_cast = Table(spark, f"{folder}/facts"), materialize(data.star.dim_cast)
     facts.start_cast_facts(
-        data.stream("reviews"), star.dim_films, star.dim_cast, data.word_model, table, schedule
+        data.stream("reviews"), data.star.dim_films, dim_cast, data.word_model, table, schedule
     ).awaitTermination()
     return table.read()
 

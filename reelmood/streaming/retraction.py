@@ -7,6 +7,8 @@ so they are never recomputed, and a batch repeated after a crash finds the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,20 @@ from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch
 
 
-def with_stored(batch: Batch, table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """`arrived`, which derives from the batch, and the table's rows of the batch's review ids."""
+def with_stored(
+    batch: Batch,
+    table: KeyedTable,
+    arrived: DataFrame,
+    thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """`arrived`, which derives from the batch, and the table's rows of the batch's review ids.
+
+    `thinned` may blank stored values that this batch cannot need, so that they are not read.
+    """
     parts = {False: arrived}
     if table.exists():
         ids = broadcast_if_small(batch.rows.select("review_id").distinct())
-        touched = table.read(only=lambda rows: skew_join(rows, ids, "review_id", "left_semi"))
+        touched = table.read(only=lambda rows: skew_join(thinned(rows), ids, "review_id", "semi"))
         parts[True] = touched.select(arrived.columns)
     return union_labelled("stored", parts)
 

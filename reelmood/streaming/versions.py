@@ -1,7 +1,7 @@
 """Each review's current version, and the yearly series that follows from those.
 
 The current version is the one fetched last. Ties go to the greatest text and then film id, so the
-outcome does not depend on the order of arrival.
+outcome does not depend on the order of arrival. Every row must have its `fetched_at`.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ class CurrentReviews:
     """A table with one row per review id, kept up to date through edits, repeats and late rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = KeyedTable(spark, path, ["review_id"])
+        self._versions = _versions_table(spark, path)
 
     def start(
         self, reviews: DataFrame, model: SentimentModel, schedule: Schedule
     ) -> StreamingQuery:
         def handle(batch: Batch) -> None:
-            rivals = with_stored(batch, self._versions, _scored(batch.rows, model))
-            batch.upsert(self._versions, _newest(rivals, CLASS).drop("before"))
+            newest = _newest(batch, self._versions, _scored(batch.rows, model), CLASS)
+            batch.upsert(self._versions, newest.drop("before"))
 
         return schedule.start(_keyed(reviews), handle)
 
@@ -46,7 +46,7 @@ class YearlySentiment:
     """The verdicts of the current reviews, by the year of their film's first release."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = KeyedTable(spark, f"{path}/versions", ["review_id"])
+        self._versions = _versions_table(spark, f"{path}/versions")
         self._series = Table(spark, f"{path}/series")
 
     def start(
@@ -59,7 +59,7 @@ class YearlySentiment:
 
         def handle(batch: Batch) -> None:
             arrived = skew_join(_scored(batch.rows, model), years, "movie_id", "left")
-            newest = _newest(with_stored(batch, self._versions, arrived), CLASS, "year")
+            newest = _newest(batch, self._versions, arrived, CLASS, "year")
             before, after = map(_per_year, store_changes(batch, self._versions, newest))
             batch.replace(self._series, adjusted(self._series, "year", before, after))
 
@@ -69,6 +69,11 @@ class YearlySentiment:
         return self._series.read()
 
 
+def _versions_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Months are kept in files of their own, so that a filter on `fetched_at` skips the rest."""
+    return KeyedTable(spark, path, ["review_id"], partition_by=["fetch_month"])
+
+
 def _keyed(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.isnotnull("id")).select(F.col("id").alias("review_id"), *_PRECEDENCE)
 
@@ -78,14 +83,24 @@ def _scored(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     return model.predict(reviews, "content").select(*reviews.columns, CLASS, once)
 
 
-def _newest(rivals: DataFrame, *derived: str) -> DataFrame:
-    """Each review's winning version, with its `derived` columns as they are and as they were."""
+def _newest(batch: Batch, versions: KeyedTable, arrived: DataFrame, *derived: str) -> DataFrame:
+    """Each arrived review's winning version, with its `derived` columns as they are and were."""
+
+    def without_outdated_texts(stored: DataFrame) -> DataFrame:
+        """A version older than the whole batch loses whatever it says, so its text goes unread."""
+        earliest = batch.rows.agg(F.min("fetched_at").cast("string")).first()[0]
+        outdated = F.col("fetched_at") < F.lit(earliest).cast("timestamp_ntz")
+        blanked = stored.where(outdated).withColumn("content", F.lit(None).cast("string"))
+        return stored.where(~outdated).unionByName(blanked)
+
+    rivals = with_stored(batch, versions, arrived, without_outdated_texts)
     merged = rivals.groupBy("review_id").agg(
         F.max(F.struct(*_PRECEDENCE, *derived)).alias("newest"),
         F.sum("times_seen").alias("times_seen"),
         as_stored(*derived),
     )
-    return merged.select("review_id", "newest.*", "times_seen", "before")
+    month = F.trunc("newest.fetched_at", "month").alias("fetch_month")
+    return merged.select("review_id", "newest.*", "times_seen", "before", month)
 
 
 def _per_year(versions: DataFrame) -> DataFrame:

@@ -255,7 +255,7 @@ def _odd_archives() -> Rows:
         ("films", "cut.zip", films[:-30]),
         ("films", "null.zip", None),
         ("films", "hollow.zip", zipped()),
-        ("reviews", "_my reviews 100%.zip", reviews),
+        ("reviews", "_é 10:00 100%.zip", reviews),
         ("credits", "credits.tsv.gz", credits),
         ("credits", "../credits.tsv.gz", credits),
         ("credits", "cut.tsv.gz", credits[:-4]),

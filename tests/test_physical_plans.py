@@ -39,6 +39,11 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(spark,
     assert "skew=true" in plan_of(skew_join(rows, counts, "key", how))
 
 
+def test_keys_of_different_types_are_refused_rather_than_silently_unmatched(spark):
+    with pytest.raises(TypeError):
+        skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 def test_a_key_that_multiplies_is_shared_out_even_if_its_rows_are_all_alike(spark):
     def side(name: str, hot_rows: int):
         key = F.when(F.col("id") < hot_rows, 0).otherwise(F.nullif(F.col("id") % 9, F.lit(0)))

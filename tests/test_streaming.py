@@ -1,6 +1,7 @@
 """Streams give their defined results whatever the arrival order, batching, stops and crashes."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,19 @@ def test_unmatched_reviews_are_kept_whole(spark, tmp_path, tiny_dir):
     assert rows_of(unmatched.read()) == rows_of(data.reviews.where("id = 'r8'"))
 
 
+def test_ties_are_still_broken_by_text_after_later_and_earlier_batches(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, {}, skip=["reviews"])
+    (tmp_path / "reviews.parquet").mkdir()
+    january, march = datetime(2021, 1, 5), datetime(2021, 3, 5)
+    arrivals = [(january, "z bad"), (march, "m good"), (january, "zz bad"), (march, "a bad")]
+    for number, (fetched_at, content) in enumerate(arrivals):
+        row = {"id": "r", "content": content, "fetched_at": fetched_at}
+        file = tmp_path / "reviews.parquet" / f"{number}.parquet"
+        pq.write_table(made_up.arrow_table("reviews", [row]), file)
+        current = queries.stream_review_upsert(spark, folder, f"{tmp_path}/work")
+    assert rows_of(current) == [("r", None, march, 1, 4)]
+
+
 def test_an_edit_withdraws_what_was_counted_even_if_the_film_was_redated(spark, tmp_path):
     tables = made_up.tiny_tables()
     tables["reviews"] = tables["reviews"][:1] * 2
