@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmood.functions.text import SEPARATORS
 
+# Tokenising needs up to sixteen times the memory of its input.
+SLICE_BYTES = 4 << 20
+
 _SEPARATORS_TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
 
 # The two letters that Arrow's one-to-one case mapping lowers differently from full Unicode.
 _SPECIALLY_CASED = ("Σ".encode(), "İ".encode())
 
 
+def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """All of `texts`, in order, as copies that hold whole texts of about `size` bytes together."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for start, stop in pairwise([0, *cuts, len(texts)]):
+        yield pa.concat_arrays([texts[start:stop]])
+
+
 def tokenize(texts: pa.Array, last: int | None = None) -> pa.ListArray:
     """Each text's tokens, or only its `last` ones. A null text has none."""
     pieces = pc.split_pattern(_with_spaces(_lower(texts.fill_null(""))), " ")

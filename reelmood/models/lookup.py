@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, DoubleType
 
 from reelmood.functions import arrow_text
 from reelmood.functions.text import last_items, tokens
@@ -71,8 +71,8 @@ class WordLookup:
             entry = F.when(F.col("place").isNotNull(), F.struct("place", "value"))
             in_order = F.sort_array(F.collect_list(entry))["value"]
             return self._by_join(rows, text, last, in_order.alias(into))
-        probe = F.arrow_udf(self._prober(last), ArrayType(self._type))
-        return rows.withColumn(into, probe(text))
+        probe = self._prober(last)
+        return rows.withColumn(into, _slice_by_slice(probe, text, ArrayType(self._type)))
 
     def sums(self, rows: DataFrame, text: str, into: str, last: int | None = None) -> DataFrame:
         """Add column `into`: the sum, as a double, of what `sequences` would list."""
@@ -85,7 +85,7 @@ class WordLookup:
             values = probe(texts)
             return pa.array(arrow_text.row_sums(values, values.flatten().to_numpy()))
 
-        return rows.withColumn(into, F.arrow_udf(sum_tokens, "double")(text))
+        return rows.withColumn(into, _slice_by_slice(sum_tokens, text, DoubleType()))
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
@@ -98,13 +98,13 @@ class WordLookup:
     def _prober(self, last: int | None) -> Callable[[pa.Array], pa.Array]:
         table, default = self._broadcast, self._default
 
-        def look_up_tokens(texts: pa.Array) -> pa.Array:
+        def probe(texts: pa.Array) -> pa.Array:
             words, values = table.value
             lists = arrow_text.tokenize(texts, last)
             found = values.take(pc.index_in(lists.flatten(), words)).fill_null(default)
             return pa.ListArray.from_arrays(lists.offsets, found)
 
-        return look_up_tokens
+        return probe
 
     def _by_join(self, rows: DataFrame, text: str, last: int | None, per_text: Column) -> DataFrame:
         """Texts are told apart by digest, which unlike a generated id survives a task's retry."""
@@ -116,3 +116,12 @@ class WordLookup:
         found = skew_join(exploded, self._words, "word", "left").fillna(self._default, "value")
         results = found.groupBy("_digest").agg(per_text)
         return skew_join(keyed, results, "_digest").drop("_digest")
+
+
+def _slice_by_slice(function: Callable[[pa.Array], pa.Array], text: str, kind: DataType) -> Column:
+    """`function` of column `text`, in portions that keep a worker's memory small."""
+
+    def look_up_tokens(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part) for part in arrow_text.in_slices(texts)])
+
+    return F.arrow_udf(look_up_tokens, kind)(text)

@@ -66,8 +66,8 @@ def frequent_words(texts: DataFrame, text: str = "text", share: float = 1e-4) ->
     tolerance = share / 4
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = arrow_text.tokenize(batch[text]).flatten()
+        for part in (part for batch in batches for part in arrow_text.in_slices(batch[text])):
+            words = arrow_text.tokenize(part).flatten()
             counts = pc.value_counts(words)
             kept = counts.filter(pc.greater(counts.field("counts"), int(len(words) * tolerance)))
             tail = len(words) - pc.sum(kept.field("counts"), min_count=0).as_py()

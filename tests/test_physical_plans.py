@@ -78,7 +78,7 @@ def test_results_do_not_depend_on_broadcasts(spark, settings, odd_dir, query):
 def test_texts_are_looked_up_once_where_they_are_read(spark, small_dir, query):
     plan = final_plan(query(spark, small_dir))
     assert "Exchange" not in plan
-    assert len(re.findall(r"(?:sum|look_up)_tokens\(", plan)) == 1
+    assert plan.count("look_up_tokens(") == 1
     assert "struct<content:string,id:string>" in plan
 
 

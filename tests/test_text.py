@@ -24,6 +24,13 @@ def test_arrow_tokens_equal_plain_python(texts, last, skipped):
         assert arrow_text.tokenize(pa.array(texts, kind)[skipped:], last).to_pylist() == expected
 
 
+@given(TEXTS, st.integers(1, 50))
+def test_slices_hold_every_text_whole(texts, size):
+    slices = [part.to_pylist() for part in arrow_text.in_slices(pa.array(texts, pa.string()), size)]
+    assert [text for part in slices for text in part] == texts
+    assert all(sum(len((text or "").encode()) for text in part[1:]) < size for part in slices)
+
+
 def test_both_tokenizers_agree_on_every_cased_letter(spark):
     letters = [c for c in map(chr, range(sys.maxunicode)) if c.lower() != c]
     texts = [*ODD_TEXTS, "".join(map(chr, range(256))), *(f"a{c} {c}" for c in letters)]
