@@ -81,6 +81,7 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
         strict_gates=not options.lenient_gates,
         strict_load=options.strict_load,
         run_id=options.run_id,
+        one_pass=options.one_pass,
     )
 
 
@@ -146,6 +147,7 @@ def _parser() -> ArgumentParser:
     build.add_argument("--strict-load", action="store_true", help="fail on any rejected line")
     build.add_argument("--lenient-gates", action="store_true", help="only withhold the report")
     build.add_argument("--run-id", help="name the run; the same name again resumes it")
+    build.add_argument("--one-pass", action="store_true", help="write the facts already scored")
 
     report = add("report", _report, "warehouse", "reports")
     for command in (build, report):

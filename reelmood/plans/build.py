@@ -28,11 +28,13 @@ def build_warehouse(
     strict_gates: bool = False,
     strict_load: bool = False,
     run_id: str | None = None,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Stage, refresh, score, check and report. A failed gate always blocks the report.
 
     `strict_gates` also makes it fail the run, as `strict_load` does for a rejected line. Giving
-    the `run_id` of an interrupted run resumes it.
+    the `run_id` of an interrupted run resumes it. `one_pass` writes the facts already scored,
+    which is cheaper than updating them but leaves the old facts in place until scoring is done.
 
     Returns rows in the report's shape: section 'table' with the row counts, section 'gate' with
     the numbers of missing ids, and the report's own sections if it was published.
@@ -40,7 +42,8 @@ def build_warehouse(
     model = load_model(spark, model_path)
     warehouse = Warehouse(spark, warehouse_path)
     load_staging(landing, warehouse.staging, strict_load, run_id)
-    warehouse.build(warehouse.staging, model, run_id)
+    build = warehouse.build_in_one_pass if one_pass else warehouse.build
+    build(warehouse.staging, model, run_id)
 
     star = warehouse.star()
     gates = run_gates(star, strict_gates)

@@ -24,8 +24,8 @@ def load_staging(
     """Replace the staging tables with what the archives hold, unless run `run_id` has done so.
 
     Unreadable archives, unsafe members and bad lines are quarantined; `strict` fails on a bad line
-    instead. Unpacking comes first because plain text, unlike ZIP or gzip, can be split: a single
-    huge member is then parsed by the whole cluster.
+    instead, and leaves that source's table as it was. Unpacking comes first because plain text,
+    unlike ZIP or gzip, can be split: a single huge member is then parsed by the whole cluster.
     """
     if run_id and area.manifest.notes.get("run_id") == run_id:
         return

@@ -80,7 +80,11 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows`, creating the table if need be."""
         last = self._last_commit() or Commit([], rows.schema.jsonValue(), {})
-        version = self._write(rows.select(StructType.fromJson(last.schema).names))
+        schema = StructType.fromJson(last.schema)
+        rows = rows.select(schema.names)
+        if rows.schema.simpleString() != schema.simpleString():
+            raise TypeError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
+        version = self._write(rows)
         notes = last.notes | (notes or {})
         self._publish(version, Commit([*last.parts, version], last.schema, notes))
 

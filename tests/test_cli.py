@@ -17,7 +17,7 @@ def test_train_build_check_and_query(spark, tmp_path, odd_dir, capsys):
     assert main(build) == 1
     assert "no saved model" in capsys.readouterr().err
     assert main(["train", landing, model, "--max-length=30"]) == 0
-    assert main(build) == 0
+    assert main([*build, "--one-pass"]) == 0
     assert main(["report", warehouse, reports, "--as-of=2021-02-02"]) == 0
     assert len(list((tmp_path / "reports").iterdir())) == 2
     assert main(["accept", warehouse, "--strict"]) == 1

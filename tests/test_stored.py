@@ -30,6 +30,14 @@ def test_a_write_that_fails_changes_nothing(spark, tmp_path):
     assert table.notes == {"first": True, "second": True}
 
 
+def test_rows_of_another_type_cannot_be_appended(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1))
+    with pytest.raises(TypeError):
+        table.append(spark.range(1).select(F.col("id").cast("string")))
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_rows_without_a_commit_are_not_a_table(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "table_version=1"))
     table = Table(spark, str(tmp_path))

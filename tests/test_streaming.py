@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from reelmood.catalog import all_queries
 from reelmood.dataset import Dataset
+from reelmood.functions.sentiment import net_sentiment
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts, queries
 from reelmood.streaming.batches import Schedule
+from reelmood.streaming.monitors import DailySentiment
 from reelmood.streaming.versions import YearlySentiment
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
@@ -89,6 +91,16 @@ def test_unmatched_reviews_are_kept_whole(spark, tmp_path, tiny_dir):
     assert rows_of(unmatched.read()) == rows_of(data.reviews.where("id = 'r8'"))
 
 
+def test_a_stateful_stream_can_use_the_recurrent_network(spark, tmp_path, odd_dir):
+    data, daily = Dataset(spark, odd_dir), DailySentiment(spark, f"{tmp_path}/daily")
+    model, schedule = data.recurrent_model(5), Schedule(f"{tmp_path}/log", state_partitions=2)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    daily.start(data.stream("reviews"), model, schedule).awaitTermination()
+    in_batch = model.classify(data.reviews, "content").agg(net_sentiment())
+    assert rows_of(daily.read().groupBy().sum("sentiment")) == rows_of(in_batch)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_ties_are_still_broken_by_text_after_later_and_earlier_batches(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, {}, skip=["reviews"])
     (tmp_path / "reviews.parquet").mkdir()
