@@ -23,6 +23,16 @@ def read_lines(
     unless `numbered` and, because a large file is read by many tasks, beyond a file's first split.
     """
     text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _as_lines(text, numbered)
+
+
+def stream_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """`read_lines`, without line numbers, for the files of a folder as they land."""
+    text = spark.readStream.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    return _as_lines(text, numbered=False)
+
+
+def _as_lines(text: DataFrame, numbered: bool) -> DataFrame:
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     line_no = F.lit(None).cast("bigint")
     if numbered:

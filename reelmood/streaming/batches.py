@@ -6,9 +6,11 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmood.errors import ReelmoodError
+from reelmood.sources.files import ClusterFiles
 from reelmood.sources.stored import KeyedTable, Notes, Table
 
 # A stream supersedes its own writes all the time. This many are kept for readers still on them.
@@ -52,8 +54,8 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """Where a stream keeps its progress, and how often it looks for input.
+class Runner:
+    """Starts a stream, knowing where it keeps its progress and how often it looks for input.
 
     Without an `interval`, such as "5 minutes", it works through what has arrived and stops.
     Starting it again with the same `checkpoint` continues from there.
@@ -65,6 +67,14 @@ class Schedule:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def pin(self, spark: SparkSession, name: str, value: object) -> None:
+        """Record a setting that the saved state depends on, and refuse to resume with another."""
+        files, file = ClusterFiles(spark, self.checkpoint), f"{self.checkpoint}/settings/{name}"
+        if not files.exists(file):
+            files.write_text(file, str(value))
+        elif (pinned := files.read_text(file)) != str(value):
+            raise ReelmoodError(f"{self.checkpoint} was started with {name}={pinned}, not {value}")
+
     def start(
         self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:

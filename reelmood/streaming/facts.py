@@ -15,7 +15,7 @@ from reelmood.operators import star
 from reelmood.operators.joins import lacking_key
 from reelmood.schemas import FILM_FACTS, STAR
 from reelmood.sources.stored import Table
-from reelmood.streaming.batches import Batch, Schedule
+from reelmood.streaming.batches import Batch, Runner
 
 
 def start_film_facts(
@@ -24,7 +24,7 @@ def start_film_facts(
     model: SentimentModel,
     facts: Table,
     unmatched: Table,
-    schedule: Schedule,
+    runner: Runner,
 ) -> StreamingQuery:
     """Append film facts. Reviews without a dated film wait in `unmatched` for a full refresh."""
     known = dim_films.select(F.col("film_id").cast("bigint").alias("movie_id"))
@@ -34,7 +34,7 @@ def start_film_facts(
         batch.append(facts, star.film_facts(dim_films, verdicts))
         batch.append(unmatched, lacking_key(batch.rows, known, "movie_id").select(reviews.columns))
 
-    return schedule.start(reviews, handle)
+    return runner.start(reviews, handle)
 
 
 def start_cast_facts(
@@ -43,7 +43,7 @@ def start_cast_facts(
     dim_cast: DataFrame,
     model: SentimentModel,
     facts: Table,
-    schedule: Schedule,
+    runner: Runner,
 ) -> StreamingQuery:
     """Append cast facts. A review is scored once, before it is passed on to its film's credits."""
 
@@ -51,7 +51,7 @@ def start_cast_facts(
         of_films = star.film_facts(dim_films, model.classify(batch.rows))
         batch.append(facts, star.cast_facts(dim_cast, of_films))
 
-    return schedule.start(star.review_dimension(reviews), handle)
+    return runner.start(star.review_dimension(reviews), handle)
 
 
 def start_facts_from_two_streams(
@@ -59,7 +59,7 @@ def start_facts_from_two_streams(
     reviews: DataFrame,
     model: SentimentModel,
     facts: Table,
-    schedule: Schedule,
+    runner: Runner,
     salts: int = 8,
 ) -> StreamingQuery:
     """Append a film fact as soon as its film row and its review have both arrived, in any order.
@@ -67,8 +67,8 @@ def start_facts_from_two_streams(
     `ready_at` is the later of their fetch times, and `waited` tells whether that was the film's.
     The join's state holds ids and classes but no texts. Adaptive execution cannot split stateful
     partitions, so a film's reviews are spread over `salts` of them, each with a copy of the film.
-    `salts` must stay the same for the life of the checkpoint.
     """
+    runner.pin(facts.spark, "salts", salts)
     film_rows = star.dated(films).select(
         "film_id",
         F.col("release_date").alias("date_id"),
@@ -83,4 +83,4 @@ def start_facts_from_two_streams(
         F.greatest("fetched_at", "film_fetched_at").alias("ready_at"),
         (F.col("film_fetched_at") > F.col("fetched_at")).alias("waited"),
     )
-    return schedule.start_stateful(joined, lambda batch: batch.append(facts, batch.rows), "append")
+    return runner.start_stateful(joined, lambda batch: batch.append(facts, batch.rows), "append")

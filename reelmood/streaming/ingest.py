@@ -14,7 +14,7 @@ from reelmood.runtime import cached
 from reelmood.schemas import CLASS, STAGING
 from reelmood.sources import records
 from reelmood.sources.stored import Table
-from reelmood.streaming.batches import Batch, Schedule
+from reelmood.streaming.batches import Batch, Runner
 
 
 class ReviewIngest:
@@ -26,9 +26,9 @@ class ReviewIngest:
         self._entries = Table(spark, f"{path}/account_entries")
 
     def start(
-        self, lines: DataFrame, dim_films: DataFrame, model: SentimentModel, schedule: Schedule
+        self, lines: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
-        """Follow a stream of `file_name`, `line_no` and `line`."""
+        """Follow a stream of `file_name`, `line_no` and `line`, such as `lines.stream_lines`."""
 
         def handle(batch: Batch) -> None:
             with cached(_scored_lines(batch.rows, model)) as scored:
@@ -36,7 +36,7 @@ class ReviewIngest:
                 batch.append(self.facts, star.film_facts(dim_films, scored))
                 batch.append(self._entries, _account_entries(scored, dim_films))
 
-        return schedule.start(lines.select("file_name", "line_no", "line"), handle)
+        return runner.start(lines.select("file_name", "line_no", "line"), handle)
 
     def accounts(self) -> DataFrame:
         """Per file, what became of its lines, over however many batches they came in."""

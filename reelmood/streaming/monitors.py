@@ -15,7 +15,7 @@ from reelmood.operators.updates import greatest_scores
 from reelmood.runtime import cached
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
-from reelmood.streaming.batches import Batch, Schedule
+from reelmood.streaming.batches import Batch, Runner
 from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
 
 
@@ -32,7 +32,7 @@ class FilmRankings:
         self._rankings = Table(spark, f"{path}/rankings")
 
     def start(
-        self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, schedule: Schedule
+        self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
         known = dim_films.select("film_id", F.col("film_id").cast("bigint").alias("movie_id"))
 
@@ -47,7 +47,7 @@ class FilmRankings:
             rankings = best_and_worst(self._totals.read(), "movie_id", self._size)
             batch.replace(self._rankings, rankings)
 
-        return schedule.start(review_dimension(reviews.where(F.isnotnull("id"))), handle)
+        return runner.start(review_dimension(reviews.where(F.isnotnull("id"))), handle)
 
     def read(self) -> DataFrame:
         return self._rankings.read()
@@ -63,15 +63,13 @@ class DailySentiment:
     def __init__(self, spark: SparkSession, path: str):
         self._days = KeyedTable(spark, path, ["fetch_date", "movie_id"])
 
-    def start(
-        self, reviews: DataFrame, model: SentimentModel, schedule: Schedule
-    ) -> StreamingQuery:
+    def start(self, reviews: DataFrame, model: SentimentModel, runner: Runner) -> StreamingQuery:
         counts = (
             model.classify(reviews, "content")
             .groupBy(F.to_date("fetched_at").alias("fetch_date"), "movie_id")
             .agg(F.count("*").alias("review_rows"), *verdict_counts())
         )
-        return schedule.start_stateful(
+        return runner.start_stateful(
             counts, lambda batch: batch.upsert(self._days, batch.rows), "update"
         )
 

@@ -14,7 +14,7 @@ from reelmood.dataset import Dataset
 from reelmood.runtime import materialize, work_folder
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts
-from reelmood.streaming.batches import Schedule
+from reelmood.streaming.batches import Runner
 from reelmood.streaming.ingest import ReviewIngest
 from reelmood.streaming.monitors import DailySentiment, FilmRankings
 from reelmood.streaming.versions import CurrentReviews, YearlySentiment
@@ -22,40 +22,40 @@ from reelmood.streaming.versions import CurrentReviews, YearlySentiment
 
 def stream_film_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The film fact, compiled from arriving review files."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     table, unmatched = Table(spark, f"{folder}/facts"), Table(spark, f"{folder}/unmatched")
     facts.start_film_facts(
-        data.stream("reviews"), data.star.dim_films, data.word_model, table, unmatched, schedule
+        data.stream("reviews"), data.star.dim_films, data.word_model, table, unmatched, runner
     ).awaitTermination()
     return table.read()
 
 
 def stream_cast_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cast fact, compiled from arriving review files."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     table, dim_cast = Table(spark, f"{folder}/facts"), materialize(data.star.dim_cast)
     facts.start_cast_facts(
-        data.stream("reviews"), data.star.dim_films, dim_cast, data.word_model, table, schedule
+        data.stream("reviews"), data.star.dim_films, dim_cast, data.word_model, table, runner
     ).awaitTermination()
     return table.read()
 
 
 def stream_late_films(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The film fact when films arrive as a stream too, so that reviews may have to wait."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     table = Table(spark, f"{folder}/facts")
     facts.start_facts_from_two_streams(
-        data.stream("films"), data.stream("reviews"), data.word_model, table, schedule
+        data.stream("films"), data.stream("reviews"), data.word_model, table, runner
     ).awaitTermination()
     return table.read()
 
 
 def stream_review_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per raw review file, how many lines were skipped, rejected and turned into facts."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     lines = data.stream("feed_lines").where(F.col("source") == "reviews")
     ingest = ReviewIngest(spark, f"{folder}/ingest")
-    ingest.start(lines, data.star.dim_films, data.word_model, schedule).awaitTermination()
+    ingest.start(lines, data.star.dim_films, data.word_model, runner).awaitTermination()
     return ingest.accounts()
 
 
@@ -63,9 +63,9 @@ def stream_review_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each review's current version and class."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     current = CurrentReviews(spark, f"{folder}/reviews")
-    current.start(data.stream("reviews"), data.word_model, schedule).awaitTermination()
+    current.start(data.stream("reviews"), data.word_model, runner).awaitTermination()
     return current.read()
 
 
@@ -73,9 +73,9 @@ def stream_year_sentiment(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The yearly series, counting only each review's current version."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     yearly, reviews = YearlySentiment(spark, f"{folder}/yearly"), data.stream("reviews")
-    yearly.start(reviews, data.star.dim_films, data.word_model, schedule).awaitTermination()
+    yearly.start(reviews, data.star.dim_films, data.word_model, runner).awaitTermination()
     return yearly.read()
 
 
@@ -83,9 +83,9 @@ def stream_film_rankings(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The ten best and ten worst films, counting redelivered reviews once."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     rankings, reviews = FilmRankings(spark, f"{folder}/rankings"), data.stream("reviews")
-    rankings.start(reviews, data.star.dim_films, data.word_model, schedule).awaitTermination()
+    rankings.start(reviews, data.star.dim_films, data.word_model, runner).awaitTermination()
     return rankings.read()
 
 
@@ -93,14 +93,14 @@ def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The volume and verdicts of reviews per film and day of fetching."""
-    data, folder, schedule = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder)
     daily = DailySentiment(spark, f"{folder}/daily")
-    daily.start(data.stream("reviews"), data.word_model, schedule).awaitTermination()
+    daily.start(data.stream("reviews"), data.word_model, runner).awaitTermination()
     return daily.read()
 
 
 def _open_run(
     spark: SparkSession, data_dir: str, folder: str | None
-) -> tuple[Dataset, str, Schedule]:
+) -> tuple[Dataset, str, Runner]:
     folder = folder or work_folder(spark, "stream")
-    return Dataset(spark, data_dir), folder, Schedule(f"{folder}/checkpoint")
+    return Dataset(spark, data_dir), folder, Runner(f"{folder}/checkpoint")

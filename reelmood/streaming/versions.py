@@ -15,7 +15,7 @@ from reelmood.models.base import SentimentModel
 from reelmood.operators.joins import skew_join
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
-from reelmood.streaming.batches import Batch, Schedule
+from reelmood.streaming.batches import Batch, Runner
 from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
 
 _PRECEDENCE = ("fetched_at", "content", "movie_id")
@@ -27,14 +27,12 @@ class CurrentReviews:
     def __init__(self, spark: SparkSession, path: str):
         self._versions = _versions_table(spark, path)
 
-    def start(
-        self, reviews: DataFrame, model: SentimentModel, schedule: Schedule
-    ) -> StreamingQuery:
+    def start(self, reviews: DataFrame, model: SentimentModel, runner: Runner) -> StreamingQuery:
         def handle(batch: Batch) -> None:
             newest = _newest(batch, self._versions, _scored(batch.rows, model), CLASS)
             batch.upsert(self._versions, newest.drop("before"))
 
-        return schedule.start(_keyed(reviews), handle)
+        return runner.start(_keyed(reviews), handle)
 
     def read(self) -> DataFrame:
         """Each review's film, fetch time and class, and how many rows of it have been seen."""
@@ -50,7 +48,7 @@ class YearlySentiment:
         self._series = Table(spark, f"{path}/series")
 
     def start(
-        self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, schedule: Schedule
+        self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
         """A version is stored with the year it counts under, so an edit withdraws exactly that."""
         years = dim_films.groupBy(F.col("film_id").cast("bigint").alias("movie_id")).agg(
@@ -63,7 +61,7 @@ class YearlySentiment:
             before, after = map(_per_year, store_changes(batch, self._versions, newest))
             batch.replace(self._series, adjusted(self._series, "year", before, after))
 
-        return schedule.start(_keyed(reviews), handle)
+        return runner.start(_keyed(reviews), handle)
 
     def read(self) -> DataFrame:
         return self._series.read()

@@ -1,5 +1,6 @@
 """Streams give their defined results whatever the arrival order, batching, stops and crashes."""
 
+import gzip
 import random
 from datetime import datetime
 
@@ -9,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from reelmood.catalog import all_queries
 from reelmood.dataset import Dataset
+from reelmood.errors import ReelmoodError
 from reelmood.functions.sentiment import net_sentiment
+from reelmood.sources.lines import stream_lines
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts, queries
-from reelmood.streaming.batches import Schedule
+from reelmood.streaming.batches import Runner
+from reelmood.streaming.ingest import ReviewIngest
 from reelmood.streaming.monitors import DailySentiment
 from reelmood.streaming.versions import YearlySentiment
 from tests import made_up
@@ -80,9 +84,9 @@ def test_a_stream_that_crashes_after_every_write_loses_and_doubles_nothing(
 def test_unmatched_reviews_are_kept_whole(spark, tmp_path, tiny_dir):
     data = Dataset(spark, tiny_dir)
     table, unmatched = Table(spark, f"{tmp_path}/facts"), Table(spark, f"{tmp_path}/unmatched")
-    schedule = Schedule(f"{tmp_path}/checkpoint", interval="1 second")
+    runner = Runner(f"{tmp_path}/checkpoint", interval="1 second")
     running = facts.start_film_facts(
-        data.stream("reviews"), data.star.dim_films, data.word_model, table, unmatched, schedule
+        data.stream("reviews"), data.star.dim_films, data.word_model, table, unmatched, runner
     )
     try:
         running.processAllAvailable()
@@ -91,16 +95,46 @@ def test_unmatched_reviews_are_kept_whole(spark, tmp_path, tiny_dir):
     assert rows_of(unmatched.read()) == rows_of(data.reviews.where("id = 'r8'"))
 
 
+def test_raw_files_are_ingested_as_they_land(spark, tmp_path, tiny_dir):
+    data, ingest = Dataset(spark, tiny_dir), ReviewIngest(spark, f"{tmp_path}/ingest")
+    landing, runner = tmp_path / "landing", Runner(f"{tmp_path}/checkpoint")
+    landing.mkdir()
+    files = {
+        "a.json": b'{"movie_id": 1, "content": "bad"}\n\nmade-up junk\n',
+        "b.json.gz": gzip.compress(b'{"movie_id": 2}\n{"movie_id": 99}\n'),
+    }
+    for name, content in files.items():
+        (landing / name).write_bytes(content)
+        lines = stream_lines(spark, str(landing))
+        ingest.start(lines, data.star.dim_films, data.word_model, runner).awaitTermination()
+    assert rows_of(ingest.accounts()) == [
+        ("a.json", 3, 1, 1, 1, 0, 1, -1),
+        ("b.json.gz", 2, 0, 0, 2, 1, 1, 1),
+    ]
+    assert rows_of(ingest.quarantine.read()) == [("a.json", None, "made-up junk", "bad_json")]
+    assert [row[1:] for row in rows_of(ingest.facts.read())] == [("1", None, -1), ("2", None, 1)]
+
+
 def test_a_stateful_stream_can_use_the_recurrent_network(spark, tmp_path, odd_dir):
     data, daily = Dataset(spark, odd_dir), DailySentiment(spark, f"{tmp_path}/daily")
-    model, schedule = data.recurrent_model(5), Schedule(f"{tmp_path}/log", state_partitions=2)
+    model, runner = data.recurrent_model(5), Runner(f"{tmp_path}/log", state_partitions=2)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
-    daily.start(data.stream("reviews"), model, schedule).awaitTermination()
+    daily.start(data.stream("reviews"), model, runner).awaitTermination()
     in_batch = model.classify(data.reviews, "content").agg(net_sentiment())
     assert rows_of(daily.read().groupBy().sum("sentiment")) == rows_of(in_batch)
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_a_salted_join_cannot_be_resumed_with_other_salts(spark, tmp_path, tiny_dir):
+    data, table = Dataset(spark, tiny_dir), Table(spark, f"{tmp_path}/facts")
+    inputs = data.stream("films"), data.stream("reviews"), data.word_model
+    runner = Runner(f"{tmp_path}/checkpoint")
+    facts.start_facts_from_two_streams(*inputs, table, runner, salts=2).awaitTermination()
+    assert table.read().count() == 7
+    with pytest.raises(ReelmoodError, match="salts=2"):
+        facts.start_facts_from_two_streams(*inputs, table, runner, salts=3)
+
+
 def test_ties_are_still_broken_by_text_after_later_and_earlier_batches(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, {}, skip=["reviews"])
     (tmp_path / "reviews.parquet").mkdir()
@@ -122,6 +156,6 @@ def test_an_edit_withdraws_what_was_counted_even_if_the_film_was_redated(spark,
     films = data.star.dim_films
     for dimension in (films, films.selectExpr("film_id", "date_id + INTERVAL 1 YEAR AS date_id")):
         deliveries.deliver_next()
-        reviews, schedule = data.stream("reviews"), Schedule(f"{tmp_path}/checkpoint")
-        yearly.start(reviews, dimension, data.word_model, schedule).awaitTermination()
+        reviews, runner = data.stream("reviews"), Runner(f"{tmp_path}/checkpoint")
+        yearly.start(reviews, dimension, data.word_model, runner).awaitTermination()
     assert rows_of(yearly.read()) == [(2020, 1, 1, 0, 1)]
