@@ -27,12 +27,13 @@ def json_struct(line: Column, fields: dict[str, str]) -> Column:
     the kind of its value, so that callers can tell the number 7 from the text "7". An added field
     `INTACT` is false if some value could not be held in its type.
     """
+
+    def if_well_formed(record: Column, intact: Column) -> Column:
+        # Spark reads on past a syntax error inside a field, so doubtful lines get a second look.
+        return F.when(intact | json_names(line).isNotNull(), record.withField(INTACT, intact))
+
     declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    return _only_object(
-        line,
-        f"struct<{declared}, {_END}: string>",
-        lambda record, intact: record.withField(INTACT, intact),
-    )
+    return _only_object(line, f"struct<{declared}, {_END}: string>", if_well_formed)
 
 
 def json_names(line: Column) -> Column:

@@ -49,6 +49,8 @@ BAD_JSON = [
     '{"title": "cut off',
     '{"title": "raw\ttab"}',
     '{"unknown": [1,',
+    '{"id": [1,}]}',
+    '{"title": {1}, "id": 1}',
 ]
 BAD_VALUES = [
     '{"id": "1"}',
