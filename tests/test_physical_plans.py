@@ -58,6 +58,14 @@ def test_a_key_that_multiplies_is_shared_out_even_if_its_rows_are_all_alike(spar
     assert per_task.agg(F.max("count")).first()[0] < 2000 * 300 / 5
 
 
+def test_tiles_of_many_shapes_hold_each_pair_exactly_once(spark):
+    size_class = F.floor(F.log2(F.col("id") + 1))
+    left = spark.range(300).select(size_class.alias("key"), F.col("id").alias("review"))
+    right = spark.range(1100).select((10 - size_class).alias("key"), F.col("id").alias("credit"))
+    tiled = fanout_join(left, right, "key", rows_per_task=200)
+    assert rows_of(tiled) == rows_of(left.join(right, "key"))
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.fact_cast, queries.top_cast_raw, queries.cast_sentiment_rollup, audits.uncovered_keys],
