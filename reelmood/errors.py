@@ -23,3 +23,7 @@ class RejectedLinesError(ReelmoodError):
 
 class QualityError(ReelmoodError):
     """A data-quality check failed in a strict run."""
+
+
+class NotConvergedWarning(UserWarning):
+    """An iterative fit reached its limit of iterations before it met its tolerance."""

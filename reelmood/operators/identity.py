@@ -5,13 +5,11 @@ Credits reach a film through its title key, so such films inherit one another's
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.joins import skew_join
-from reelmood.runtime import materialize, work_folder
+from reelmood.runtime import materialize, scratch_tables
 
 
 def identity_groups(films: DataFrame) -> DataFrame:
@@ -41,20 +39,19 @@ def identity_groups(films: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, path: str | None = None) -> DataFrame:
     """Turn distinct links from a `node` to a smaller `parent` into links to each component's least.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
-    length, and no node's neighbours are ever gathered in one place.
+    length, and no node's neighbours are ever gathered in one place. Only the result is left in
+    storage, at `path` if one is given.
     """
-    folder = work_folder(links.sparkSession, "components")
-    for number in itertools.count():
-        links = materialize(links, f"{folder}/pass-{number}")
-        if _only_stars(links):
-            break
-        links = _small_star(_large_star(links))
-    return links
+    with scratch_tables(links.sparkSession, "components") as scratch:
+        links = scratch.store(links)
+        while not _only_stars(links):
+            links = scratch.store(_small_star(_large_star(links)))
+        return materialize(links, path)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

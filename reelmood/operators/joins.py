@@ -30,7 +30,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
 
     Other than in an inner join only `left` can be split, so `right` should hold each key once.
     """
-    if left.schema[key].dataType != right.schema[key].dataType:
+    if left.schema[key].simpleString() != right.schema[key].simpleString():
         raise TypeError(f"{key} must have the same type on both sides, or its hashes would differ")
     route = F.hash(key)
     left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)

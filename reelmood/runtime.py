@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +58,30 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTables(NamedTuple):
+    """The intermediate results of one block of work."""
+
+    folder: str
+
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows, self.new_path())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[ScratchTables]:
+    """Room to `materialize` any number of results, all removed when the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield ScratchTables(folder)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for one block of work, after which the files are removed again."""
-    with scratch_folder(rows.sparkSession, "scratch") as folder:
-        yield materialize(rows, f"{folder}/rows")
+    with scratch_tables(rows.sparkSession, "scratch") as scratch:
+        yield scratch.store(rows)
 
 
 @contextmanager
