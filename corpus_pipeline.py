@@ -23,7 +23,7 @@ from reelmood.llm.near_dedup import drop_near_duplicates
 from reelmood.llm.packing import pack_in_length_buckets
 from reelmood.llm.quality import apply_quality_rules
 from reelmood.llm.queries import read_documents
-from reelmood.llm.rows import restore, set_aside
+from reelmood.llm.rows import WORD_PATTERN, restore, set_aside
 from reelmood.runtime import materialize, scratch_tables
 
 
@@ -33,8 +33,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share. Every row stays, even if null or emptied."""
-    return _as_documents(docs, remove_common_lines)
+    """Remove lines that ten or more documents share, and documents that lose all their words.
+
+    Texts that were null or blank to begin with stay as they are.
+    """
+    remains = (F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN)
+    return _as_documents(docs, lambda rows: remove_common_lines(rows).where(remains))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
