@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import NamedTuple, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.errors import ReelmoodError
@@ -17,6 +19,10 @@ from reelmood.sources.files import ClusterFiles
 
 T = TypeVar("T")
 
+MAX_MODEL_BYTES = 1 << 30
+
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in `spark.checkpoint.dir`.
@@ -27,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
+        if named.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{named} must be mounted on every machine of the cluster", stacklevel=1)
         return named.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ReelmoodError("set spark.checkpoint.dir to a folder that all executors can reach")
@@ -35,8 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused location in the shared folder, which lasts as long as any `tidy_run` does."""
+    return f"{_RUN_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -51,6 +59,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.release_folder(folder)
 
 
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every working folder that was made within it.
+
+    A lazy result may depend on such folders, so the block must also write or collect it.
+    """
+    with scratch_folder(spark, "run") as folder:
+        outer = _RUN_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RUN_FOLDER.reset(outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back from shared storage, where they outlive executors."""
     path = path or work_folder(rows.sparkSession, "rows")
@@ -105,8 +127,31 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def session_like(spark: SparkSession) -> SparkSession:
+    """A separate session with the same catalog and settings, but no temporary views."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value and spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
+        return [future.result() for future in futures]
+
+
+def broadcast_model(spark: SparkSession, weights: object, n_bytes: int) -> Broadcast:
+    """Send a model's `weights` to every executor, after a check of their size."""
+    require_model_size(n_bytes)
+    return spark.sparkContext.broadcast(weights)
+
+
+def require_model_size(n_bytes: int) -> None:
+    """Refuse a model that is too large for every task to hold."""
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ReelmoodError(f"a model of {n_bytes} bytes is over the limit of {MAX_MODEL_BYTES}")

@@ -32,30 +32,21 @@ class Buckets(NamedTuple):
             layout.saveAsTable(name, format="parquet", path=folder)
 
     def read(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+        """Open the files at the full URI `folder`.
+
+        Do not form a union of such reads: Spark 4.1 can group one wrongly, taking it to be bucketed
+        after it has dropped the bucketing of its scans.
+        """
+        layout = f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.count} BUCKETS"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         with _passing_table(spark) as name:
-            create_external_table(spark, name, schema, folder, self)
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
+                f"LOCATION '{location}'"
+            )
             return spark.table(name)
 
 
-def create_external_table(
-    spark: SparkSession, name: str, schema: StructType, folder: str, buckets: Buckets | None = None
-) -> None:
-    """Enter the Parquet files at the full URI `folder` in the catalog. Dropping it keeps them."""
-    layout = ""
-    if buckets:
-        key = f"(`{buckets.key}`)"
-        layout = f"CLUSTERED BY {key} SORTED BY {key} INTO {buckets.count} BUCKETS"
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
-        f"LOCATION {sql_string(folder)}"
-    )
-
-
-def sql_string(text: str) -> str:
-    """`text` as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"reelmood_buckets_{uuid.uuid4().hex}"

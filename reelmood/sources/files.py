@@ -15,6 +15,7 @@ class ClusterFiles:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
 
@@ -30,6 +31,10 @@ class ClusterFiles:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether any name in `folder` fits the glob `pattern`."""
+        return len(self._system.listStatus(self._path(folder), self._glob_filter(pattern))) > 0
+
     def bytes_in(self, folder: str) -> int:
         return self._system.getContentSummary(self._path(folder)).getLength()
 

@@ -1,8 +1,10 @@
 """Parquet tables that can be replaced, appended to and updated while they are being read.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and a job cannot
-overwrite its own input. So each write goes to a new `table_version=N` folder and counts only once
-a small commit file lies in it. A writer that dies leaves the table as it was.
+overwrite its own input. So each write goes to a new `version-N` folder and counts only once a
+small commit file lies in it. A writer that dies leaves the table as it was. Spark does not take
+such folders for partitions, so a plain read of the table's folder fails rather than mix versions;
+`Table.register` gives other readers the current rows by name.
 
 A table has one writer at a time.
 """
@@ -10,7 +12,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmood.errors import MissingTableError
+from reelmood.operators.frames import union_all
+from reelmood.sources.buckets import Buckets
 from reelmood.sources.files import ClusterFiles
 
-VERSION = "table_version"
 COMMIT_FILE = "_commit.json"
 
+_VERSION = "version"
+_FOLLOWERS = "committed together with"
+
 # Facts of one film compress so well that a file of ordinary size could hold billions of rows.
 _MAX_ROWS_PER_FILE = 10_000_000
 
@@ -35,15 +41,48 @@ class Commit(NamedTuple):
     parts: list[int]
     schema: dict
     notes: Notes
+    buckets: Sequence | None = None
+
+
+class Draft(NamedTuple):
+    """A write that is finished but that no reader sees yet."""
+
+    table: Table
+    commit: Commit
+
+    def rows(self) -> DataFrame:
+        """The rows that this write brings."""
+        return self.table._read_parts(self.commit.parts[-1:], self.commit.schema)
+
+    def publish(self, followers: Sequence[Draft] = ()) -> None:
+        """Let readers see the rows, and then those of the `followers`.
+
+        The followers are decided in this same step: after a crash, `Table.publish_followers`
+        completes them.
+        """
+        commit = self.commit
+        if followers:
+            listed = {draft.table.path: draft.commit for draft in followers}
+            commit = commit._replace(notes=commit.notes | {_FOLLOWERS: listed})
+        self.table._publish(commit.parts[-1], commit)
+        for draft in followers:
+            draft.publish()
 
 
 class Table:
-    """A stored table. Notes are committed together with the rows, so jobs keep progress in them."""
+    """A stored table. Notes are committed together with the rows, so jobs keep progress in them.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Each append adds a part. Beyond `max_parts`, the newest parts of like size are merged, so a row
+    is rewritten only a logarithmic number of times however long the table grows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), max_parts: int = 32
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
+        self._max_parts = max_parts
         self._files = ClusterFiles(spark, self.path)
         self._made_here: set[int] = set()
 
@@ -55,42 +94,78 @@ class Table:
         commit = self._last_commit()
         return commit.notes if commit else {}
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """The layout that the table was last replaced in, unless rows were appended since."""
+        layout = self._required_commit().buckets
+        return layout and Buckets(*layout)
+
     def read(self) -> DataFrame:
         """The rows as of the last finished write."""
-        return self._read_parts(self._required_commit()).drop(VERSION)
+        commit = self._required_commit()
+        return self._read_parts(commit.parts, commit.schema)
+
+    def read_bucketed(self) -> DataFrame:
+        """`read` for a table that has `buckets`, so that a join on their key shuffles nothing."""
+        commit = self._required_commit()
+        schema, folder = StructType.fromJson(commit.schema), self._uri(commit.parts[0])
+        return Buckets(*commit.buckets).read(self.spark, schema, folder)
 
     def replace(
-        self,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, notes: Notes | None = None, buckets: Buckets | None = None
     ) -> DataFrame:
         """Make `rows`, which may be derived from this table, its whole contents and return them.
 
-        `audit` sees the written rows before any reader does and may raise to refuse them.
+        If they are arranged in `buckets`, they are stored so.
         """
-        version = self._write(rows)
-        commit = Commit([version], rows.schema.jsonValue(), notes or {})
-        written = self._read_parts(commit).drop(VERSION)
-        if audit:
-            audit(written)
-        self._publish(version, commit)
-        return written
+        draft = self.draft_replacement(rows, notes, buckets)
+        draft.publish()
+        return draft.rows()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows`, creating the table if need be."""
+        self.draft_addition(rows, notes).publish()
+
+    def draft_replacement(
+        self, rows: DataFrame, notes: Notes | None = None, buckets: Buckets | None = None
+    ) -> Draft:
+        version = self._write(rows, buckets)
+        return Draft(self, Commit([version], rows.schema.jsonValue(), notes or {}, buckets))
+
+    def draft_addition(self, rows: DataFrame, notes: Notes | None = None) -> Draft:
         last = self._last_commit() or Commit([], rows.schema.jsonValue(), {})
         schema = StructType.fromJson(last.schema)
         rows = rows.select(schema.names)
         if rows.schema.simpleString() != schema.simpleString():
             raise TypeError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
-        version = self._write(rows)
-        notes = last.notes | (notes or {})
-        self._publish(version, Commit([*last.parts, version], last.schema, notes))
+        parts = last.parts if len(last.parts) < self._max_parts else self._merge_newest(last)
+        parts = [*parts, self._write(rows)]
+        return Draft(self, Commit(parts, last.schema, last.notes | (notes or {})))
+
+    def register(self, name: str) -> None:
+        """Make `name` give the current rows in every session that shares the catalog.
 
-    def compact(self) -> None:
-        """Rewrite the table as one part of evenly sized files, with the same rows and notes."""
-        self.replace(self.read().hint("rebalance", *self._partition_by), self.notes)
+        The entry is a permanent view of the files, because a session that has read an external
+        table keeps its old list of files when the table's location moves.
+        """
+        commit = self._required_commit()
+        fields = StructType.fromJson(commit.schema)
+        kinds = {f"`{field.name}`": field.dataType.simpleString() for field in fields}
+        columns = ", ".join(f"CAST({column} AS {kind}) {column}" for column, kind in kinds.items())
+        nulls = ", ".join(f"CAST(NULL AS {kind}) {column}" for column, kind in kinds.items())
+        filled = [self._uri(part) for part in commit.parts if self._has_data(part)]
+        reads = [f"SELECT {columns} FROM parquet.`{uri.replace('`', '``')}`" for uri in filled]
+        query = " UNION ALL ".join(reads) or f"SELECT {nulls} WHERE false"
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS {query}")
+
+    def publish_followers(self) -> None:
+        """Complete the writes that were published together with this table's last."""
+        for path, fields in self.notes.get(_FOLLOWERS, {}).items():
+            table, commit = Table(self.spark, path), Commit(*fields)
+            last = table._last_commit()
+            if last is None or last.parts[-1] < commit.parts[-1]:
+                Draft(table, commit).publish()
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the storage's retention rules to expire."""
@@ -112,11 +187,17 @@ class Table:
         self._made_here &= in_use
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+        return f"{self.path}/{_VERSION}-{version}"
+
+    def _uri(self, version: int) -> str:
+        return self._files.qualify(self._folder(version))
 
     def _versions(self) -> list[int]:
-        named = (name.partition("=") for name in self._files.names_in(self.path))
-        return sorted(int(number) for prefix, _, number in named if prefix == VERSION)
+        named = (name.partition("-") for name in self._files.names_in(self.path))
+        return sorted(int(number) for prefix, _, number in named if prefix == _VERSION)
+
+    def _has_data(self, version: int) -> bool:
+        return self._files.has_match(self._folder(version), "[!_.]*")
 
     def _commit_of(self, version: int) -> Commit | None:
         file = f"{self._folder(version)}/{COMMIT_FILE}"
@@ -133,30 +214,42 @@ class Table:
             raise MissingTableError(f"no finished table at {self.path}")
         return commit
 
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, buckets: Buckets | None = None) -> int:
         version = max(self._versions(), default=0) + 1
         self._files.claim_folder(self._folder(version))
         self._made_here.add(version)
         writer = rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-        writer.parquet(self._folder(version), "append", self._partition_by or None)
+        if buckets:
+            buckets.save(self.spark, writer, self._uri(version))
+        else:
+            writer.parquet(self._folder(version), "append", self._partition_by or None)
         return version
 
     def _publish(self, version: int, commit: Commit) -> None:
         file = f"{self._folder(version)}/{COMMIT_FILE}"
         self._files.write_text(file, json.dumps(commit._asdict()))
 
-    def _read_parts(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(VERSION, "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, commit.parts))
-        return rows.select(schema.names) if self._partition_by else rows
+    def _merge_newest(self, commit: Commit) -> list[int]:
+        """Merge the last two parts, and each earlier one that is no larger than those together."""
+        sizes = [self._files.bytes_in(self._folder(part)) for part in commit.parts]
+        first = max(len(sizes) - 2, 0)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._read_parts(commit.parts[first:], commit.schema)
+        return [*commit.parts[:first], self._write(merged.hint("rebalance", *self._partition_by))]
+
+    def _read_parts(self, parts: list[int], schema: dict) -> DataFrame:
+        fields = StructType.fromJson(schema)
+        reader, folders = self.spark.read.schema(fields), map(self._folder, parts)
+        if self._partition_by:
+            return union_all(map(reader.parquet, folders)).select(fields.names)
+        return reader.parquet(*folders)
 
 
 class KeyedTable(Table):
     """A table with one row per key, updated at the cost of the changed rows alone.
 
-    An upsert appends its rows, and reading keeps each key's newest. After `max_parts` upserts the
-    table is folded back into one part.
+    An upsert appends its rows, and reading keeps each key's newest.
     """
 
     def __init__(
@@ -167,23 +260,18 @@ class KeyedTable(Table):
         partition_by: Sequence[str] = (),
         max_parts: int = 32,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, max_parts)
         self.keys = list(keys)
-        self._max_parts = max_parts
-
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `only` selects by key, before a key's rows are brought together."""
-        commit = self._required_commit()
-        rows = self._read_parts(commit)
-        columns = [name for name in rows.columns if name != VERSION]
-        rows = only(rows) if only else rows
-        if len(commit.parts) > 1:
-            values = (name for name in columns if name not in self.keys)
-            rows = rows.groupBy(self.keys).agg(*(F.max_by(v, VERSION).alias(v) for v in values))
-        return rows.select(columns)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert `rows`, which hold each key once, in place of any stored rows with their keys."""
         self.append(rows, notes)
-        if len(self._required_commit().parts) > self._max_parts:
-            self.compact()
+
+    def _read_parts(self, parts: list[int], schema: dict) -> DataFrame:
+        read = super()._read_parts
+        if len(parts) == 1:
+            return read(parts, schema)
+        rows = union_all(read([part], schema).withColumn("_part", F.lit(part)) for part in parts)
+        columns = rows.columns[:-1]
+        newest = (F.max_by(name, "_part").alias(name) for name in columns if name not in self.keys)
+        return rows.groupBy(self.keys).agg(*newest).select(columns)

@@ -1,10 +1,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmood.errors import MissingTableError, ReelmoodError
-from reelmood.runtime import scratch_folder, shared_folder
+from reelmood.runtime import concurrently, materialize, scratch_folder, shared_folder, tidy_run
 from reelmood.sources.files import ClusterFiles
 from reelmood.sources.stored import KeyedTable, Table
 from tests.compare import rows_of
@@ -39,7 +40,7 @@ def test_rows_of_another_type_cannot_be_appended(spark, tmp_path):
 
 
 def test_rows_without_a_commit_are_not_a_table(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "table_version=1"))
+    spark.range(3).write.parquet(str(tmp_path / "version-1"))
     table = Table(spark, str(tmp_path))
     assert not table.exists()
     with pytest.raises(MissingTableError):
@@ -88,3 +89,37 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///work"
+
+
+def test_a_plain_read_fails_rather_than_mix_versions(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    table.replace(spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_another_session_reads_the_current_rows_by_name(spark, tmp_path):
+    table, other = Table(spark, str(tmp_path)), spark.newSession()
+    for write, size, total in [(table.replace, 3, 3), (table.append, 2, 5), (table.replace, 0, 0)]:
+        write(spark.range(size))
+        table.register("numbers")
+        assert rows_of(other.sql("SELECT count(id) FROM numbers")) == [(total,)]
+
+
+def test_small_appends_are_merged_without_rewriting_a_large_part(spark, tmp_path):
+    table = Table(spark, str(tmp_path), max_parts=3)
+    table.append(spark.range(100_000))
+    for number in range(5):
+        table.append(spark.range(number, number + 1, 1, 1))
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert "version-1" in folders and len(folders) == 3
+    assert table.read().count() == 100_005
+
+
+def test_a_run_takes_its_working_files_with_it(spark):
+    with tidy_run(spark):
+        (rows,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        file = rows.inputFiles()[0]
+        assert ClusterFiles(spark, file).exists(file)
+    assert not ClusterFiles(spark, file).exists(file)
