@@ -17,20 +17,25 @@ _STRICT = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-])*+)([\d-][\d.eE+-]*+)'
+_MAYBE_REWRITTEN = r'(?s)\A(?=[-\d"\[{]).*?(?:\d\.\d|Infinity|\b0\b)'
 _INTEGER_LIST = r"\A[ \t\r\n]*\[[-0-9, \t\r\n]*\][ \t\r\n]*\z"
 
 
 def json_struct(line: Column, fields: dict[str, str]) -> Column:
     """The named `fields` of a line that is exactly one JSON object; null for any other line.
 
-    A field of type `string` takes any value, as JSON text if need be. One of type `variant` keeps
-    the kind of its value, so that callers can tell the number 7 from the text "7". An added field
-    `INTACT` is false if some value could not be held in its type.
+    A field of type `string` takes any value, as JSON text if need be, with numbers as they were
+    written. One of type `variant` keeps the kind of its value, so that callers can tell the number
+    7 from the text "7". An added field `INTACT` is false if some value could not be held in its
+    type.
     """
+    texts = [name for name, kind in fields.items() if kind == "string"]
 
     def if_well_formed(record: Column, intact: Column) -> Column:
         # Spark reads on past a syntax error inside a field, so doubtful lines get a second look.
-        return F.when(intact | json_names(line).isNotNull(), record.withField(INTACT, intact))
+        well_formed = intact | json_names(line).isNotNull()
+        return F.when(well_formed, _as_written(record, line, texts).withField(INTACT, intact))
 
     declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     return _only_object(line, f"struct<{declared}, {_END}: string>", if_well_formed)
@@ -66,6 +71,30 @@ def json_integers(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_LIST), F.from_json(text, "array<bigint>"))
 
 
+def _as_written(record: Column, line: Column, texts: list[str]) -> Column:
+    """Undo Spark's passing the numbers in text fields through a double.
+
+    The few lines where that may have happened are parsed again with each number in marked quotes.
+    """
+    if not texts:
+        return record
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(line)), F.lit("#"))
+    marked = F.concat(F.lit('$1"<'), mark, F.lit("$2"), mark, F.lit('>"'))
+    marks = F.concat(F.lit('"?<'), mark, F.lit("|"), mark, F.lit('>"?'))
+
+    def corrected(again: Column) -> Column:
+        result = record
+        for name in texts:
+            result = result.withField(name, F.regexp_replace(again[name], marks, F.lit("")))
+        return result
+
+    schema = ", ".join(f"{name} string" for name in texts)
+    again = F.from_json(F.regexp_replace(line, F.lit(_NEXT_NUMBER), marked), schema)
+    values = F.array(*(record[name] for name in texts))
+    doubtful = F.exists(values, lambda value: value.rlike(_MAYBE_REWRITTEN))
+    return F.when(doubtful, _let(again, corrected)).otherwise(record)
+
+
 def _kind_of(text: Column) -> Column:
     return (
         F.when(text.isNull(), "null")

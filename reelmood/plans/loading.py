@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.frames import total, union_all, union_labelled
-from reelmood.runtime import concurrently, scratch_folder
+from reelmood.operators.star import Staging
+from reelmood.runtime import concurrently, tidy_run, work_folder
 from reelmood.schemas import STAGING
 from reelmood.sources import archives
-from reelmood.sources.files import ClusterFiles
 from reelmood.sources.landing import list_archives
+from reelmood.sources.lines import lines_of
 from reelmood.sources.staging import StagingArea
+from reelmood.sources.stored import Draft
 
 _SOURCE_KEYS = {"films": "id", "reviews": "id", "credits": "tconst", "people": "nconst"}
 
@@ -24,24 +26,38 @@ def load_staging(
     """Replace the staging tables with what the archives hold, unless run `run_id` has done so.
 
     Unreadable archives, unsafe members and bad lines are quarantined; `strict` fails on a bad line
-    instead, and leaves that source's table as it was. Unpacking comes first because plain text,
+    instead, and leaves all four tables as they were. Unpacking comes first because plain text,
     unlike ZIP or gzip, can be split: a single huge member is then parsed by the whole cluster.
     """
+    area.manifest.publish_followers()
     if run_id and area.manifest.notes.get("run_id") == run_id:
         return
     spark = area.spark
-    waiting = list_archives(spark, landing, list(STAGING))
-    with scratch_folder(spark, "unpacked") as unpacked:
-        manifest = archives.unpack(waiting, unpacked, flat=True)
-
-        def load(source: str) -> None:
-            folder = f"{unpacked}/{source}"
-            ClusterFiles(spark, folder).make_folder(folder)
-            pattern = "*.json" if STAGING[source].file_format == "json" else "*"
-            area.table(source).load_files(folder, pattern, strict)
-
-        concurrently(spark, (partial(load, source) for source in STAGING))
-    area.manifest.replace(manifest, {"run_id": run_id})
+    with tidy_run(spark):
+        waiting = list_archives(spark, landing, list(STAGING))
+        manifest = archives.inflate(waiting, work_folder(spark, "unpacked"))
+
+        def draft(source: str) -> Draft:
+            files = archives.member_files(manifest).where(F.col("source") == source)
+            if STAGING[source].file_format == "json":
+                files = files.where(F.col("file_name").endswith(".json"))
+            return area.table(source).draft_load(lines_of(files), strict)
+
+        def draft_manifest() -> Draft:
+            listed = manifest.drop("path", "draft")
+            return area.manifest.draft_replacement(listed, {"run_id": run_id})
+
+        writes = [draft_manifest, *(partial(draft, source) for source in STAGING)]
+        leader, *tables = concurrently(spark, writes)
+    leader.publish([*tables, *area.forgetting_deliveries()])
+
+
+def store_staging(staged: Staging, area: StagingArea) -> None:
+    """Replace the staging tables with rows that were loaded elsewhere."""
+    writes = (partial(area.table(source).store, getattr(staged, source)) for source in STAGING)
+    concurrently(area.spark, writes)
+    for draft in area.forgetting_deliveries():
+        draft.publish()
 
 
 def load_summary(area: StagingArea) -> DataFrame:

@@ -1,8 +1,8 @@
 """Unpacking many archives into a staging folder.
 
-Tasks first stream members into draft files. Only when Spark has committed the list of members,
-and an archive is known to be whole, do its drafts move into place. So neither a broken archive
-nor a lost executor leaves part of a file, or part of an archive, where a load would find it.
+Tasks stream members into draft files, and Spark commits the list of them as a manifest. Only the
+drafts that it lists, of archives known to be whole, are ever read or moved into place. So neither
+a broken archive nor a lost executor lets part of a file, or part of an archive, reach a load.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -31,8 +32,7 @@ UNREADABLE = "unreadable"
 NO_MEMBERS = "no_members"
 
 _DRAFTS = "_drafts"
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 700
+_NAME_REFUSED = re.compile("too ?long", re.IGNORECASE)
 
 _MANIFEST = pa.schema(
     dict.fromkeys(["source", "archive", "uri", "member_name", "status"], pa.string())
@@ -41,64 +41,77 @@ _MANIFEST = pa.schema(
 )
 
 
-def unpack(archives: DataFrame, folder: str, flat: bool = False) -> DataFrame:
-    """Unpack the files of `landing.list_archives` and return a manifest with a row per member.
-
-    A member is written unchanged to `<folder>/<source>/<archive>/<inner name>`, given in `path`
-    relative to `folder`. With `flat` it goes straight into `<folder>/<source>` under a plain name
-    instead, which Spark lists faster and never takes for a hidden or compressed file.
+def inflate(archives: DataFrame, folder: str, only: str | None = None) -> DataFrame:
+    """Inflate the files of `landing.list_archives` and return a manifest with a row per member.
 
+    Each member, or `only` the one of that name, is written unchanged to a `draft` within `folder`.
     `status` is `OK`, or `UNSAFE` for a member that would escape the folder and is not written.
     An archive that is `UNREADABLE` in any part, or has `NO_MEMBERS`, gets one row without a name.
     Of members with equal names the last counts.
     """
     cluster_files = ClusterFiles(archives.sparkSession, folder)
     cluster_files.make_folder(f"{folder}/{_DRAFTS}")
-    target = cluster_files.qualify(folder)
+    draft_all = partial(_draft_all, cluster_files.qualify(folder), only)
+    drafted = materialize(archives.mapInArrow(draft_all, from_arrow_schema(_MANIFEST)))
+    broken = drafted.where(F.col("status") == UNREADABLE)
+    return materialize(lacking_key(drafted, broken, "uri").unionByName(broken.distinct()))
 
-    drafted = materialize(
-        archives.mapInArrow(partial(_draft_all, target, flat), from_arrow_schema(_MANIFEST))
+
+def member_files(manifest: DataFrame) -> DataFrame:
+    """The members that `inflate` wrote, as files to read, each named by archive and inner name."""
+    return manifest.where(F.isnotnull("draft")).select(
+        "source",
+        "archive",
+        F.concat_ws("/", "archive", "member_name").alias("file_name"),
+        F.col("draft").alias("uri"),
+        F.col("size_bytes").alias("size"),
     )
-    broken = drafted.where(F.col("status") == UNREADABLE)
-    whole = lacking_key(drafted, broken, "uri")
-    moves = whole.where(F.col("status") == OK).select("draft", "path")
-    moved = moves.mapInArrow(partial(_move_all, target), "path string")
-    moved.write.save(format="noop", mode="append")
-    return whole.unionByName(broken.distinct()).drop("draft")
+
+
+def unpack(archives: DataFrame, folder: str) -> DataFrame:
+    """`inflate`, and move each member to `<folder>/<source>/<archive>/<inner name>`.
+
+    The manifest's `path`, relative to `folder`, says where it went. That is a plain name instead
+    only if the inner name can name no file, or the storage refuses it as too long.
+    """
+    manifest = inflate(archives, folder).select(_MANIFEST.names)
+    move_all = partial(_move_all, ClusterFiles(archives.sparkSession, folder).qualify(folder))
+    dealt = manifest.repartition(archives.sparkSession.sparkContext.defaultParallelism, "draft")
+    return materialize(dealt.mapInArrow(move_all, manifest.schema).drop("draft"))
 
 
 def _draft_all(
-    target: str, flat: bool, batches: Iterator[pa.RecordBatch]
+    target: str, only: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for archive in batch.to_pylist():
             try:
                 with open_members(archive["uri"], archive["file_name"]) as members:
-                    found = list(_draft_share(archive, members, target, flat))
+                    found = list(_draft_share(archive, members, target, only))
             except DamagedArchiveError:
                 found = [{"status": UNREADABLE}]
             rows += [archive | row for row in found]
         yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
 
 
-def _draft_share(archive: dict, members: list[Member], target: str, flat: bool) -> Iterator[dict]:
+def _draft_share(
+    archive: dict, members: list[Member], target: str, only: str | None
+) -> Iterator[dict]:
     if not members and archive["share"] == 0:
         yield {"status": NO_MEMBERS}
     last_of_name = {member.name: member for member in members}
     folders = {str(parent) for name in last_of_name for parent in PurePosixPath(name).parents}
     for member in members[archive["share"] :: archive["shares"]]:
+        row = {"member_name": member.name, "status": UNSAFE if member.is_unsafe else OK}
         if last_of_name[member.name] is not member:
             member.verify()
-        elif member.is_unsafe:
+        elif member.is_unsafe or only not in (None, member.name):
             member.verify()
-            yield {"member_name": member.name, "status": UNSAFE}
+            yield row
         else:
-            plain = _plain_name(archive["archive"], member.name)
-            inner = member.name if _can_name_a_file(member.name, folders) else plain
-            steps = [plain] if flat else [archive["archive"], inner]
-            path = posixpath.join(archive["source"], *steps)
-            yield {"member_name": member.name, "status": OK, "path": path} | _draft(member, target)
+            path = _path_of(archive, member.name, plain=not _can_name_a_file(member.name, folders))
+            yield row | {"path": path} | _draft(member, target)
 
 
 def _draft(member: Member, target: str) -> dict:
@@ -108,36 +121,44 @@ def _draft(member: Member, target: str) -> dict:
         for chunk in member.chunks():
             digest.update(chunk)
             file.write(chunk)
-        return {"draft": draft, "size_bytes": file.tell(), "sha256": digest.hexdigest()}
+        size = file.tell()
+    return {"draft": f"{target}/{draft}", "size_bytes": size, "sha256": digest.hexdigest()}
 
 
 def _move_all(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = task_files(target)
     for batch in batches:
-        for move in batch.to_pylist():
-            draft, path = f"{root}/{move['draft']}", f"{root}/{move['path']}"
-            files.create_dir(posixpath.dirname(path))
+        rows = batch.to_pylist()
+        for row in filter(itemgetter("draft"), rows):
             try:
-                files.move(draft, path)
-            except FileNotFoundError:
-                # An earlier attempt of this task may have moved it already.
-                if not files.get_file_info(path).is_file:
+                _move(row, target)
+            except OSError as error:
+                if not _NAME_REFUSED.search(str(error)):
                     raise
-    yield from ()
+                row["path"] = _path_of(row, row["member_name"], plain=True)
+                _move(row, target)
+        yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
+
+
+def _move(row: dict, target: str) -> None:
+    files, root = task_files(target)
+    draft, path = root + row["draft"].removeprefix(target), f"{root}/{row['path']}"
+    files.create_dir(posixpath.dirname(path))
+    try:
+        files.move(draft, path)
+    except FileNotFoundError:
+        # An earlier attempt of this task may have moved it already.
+        if not files.get_file_info(path).is_file:
+            raise
 
 
 def _can_name_a_file(name: str, folders: set[str]) -> bool:
-    """False for names such as `a//b`, for over-long ones, and for `a` beside `a/b`."""
-    steps = name.encode().split(b"/")
-    return (
-        name not in folders
-        and len(name.encode()) <= _MAX_PATH_BYTES
-        and all(step != b"." and 0 < len(step) <= _MAX_NAME_BYTES for step in steps)
-    )
+    """False for names such as `a//b`, and for `a` beside `a/b`."""
+    return name not in folders and not {"", "."}.intersection(name.split("/"))
 
 
-def _plain_name(archive: str, member: str) -> str:
-    """A unique but recognisable name, which ends in `.json` exactly if the member's does."""
-    digest = hashlib.sha256(f"{archive}\0{member}".encode()).hexdigest()[:32]
-    hint = re.sub(r"[^A-Za-z0-9.]+", "-", f"{archive}/{member}")[-120:]
-    return f"{digest}-{hint}" if member.endswith(".json") else f"{digest}-{hint}.txt"
+def _path_of(archive: dict, member: str, plain: bool) -> str:
+    """Where a member goes. A `plain` name is short and unique, but still recognisable."""
+    if plain:
+        hint = re.sub(r"[^A-Za-z0-9.]+", "-", member)[-120:]
+        member = f"{hashlib.sha256(member.encode()).hexdigest()[:32]}-{hint}"
+    return posixpath.join(archive["source"], archive["archive"], member)

@@ -1,98 +1,170 @@
-"""The labelled training corpus, read from CSV files inside ZIP archives."""
+"""The labelled training corpus, read from CSV files inside ZIP archives.
+
+A quoted field may hold line feeds, so a task that starts in the middle of a file cannot tell
+whether its first line starts a record. For a large file, each task therefore first works out
+where it would end up in either case, and a window over those answers settles the case for all.
+"""
 
 from __future__ import annotations
 
+import codecs
 import csv
-import io
 import itertools
+import re
 import sys
 from collections.abc import Iterator
-from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmood.functions.sentiment import NEGATIVE_LABEL, POSITIVE_LABEL
+from reelmood.operators.frames import union_all
+from reelmood.runtime import work_folder
+from reelmood.sources import archives
 from reelmood.sources.landing import list_archives
-from reelmood.sources.members import DamagedArchiveError, is_gzip, open_members
+from reelmood.sources.lines import line_blocks, open_share
+from reelmood.sources.listing import BYTES_PER_TASK, Shares
 
 TRAINING_SOURCE = "training"
 
 _LABELS = {str(label): label for label in (POSITIVE_LABEL, NEGATIVE_LABEL)}
 _RECORDS_PER_BATCH = 5000
 _RECORDS = pa.schema(
-    {"archive": pa.string(), "record_no": pa.int64(), "text": pa.string(), "sentiment": pa.int32()}
+    {"archive": pa.string(), "offset": pa.int64()}
+    | {"text": pa.string(), "sentiment": pa.int32(), "reason": pa.string()}
 )
 
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_CLOSED_FIELDS = re.compile(rb"%s(?:[,\n]%s)*+" % (_FIELD, _FIELD))
+
 # Decoded UTF-8 never holds a lone surrogate, so this one can stand in for a carriage return.
 _KEPT_RETURN = "\ud800"
 
 
-def read_corpus(spark: SparkSession, landing: str, member: str = "train.csv") -> DataFrame:
-    """`archive`, `row_id`, `text` and `sentiment` of the good records in the training archives.
+def read_corpus(
+    spark: SparkSession,
+    landing: str,
+    member: str = "train.csv",
+    bytes_per_task: int = BYTES_PER_TASK,
+) -> DataFrame:
+    """`archive`, `row_id`, `text`, `sentiment` and `reason` from `member` of each training ZIP.
 
-    Only `member` of each wholly readable ZIP is used. Records without exactly two fields or
-    without a label of 0 or 1 are dropped. Quoted line feeds make a CSV file unsplittable, so each
-    is streamed by one task and parallelism comes from the number of archives.
+    `reason` is null for a good record. Otherwise the row stands for something that was skipped: a
+    record ('field_count', 'bad_label'), the rest of a member ('open_quote'), a member
+    ('bad_header') or an archive ('unreadable', 'no_member').
     """
-    archives = list_archives(spark, landing, [TRAINING_SOURCE]).where(F.col("share") == 0)
-    records = archives.mapInArrow(partial(_read_archives, member), from_arrow_schema(_RECORDS))
-    row_id = F.xxhash64("archive", "record_no").alias("row_id")
-    return records.select("archive", row_id, "text", "sentiment")
-
-
-def labelled_records(stream: BinaryIO) -> Iterator[tuple[str | None, int]]:
-    """The text and label of each good record of one CSV file, whose header names the columns."""
-    csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
-    # The csv module would end a record at any carriage return, not only before a line feed.
-    guarded = (
-        line.replace("\r", _KEPT_RETURN).replace(f"{_KEPT_RETURN}\n", "\r\n") for line in lines
-    )
-    # The last record read is the added line, or else one whose quote never closed. Both must go.
-    parsed = csv.reader(itertools.chain(guarded, ["end"]))
-    records = (record for record, _ in itertools.pairwise(parsed))
-    header = next(records, [])
-    if sorted(header) != ["sentiment", "text"]:
+    waiting = list_archives(spark, landing, [TRAINING_SOURCE])
+    manifest = archives.inflate(waiting, work_folder(spark, "corpus"), only=member)
+    is_corpus = F.col("member_name").eqNullSafe(member) & ~F.col("archive").endswith(".gz")
+    files = archives.member_files(manifest.where(is_corpus)).select("archive", "uri", "size")
+    shares = _with_quote_state(Shares(files, bytes_per_task))
+    records = shares.mapInArrow(_read_shares, from_arrow_schema(_RECORDS))
+
+    unreadable = F.bool_or(F.col("status") == archives.UNREADABLE)
+    fault = F.when(unreadable, "unreadable").when(~F.bool_or(is_corpus), "no_member")
+    unused = manifest.groupBy("archive").agg(fault.alias("reason")).dropna()
+    row_id = F.xxhash64("archive", "offset").alias("row_id")
+    return union_all([records, unused]).select("archive", row_id, "text", "sentiment", "reason")
+
+
+def good_records(corpus: DataFrame) -> DataFrame:
+    return corpus.where(F.isnotnull("sentiment")).drop("reason")
+
+
+def skipped_counts(corpus: DataFrame) -> dict[str, int]:
+    """How many records, members and archives were skipped for each reason."""
+    return dict(corpus.where(F.isnotnull("reason")).groupBy("reason").count().collect())
+
+
+def labelled_records(file: BinaryIO, end: int, in_quotes: bool = False) -> Iterator[dict]:
+    """The records that start from the file's position up to `end`, by the names in its header."""
+    start = file.tell()
+    file.seek(0)
+    _, header = next(_records(file, end=1), (0, None))
+    names = [name.strip().lower() for name in header or []]
+    if sorted(names) != ["sentiment", "text"]:
+        if start == 0:
+            yield {"reason": "bad_header"}
         return
-    text, label = header.index("text"), header.index("sentiment")
-    for record in records:
-        if len(record) == len(header) and record[label] in _LABELS:
-            yield record[text].replace(_KEPT_RETURN, "\r") or None, _LABELS[record[label]]
+    if start:
+        file.seek(start)
+    for offset, fields in _records(file, end, in_quotes):
+        if fields is None:
+            yield {"offset": offset, "reason": "open_quote"}
+        elif len(fields) != len(names):
+            yield {"offset": offset, "reason": "field_count"}
+        elif (label := fields[names.index("sentiment")]) not in _LABELS:
+            yield {"offset": offset, "reason": "bad_label"}
+        else:
+            text = fields[names.index("text")].replace(_KEPT_RETURN, "\r")
+            yield {"offset": offset, "text": text or None, "sentiment": _LABELS[label]}
+
+
+def _records(file: BinaryIO, end: int, in_quotes: bool = False) -> Iterator[tuple]:
+    """Each record's offset and fields, or None for the fields if its quote never closes."""
+    at_end_of_file = False
+
+    def lines() -> Iterator[str]:
+        nonlocal at_end_of_file
+        if in_quotes:
+            yield '"'
+        encoding = "utf-8" if file.tell() else "utf-8-sig"
+        for line in file:
+            # The csv module would end a record at any carriage return, not only before a line feed.
+            guarded = line.decode(encoding, "replace").replace("\r", _KEPT_RETURN)
+            yield guarded.replace(f"{_KEPT_RETURN}\n", "\r\n")
+            encoding = "utf-8"
+        at_end_of_file = True
 
-
-def _read_archives(member: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    archives = (archive for batch in batches for archive in batch.to_pylist())
-    rows = (row for archive in filter(_is_whole_zip, archives) for row in _rows_of(archive, member))
+    csv.field_size_limit(sys.maxsize)
+    parsed = csv.reader(lines())
+    if in_quotes and file.tell() < end:
+        next(parsed)
+    while (offset := file.tell()) < end and (fields := next(parsed, None)) is not None:
+        yield offset, None if at_end_of_file else fields
+
+
+def _with_quote_state(shares: Shares) -> DataFrame:
+    """Add `in_quotes`: whether each share's first line goes on with a quoted field."""
+    rows = shares.rows
+    if not shares.any_file_is_split:
+        return rows.withColumn("in_quotes", F.lit(False))
+    rows = rows.withColumn("ends", F.arrow_udf(_quote_states, "array<int>")(F.struct(rows.columns)))
+    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
+
+    # A share passes the state on, flips it, or settles it whatever it was.
+    earlier = Window.partitionBy("uri").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+    settled = F.when(from_outside == from_inside, from_outside - F.col("flips"))
+    state = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0)) + F.col("flips")
+    return shares.dealt(rows.withColumn("in_quotes", state % 2 == 1))
+
+
+def _quote_states(shares: pa.Array) -> pa.Array:
+    """For each share, whether it ends within quotes if it starts outside them, and if within."""
+
+    def after(share: dict) -> list[int]:
+        states = [0, 1]
+        if share["share"] < share["shares"] - 1:
+            for number, block in enumerate(line_blocks(share)):
+                if share["share"] == number == 0:
+                    block = block.removeprefix(codecs.BOM_UTF8)
+                states = [int(not _CLOSED_FIELDS.fullmatch(b'"' * s + block)) for s in states]
+        return states
+
+    return pa.array(map(after, shares.to_pylist()), pa.list_(pa.int32()))
+
+
+def _read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records() -> Iterator[dict]:
+        for share in (share for batch in batches for share in batch.to_pylist()):
+            with open_share(share) as (file, end):
+                for record in labelled_records(file, end, share["in_quotes"]):
+                    yield record | {"archive": share["archive"]}
+
+    rows = records()
     while chunk := list(itertools.islice(rows, _RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _RECORDS)
-
-
-def _is_whole_zip(archive: dict) -> bool:
-    if is_gzip(archive["file_name"]):
-        return False
-    try:
-        with open_members(archive["uri"], archive["file_name"]) as members:
-            for member in members:
-                member.verify()
-    except DamagedArchiveError:
-        return False
-    return True
-
-
-def _rows_of(archive: dict, name: str) -> Iterator[dict]:
-    with open_members(archive["uri"], archive["file_name"]) as members:
-        member = {member.name: member for member in members}.get(name)
-        if member is None:
-            return
-        with member.open() as stream:
-            for number, (text, label) in enumerate(labelled_records(stream)):
-                yield {
-                    "archive": archive["archive"],
-                    "record_no": number,
-                    "text": text,
-                    "sentiment": label,
-                }

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.errors import MissingLandingError
-from reelmood.runtime import scratch_folder
+from reelmood.runtime import materialize, scratch_folder
 from reelmood.sources.files import ClusterFiles, draft_name, task_files
+from reelmood.sources.lines import path_within
+from reelmood.sources.listing import BYTES_PER_TASK, Shares, list_files, name_note
+from reelmood.sources.members import is_gzip
 
-ARCHIVE_BYTES_PER_TASK = 64 << 20
-
-_LISTING = "source string, archive string, file_name string, uri string, size bigint"
+_MAX_NAME_BYTES = 255
+_LINES_PER_FILE = 20_000
 
 
 def land_downloads(downloads: DataFrame, folder: str) -> None:
     """Write each download's `content` to `<folder>/<source>/<archive_id>/<file_name>`.
 
-    A download without content lands as an empty file, so that the load reports it.
+    A download without content lands as an empty file, so that the load reports it. A name too long
+    for a file is noted beside it, where `list_archives` finds it again.
     """
     cluster_files = ClusterFiles(downloads.sparkSession, folder)
     cluster_files.make_folder(folder)
@@ -35,9 +36,14 @@ def land_downloads(downloads: DataFrame, folder: str) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_files(uri)
         for batch in batches:
-            for *names, content in zip(*batch.to_pydict().values(), strict=True):
-                path = posixpath.join(root, *(_as_one_name(str(name)) for name in names))
-                files.create_dir(posixpath.dirname(path))
+            for source, archive_id, name, content in zip(*batch.to_pydict().values(), strict=True):
+                place = posixpath.join(root, _as_one_name(source), str(archive_id))
+                files.create_dir(place)
+                path = posixpath.join(place, _as_one_name(name))
+                if len(_as_one_name(name).encode()) > _MAX_NAME_BYTES:
+                    path = posixpath.join(place, "download.gz" if is_gzip(name) else "download")
+                    with files.open_output_stream(name_note(path)) as note:
+                        note.write(name.encode())
                 draft = draft_name(path)
                 with files.open_output_stream(draft, compression=None) as file:
                     file.write(content or b"")
@@ -58,6 +64,32 @@ def landed(downloads: DataFrame, sources: Sequence[str] | None = None) -> Iterat
         yield folder
 
 
+def land_feed(feed_lines: DataFrame, folder: str, gzipped: bool = False) -> DataFrame:
+    """Write a feed's lines, unchanged, back to files, and list those for `lines.lines_of`.
+
+    A long file is written in pieces by many tasks. The list gives each piece's `file_name` and
+    `first_line`, so every line is read again under its own name and number.
+    """
+    cluster_files = ClusterFiles(feed_lines.sparkSession, folder)
+    cluster_files.make_folder(folder)
+    target = cluster_files.qualify(folder)
+
+    def write_piece(piece: pa.Table) -> pa.Table:
+        lines = dict(zip(piece["line_no"].to_pylist(), piece["line"].to_pylist(), strict=True))
+        uri = f"{target}/{uuid.uuid4().hex}{'.gz' * gzipped}"
+        files, path = task_files(uri)
+        with files.open_output_stream(path) as file:
+            numbers = range(min(lines), max(lines) + 1)
+            file.write(b"".join(lines.get(number, b"") + b"\n" for number in numbers))
+        entry = {"uri": uri, "size": files.get_file_info(path).size, "first_line": numbers[0]}
+        return pa.Table.from_pylist([entry | {"file_name": piece["file_name"][0].as_py()}])
+
+    rows = feed_lines.select("file_name", "line_no", F.col("line").cast("binary"))
+    pieces = rows.groupBy("file_name", F.call_function("div", "line_no", F.lit(_LINES_PER_FILE)))
+    listing = "uri string, size long, first_line long, file_name string"
+    return materialize(pieces.applyInArrow(write_piece, listing))
+
+
 def download_id(archive: Column | str = "archive") -> Column:
     """The `archive_id` of an archive that `land_downloads` wrote."""
     return F.substring_index(archive, "/", 1).cast("bigint").alias("archive_id")
@@ -67,53 +99,22 @@ def list_archives(
     spark: SparkSession,
     folder: str,
     sources: Sequence[str] | None = None,
-    bytes_per_task: int = ARCHIVE_BYTES_PER_TASK,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """The files of the given sources, or of all, spread over tasks by their size.
 
     `archive` is a file's path within its source's folder. A large file has several rows, numbered
     by `share` out of `shares`, so that several tasks can divide its members among themselves.
-    Names that start with `_` or `.` are passed over, as by Spark's binary file source. That source
-    itself will not do: it skips empty files and stops at 2 GiB.
     """
     cluster_files = ClusterFiles(spark, folder)
     if not cluster_files.exists(folder):
         raise MissingLandingError(f"no landing folder at {folder}")
     uri = cluster_files.qualify(folder)
     present = [name for name in cluster_files.names_in(uri) if sources is None or name in sources]
-    size = sum(cluster_files.bytes_in(f"{uri}/{source}") for source in present)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / bytes_per_task))
-
-    def list_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for source in batch["source"].to_pylist():
-                if found := list(_files_of(source, f"{uri}/{source}")):
-                    yield pa.RecordBatch.from_pylist(found)
-
-    shares = F.greatest(F.ceil(F.col("size") / bytes_per_task), F.lit(1))
-    return (
-        spark.createDataFrame(pa.table({"source": pa.array(present, pa.string())}))
-        .mapInArrow(list_sources, _LISTING)
-        .withColumn("shares", shares)
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(tasks, "uri", "share")
-    )
-
-
-def _files_of(source: str, uri: str) -> Iterator[dict]:
-    files, root = task_files(uri)
-    if files.get_file_info(root).is_file:
-        return
-    for entry in files.get_file_info(pyarrow.fs.FileSelector(root, recursive=True)):
-        if entry.is_file and not entry.base_name.startswith(("_", ".")):
-            archive = posixpath.relpath(entry.path, root)
-            yield {
-                "source": source,
-                "archive": archive,
-                "file_name": unquote(entry.base_name),
-                "uri": f"{uri}/{archive}",
-                "size": entry.size,
-            }
+    files = list_files(spark, [f"{uri}/{source}" for source in present])
+    steps = F.split(path_within(uri), "/", 2)
+    files = files.withColumns({"source": F.get(steps, 0), "archive": F.get(steps, 1)})
+    return Shares(files.where(F.isnotnull("archive")), bytes_per_task).rows
 
 
 def _as_one_name(text: str) -> str:

@@ -1,57 +1,112 @@
-"""Reading raw files as lines.
+"""Reading raw files as numbered lines.
 
-Spark's JSON and CSV readers drop or repair some bad lines without a trace. Loads therefore read
-plain lines and leave the verdict on each to `records`.
+Spark's JSON and CSV readers drop or repair some bad lines without a trace, and its text reader
+drops a leading byte order mark and cannot number lines. Loads therefore read files here, byte for
+byte, and leave the verdict on each line to `records`.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmood.sources.files import ClusterFiles, task_files
+from reelmood.sources.listing import BYTES_PER_TASK, Shares, list_files
 
-def read_lines(
-    spark: SparkSession, path: str, pattern: str = "*", numbered: bool = False
-) -> DataFrame:
-    """`file_name`, `line_no` and `line` from the plain or gzipped files under `path`.
+_BLOCK_BYTES = 4 << 20
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
 
-    Lines end at line feeds only, and bytes that are not UTF-8 become U+FFFD. `line_no` is null
-    unless `numbered` and, because a large file is read by many tasks, beyond a file's first split.
+
+def read_lines(spark: SparkSession, path: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """`lines_of` the file at `path`, or of those under it, which are named by their path within."""
+    uri = ClusterFiles(spark, path).qualify(path)
+    name = F.coalesce(F.nullif(path_within(uri), F.lit("")), "file_name")
+    return lines_of(list_files(spark, [uri]).withColumn("file_name", name), bytes_per_task)
+
+
+def path_within(folder_uri: str) -> Column:
+    """What follows the folder in column `uri`."""
+    return F.substr("uri", F.lit(len(folder_uri) + 2))
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as they land. Each batch of the stream can be given to `lines_of`."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    name = F.substring_index("path", "/", -1)
+    return reader.load(folder).select("path", name, "length").toDF("uri", "file_name", "size")
+
+
+def lines_of(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """`file_name`, `line_no` and `line` from `files`, given by `uri`, `size` and `file_name`.
+
+    Lines end at line feeds only, and bytes that are not UTF-8 become U+FFFD. They count from 1, or
+    from a file's `first_line` if there is such a column. A large plain file is read by many tasks,
+    which first count their lines; a compressed one is streamed by one.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _as_lines(text, numbered)
-
-
-def stream_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`read_lines`, without line numbers, for the files of a folder as they land."""
-    text = spark.readStream.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    return _as_lines(text, numbered=False)
-
-
-def _as_lines(text: DataFrame, numbered: bool) -> DataFrame:
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    line_no = F.lit(None).cast("bigint")
-    if numbered:
-        number_in_split = F.arrow_udf(_number_within_runs, "bigint").asNondeterministic()
-        line_no = F.when(start == 0, number_in_split(F.xxhash64(file, start)))
-    return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        line_no.alias("line_no"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-
-
-def _number_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Count from 1 within each run of equal values. A task reads its splits one after another."""
-    previous, counted = None, 0
-    for batch in batches:
-        splits = batch.to_numpy()
-        index = np.arange(len(splits))
-        begins = np.concatenate([[splits[0] != previous], splits[1:] != splits[:-1]])
-        numbers = index + 1 - np.maximum.accumulate(np.where(begins, index, -counted))
-        previous, counted = splits[-1], numbers[-1]
-        yield pa.array(numbers)
+    if "first_line" not in files.columns:
+        files = files.withColumn("first_line", F.lit(1))
+    shares = Shares(files.select("uri", "size", "file_name", "first_line"), bytes_per_task)
+    rows = shares.rows
+    if shares.any_file_is_split:
+        n_lines = F.arrow_udf(_count_lines, "long")(F.struct(*rows.columns))
+        so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("share"))
+        first = F.col("first_line") + so_far - F.col("n_lines")
+        rows = shares.dealt(rows.withColumn("n_lines", n_lines).withColumn("first_line", first))
+    raw = rows.mapInArrow(_read_shares, "file_name string, line_no long, line binary")
+    return raw.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+
+
+@contextmanager
+def open_share(share: dict) -> Iterator[tuple[BinaryIO, int]]:
+    """A plain file at the first line that starts within a share, and where that share ends."""
+    files, path = task_files(share["uri"])
+    start, end = (share["size"] * (share["share"] + step) // share["shares"] for step in (0, 1))
+    with io.BufferedReader(files.open_input_file(path), min(share["size"] + 1, 1 << 20)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        yield file, end
+
+
+def line_blocks(share: dict) -> Iterator[bytes]:
+    """The whole lines that start within a share of a file, a few megabytes at a time."""
+    if not share["uri"].endswith(_COMPRESSED):
+        with open_share(share) as (file, end):
+            while (left := end - file.tell()) > 0:
+                block = file.read(min(left, _BLOCK_BYTES) - 1) + file.readline()
+                if not block:
+                    raise EOFError(f"{share['uri']} has shrunk since it was listed")
+                yield block
+    elif share["share"] == 0:
+        files, path = task_files(share["uri"])
+        with io.BufferedReader(files.open_input_stream(path)) as file:
+            while block := file.read(_BLOCK_BYTES) + file.readline():
+                yield block
+
+
+def _count_lines(shares: pa.Array) -> pa.Array:
+    def count(share: dict) -> int:
+        is_last = share["share"] == share["shares"] - 1
+        return 0 if is_last else sum(block.count(b"\n") for block in line_blocks(share))
+
+    return pa.array(map(count, shares.to_pylist()), pa.int64())
+
+
+def _read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for share in (share for batch in batches for share in batch.to_pylist()):
+        first = share["first_line"]
+        for block in line_blocks(share):
+            lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
+            names = pa.repeat(share["file_name"], len(lines))
+            numbers = first + np.arange(len(lines))
+            yield pa.record_batch([names, numbers, lines], ["file_name", "line_no", "line"])
+            first += len(lines)

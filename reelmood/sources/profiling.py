@@ -59,8 +59,7 @@ def preview(feed_lines: DataFrame, records: int = 5) -> DataFrame:
 
 def preview_files(spark: SparkSession, path: str, source: str, records: int = 5) -> DataFrame:
     """`preview` for one source's plain or gzipped files."""
-    lines = read_lines(spark, path, numbered=True).where(F.isnotnull("line_no"))
-    return preview(lines.withColumn("source", F.lit(source)), records)
+    return preview(read_lines(spark, path).withColumn("source", F.lit(source)), records)
 
 
 def delivery_delays(archives: DataFrame, deadline_hour: int = DEADLINE_HOUR) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Ready-made queries on the raw deliveries in a folder of input tables."""
+"""Ready-made queries on the raw deliveries in a folder of input tables.
+
+Those that store something do so at `location`, by default a new working folder.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators.frames import union_labelled
-from reelmood.runtime import work_folder
+from reelmood.runtime import tidy_run, work_folder
 from reelmood.schemas import STAGING
 from reelmood.sources import archives, landing, profiling, records
-from reelmood.sources.corpus import TRAINING_SOURCE, read_corpus
+from reelmood.sources.corpus import TRAINING_SOURCE, good_records, read_corpus
 from reelmood.sources.inputs import Inputs
+from reelmood.sources.lines import lines_of
+from reelmood.sources.staging import StagingTable
 from reelmood.sources.stored import Table
 
 
-def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Unpack every downloaded archive, and list its members with their size and checksum."""
     with landing.landed(Inputs(spark, data_dir).archives) as folder:
         files = landing.list_archives(spark, folder)
-        manifest = archives.unpack(files, work_folder(spark, "unpacked"))
+        manifest = archives.unpack(files, location or work_folder(spark, "unpacked"))
     return manifest.where(F.col("status") != archives.NO_MEMBERS).select(
         landing.download_id(), "member_name", "status", "size_bytes", "sha256"
     )
@@ -26,16 +31,44 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the downloaded training corpus."""
-    downloads, folder = Inputs(spark, data_dir).archives, work_folder(spark, "landing")
-    landing.land_downloads(downloads.where(F.col("source") == TRAINING_SOURCE), folder)
-    return read_corpus(spark, folder).select(landing.download_id(), "text", "sentiment")
+    with landing.landed(Inputs(spark, data_dir).archives, [TRAINING_SOURCE]) as folder:
+        corpus = read_corpus(spark, folder)
+    return good_records(corpus).select(landing.download_id(), "text", "sentiment")
+
+
+def load_films_json(
+    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The films staging table, loaded from the feed's JSON Lines files by field name."""
+    return _load_feed(Inputs(spark, data_dir), "films", location, strict)
+
+
+def load_reviews_json(
+    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The reviews staging table, loaded from the feed's JSON Lines files by field name."""
+    return _load_feed(Inputs(spark, data_dir), "reviews", location, strict)
+
 
+def load_credits_tsv(
+    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The credits staging table, loaded from the feed's tab-separated files by position."""
+    return _load_feed(Inputs(spark, data_dir), "credits", location, strict)
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def load_people_tsv(
+    spark: SparkSession, data_dir: str, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The people staging table, loaded from the feed's tab-separated files by position."""
+    return _load_feed(Inputs(spark, data_dir), "people", location, strict)
+
+
+def load_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine every line of the feed that a strict load would fail on, with the reason."""
     lines = Inputs(spark, data_dir).feed_lines
     rejects = {source: records.rejected(records.parse_feed(lines, source)) for source in STAGING}
-    quarantine = Table(spark, work_folder(spark, "quarantine"))
+    quarantine = Table(spark, location or work_folder(spark, "quarantine"))
     return quarantine.replace(union_labelled("source", rejects))
 
 
@@ -52,3 +85,13 @@ def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources missed the morning deadline, on which days."""
     return profiling.delivery_delays(Inputs(spark, data_dir).archives)
+
+
+def _load_feed(data: Inputs, source: str, location: str | None, strict: bool) -> DataFrame:
+    spark, spec = data.spark, STAGING[source]
+    table = StagingTable(spark, location or work_folder(spark, f"staging-{source}"), spec)
+    with tidy_run(spark):
+        lines, folder = data.feed_lines.where(F.col("source") == source), work_folder(spark, "feed")
+        files = landing.land_feed(lines, folder, gzipped=spec.file_format == "tsv")
+        table.load(lines_of(files), strict)
+    return table.rows()

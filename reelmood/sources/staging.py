@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.errors import RejectedLinesError
+from reelmood.runtime import tidy_run
 from reelmood.schemas import STAGING, SourceSpec
 from reelmood.sources import records
 from reelmood.sources.archives import UNREADABLE, UNSAFE
 from reelmood.sources.lines import read_lines
-from reelmood.sources.stored import Table
+from reelmood.sources.stored import Draft, Table
 
 _SHOWN_REJECTS = 5
+_ORIGIN = {"file_name": "string", "line_no": "bigint", "line": "string", "reason": "string"}
 
 
 class StagingTable:
@@ -27,14 +29,29 @@ class StagingTable:
 
     def load(self, lines: DataFrame, strict: bool = False) -> None:
         """Replace the contents. If `strict`, any rejected line fails the load and keeps the old."""
-        parsed = records.parse_lines(lines, self.spec)
-        kept = records.without_good_lines(parsed).where(F.col("status") != records.SKIPPED)
-        self._table.replace(kept, audit=self._refuse_rejects if strict else None)
+        self.draft_load(lines, strict).publish()
 
-    def load_files(self, path: str, pattern: str = "*", strict: bool = False) -> None:
+    def load_files(self, path: str, strict: bool = False) -> None:
         """`load` the JSON Lines or tab-separated files under `path`, plain or gzipped."""
-        has_header = self.spec.file_format == "tsv"
-        self.load(read_lines(self._table.spark, path, pattern, numbered=has_header), strict)
+        with tidy_run(self._table.spark):
+            self.load(read_lines(self._table.spark, path), strict)
+
+    def store(self, rows: DataFrame) -> None:
+        """Replace the contents by records that are typed already."""
+        origin = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items()}
+        stored = rows.select(*self.spec.columns).withColumns(origin)
+        self._table.replace(stored.withColumn("status", F.lit(records.ACCEPTED)))
+
+    def draft_load(self, lines: DataFrame, strict: bool = False) -> Draft:
+        """All of `load` but letting readers see it."""
+        draft = self._table.draft_replacement(self._parsed(lines))
+        if strict:
+            self._refuse_rejects(draft.rows())
+        return draft
+
+    def draft_addition(self, lines: DataFrame) -> Draft:
+        """A write that adds the records and rejects of `lines` to those already there."""
+        return self._table.draft_addition(self._parsed(lines))
 
     def rows(self, *carried: str) -> DataFrame:
         """The loaded records, with any `carried` columns of their lines."""
@@ -51,24 +68,40 @@ class StagingTable:
             F.count_distinct(key).alias("distinct_keys"),
         )
 
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        parsed = records.without_good_lines(records.parse_lines(lines, self.spec))
+        return parsed.where(F.col("status") != records.SKIPPED)
+
     def _refuse_rejects(self, written: DataFrame) -> None:
         examples = records.rejected(written).take(_SHOWN_REJECTS)
         if examples:
-            shown = "; ".join(f"{e.reason} in {e.file_name}: {e.line[:80]!r}" for e in examples)
+            shown = "; ".join(
+                f"{e.reason} in {e.file_name}: {e.line[:80]!r} (line {e.line_no})" for e in examples
+            )
             raise RejectedLinesError(f"{self._table.path} cannot take lines such as {shown}")
 
 
 class StagingArea:
-    """The four staging tables in one folder, with the manifest of the archives they came from."""
+    """The four staging tables in one folder, with the manifest of the archives they came from.
+
+    `deliveries` lists the files that have been added to the tables since they were last loaded.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.manifest = Table(spark, f"{self.path}/manifest")
+        self.deliveries = Table(spark, f"{self.path}/deliveries")
 
     def table(self, source: str) -> StagingTable:
         return StagingTable(self.spark, f"{self.path}/{source}", STAGING[source])
 
+    def forgetting_deliveries(self) -> list[Draft]:
+        """What must be published along with new contents, so that files can be delivered anew."""
+        if not self.deliveries.exists():
+            return []
+        return [self.deliveries.draft_replacement(self.deliveries.read().limit(0))]
+
     def quarantined_archives(self) -> DataFrame:
         """The unreadable archives and unsafe members that the last load set aside."""
         unusable = self.manifest.read().where(F.col("status").isin(UNREADABLE, UNSAFE))

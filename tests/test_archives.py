@@ -1,21 +1,25 @@
 """Unpacking archives and reading the corpus. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import hashlib
 import io
+import random
 import zipfile
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from reelmood.errors import MissingLandingError
 from reelmood.sources import archives, queries
-from reelmood.sources.corpus import labelled_records
+from reelmood.sources.corpus import good_records, labelled_records, read_corpus, skipped_counts
 from reelmood.sources.landing import list_archives
 from reelmood.sources.members import DamagedArchiveError, open_members
-from tests import brute_force
+from reelmood.sources.listing import list_files
+from tests import brute_force, made_up
 from tests.compare import in_order, rows_of
 from tests.made_up import zipped
 
@@ -33,6 +37,11 @@ def unpack(spark, tmp_path, content, **listing):
     return rows_of(manifest.select("member_name", "status")), files_under(tmp_path / "deep")
 
 
+def good_csv_records(content):
+    found = labelled_records(io.BytesIO(content), len(content))
+    return [(record["text"], record["sentiment"]) for record in found if "reason" not in record]
+
+
 def test_the_manifest_equals_unpacking_in_plain_python(spark, data_dir):
     expected = []
     for download in brute_force.table(data_dir, "archives"):
@@ -121,7 +130,7 @@ def test_markers_and_stray_files_are_not_taken_for_archives(spark, tmp_path):
 def test_csv_records_survive_a_round_trip(rows, line_end):
     written = io.StringIO()
     csv.writer(written, lineterminator=line_end).writerows([("text", "sentiment"), *rows])
-    found = list(labelled_records(io.BytesIO(written.getvalue().encode())))
+    found = good_csv_records(written.getvalue().encode())
     assert found == [(text or None, label) for text, label in rows]
 
 
@@ -137,7 +146,7 @@ def test_csv_records_survive_a_round_trip(rows, line_end):
     ids=["empty", "by name", "open label", "loose quote and return", "bad labels and long text"],
 )
 def test_csv_oddities(content, expected):
-    assert list(labelled_records(io.BytesIO(content))) == expected
+    assert good_csv_records(content) == expected
 
 
 def test_bad_csv_records_are_dropped_without_their_neighbours(spark, odd_dir):
@@ -153,3 +162,60 @@ def test_the_supplied_corpus_equals_a_plain_reading(spark, small_dir):
             if record[1:] in (["0"], ["1"]):
                 expected.append((download["archive_id"], record[0] or None, int(record[1])))
     assert rows_of(queries.read_labelled_csv(spark, small_dir)) == in_order(expected)
+
+
+def test_a_long_name_is_kept_unless_the_storage_refuses_it(spark, tmp_path):
+    legal, refused = "/".join(["d" * 200] * 4), "e" * 300
+    _, files = unpack(spark, tmp_path, zipped((legal, "1"), (refused, "2"), (f"{refused}f/g", "3")))
+    assert files.pop(f"out/films/a.zip/{legal}") == b"1"
+    assert sorted(files.values()) == [b"2", b"3"]
+
+
+def test_a_download_with_a_very_long_name_keeps_it_as_data(spark, tmp_path):
+    name = "n" * 300
+    films = "films", f"{name}.zip", zipped(("a", "1"))
+    people = "people", f"{name}.gz", gzip.compress(b"2")
+    folder = made_up.write_tables(tmp_path, {"archives": made_up.downloads(films, people)})
+    found = rows_of(queries.expand_archives(spark, folder, f"{tmp_path}/out"))
+    assert [row[1:4] for row in found] == [("a", "ok", 1), (name, "ok", 1)]
+    assert sorted(files_under(tmp_path / "out").values()) == [b"1", b"2"]
+
+
+def test_the_subfolders_of_one_source_are_listed_by_many_tasks(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "a.zip").touch()
+    listed = list_files(spark, [f"file:{tmp_path}"])
+    assert listed.count() == 40
+    assert listed.select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("bytes_per_task", [23, 170])
+def test_one_csv_file_is_parsed_by_many_tasks_as_by_one(spark, tmp_path, bytes_per_task):
+    draw = random.Random(bytes_per_task)
+    pieces = ['"a\n,1\n",0\n', '"\n""\n",1\n', '5" tall,0\n', '"\n', ",1\n", f'"{"x" * 30}\n",0\n']
+    content = "\ufefftext,sentiment\n" + "".join(draw.choices(pieces, k=2 * bytes_per_task))
+    (tmp_path / "training").mkdir()
+    (tmp_path / "training" / "a.zip").write_bytes(zipped(("train.csv", content)))
+
+    whole = read_corpus(spark, str(tmp_path))
+    shared = read_corpus(spark, str(tmp_path), bytes_per_task=bytes_per_task)
+    found = rows_of(shared.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(whole)
+    assert len({row[-1] for row in found}) > 4
+
+
+def test_what_the_corpus_skips_is_reported(spark, tmp_path):
+    contents = [
+        zipped(("train.csv", 'Text,Sentiment\nfine,0\nx,2\nx\n"open,1\n')),
+        zipped(("train.csv", "body,label\nlost,0\n")),
+        zipped(("test.csv", "text,sentiment\n")),
+        b"made-up junk",
+    ]
+    (tmp_path / "training").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "training" / f"{number}.zip").write_bytes(content)
+    corpus = read_corpus(spark, str(tmp_path))
+    assert rows_of(good_records(corpus).select("text")) == [("fine",)]
+    reasons = ["bad_label", "field_count", "open_quote", "bad_header", "no_member", "unreadable"]
+    assert skipped_counts(corpus) == dict.fromkeys(reasons, 1)

@@ -8,9 +8,11 @@ import pytest
 
 from reelmood.errors import RejectedLinesError
 from reelmood.schemas import STAGING, SourceSpec
-from reelmood.sources import profiling, records
+from reelmood.sources import profiling, queries, records
 from reelmood.sources.inputs import Inputs
+from reelmood.sources.lines import read_lines
 from reelmood.sources.staging import StagingTable
+from tests import made_up
 from tests.compare import assert_rows_equal, rows_of, sql_rows
 
 FILMS, PEOPLE = STAGING["films"], STAGING["people"]
@@ -32,6 +34,12 @@ GOOD_FILMS = {
         "vote_average": Decimal(7),
     },
     '{"popularity": 1.5e2}': {"popularity": Decimal(150)},
+    '{"title": 12345678901234567890.123456789}': {"title": "12345678901234567890.123456789"},
+    '{"title": 1e999, "overview": -0, "id": 3}': {"title": "1e999", "overview": "-0", "id": 3},
+    '{"genre_ids": [1.50, {"a 2.0": 2E-3}], "title": "\\"2.50\\" 7"}': {
+        "genre_ids": '[1.50,{"a 2.0":2E-3}]',
+        "title": '"2.50" 7',
+    },
 }
 BAD_JSON = [
     "\t",
@@ -124,18 +132,25 @@ def test_tab_separated_files_lose_exactly_their_first_line(spark, tmp_path):
     assert rows_of(table.quarantine()) == [("2.tsv", 4, "\t", "field_count")]
 
 
-def test_a_file_read_by_many_tasks_in_many_batches_has_one_header(spark, tmp_path, settings):
-    settings(
-        {
-            "spark.sql.files.maxPartitionBytes": "2000",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+def test_a_file_read_by_many_tasks_has_one_header_and_true_line_numbers(spark, tmp_path):
     file = tmp_path / "people.tsv"
-    file.write_text("".join(f"{number}\t\t\t\t\t\n" for number in range(1000)))
+    file.write_text("".join(f"{number}\t\t\t\t\t\n" for number in range(1, 1001)))
     table = StagingTable(spark, str(tmp_path / "table"), PEOPLE)
-    table.load_files(str(file))
-    assert sorted(int(row.nconst) for row in table.rows().collect()) == list(range(1, 1000))
+    table.load(read_lines(spark, str(file), bytes_per_task=1000))
+    found = sorted((int(row.nconst), row.line_no) for row in table.rows("line_no").collect())
+    assert found == [(number, number) for number in range(2, 1001)]
+
+
+def test_a_byte_order_mark_gets_one_verdict_wherever_it_stands(spark, tmp_path):
+    texts = {1: '\ufeff{"id": "a"}', 2: '{"id": "b"}', 4: '\ufeff{"id": "c"}', 20_000: "\ufeff{}"}
+    origin = {"file_name": "reviews/a", "source": "reviews", "landed_at": datetime(2021, 2, 1)}
+    lines = [origin | {"line_no": number, "line": text} for number, text in texts.items()]
+    folder, location = made_up.write_tables(tmp_path, {"feed_lines": lines}), f"{tmp_path}/table"
+
+    assert rows_of(queries.load_reviews_json(spark, folder, location).select("id")) == [("b",)]
+    rejects = [("reviews/a", number, texts[number], "bad_json") for number in (1, 4, 20_000)]
+    assert rows_of(StagingTable(spark, location, STAGING["reviews"]).quarantine()) == rejects
+    assert rows_of(queries.load_rejects(spark, folder).drop("source")) == rejects
 
 
 def test_a_load_replaces_the_table_and_a_failed_strict_load_keeps_it(spark, tmp_path):
