@@ -6,15 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions import arrow_text
 from reelmood.functions.random import uniform_draw
 from reelmood.functions.sentiment import POSITIVE
 from reelmood.models.base import SentimentModel
-from reelmood.operators.frames import ranked_within
-from reelmood.operators.joins import broadcast_if_small, rows_per_key, skew_join
+from reelmood.operators.frames import in_memory, ranked_within
+from reelmood.operators.joins import rows_per_key, skew_join
 from reelmood.runtime import materialize
 from reelmood.schemas import CLASS
 
@@ -94,45 +94,55 @@ def sampled_positive_share(
 ) -> DataFrame:
     """Per release year, the share of positive facts in a uniform sample of `size` of them.
 
-    The draw works on digests and only the drawn texts reach the model. It depends on the rows'
-    values alone, not on their order or files.
+    The draw works on the columns other than the text. Texts are read once, and only those of drawn
+    rows are looked at: a second draw picks among rows that differ in nothing else. The sample
+    depends on the rows' values alone, not on their order or files.
     """
-    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
+    narrow = (name for name in dim_reviews.columns if name != "text")
+    reviews = dim_reviews.withColumn("key", F.xxhash64(*narrow))
     years = dim_films.groupBy("film_id", F.year("date_id").alias("year")).agg(
         F.count("*").alias("film_rows")
     )
-    reviews = dim_reviews.groupBy("film_id", digest).agg(F.count("*").alias("review_rows"))
-    copies = F.col("film_rows") * F.col("review_rows")
-    facts = skew_join(reviews, years, "film_id").withColumn("copies", copies)
-    drawn = materialize(_draw(facts, ["year", "film_id", "digest"], size, seed))
-
-    wanted = broadcast_if_small(drawn.select("digest"))
-    texts = dim_reviews.select(digest, "text").join(wanted, "digest", "left_semi")
-    verdicts = model.classify(texts.dropDuplicates(["digest"]))
+    place, copies = ["year", "film_id", "key"], F.col("film_rows") * F.col("count")
+    facts = skew_join(reviews.groupBy("film_id", "key").count(), years, "film_id")
+    waiting = _with_waiting_times(facts, place, copies, F.lit(size), seed)
+    drawn = ranked_within(waiting, "year", ["time", *place], size).groupBy(*place, "film_rows")
+    # At most `size` short rows for each calendar year.
+    drawn = F.broadcast(in_memory(drawn.agg(F.count("*").alias("wanted"))))
+
+    texts = reviews.join(drawn, ["film_id", "key"]).groupBy(*drawn.columns, "text").count()
+    waiting = _with_waiting_times(texts, [*place, "text"], copies, F.col("wanted"), seed + 1)
+    turn = F.row_number().over(Window.partitionBy(place).orderBy("time", "text"))
+    chosen = waiting.withColumn("turn", turn).where(F.col("turn") <= size)
+    chosen = chosen.where(F.col("turn") <= F.col("wanted")).select("year", "text")
     sample = (
-        drawn.join(verdicts, "digest")
+        model.classify(chosen)
         .groupBy("year")
         .agg(
             F.count("*").alias("sampled_rows"),
             F.avg((F.col(CLASS) == POSITIVE).cast("int")).alias("positive_share"),
         )
     )
-    per_film = skew_join(years, rows_per_key(dim_reviews, "film_id", "review_rows"), "film_id")
+    per_film = skew_join(years, rows_per_key(dim_reviews, "film_id", "count"), "film_id")
     return per_film.groupBy("year").agg(F.sum(copies).alias("fact_rows")).join(sample, "year")
 
 
-def _draw(facts: DataFrame, identity: list[str], size: int, seed: int) -> DataFrame:
-    """Draw `size` facts per year without replacement, where a row stands for `copies` equal facts.
+def _with_waiting_times(
+    rows: DataFrame, identity: list[str], copies: Column, at_most: Column, seed: int
+) -> DataFrame:
+    """A row with its `time` for each of the earliest of the `copies` that a row stands for.
 
-    Every copy gets an exponential waiting time and the earliest are drawn. Of a row's copies only
-    the first `size` can win, and their times are sums of gaps that can be generated directly.
+    Every copy gets an exponential waiting time, so the earliest are a uniform draw without
+    replacement. Only a row's first `at_most` can win, and their times are sums of gaps that can be
+    generated directly.
     """
 
+    def gap(turn: Column) -> Column:
+        return -F.log(uniform_draw(*identity, turn, seed=seed)) / (copies - turn)
+
     def add_next(times: Column, turn: Column) -> Column:
-        gap = -F.log(uniform_draw(*identity, turn, seed=seed)) / (F.col("copies") - turn)
-        return F.array_append(times, F.element_at(times, -1) + gap)
+        return F.array_append(times, F.element_at(times, -1) + gap(turn))
 
-    turns = F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)
-    times = F.slice(F.aggregate(turns, F.array(F.lit(0.0)), add_next), 2, size)
-    waiting = facts.withColumn("time", F.explode(times))
-    return ranked_within(waiting, "year", ["time", *identity], size).select(identity)
+    first, count = F.array(gap(F.lit(0))), F.least(copies, at_most)
+    several = F.aggregate(F.sequence(F.lit(1), count - 1), first, add_next)
+    return rows.withColumn("time", F.explode(F.when(count == 1, first).otherwise(several)))

@@ -26,6 +26,13 @@ def first_run_date() -> Column:
     return F.date_add(F.to_date("fetched_at"), 1)
 
 
+def latest_fetches(rows: DataFrame) -> DataFrame:
+    """For each `id`, all rows with its latest `fetched_at`. Rows without an id all stay."""
+    latest = rows.groupBy("id").agg(F.max("fetched_at").alias("_latest"))
+    is_latest = F.isnull("id") | (F.col("fetched_at") == F.col("_latest"))
+    return skew_join(rows, latest, "id", "left").where(is_latest).select(rows.columns)
+
+
 def daily_changes(films: DataFrame, reviews: DataFrame, model: SentimentModel) -> DataFrame:
     """Rows of a `run_date` and of how much some of the `MEASURES` change on it."""
     films = films.withColumn("run_date", first_run_date())

@@ -14,9 +14,9 @@ JOINED_ROWS_PER_TASK = 4_000_000
 _HASH_ENTRY_BYTES = 64
 _ROUTE = "_route"
 
-# A key with no more rows than this on one side yields output in proportion to the other side.
-_MODEST_FANOUT = 64
-_MAX_TILED_KEYS = 100_000
+_MAX_BROADCAST_GRIDS = 100_000
+_LOAD_SLOTS = 1 << 12
+_HOT_SLOT_FACTOR = 4
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -47,30 +47,42 @@ def fanout_join(
     rows: each side is salted along one axis and copied along the other. All other keys go through
     `skew_join`.
     """
-    grids = _tile_grids(left, right, key, rows_per_task)
+    heavy_keys = _tile_grids(left, right, key, rows_per_task)
+    grids = in_memory(heavy_keys.limit(_MAX_BROADCAST_GRIDS + 1))
     if grids.isEmpty():
         return skew_join(left, right, key)
+    grids = F.broadcast(grids) if grids.count() <= _MAX_BROADCAST_GRIDS else materialize(heavy_keys)
     tiles = grids.agg(F.sum(F.col("_across") * F.col("_down"))).first()[0]
-
-    # Only a random salt parts identical rows. Storing it keeps it the same for retried tasks.
-    left, right = (materialize(side.withColumn("_salt", F.rand())) for side in (left, right))
-    grids, tile = F.broadcast(grids), [key, "_across", "_down"]
+    tile = [key, "_across", "_down"]
 
     def tiled(side: DataFrame, salted: str, copied: str) -> DataFrame:
+        """Identical rows are counted and dealt out in turn, which a retried task does alike."""
+        alike = skew_join(side, grids, key).groupBy(*side.columns, salted, copied)
+        copies, turn, parts = F.col("_copies"), F.col("_turn"), F.col(salted)
+        salt = (F.pmod(F.xxhash64(*side.columns), parts) + turn) % parts
         return (
-            side.join(grids, key)
-            .withColumn(salted, F.floor(F.col("_salt") * F.col(salted)))
+            alike.agg(F.count("*").alias("_copies"))
+            .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, parts) - 1)))
+            .withColumns({"_copies": F.ceil((copies - turn) / parts), salted: salt})
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            .drop("_salt")
             .repartition(tiles, *tile)
+            .withColumn("_turn", F.explode(F.sequence(F.lit(1), copies)))
+            .drop("_copies", "_turn")
         )
 
-    light = skew_join(left.join(grids, key, "left_anti").drop("_salt"), right.drop("_salt"), key)
+    light = skew_join(skew_join(left, grids, key, "left_anti"), right, key)
     heavy_left, heavy_right = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
     heavy = heavy_left.join(heavy_right.hint("merge"), tile)
     return light.unionByName(heavy.drop("_across", "_down"))
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether partitioning by `key` would overload some task. Takes one scan of that column."""
+    loads = rows.groupBy(F.pmod(F.hash(key), F.lit(_LOAD_SLOTS))).count()
+    most, count = loads.agg(F.max("count"), total("count")).first()
+    return (most or 0) > max(JOINED_ROWS_PER_TASK, _HOT_SLOT_FACTOR * count / _LOAD_SLOTS)
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `rows` whose key occurs in `others`. A null key occurs nowhere."""
     return skew_join(rows, others.select(key).distinct(), key, "left_semi")
@@ -97,16 +109,10 @@ def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """For a bounded number of heavy keys, the tiles across and down that copy the fewest rows.
-
-    `left` is not read at all unless some key is crowded on the `right`.
-    """
-    crowded = rows_per_key(right, key, "_right").dropna().where(F.col("_right") > _MODEST_FANOUT)
-    crowded = in_memory(crowded.orderBy(F.desc("_right")).limit(_MAX_TILED_KEYS))
-    if crowded.isEmpty():
-        return crowded
-    sizes = left.join(F.broadcast(crowded), key).groupBy(key, "_right").count()
-    tiles = F.ceil(F.col("count") / rows_per_task * F.col("_right"))
-    across = F.least(F.ceil(F.sqrt(tiles / F.col("_right") * F.col("count"))), tiles)
+    """For each key with too many joined rows, the tiles across and down that copy the fewest."""
+    repeated = rows_per_key(right, key, "_right").where(F.col("_right") > 1)
+    sizes = rows_per_key(left, key, "_left").join(repeated, key)
+    tiles = F.ceil(F.col("_left") / rows_per_task * F.col("_right"))
+    across = F.least(F.ceil(F.sqrt(tiles / F.col("_right") * F.col("_left"))), tiles)
     grid = [across.alias("_across"), F.ceil(tiles / across).alias("_down")]
-    return in_memory(sizes.where(tiles > 1).select(key, *grid))
+    return sizes.where(tiles > 1).select(key, *grid)

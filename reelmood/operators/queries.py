@@ -64,12 +64,12 @@ def cast_sentiment_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sentiment per release year, in order."""
-    return sentiment.by_year(Dataset(spark, data_dir).scored_star.film_facts).orderBy("year")
+    return sentiment.by_year(Dataset(spark, data_dir).scored_star.summed_film_facts).orderBy("year")
 
 
 def year_sentiment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly series as one row, with a column per year."""
-    yearly = sentiment.by_year(Dataset(spark, data_dir).scored_star.film_facts)
+    yearly = sentiment.by_year(Dataset(spark, data_dir).scored_star.summed_film_facts)
     return sentiment.years_as_columns(yearly, CATALOGUE_YEARS)
 
 
@@ -94,11 +94,17 @@ def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_normalized(_titles(spark, data_dir), "title")
 
 
-def top_films_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-reviewed titles when the saved recurrent network gives the verdicts."""
+def top_films_recurrent(
+    spark: SparkSession, data_dir: str, max_length: int = SHORT_MAX_LENGTH
+) -> DataFrame:
+    """The ten best-reviewed titles when the saved recurrent network gives the verdicts.
+
+    The network reads the last `max_length` tokens of each review, by default 30.
+    """
     data = Dataset(spark, data_dir)
-    star = DerivedStar(data, data.recurrent_model(SHORT_MAX_LENGTH))
-    return rankings.best_normalized(sentiment.by_title(star.film_facts, star.dim_films), "title")
+    star = DerivedStar(data, data.recurrent_model(max_length))
+    titles = sentiment.by_title(star.summed_film_facts, star.dim_films)
+    return rankings.best_normalized(titles, "title")
 
 
 def headline_film(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +204,9 @@ def sampled_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Dataset(spark, data_dir).scored_star
-    return sentiment.by_title(star.film_facts, star.dim_films)
+    return sentiment.by_title(star.summed_film_facts, star.dim_films)
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Dataset(spark, data_dir).scored_star
-    return sentiment.by_name(star.film_facts, star.dim_cast)
+    return sentiment.by_name(star.summed_film_facts, star.dim_cast)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import REPORT_SCALE, net_sentiment, normalized
@@ -22,7 +22,8 @@ from reelmood.schemas import CLASS
 
 def by_title(film_facts: DataFrame, dim_films: DataFrame) -> DataFrame:
     """`title` and `sentiment`, for the titles that have facts."""
-    return _pass_on(_by_film(film_facts), dim_films, "film_id", "title")
+    titled = skew_join(dim_films.select("film_id", "title"), _by_film(film_facts), "film_id")
+    return titled.groupBy("title").agg(F.sum("sentiment").alias("sentiment"))
 
 
 def by_name(film_facts: DataFrame, dim_cast: DataFrame) -> DataFrame:
@@ -30,8 +31,14 @@ def by_name(film_facts: DataFrame, dim_cast: DataFrame) -> DataFrame:
 
     The cast fact repeats a film's facts for each credit, so the smaller film fact is enough.
     """
-    by_person = _pass_on(_by_film(film_facts), dim_cast, "film_id", "cast_id")
-    return _pass_on(by_person, dim_cast, "cast_id", "full_name")
+    credited = skew_join(dim_cast, _by_film(film_facts), "film_id", "left")
+    listings = credited.groupBy("cast_id", "full_name").agg(
+        F.sum("sentiment").alias("sentiment"), F.count("*").alias("credits")
+    )
+    of_person = F.sum("sentiment").over(Window.partitionBy("cast_id"))
+    counted = listings.select("full_name", (of_person * F.col("credits")).alias("sentiment"))
+    names = counted.groupBy("full_name").agg(F.sum("sentiment").alias("sentiment"))
+    return names.where(F.isnotnull("sentiment"))
 
 
 def by_year(facts: DataFrame) -> DataFrame:
@@ -83,9 +90,3 @@ def votes_by_year(films: DataFrame, film_facts: DataFrame) -> DataFrame:
 
 def _by_film(film_facts: DataFrame) -> DataFrame:
     return film_facts.groupBy("film_id").agg(net_sentiment())
-
-
-def _pass_on(totals: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
-    """Give each dimension row the total of its key, and add those up per label."""
-    joined = skew_join(dimension.select(key, label), totals, key)
-    return joined.groupBy(label).agg(F.sum("sentiment").alias("sentiment"))

@@ -6,6 +6,7 @@ Nothing is deduplicated on the way, so repeated input rows multiply; `quality` r
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Protocol
@@ -15,13 +16,19 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import UNSCORED
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import fanout_join, skew_join
-from reelmood.operators.updates import greatest_scores, with_scores
+from reelmood.operators.joins import fanout_join, has_hot_key, having_key, skew_join
+from reelmood.operators.updates import greatest_scores, with_greatest_score, with_scores
 from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, STAR
+from reelmood.sources.buckets import Buckets
 
 # The credit categories that count as acting, spelled exactly.
 ACTING_CATEGORIES = ("actor", "actress")
 
+_CREDITS_PER_LIST = 64
+
+# View names belong to the session, which several stars may share.
+_NAMING_VIEWS = threading.Lock()
+
 
 class Staging(Protocol):
     """Whatever offers the four staging tables."""
@@ -104,6 +111,22 @@ def cast_facts(dim_cast: DataFrame, facts: DataFrame) -> DataFrame:
     return passed_on.select(*STAR[CAST_FACTS].columns)
 
 
+def bucketed_cast_facts(dim_cast: DataFrame, facts: DataFrame, buckets: Buckets) -> DataFrame:
+    """`cast_facts`, arranged in `buckets` by review id without being shuffled themselves.
+
+    Film facts travel there with short lists of their film's credits, and multiply only on arrival.
+    """
+    n_lists = F.ceil(F.count("*") / _CREDITS_PER_LIST).alias("n_lists")
+    roles = dim_cast.groupBy("film_id", "cast_id").count()
+    roles = skew_join(roles, roles.groupBy("film_id").agg(n_lists), "film_id")
+    lists = roles.groupBy("film_id", F.pmod(F.hash("cast_id"), "n_lists").alias("list_no"))
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("cast_id", "count"))).alias("roles"))
+    arrived = buckets.arrange(fanout_join(facts, lists.drop("list_no"), "film_id"))
+    per_role = arrived.select(*facts.columns, F.inline("roles"))
+    per_credit = per_role.withColumn("credit", F.explode(F.sequence(F.lit(1), "count")))
+    return per_credit.select(*STAR[CAST_FACTS].columns)
+
+
 class Star:
     """The six tables, wherever they come from."""
 
@@ -125,6 +148,28 @@ class Star:
             CAST_FACTS: self.cast_facts,
         }
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run SQL over the six tables, by their names. `parameters` fill its `:name` markers."""
+        with _NAMING_VIEWS:
+            for name, rows in self.tables().items():
+                rows.createOrReplaceTempView(name)
+            return self.dim_dates.sparkSession.sql(statement, parameters or None)
+
+    @property
+    def summed_film_facts(self) -> DataFrame:
+        """Rows whose classes add up, per `film_id` and `date_id`, as the film fact's do."""
+        return self.film_facts.drop("review_id")
+
+    @property
+    def cast_fact_classes(self) -> DataFrame:
+        """The classes that occur in the cast fact, each any number of times."""
+        return self.cast_facts.select(CLASS)
+
+    @property
+    def cast_fact_people(self) -> DataFrame:
+        """The values of `cast_id` that occur in the cast fact, each any number of times."""
+        return self.cast_facts.select("cast_id")
+
 
 @dataclass(frozen=True)
 class StarFrames(Star):
@@ -139,7 +184,10 @@ class StarFrames(Star):
 
 
 class DerivedStar(Star):
-    """A star computed from staging on demand. Without a model its facts are unscored."""
+    """A star computed from staging on demand. Without a model its facts are unscored.
+
+    Questions about sums or distinct values are answered without forming the facts.
+    """
 
     def __init__(self, staging: Staging, model: SentimentModel | None = None):
         self._staging = staging
@@ -163,11 +211,33 @@ class DerivedStar(Star):
 
     @cached_property
     def film_facts(self) -> DataFrame:
-        facts = unscored_film_facts(self.dim_films, self.dim_reviews)
-        if self._model is None:
-            return facts
-        return with_scores(facts, greatest_scores(self._model.classify(self.dim_reviews)))
+        return film_facts(self.dim_films, self._verdicts)
 
     @cached_property
     def cast_facts(self) -> DataFrame:
         return cast_facts(self.dim_cast, self.film_facts)
+
+    @property
+    def summed_film_facts(self) -> DataFrame:
+        per_film = self._verdicts.groupBy("film_id").agg(F.sum(CLASS).alias(CLASS))
+        return skew_join(self.dim_films.select("film_id", "date_id"), per_film, "film_id")
+
+    @property
+    def cast_fact_classes(self) -> DataFrame:
+        per_film = self._verdicts.select("film_id", CLASS).distinct()
+        return having_key(per_film, self.dim_cast, "film_id").select(CLASS)
+
+    @property
+    def cast_fact_people(self) -> DataFrame:
+        return having_key(self.dim_cast, self.dim_reviews, "film_id").select("cast_id")
+
+    @cached_property
+    def _verdicts(self) -> DataFrame:
+        """Each review row's film, id and the class that its facts take."""
+        reviews = self.dim_reviews
+        unscored = reviews.drop("text").withColumn(CLASS, F.lit(UNSCORED))
+        if self._model is None:
+            return unscored
+        if has_hot_key(reviews.where(F.isnotnull("review_id")), "review_id"):
+            return with_scores(unscored, greatest_scores(self._model.classify(reviews)))
+        return with_greatest_score(self._model.classify(reviews))

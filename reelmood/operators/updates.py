@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.functions.sentiment import UNSCORED
 from reelmood.operators.frames import latest_per_key
 from reelmood.operators.joins import lacking_key, skew_join
 from reelmood.schemas import CLASS
@@ -15,6 +16,23 @@ def greatest_scores(scores: DataFrame, key: str = "review_id", column: str = CLA
     return scores.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(column).alias(column))
 
 
+def best_predictions(predictions: DataFrame, key: str = "review_id") -> DataFrame:
+    """`greatest_scores`, each with the least `p_negative`, which is what decides it."""
+    keyed = predictions.where(F.col(key).isNotNull()).groupBy(key)
+    return keyed.agg(F.max(CLASS).alias(CLASS), F.min("p_negative").alias("p_negative"))
+
+
+def with_greatest_score(verdicts: DataFrame, key: str = "review_id") -> DataFrame:
+    """Give each row the greatest class of its key, and `UNSCORED` if it has none, in one shuffle.
+
+    All rows of a key meet in one task, so a hot key needs `greatest_scores` and `with_scores`.
+    """
+    keyless = F.col(key).isNull()
+    greatest = F.max(CLASS).over(Window.partitionBy(key, "_origin"))
+    apart = verdicts.withColumn("_origin", F.when(keyless, F.spark_partition_id()))
+    return apart.withColumn(CLASS, F.when(keyless, UNSCORED).otherwise(greatest)).drop("_origin")
+
+
 def latest_scores(scores: DataFrame, batch: str, key: str = "review_id") -> DataFrame:
     """The scores that stand after applying all batches in order: each key's last and greatest."""
     keyed = scores.where(F.col(key).isNotNull()).select(key, batch, CLASS)
@@ -22,13 +40,19 @@ def latest_scores(scores: DataFrame, batch: str, key: str = "review_id") -> Data
 
 
 def with_scores(
-    facts: DataFrame, scores: DataFrame, key: str = "review_id", column: str = CLASS
+    facts: DataFrame,
+    scores: DataFrame,
+    key: str = "review_id",
+    column: str = CLASS,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Set `column` wherever `scores`, which holds each key once, has a fact's key.
 
-    Other facts keep their value, and no row is added or lost.
+    Other facts keep their value, and no row is added or lost. Facts that are `bucketed` by `key`
+    stay where they are, and only the scores are shuffled.
     """
-    joined = skew_join(facts, scores.select(key, F.col(column).alias("_score")), key, "left")
+    scores = scores.select(key, F.col(column).alias("_score"))
+    joined = facts.join(scores, key, "left") if bucketed else skew_join(facts, scores, key, "left")
     return joined.withColumn(column, F.coalesce("_score", column)).select(facts.columns)
 
 

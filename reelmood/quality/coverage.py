@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.frames import union_labelled
-from reelmood.operators.joins import having_key, lacking_key, skew_join
+from reelmood.operators.frames import total, union_labelled
+from reelmood.operators.joins import fanout_join, having_key, lacking_key, rows_per_key, skew_join
 from reelmood.operators.star import Staging, Star, acting, dated, review_dimension
 
 
@@ -27,6 +27,12 @@ def missing_keys(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return _presence(expected, actual).where(~F.col("_found")).select(expected.columns)
 
 
+def missing_key_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """`missing_keys`, each with the number of `source_rows` that `expected` has of it."""
+    missing = _presence(expected, actual).where(~F.col("_found"))
+    return missing.select(*expected.columns, F.col("_expected").alias("source_rows"))
+
+
 def count_missing(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row: how many distinct keys are expected, how many are missing, and whether none is."""
     missing = F.count_if(~F.col("_found"))
@@ -44,9 +50,7 @@ def gate_keys(star: Star) -> dict[str, KeySets]:
         "reviews_in_film_fact": KeySets(
             star.dim_reviews.select("review_id"), star.film_facts.select("review_id")
         ),
-        "cast_in_cast_fact": KeySets(
-            reviewed_cast.select("cast_id"), star.cast_facts.select("cast_id")
-        ),
+        "cast_in_cast_fact": KeySets(reviewed_cast.select("cast_id"), star.cast_fact_people),
     }
 
 
@@ -56,16 +60,27 @@ def uncovered_rows(star: Star) -> DataFrame:
     A null id is always listed. The lacking ids are found first, so only they meet the reviews.
     """
     reviewed = star.dim_reviews.select("film_id")
-    films = lacking_key(star.dim_films, star.film_facts, "film_id")
-    reviews = lacking_key(star.dim_reviews, star.film_facts, "review_id")
-    cast = lacking_key(star.dim_cast, star.cast_facts, "cast_id")
+    films, reviews, cast = _lacking(star)
     return _by_kind(
-        films=skew_join(reviewed, films, "film_id").select("film_id"),
-        reviews=reviews.select("review_id"),
-        cast=skew_join(reviewed, cast, "film_id").select("cast_id"),
+        films=fanout_join(reviewed, films, "film_id"),
+        reviews=reviews,
+        cast=fanout_join(reviewed, cast, "film_id").select("cast_id"),
     )
 
 
+def uncovered_counts(star: Star) -> DataFrame:
+    """For each `kind`, how many `rows` `uncovered_rows` has, worked out without listing them."""
+    per_film = rows_per_key(star.dim_reviews, "film_id", "rows")
+    films, reviews, cast = _lacking(star)
+    lost = {
+        "films": skew_join(films, per_film, "film_id"),
+        "reviews": reviews.withColumn("rows", F.lit(1)),
+        "cast": skew_join(cast, per_film, "film_id"),
+    }
+    count = total("rows").alias("rows")
+    return union_labelled("kind", {kind: rows.agg(count) for kind, rows in lost.items()})
+
+
 def stale_ids(staging: Staging, star: Star) -> DataFrame:
     """The distinct ids, by `kind`, that dimensions of newer `staging` have and the facts lack.
 
@@ -79,7 +94,7 @@ def stale_ids(staging: Staging, star: Star) -> DataFrame:
     return _by_kind(
         films=missing_keys(films.select("film_id"), star.film_facts.select("film_id")),
         reviews=missing_keys(reviews.select("review_id"), star.film_facts.select("review_id")),
-        cast=missing_keys(cast.select("nconst"), star.cast_facts.select("cast_id")),
+        cast=missing_keys(cast.select("nconst"), star.cast_fact_people),
     ).where(F.col("missing_id").isNotNull())
 
 
@@ -90,9 +105,18 @@ def _presence(expected: DataFrame, actual: DataFrame) -> DataFrame:
         actual.toDF(*keys).withColumn("_actual", F.lit(True))
     )
     seen = both.groupBy(keys).agg(
-        F.bool_or("_actual").alias("_found"), F.bool_and("_actual").alias("_unexpected")
+        F.bool_or("_actual").alias("_found"), F.count_if(~F.col("_actual")).alias("_expected")
+    )
+    return seen.where(F.col("_expected") > 0)
+
+
+def _lacking(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ids of the film, review and cast rows that no fact refers to."""
+    return (
+        lacking_key(star.dim_films.select("film_id"), star.film_facts, "film_id"),
+        lacking_key(star.dim_reviews.select("review_id"), star.film_facts, "review_id"),
+        lacking_key(star.dim_cast.select("film_id", "cast_id"), star.cast_fact_people, "cast_id"),
     )
-    return seen.where(~F.col("_unexpected"))
 
 
 def _by_kind(**ids: DataFrame) -> DataFrame:

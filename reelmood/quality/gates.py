@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.errors import QualityError
-from reelmood.operators.frames import constant_rows, in_memory, total, union_all, union_labelled
+from reelmood.operators.frames import in_memory, total, union_all, union_labelled
 from reelmood.operators.star import Staging, Star
 from reelmood.quality import constraints, coverage
 from reelmood.quality.reconciliation import reconcile
@@ -52,19 +52,16 @@ def run_acceptance(staging: Staging, star: Star, strict: bool = False) -> DataFr
         F.concat(F.lit("count_"), "check_name").alias("check_name"),
         F.abs(F.col("source_count") - F.col("target_count")).alias("violations"),
     )
-    uncovered = coverage.uncovered_rows(star).select(
-        F.concat(F.lit("covered_"), "kind").alias("check_name"), F.lit(1).alias("violations")
+    uncovered = coverage.uncovered_counts(star).select(
+        F.concat(F.lit("covered_"), "kind").alias("check_name"), F.col("rows").alias("violations")
     )
-    always_listed = constant_rows(
-        counts.sparkSession, check_name=["covered_films", "covered_reviews", "covered_cast"]
-    )
-    classes = constraints.check_class_domain(star.film_facts, star.cast_facts).select(
+    classes = constraints.check_class_domain(star.film_facts, star.cast_fact_classes).select(
         F.lit("class_domain").alias("check_name"),
         (~F.col("passed")).cast("int").alias("violations"),
     )
     violations = total("violations")
     findings = in_memory(
-        union_all([counts, uncovered, always_listed, classes])
+        union_all([counts, uncovered, classes])
         .groupBy("check_name")
         .agg(violations.alias("violations"), (violations == 0).alias("passed"))
     )

@@ -63,6 +63,24 @@ def test_uncovered_keys_are_listed_once_per_lost_fact(damaged):
     assert rows_of(coverage.uncovered_rows(damaged)) == expected
 
 
+def test_a_lost_cast_fact_of_a_hot_film_is_counted_and_listed_in_tiles(spark, star):
+    def of_one_film(count, key):
+        ids = spark.range(0, count, 1, 1)
+        return ids.selectExpr("string(1 + id % 1) AS film_id", f"string(id) AS {key}")
+
+    lost = replace(
+        star,
+        dim_reviews=of_one_film(20_000, "review_id"),
+        dim_cast=of_one_film(1000, "cast_id"),
+        cast_facts=star.cast_facts.limit(0),
+    )
+    counts = dict(rows_of(coverage.uncovered_counts(lost)))
+    assert counts == {"films": 0, "reviews": 20_000, "cast": 20_000_000}
+    listed = coverage.uncovered_rows(lost).where("kind = 'cast'")
+    per_task = [rows for _, rows in rows_of(listed.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == counts["cast"] and len(per_task) > 1
+
+
 def test_one_failed_acceptance_check_hides_no_other(staging, damaged):
     assert dict(failures(gates.run_acceptance(staging, damaged))) == {
         "count_film_facts": 4,
