@@ -1,52 +1,103 @@
-"""Dense word vectors, learnt without labels by MLlib's skip-gram model."""
+"""Dense word vectors, learnt without labels from which words occur near which.
+
+The vectors factorise the matrix of positive pointwise mutual information, which is what the
+skip-gram model does implicitly (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix
+Factorization", 2014). The corpus enters only through exact counts, in one pass, so the result is
+the same on any cluster and however the rows are stored.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.arrow_text import owner_rows
 from reelmood.functions.text import UNKNOWN_ID
 from reelmood.models.base import DEFAULT_VOCAB_SIZE
 from reelmood.models.vocabulary import Tokenizer, most_frequent, word_counts
-from reelmood.operators.frames import in_memory, total
-from reelmood.runtime import cached
+from reelmood.runtime import broadcast_model, materialized
 
-# Tasks train apart and are then averaged, so each needs enough tokens to learn something alone.
-_MIN_TOKENS_PER_TASK = 40_000
+_TEXTS_AT_ONCE = 2000
+_ITERATIONS = 4
+
+# What a word without neighbours keeps of its random start, so that no vector is all zeros.
+_RESIDUE = 1e-6
 
 
 def learn_embeddings(
     corpus: DataFrame,
     dimensions: int = 64,
     vocab_size: int = DEFAULT_VOCAB_SIZE,
-    epochs: int = 1,
+    window: int = 5,
     seed: int = 0,
 ) -> DataFrame:
     """A `word` and its `embedding` for each vocabulary word of `corpus`.
 
     Praise keeps company with praise, so words of like sentiment end up close together.
     """
-    vocabulary = in_memory(most_frequent(word_counts(corpus), vocab_size))
-    known_tokens = vocabulary.agg(total("frequency")).first()[0]
-    if known_tokens == 0:
-        return vocabulary.select("word", F.array().cast("array<float>").alias("embedding"))
-
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol="sentence",
-        vectorSize=dimensions,
-        minCount=1,
-        maxIter=epochs,
-        numPartitions=min(max(known_tokens // _MIN_TOKENS_PER_TASK, 1), cores),
-        seed=seed,
-    )
-    sentence = F.array_remove("token_ids", UNKNOWN_ID).cast("array<string>").alias("sentence")
-    with cached(Tokenizer(vocabulary).encode(corpus).select(sentence)) as sentences:
-        vectors = learner.fit(sentences).getVectors()
-    by_id = vectors.select(
-        F.col("word").cast("int").alias("token_id"),
-        vector_to_array("vector", "float32").alias("embedding"),
-    )
-    return vocabulary.join(by_id, "token_id").select("word", "embedding")
+    spark = corpus.sparkSession
+    words = most_frequent(word_counts(corpus), vocab_size).select("word", "token_id").toArrow()
+    encoded = Tokenizer(spark.createDataFrame(words)).encode(corpus)
+    start = np.random.default_rng(seed).normal(size=(max(vocab_size, dimensions), dimensions))
+
+    with materialized(_neighbour_counts(encoded, window)) as matrix:
+        totals, sums = np.zeros(len(start)), matrix.select("token_id", "total").toArrow()
+        totals[sums["token_id"].to_numpy()] = sums["total"].to_numpy()
+        vectors = start
+        for _ in range(_ITERATIONS):
+            vectors = _times_associations(matrix, totals, np.linalg.qr(vectors)[0])
+
+    directions, strengths, _ = np.linalg.svd(vectors, full_matrices=False)
+    vectors = (directions * np.sqrt(strengths) + _RESIDUE * start).astype(np.float32)
+    embeddings = pa.array(list(vectors[words["token_id"].to_numpy()]), pa.list_(pa.float32()))
+    return spark.createDataFrame(words.select(["word"]).append_column("embedding", embeddings))
+
+
+def _neighbour_counts(encoded: DataFrame, window: int) -> DataFrame:
+    """Per `token_id`: how often each of its `neighbours`, at most the vocabulary, is near it."""
+    known = encoded.select(F.array_remove("token_ids", UNKNOWN_ID))
+    pairs = known.mapInArrow(partial(_count_pairs, window), "low long, high long, count long")
+    pairs = pairs.groupBy("low", "high").agg(F.sum("count").alias("count"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("token_id", "other")
+    rows = pairs.select(both_ways, "count").groupBy("token_id")
+    neighbours = F.sort_array(F.collect_list(F.struct("other", "count")))
+    return rows.agg(neighbours.alias("neighbours"), F.sum("count").alias("total"))
+
+
+def _count_pairs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS_AT_ONCE):
+            texts = batch.column(0).slice(first, _TEXTS_AT_ONCE)
+            ids, owners, codes = texts.flatten().to_numpy().astype(np.int64), owner_rows(texts), []
+            for gap in range(1, window + 1):
+                low, high = np.minimum(ids[:-gap], ids[gap:]), np.maximum(ids[:-gap], ids[gap:])
+                codes.append((low << 32 | high)[(owners[:-gap] == owners[gap:]) & (low != high)])
+            pairs, counts = np.unique(np.concatenate(codes), return_counts=True)
+            yield pa.record_batch({"low": pairs >> 32, "high": pairs % 2**32, "count": counts})
+
+
+def _times_associations(matrix: DataFrame, totals: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix of positive mutual information times `basis`, worked out row by row in tasks."""
+    shared = broadcast_model(matrix.sparkSession, (totals, basis), totals.nbytes + basis.nbytes)
+
+    @F.arrow_udf("array<double>")
+    def multiply(neighbours: pa.Array) -> pa.Array:
+        totals, basis = shared.value
+        shares, products = totals / totals.sum(), []
+        for row in neighbours:
+            others, counts = (field.to_numpy() for field in row.values.flatten())
+            information = np.log(counts / counts.sum() / shares[others])
+            products.append(np.maximum(information, 0) @ basis[others])
+        return pa.array(products, pa.list_(pa.float64()))
+
+    rows = matrix.select("token_id", multiply("neighbours").alias("product")).toArrow()
+    shared.destroy()
+    product = np.zeros_like(basis)
+    values = rows["product"].combine_chunks().flatten().to_numpy()
+    product[rows["token_id"].to_numpy()] = values.reshape(-1, basis.shape[1])
+    return product

@@ -6,6 +6,7 @@ import numpy as np
 
 from reelmood.models.sequence_model import Predictor, SequenceModel
 from reelmood.models.vocabulary import Tokenizer
+from reelmood.runtime import require_model_size
 
 _INPUT_TYPES = {"tensor(float)": np.float32, "tensor(int32)": np.int32, "tensor(int64)": np.int64}
 
@@ -16,8 +17,9 @@ def onnx_model(tokenizer: Tokenizer, max_length: int, path: str) -> SequenceMode
     The executors need the optional package `onnxruntime`.
     """
     spark = tokenizer.words.sparkSession
-    content = spark.read.format("binaryFile").load(path).first()["content"]
-    saved = spark.sparkContext.broadcast(bytes(content))
+    file = spark.read.format("binaryFile").load(path)
+    require_model_size(file.select("length").first()[0])
+    saved = spark.sparkContext.broadcast(bytes(file.first()["content"]))
 
     def load_predictor() -> Predictor:
         import onnxruntime

@@ -1,4 +1,7 @@
-"""Ready-made text preparation, scoring and training over a folder of input tables."""
+"""Ready-made text preparation, scoring and training over a folder of input tables.
+
+Those that save a vocabulary or model do so at `location`, by default a new working folder.
+"""
 
 from __future__ import annotations
 
@@ -29,10 +32,10 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized.withColumn("token_count", F.size("tokens"))
 
 
-def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fit the vocabulary on the labelled corpus and save it."""
     fitted = vocabulary.fit_vocabulary(Dataset(spark, data_dir).labelled_reviews)
-    return Table(spark, work_folder(spark, "vocabulary")).replace(fitted)
+    return Table(spark, location or work_folder(spark, "vocabulary")).replace(fitted)
 
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +140,12 @@ def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_embeddings(Dataset(spark, data_dir).labelled_reviews)
 
 
-def train_word_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_word_classifier(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Fit word weights on the whole labelled corpus until they converge, and save them."""
     model = fit_word_model(_labelled(spark, data_dir), CONVERGED)
-    save_model(model, work_folder(spark, "model"))
+    save_model(model, location or work_folder(spark, "model"))
     return model.words.select("word", "weight")
 
 
@@ -162,7 +167,9 @@ def classifier_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.cross_validate(_labelled(spark, data_dir))
 
 
-def classifier_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_settings_search(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Compare two sequence lengths and two vocabulary sizes, and save the best classifier."""
     rows, held_out = _labelled(spark, data_dir), examples.fold(5) == 0
     candidates = [
@@ -172,7 +179,8 @@ def classifier_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     train, valid = rows.where(~held_out), rows.where(held_out)
     best, results = selection.search_settings(train, valid, candidates)
-    save_model(best, work_folder(spark, "model"), results.where("best").first().asDict())
+    figures = results.where("best").first().asDict()
+    save_model(best, location or work_folder(spark, "model"), figures)
     return results
 
 

@@ -17,7 +17,7 @@ from reelmood.models.base import SentimentModel
 from reelmood.models.lookup import collect_words
 from reelmood.models.lstm import Network, predictor
 from reelmood.models.vocabulary import Tokenizer
-from reelmood.runtime import spread
+from reelmood.runtime import broadcast_model, require_model_size, spread
 from reelmood.schemas import CLASS
 
 # Maps a matrix of padded ids to a matrix with the probabilities of positive and of negative.
@@ -70,7 +70,8 @@ class RecurrentModel(SequenceModel):
 
     def __init__(self, tokenizer: Tokenizer, max_length: int, network: Network):
         self.network = network
-        weights = tokenizer.words.sparkSession.sparkContext.broadcast(tuple(network))
+        size = sum(part.nbytes for part in network)
+        weights = broadcast_model(tokenizer.words.sparkSession, tuple(network), size)
         super().__init__(tokenizer, max_length, lambda: predictor(Network(*weights.value)))
 
     @classmethod
@@ -78,6 +79,8 @@ class RecurrentModel(SequenceModel):
         """From rows of `word`, `token_id` and `embedding`, and one row of `LAYER_COLUMNS`."""
         row = layers.select(*LAYER_COLUMNS).first()
         dense = {name: np.array(row[name], np.float64) for name in LAYER_COLUMNS}
+        n_ids = words.agg(F.greatest(F.max("token_id"), F.count("*"))).first()[0]
+        require_model_size(n_ids * dense["kernel"][:, 0].nbytes)
         table = collect_words(words.select("word", "token_id", "embedding"))
         ids = table["token_id"].to_numpy()
         embedding = np.zeros((ids.max(initial=UNKNOWN_ID) + 1, len(dense["kernel"])))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.errors import MissingModelError
 from reelmood.models.base import DEFAULT_MAX_LENGTH
-from reelmood.models.sequence_model import RecurrentModel
+from reelmood.models.onnx_model import onnx_model
+from reelmood.models.sequence_model import RecurrentModel, SequenceModel
+from reelmood.models.vocabulary import Tokenizer
 from reelmood.models.word_model import WordModel
 from reelmood.operators.frames import union_all
 from reelmood.sources.files import ClusterFiles
@@ -28,8 +32,17 @@ def save_model(model: WordModel | RecurrentModel, path: str, notes: Notes | None
     Table(rows.sparkSession, path).replace(rows.coalesce(1), (notes or {}) | settings)
 
 
-def load_model(spark: SparkSession, path: str) -> WordModel | RecurrentModel:
-    """The model that `save_model` left at `path`, or the exported word table that `path` names."""
+def load_model(spark: SparkSession, path: str) -> WordModel | SequenceModel:
+    """The model that `save_model` left at `path`, or one exported by another trainer.
+
+    That is a word table `*.parquet`, or a network `*.onnx`. Beside a network lies the vocabulary
+    `<name>.words.parquet`, and `<name>.json` with the `max_length` that it reads.
+    """
+    files, stem = ClusterFiles(spark, path), path.removesuffix(".onnx")
+    if stem != path and files.exists(path):
+        tokenizer = Tokenizer(spark.read.parquet(f"{stem}.words.parquet"))
+        max_length = json.loads(files.read_text(f"{stem}.json"))["max_length"]
+        return onnx_model(tokenizer, max_length, path)
     table = Table(spark, path)
     settings = table.notes
     if settings.get("kind") == "word":
@@ -39,7 +52,7 @@ def load_model(spark: SparkSession, path: str) -> WordModel | RecurrentModel:
         return RecurrentModel.from_tables(
             rows.where(is_word), rows.where(~is_word), settings["max_length"]
         )
-    if path.endswith(".parquet") and ClusterFiles(spark, path).exists(path):
+    if path.endswith(".parquet") and files.exists(path):
         return exported_word_model(spark, path)
     raise MissingModelError(f"no saved model at {path}; train one before scoring")
 

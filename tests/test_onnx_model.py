@@ -3,8 +3,7 @@ import math
 import pytest
 
 from reelmood.dataset import Dataset
-from reelmood.models.onnx_model import onnx_model
-from reelmood.models.vocabulary import Tokenizer
+from reelmood.models.store import load_model
 from reelmood.schemas import CLASS
 from tests.compare import rows_of
 
@@ -31,8 +30,9 @@ def softmax_of_two_ids() -> bytes:
 def test_an_exported_network_gets_the_padded_ids(spark, tmp_path, tiny_dir):
     pytest.importorskip("onnxruntime")
     (tmp_path / "network.onnx").write_bytes(softmax_of_two_ids())
-    tokenizer = Tokenizer(Dataset(spark, tiny_dir).word_model.words)
-    model = onnx_model(tokenizer, 2, f"{tmp_path}/network.onnx")
+    (tmp_path / "network.json").write_text('{"max_length": 2}')
+    Dataset(spark, tiny_dir).word_model.words.write.parquet(f"{tmp_path}/network.words.parquet")
+    model = load_model(spark, f"{tmp_path}/network.onnx")
     texts = spark.createDataFrame([(None,), ("good",), ("the good bad",)], "text string")
     assert rows_of(model.predict(texts).select("text", "p_negative", CLASS)) == [
         (None, 0.5, 1),

@@ -5,12 +5,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from reelmood.dataset import Dataset
+from reelmood.errors import NotConvergedWarning
 from reelmood.models import examples, queries, selection
+from reelmood.models.embeddings import learn_embeddings
 from reelmood.models.evaluation import metrics
 from reelmood.models.store import load_model, save_model
+from reelmood.models.vocabulary import Tokenizer
 from reelmood.models.word_training import CONVERGED, WordSettings, fit_word_model
 from reelmood.plans import queries as jobs
 from reelmood.plans.training import train_and_save
@@ -190,3 +194,32 @@ def test_training_copes_with_odd_and_missing_examples(on_all_tables, empty_dir,
         numbers = [value for row in rows_of(result) for value in row if isinstance(value, float)]
         assert all(map(math.isfinite, numbers))
         assert len(result) or data_dir == empty_dir
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, odd_dir):
+    rows = examples.labelled(Dataset(spark, odd_dir).labelled_reviews)
+    with pytest.warns(NotConvergedWarning):
+        fit_word_model(rows, WordSettings(max_iterations=2))
+
+
+def test_vectors_do_not_depend_on_the_cluster_or_the_storage(spark, small_dir, monkeypatch):
+    corpus, found = Dataset(spark, small_dir).labelled_reviews, []
+    for cores in (2, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        found.append(rows_of(learn_embeddings(corpus.repartition(cores), 8, vocab_size=300)))
+    assert found[0] == found[1]
+
+
+def test_what_the_queries_save_can_be_loaded_and_used(spark, tmp_path, odd_dir):
+    texts = spark.createDataFrame([("good",)], "text string")
+    fitted = queries.fit_vocabulary(spark, odd_dir, f"{tmp_path}/words").where("word = 'good'")
+    tokenizer = Tokenizer(Table(spark, f"{tmp_path}/words").read())
+    assert tokenizer.encode(texts).first().token_ids == [fitted.first().token_id]
+
+    weights = dict(rows_of(queries.train_word_classifier(spark, odd_dir, f"{tmp_path}/fitted")))
+    assert load_model(spark, f"{tmp_path}/fitted").predict(texts).first().score == weights["good"]
+
+    results = queries.classifier_settings_search(spark, odd_dir, f"{tmp_path}/best")
+    rows = examples.labelled(Dataset(spark, odd_dir).labelled_reviews).where(examples.fold(5) == 0)
+    measured = load_model(spark, f"{tmp_path}/best").predict(rows).agg(*metrics()).first()
+    assert measured.accuracy == results.where("best").first().accuracy
