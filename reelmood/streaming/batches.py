@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,14 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmood.errors import ReelmoodError
+from reelmood.runtime import session_like, tidy_run
 from reelmood.sources.files import ClusterFiles
 from reelmood.sources.stored import KeyedTable, Notes, Table
 
 # A stream supersedes its own writes all the time. This many are kept for readers still on them.
 _KEPT_WRITES = 20
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_PARTITIONS = threading.Lock()
+DEFAULT_STATE_PARTITIONS = 8
+
+# State lies in RocksDB, off the heap and on local disk, and each batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -60,12 +69,13 @@ class Runner:
     Without an `interval`, such as "5 minutes", it works through what has arrived and stops.
     Starting it again with the same `checkpoint` continues from there.
 
-    `state_partitions`, by default one per core, is fixed by a stateful stream's first start.
+    `state_partitions` is fixed by a stateful stream's first start, so choose it for the cluster and
+    the state that the stream will grow to.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
+    state_partitions: int = DEFAULT_STATE_PARTITIONS
 
     def pin(self, spark: SparkSession, name: str, value: object) -> None:
         """Record a setting that the saved state depends on, and refuse to resume with another."""
@@ -80,7 +90,8 @@ class Runner:
     ) -> StreamingQuery:
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, stream_id, number))
+            with tidy_run(rows.sparkSession):
+                handle(Batch(rows, stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -96,15 +107,17 @@ class Runner:
     ) -> StreamingQuery:
         """`start` for a stream that keeps state in Spark.
 
-        Each partition of state costs files in every batch and none is ever coalesced, so the
-        session's generous setting for batch jobs is set aside while the stream takes its copy.
+        State has settings of its own, so the stream is handed to a separate session through a
+        global view, and other jobs in the caller's session are not affected.
         """
-        spark = stream.sparkSession
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _CHANGING_PARTITIONS:
-            usual = spark.conf.get(_PARTITIONS)
-            spark.conf.set(_PARTITIONS, partitions)
-            try:
-                return self.start(stream, handle, output_mode)
-            finally:
-                spark.conf.set(_PARTITIONS, usual)
+        session, name = session_like(stream.sparkSession), f"stream_{uuid.uuid4().hex}"
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        for option, value in _STATE_ON_DISK.items():
+            session.conf.set(option, value)
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        stream.createGlobalTempView(name)
+        try:
+            handed_over = session.table(f"{database}.{name}")
+        finally:
+            session.catalog.dropGlobalTempView(name)
+        return self.start(handed_over, handle, output_mode)

@@ -13,6 +13,7 @@ from reelmood.operators.joins import rows_per_key, skew_join
 from reelmood.runtime import cached
 from reelmood.schemas import CLASS, STAGING
 from reelmood.sources import records
+from reelmood.sources.lines import lines_of, stream_files
 from reelmood.sources.stored import Table
 from reelmood.streaming.batches import Batch, Runner
 
@@ -28,21 +29,33 @@ class ReviewIngest:
     def start(
         self, lines: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
-        """Follow a stream of `file_name`, `line_no` and `line`, such as `lines.stream_lines`."""
+        """Follow a stream of `file_name`, `line_no` and `line`."""
+        lines = lines.select("file_name", "line_no", "line")
+        return runner.start(lines, lambda batch: self._take(batch, batch.rows, dim_films, model))
+
+    def start_on_folder(
+        self, folder: str, dim_films: DataFrame, model: SentimentModel, runner: Runner
+    ) -> StreamingQuery:
+        """Follow the plain or gzipped JSON Lines files that land in `folder`."""
 
         def handle(batch: Batch) -> None:
-            with cached(_scored_lines(batch.rows, model)) as scored:
-                batch.append(self.quarantine, records.rejected(scored))
-                batch.append(self.facts, star.film_facts(dim_films, scored))
-                batch.append(self._entries, _account_entries(scored, dim_films))
+            self._take(batch, lines_of(batch.rows), dim_films, model)
 
-        return runner.start(lines.select("file_name", "line_no", "line"), handle)
+        return runner.start(stream_files(self.facts.spark, folder), handle)
 
     def accounts(self) -> DataFrame:
         """Per file, what became of its lines, over however many batches they came in."""
         entries = self._entries.read()
         return entries.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in entries.columns[1:]))
 
+    def _take(
+        self, batch: Batch, lines: DataFrame, dim_films: DataFrame, model: SentimentModel
+    ) -> None:
+        with cached(_scored_lines(lines, model)) as scored:
+            batch.append(self.quarantine, records.rejected(scored))
+            batch.append(self.facts, star.film_facts(dim_films, scored))
+            batch.append(self._entries, _account_entries(scored, dim_films))
+
 
 def _scored_lines(lines: DataFrame, model: SentimentModel) -> DataFrame:
     """A narrow row per line. Only accepted lines have a film id, and only rejected ones a text."""

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmood.functions.sentiment import net_sentiment, verdict_counts
+from reelmood.functions.sentiment import NEGATIVE, verdict_counts
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import skew_join
 from reelmood.operators.rankings import RANKING_SIZE, best_and_worst
-from reelmood.operators.star import review_dimension
-from reelmood.operators.updates import greatest_scores
-from reelmood.runtime import cached
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Runner
-from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
+from reelmood.streaming.retraction import adjusted, track_changes, with_film_columns
 
 
 class FilmRankings:
@@ -27,27 +26,30 @@ class FilmRankings:
 
     def __init__(self, spark: SparkSession, path: str, size: int = RANKING_SIZE):
         self._size = size
-        self._counted = KeyedTable(spark, f"{path}/reviews", ["review_id", "movie_id"])
         self._totals = Table(spark, f"{path}/film_totals")
         self._rankings = Table(spark, f"{path}/rankings")
 
     def start(
         self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
-        known = dim_films.select("film_id", F.col("film_id").cast("bigint").alias("movie_id"))
+        films = dim_films.select(F.col("film_id").cast("bigint").alias("movie_id")).distinct()
+        verdicts = model.classify(reviews.where(F.isnotnull("id")), "content")
+        arrived = with_film_columns(verdicts, films.withColumn("known", F.lit(True))).select(
+            F.col("id").alias("review_id"),
+            CLASS,
+            F.isnotnull("known").alias("known"),
+            F.coalesce("movie_id", F.lit(0)).alias("movie_id"),
+        )
+        state = f"{CLASS} int, films array<long>"
+        change = "movie_id long, review_count long, sentiment long"
+        changes = track_changes(arrived, _distinct, _count_review, state, change)
 
         def handle(batch: Batch) -> None:
-            # Rows of unknown films count for no film, but their class still holds for their id.
-            matched = skew_join(model.classify(batch.rows), known.distinct(), "film_id", "left")
-            arrived = matched.select("review_id", "movie_id", CLASS)
-            with cached(with_stored(batch, self._counted, arrived)) as verdicts:
-                changes = store_changes(batch, self._counted, _with_greatest_class(verdicts))
-            before, after = map(_per_film, changes)
-            batch.replace(self._totals, adjusted(self._totals, "movie_id", before, after))
+            batch.replace(self._totals, adjusted(self._totals, "movie_id", batch.rows))
             rankings = best_and_worst(self._totals.read(), "movie_id", self._size)
             batch.replace(self._rankings, rankings)
 
-        return runner.start(review_dimension(reviews.where(F.isnotnull("id"))), handle)
+        return runner.start_stateful(changes, handle, "append")
 
     def read(self) -> DataFrame:
         return self._rankings.read()
@@ -77,11 +79,18 @@ class DailySentiment:
         return self._days.read()
 
 
-def _with_greatest_class(verdicts: DataFrame) -> DataFrame:
-    pairs = verdicts.groupBy("review_id", "movie_id").agg(as_stored("movie_id", CLASS))
-    return skew_join(pairs, greatest_scores(verdicts), "review_id")
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
-def _per_film(counted: DataFrame) -> DataFrame:
-    of_films = counted.where(F.isnotnull("movie_id"))
-    return of_films.groupBy("movie_id").agg(F.count("*").alias("review_count"), net_sentiment())
+def _count_review(state: tuple | None, arrived: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+    """Rows of unknown films count for no film, but their class still holds for their id."""
+    before, counted = state or (NEGATIVE, [])
+    greatest, films = before, set(counted)
+    for verdict, known, movie_id in arrived:
+        greatest = max(greatest, verdict)
+        if known:
+            films.add(movie_id)
+    added = [(movie_id, 1, greatest) for movie_id in films.difference(counted)]
+    raised = [(movie_id, 0, greatest - before) for movie_id in counted if greatest > before]
+    return (greatest, sorted(films)), added + raised

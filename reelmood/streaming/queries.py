@@ -14,7 +14,7 @@ from reelmood.dataset import Dataset
 from reelmood.runtime import materialize, work_folder
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts
-from reelmood.streaming.batches import Runner
+from reelmood.streaming.batches import DEFAULT_STATE_PARTITIONS, Runner
 from reelmood.streaming.ingest import ReviewIngest
 from reelmood.streaming.monitors import DailySentiment, FilmRankings
 from reelmood.streaming.versions import CurrentReviews, YearlySentiment
@@ -40,12 +40,22 @@ def stream_cast_facts(spark: SparkSession, data_dir: str, folder: str | None = N
     return table.read()
 
 
-def stream_late_films(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The film fact when films arrive as a stream too, so that reviews may have to wait."""
-    data, folder, runner = _open_run(spark, data_dir, folder)
+def stream_late_films(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    salts: int | None = None,
+) -> DataFrame:
+    """The film fact when films arrive as a stream too, so that reviews may have to wait.
+
+    A film's reviews are spread over `salts` partitions of state, by default as many as there are.
+    """
+    data, folder, runner = _open_run(spark, data_dir, folder, state_partitions)
     table = Table(spark, f"{folder}/facts")
+    films, reviews = data.stream("films"), data.stream("reviews")
     facts.start_facts_from_two_streams(
-        data.stream("films"), data.stream("reviews"), data.word_model, table, runner
+        films, reviews, data.word_model, table, runner, salts or state_partitions
     ).awaitTermination()
     return table.read()
 
@@ -60,47 +70,63 @@ def stream_review_files(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_review_upsert(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """Each review's current version and class."""
-    data, folder, runner = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder, state_partitions)
     current = CurrentReviews(spark, f"{folder}/reviews")
     current.start(data.stream("reviews"), data.word_model, runner).awaitTermination()
     return current.read()
 
 
 def stream_year_sentiment(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """The yearly series, counting only each review's current version."""
-    data, folder, runner = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder, state_partitions)
     yearly, reviews = YearlySentiment(spark, f"{folder}/yearly"), data.stream("reviews")
     yearly.start(reviews, data.star.dim_films, data.word_model, runner).awaitTermination()
     return yearly.read()
 
 
 def stream_film_rankings(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """The ten best and ten worst films, counting redelivered reviews once."""
-    data, folder, runner = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder, state_partitions)
     rankings, reviews = FilmRankings(spark, f"{folder}/rankings"), data.stream("reviews")
     rankings.start(reviews, data.star.dim_films, data.word_model, runner).awaitTermination()
     return rankings.read()
 
 
 def stream_daily_sentiment(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """The volume and verdicts of reviews per film and day of fetching."""
-    data, folder, runner = _open_run(spark, data_dir, folder)
+    data, folder, runner = _open_run(spark, data_dir, folder, state_partitions)
     daily = DailySentiment(spark, f"{folder}/daily")
     daily.start(data.stream("reviews"), data.word_model, runner).awaitTermination()
     return daily.read()
 
 
 def _open_run(
-    spark: SparkSession, data_dir: str, folder: str | None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> tuple[Dataset, str, Runner]:
     folder = folder or work_folder(spark, "stream")
-    return Dataset(spark, data_dir), folder, Runner(f"{folder}/checkpoint")
+    runner = Runner(f"{folder}/checkpoint", state_partitions=state_partitions)
+    return Dataset(spark, data_dir), folder, runner

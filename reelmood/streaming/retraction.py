@@ -1,59 +1,78 @@
 """Keeping totals right when an arriving row changes what an earlier one said.
 
-A batch merges its rows with the stored rows of the reviews that it touches, and stores the result
-together with what those reviews contributed before. Totals then withdraw the one and add the other,
-so they are never recomputed, and a batch repeated after a crash finds the same changes again.
+Spark's keyed state remembers what each review id contributes. When that changes, the stream emits
+the old contribution with `change` -1 and the new one with `change` 1, and totals just add these up.
+A batch looks up only its own ids, so its cost does not grow with the stream's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from reelmood.operators.frames import union_all, union_labelled
-from reelmood.operators.joins import broadcast_if_small, skew_join
-from reelmood.sources.stored import KeyedTable, Table
-from reelmood.streaming.batches import Batch
+from reelmood.operators.frames import union_all
+from reelmood.sources.stored import Table
 
+MAX_BROADCAST_FILMS = 2_000_000
 
-def with_stored(
-    batch: Batch,
-    table: KeyedTable,
-    arrived: DataFrame,
-    thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+_SALTS = 16
+
+# From a key's state, if any, and its new rows: its next state and the changes that follow.
+Transition = Callable[[tuple | None, Iterator[tuple]], tuple[tuple, list[tuple]]]
+
+
+def track_changes(
+    rows: DataFrame,
+    thin: Callable[[pa.Table], pa.Table],
+    transition: Transition,
+    state_schema: str,
+    change_schema: str,
 ) -> DataFrame:
-    """`arrived`, which derives from the batch, and the table's rows of the batch's review ids.
+    """The stream of changes that `transition` makes of each review's `rows`.
 
-    `thinned` may blank stored values that this batch cannot need, so that they are not read.
+    The first column is `review_id`, and `transition` sees the others, which must not be null. Each
+    task first passes its rows through `thin`, so a much repeated id is no burden on its partition.
     """
-    parts = {False: arrived}
-    if table.exists():
-        ids = broadcast_if_small(batch.rows.select("review_id").distinct())
-        touched = table.read(only=lambda rows: skew_join(thinned(rows), ids, "review_id", "semi"))
-        parts[True] = touched.select(arrived.columns)
-    return union_labelled("stored", parts)
+    names = StructType.fromDDL(change_schema).names
 
+    def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from thin(pa.table(batch)).to_batches()
 
-def as_stored(*columns: str) -> Column:
-    """Aggregate over `with_stored`: the struct `before`, of a key's stored values, if any."""
-    return F.max(F.when(F.col("stored"), F.struct(*columns))).alias("before")
+    def step(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        arrived = (tuple(row[1:]) for frame in arrivals for row in frame.to_numpy().tolist())
+        after, changes = transition(state.get if state.exists else None, arrived)
+        state.update(after)
+        if changes:
+            yield pd.DataFrame(changes, columns=names)
 
+    by_review = rows.mapInArrow(thin_batches, rows.schema.toNullable()).groupBy("review_id")
+    return by_review.applyInPandasWithState(
+        step, change_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
 
-def store_changes(batch: Batch, table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert `rows`, and read back the values that they replaced and the rows themselves."""
-    tag = f"{batch.stream_id}/{batch.number}"
-    batch.upsert(table, rows.withColumn("changed_by", F.lit(tag)))
-    changed = table.read(only=lambda stored: stored.where(F.col("changed_by") == tag))
-    return changed.where(F.isnotnull("before")).select("before.*"), changed
+
+def with_film_columns(reviews: DataFrame, per_film: DataFrame) -> DataFrame:
+    """Join a stream to a table with one row per `movie_id`, keeping the reviews of other films.
+
+    Adaptive execution is off in a stateful stream, so a table too large to broadcast is salted.
+    """
+    if per_film.count() <= MAX_BROADCAST_FILMS:
+        return reviews.join(F.broadcast(per_film), "movie_id", "left")
+    copies = per_film.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = reviews.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.join(copies, ["movie_id", "_salt"], "left").drop("_salt")
 
 
-def adjusted(totals: Table, key: str, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored totals less `withdrawn` plus `added`, without keys whose `review_count` is 0."""
-    measures = [name for name in added.columns if name != key]
-    parts = [added, withdrawn.select(key, *((-F.col(name)).alias(name) for name in measures))]
-    if totals.exists():
-        parts.append(totals.read())
+def adjusted(totals: Table, key: str, changes: DataFrame) -> DataFrame:
+    """The stored totals plus the `changes`, without keys whose `review_count` falls to 0."""
+    measures = [name for name in changes.columns if name != key]
+    parts = [changes, totals.read()] if totals.exists() else [changes]
     summed = union_all(parts).groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
     return summed.where(F.col("review_count") > 0)

@@ -6,101 +6,106 @@ outcome does not depend on the order of arrival. Every row must have its `fetche
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmood.functions.sentiment import verdict_counts
+from reelmood.functions.sentiment import NEGATIVE, POSITIVE
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import skew_join
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Runner
-from reelmood.streaming.retraction import adjusted, as_stored, store_changes, with_stored
+from reelmood.streaming.retraction import adjusted, track_changes, with_film_columns
 
-_PRECEDENCE = ("fetched_at", "content", "movie_id")
+_NO_YEAR = -(2**31)
 
 
 class CurrentReviews:
-    """A table with one row per review id, kept up to date through edits, repeats and late rows."""
+    """A table with one row per review id, kept up to date through edits, repeats and late rows.
+
+    The contest between versions is a streaming aggregate, so a batch reads nothing of the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = _versions_table(spark, path)
+        self._versions = KeyedTable(spark, path, ["review_id"])
 
     def start(self, reviews: DataFrame, model: SentimentModel, runner: Runner) -> StreamingQuery:
-        def handle(batch: Batch) -> None:
-            newest = _newest(batch, self._versions, _scored(batch.rows, model), CLASS)
-            batch.upsert(self._versions, newest.drop("before"))
-
-        return runner.start(_keyed(reviews), handle)
+        newest = F.max(F.struct("fetched_at", "content", "movie_id", CLASS)).alias("newest")
+        seen = _scored(reviews, model).groupBy("review_id")
+        current = seen.agg(newest, F.count("*").alias("times_seen")).select(
+            "review_id", "newest.movie_id", "newest.fetched_at", f"newest.{CLASS}", "times_seen"
+        )
+        return runner.start_stateful(
+            current, lambda batch: batch.upsert(self._versions, batch.rows), "update"
+        )
 
     def read(self) -> DataFrame:
         """Each review's film, fetch time and class, and how many rows of it have been seen."""
-        columns = ["review_id", "movie_id", "fetched_at", CLASS, "times_seen"]
-        return self._versions.read().select(columns)
+        return self._versions.read()
 
 
 class YearlySentiment:
     """The verdicts of the current reviews, by the year of their film's first release."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = _versions_table(spark, f"{path}/versions")
         self._series = Table(spark, f"{path}/series")
 
     def start(
         self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
     ) -> StreamingQuery:
-        """A version is stored with the year it counts under, so an edit withdraws exactly that."""
+        """A version is kept with the year it counts under, so an edit withdraws exactly that."""
         years = dim_films.groupBy(F.col("film_id").cast("bigint").alias("movie_id")).agg(
             F.year(F.min("date_id")).alias("year")
         )
-
-        def handle(batch: Batch) -> None:
-            arrived = skew_join(_scored(batch.rows, model), years, "movie_id", "left")
-            newest = _newest(batch, self._versions, arrived, CLASS, "year")
-            before, after = map(_per_year, store_changes(batch, self._versions, newest))
-            batch.replace(self._series, adjusted(self._series, "year", before, after))
-
-        return runner.start(_keyed(reviews), handle)
+        # Without nulls, and in order of precedence, so that versions compare as plain tuples.
+        versions = with_film_columns(_scored(reviews, model), years).select(
+            "review_id",
+            F.col("fetched_at").cast("string"),
+            F.coalesce(F.concat(F.lit(" "), "content"), F.lit("")).alias("content"),
+            F.isnotnull("movie_id").alias("has_film"),
+            F.coalesce("movie_id", F.lit(0)).alias("movie_id"),
+            F.coalesce("year", F.lit(_NO_YEAR)).alias("year"),
+            CLASS,
+        )
+        state, change = versions.drop("review_id").schema, f"year int, {CLASS} int, change long"
+        changes = track_changes(versions, _newest_of_each, _supersede, state.toDDL(), change)
+        return runner.start_stateful(changes, self._apply, "append")
 
     def read(self) -> DataFrame:
         return self._series.read()
 
-
-def _versions_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Months are kept in files of their own, so that a filter on `fetched_at` skips the rest."""
-    return KeyedTable(spark, path, ["review_id"], partition_by=["fetch_month"])
-
-
-def _keyed(reviews: DataFrame) -> DataFrame:
-    return reviews.where(F.isnotnull("id")).select(F.col("id").alias("review_id"), *_PRECEDENCE)
+    def _apply(self, batch: Batch) -> None:
+        change, verdict = F.col("change"), F.col(CLASS)
+        changes = batch.rows.where(F.col("year") != _NO_YEAR).select(
+            "year",
+            change.alias("review_count"),
+            F.when(verdict == POSITIVE, change).otherwise(0).alias("positives"),
+            F.when(verdict == NEGATIVE, change).otherwise(0).alias("negatives"),
+            (change * verdict).alias("sentiment"),
+        )
+        batch.replace(self._series, adjusted(self._series, "year", changes))
 
 
 def _scored(reviews: DataFrame, model: SentimentModel) -> DataFrame:
-    once = F.lit(1).cast("bigint").alias("times_seen")
-    return model.predict(reviews, "content").select(*reviews.columns, CLASS, once)
-
-
-def _newest(batch: Batch, versions: KeyedTable, arrived: DataFrame, *derived: str) -> DataFrame:
-    """Each arrived review's winning version, with its `derived` columns as they are and were."""
+    keyed = reviews.where(F.isnotnull("id")).withColumnRenamed("id", "review_id")
+    return model.predict(keyed, "content")
 
-    def without_outdated_texts(stored: DataFrame) -> DataFrame:
-        """A version older than the whole batch loses whatever it says, so its text goes unread."""
-        earliest = batch.rows.agg(F.min("fetched_at").cast("string")).first()[0]
-        outdated = F.col("fetched_at") < F.lit(earliest).cast("timestamp_ntz")
-        blanked = stored.where(outdated).withColumn("content", F.lit(None).cast("string"))
-        return stored.where(~outdated).unionByName(blanked)
 
-    rivals = with_stored(batch, versions, arrived, without_outdated_texts)
-    merged = rivals.groupBy("review_id").agg(
-        F.max(F.struct(*_PRECEDENCE, *derived)).alias("newest"),
-        F.sum("times_seen").alias("times_seen"),
-        as_stored(*derived),
-    )
-    month = F.trunc("newest.fetched_at", "month").alias("fetch_month")
-    return merged.select("review_id", "newest.*", "times_seen", "before", month)
+def _newest_of_each(versions: pa.Table) -> pa.Table:
+    ranked = versions.sort_by([(name, "descending") for name in versions.column_names])
+    ids = ranked["review_id"]
+    return ranked.filter(np.append(True, ids[1:].to_numpy() != ids[:-1].to_numpy()))
 
 
-def _per_year(versions: DataFrame) -> DataFrame:
-    counted = versions.where(F.isnotnull("year"))
-    return counted.groupBy("year").agg(F.count("*").alias("review_count"), *verdict_counts())
+def _supersede(current: tuple | None, arrived: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+    """Versions end in their year and class. One that comes again takes its film's present year."""
+    newest = max(arrived)
+    if current is None:
+        return newest, [(*newest[-2:], 1)]
+    if newest[:-2] < current[:-2] or newest == current:
+        return current, []
+    return newest, [(*current[-2:], -1), (*newest[-2:], 1)]

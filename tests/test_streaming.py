@@ -12,13 +12,12 @@ from reelmood.catalog import all_queries
 from reelmood.dataset import Dataset
 from reelmood.errors import ReelmoodError
 from reelmood.functions.sentiment import net_sentiment
-from reelmood.sources.lines import stream_lines
 from reelmood.sources.stored import Table
 from reelmood.streaming import facts, queries
 from reelmood.streaming.batches import Runner
 from reelmood.streaming.ingest import ReviewIngest
 from reelmood.streaming.monitors import DailySentiment
-from reelmood.streaming.versions import YearlySentiment
+from reelmood.streaming.versions import CurrentReviews, YearlySentiment
 from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
 
@@ -105,13 +104,13 @@ def test_raw_files_are_ingested_as_they_land(spark, tmp_path, tiny_dir):
     }
     for name, content in files.items():
         (landing / name).write_bytes(content)
-        lines = stream_lines(spark, str(landing))
-        ingest.start(lines, data.star.dim_films, data.word_model, runner).awaitTermination()
+        running = ingest.start_on_folder(str(landing), data.star.dim_films, data.word_model, runner)
+        running.awaitTermination()
     assert rows_of(ingest.accounts()) == [
         ("a.json", 3, 1, 1, 1, 0, 1, -1),
         ("b.json.gz", 2, 0, 0, 2, 1, 1, 1),
     ]
-    assert rows_of(ingest.quarantine.read()) == [("a.json", None, "made-up junk", "bad_json")]
+    assert rows_of(ingest.quarantine.read()) == [("a.json", 3, "made-up junk", "bad_json")]
     assert [row[1:] for row in rows_of(ingest.facts.read())] == [("1", None, -1), ("2", None, 1)]
 
 
@@ -159,3 +158,30 @@ def test_an_edit_withdraws_what_was_counted_even_if_the_film_was_redated(spark,
         reviews, runner = data.stream("reviews"), Runner(f"{tmp_path}/checkpoint")
         yearly.start(reviews, dimension, data.word_model, runner).awaitTermination()
     assert rows_of(yearly.read()) == [(2020, 1, 1, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_review_upsert", "stream_year_sentiment", "stream_film_rankings"]
+)
+def test_a_batch_reads_none_of_the_history_and_state_is_on_disk(spark, tmp_path, monkeypatch, name):
+    tables = made_up.tiny_tables()
+    folder = made_up.write_tables(tmp_path, tables, skip=["reviews"])
+    (tmp_path / "reviews.parquet").mkdir()
+    opened, read = [], Table._read_parts
+
+    def deliver(count: int) -> None:
+        rows = [tables["reviews"][0] | {"id": f"r{number}"} for number in range(count)]
+        pq.write_table(made_up.arrow_table("reviews", rows), f"{folder}/reviews.parquet/{count}")
+        getattr(queries, name)(spark, folder, f"{tmp_path}/work", state_partitions=2)
+
+    def counting(table, parts, schema):
+        opened.append(read(table, parts, schema).count())
+        return read(table, parts, schema)
+
+    deliver(500)
+    monkeypatch.setattr(Table, "_read_parts", counting)
+    monkeypatch.setattr(CurrentReviews, "read", lambda _: None)
+    deliver(3)
+    assert sum(opened) < 10
+    partitions = list(tmp_path.glob("work/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == 2 and all(any(path.glob("*.changelog")) for path in partitions)
