@@ -6,33 +6,46 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.catalog import all_queries
 from reelmood.errors import ReelmoodError
-from reelmood.models.base import DEFAULT_MAX_LENGTH, DEFAULT_VOCAB_SIZE
+from reelmood.functions.sentiment import REPORT_SCALE
 from reelmood.models.recurrent_training import RecurrentSettings
+from reelmood.models.rmsprop import RMSprop
 from reelmood.models.store import load_model
 from reelmood.models.word_training import WordSettings
 from reelmood.plans.backfill import backfill, runs_table
 from reelmood.plans.build import build_warehouse
-from reelmood.plans.report import publish_report
+from reelmood.plans.increment import take_delivery
+from reelmood.plans.report import ReportSql, publish_report
 from reelmood.plans.training import train_from_archives
 from reelmood.plans.warehouse import Warehouse
+from reelmood.quality.census import growth_census
+from reelmood.quality.comparison import missing_star_keys
 from reelmood.quality.coverage import KeySets
 from reelmood.quality.gates import run_acceptance, run_id_checks
+from reelmood.runtime import tidy_run
 from reelmood.sources.inputs import Inputs
 
 Handler = Callable[[SparkSession, Namespace], DataFrame]
 
 _MODEL_KINDS = {"word": WordSettings, "recurrent": RecurrentSettings}
+_TRAINING_SETTINGS = {
+    **dict.fromkeys(["max_length", "vocab_size", "max_iterations", "dimensions", "units"], int),
+    **dict.fromkeys(["batch_size", "epochs", "replicas", "max_local_batches", "seed"], int),
+    **dict.fromkeys(["penalty", "dropout", "learning_rate"], float),
+}
 _LOCATIONS = {
     "landing": "folder of downloaded archives, with one subfolder per source",
     "model": "location of the saved classifier",
     "warehouse": "folder of the star tables",
+    "target": "folder of the star tables that should hold all keys of the warehouse",
+    "delivery": "table <name>.parquet of feed lines, or folder of unpacked files by source",
     "reports": "folder of the dated reports",
     "data": "folder of input tables, one <name>.parquet each",
     "folder": "where this stream keeps its tables and its checkpoint",
@@ -52,21 +65,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelmood").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reelmood {options.command}").getOrCreate()
     try:
-        result = options.handler(spark, options)
+        with tidy_run(spark):
+            result = options.handler(spark, options)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(_SHOWN_ROWS, truncate=60)
     except ReelmoodError as error:
         print(f"reelmood: {error}", file=sys.stderr)
         return 1
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=60)
     return 0
 
 
+def _given(options: Namespace, names: Iterable[str], accepted: Collection[str]) -> dict:
+    """The options among `names` that were set. One that does not apply is an error."""
+    given = {name: vars(options)[name] for name in names if vars(options)[name] is not None}
+    if unfit := [name for name in given if name not in accepted]:
+        raise ReelmoodError(f"these settings do not apply here: {', '.join(unfit)}")
+    return given
+
+
+def _report_sql(options: Namespace) -> ReportSql:
+    return ReportSql(options.films_sql, options.years_sql, options.cast_sql)
+
+
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """train a classifier on the downloaded corpus and save it"""
-    settings = _MODEL_KINDS[options.kind](options.max_length, options.vocab_size)
-    return train_from_archives(spark, options.landing, options.model, settings)
+    kind = _MODEL_KINDS[options.kind]
+    accepted = [field.name.replace("optimizer", "learning_rate") for field in fields(kind)]
+    settings = _given(options, _TRAINING_SETTINGS, accepted)
+    if "learning_rate" in settings:
+        settings["optimizer"] = RMSprop(settings.pop("learning_rate"))
+    return train_from_archives(spark, options.landing, options.model, kind(**settings))
 
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -82,9 +112,25 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
         strict_load=options.strict_load,
         run_id=options.run_id,
         one_pass=options.one_pass,
+        database=options.database,
+        scale=options.scale,
+        statements=_report_sql(options),
     )
 
 
+def _increment(spark: SparkSession, options: Namespace) -> DataFrame:
+    """take a new delivery into a built warehouse, scoring only its texts"""
+    warehouse = Warehouse(spark, options.warehouse)
+    before = warehouse.star()
+    take_delivery(spark, options.warehouse, options.delivery, options.model, options.database)
+    return growth_census(before, warehouse.star()).orderBy("table_name", "year")
+
+
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """list the keys of a warehouse that another one lacks"""
+    return missing_star_keys(spark, options.warehouse, options.target, options.strict)
+
+
 def _accept(spark: SparkSession, options: Namespace) -> DataFrame:
     """run the ten acceptance checks on a built warehouse"""
     warehouse = Warehouse(spark, options.warehouse)
@@ -93,14 +139,15 @@ def _accept(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _check_ids(spark: SparkSession, options: Namespace) -> DataFrame:
     """fail unless every key of one SQL query is among those of another"""
-    expected, actual = map(Warehouse(spark, options.warehouse).sql, options.statements)
+    expected = Warehouse(spark, options.warehouse).sql(options.statements[0])
+    actual = Warehouse(spark, options.target or options.warehouse).sql(options.statements[1])
     return run_id_checks({"the second query": KeySets(expected, actual)}, strict=True)
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """publish the report of a built warehouse, whatever its gates say"""
     star = Warehouse(spark, options.warehouse).star()
-    return publish_report(star, options.reports, options.as_of)
+    return publish_report(star, options.reports, options.as_of, options.scale, _report_sql(options))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,12 +165,18 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """run a ready-made query on a folder of input tables"""
-    return all_queries()[options.name](spark, options.data)
+    return _ready_made(spark, options, "location")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """let a ready-made stream catch up with the files that arrived since its last run"""
-    return all_queries()[options.name](spark, options.data, options.folder)
+    return _ready_made(spark, options, "folder", "state_partitions", "salts")
+
+
+def _ready_made(spark: SparkSession, options: Namespace, *settings: str) -> DataFrame:
+    query = all_queries()[options.name]
+    given = _given(options, settings, inspect.signature(query).parameters)
+    return query(spark, options.data, **given)
 
 
 def _parser() -> ArgumentParser:
@@ -140,8 +193,8 @@ def _parser() -> ArgumentParser:
 
     train = add("train", _train, "landing", "model")
     train.add_argument("--kind", choices=_MODEL_KINDS, default="word")
-    train.add_argument("--max-length", type=int, default=DEFAULT_MAX_LENGTH)
-    train.add_argument("--vocab-size", type=int, default=DEFAULT_VOCAB_SIZE)
+    for name, kind in _TRAINING_SETTINGS.items():
+        train.add_argument(f"--{name.replace('_', '-')}", type=kind)
 
     build = add("build", _build, "landing", "model", "warehouse", "reports")
     build.add_argument("--strict-load", action="store_true", help="fail on any rejected line")
@@ -153,17 +206,32 @@ def _parser() -> ArgumentParser:
     for command in (build, report):
         now = datetime.now(timezone.utc)
         command.add_argument("--as-of", type=datetime.fromisoformat, default=now)
+        command.add_argument("--scale", type=float, default=REPORT_SCALE, help="the neutral score")
+        for part in ReportSql._fields:
+            command.add_argument(f"--{part}-sql", help=f"your own SQL for the totals of the {part}")
+
+    increment = add("increment", _increment, "warehouse", "delivery", "model")
+    for command in (build, increment):
+        command.add_argument("--database", help="publish the tables by name in this database")
 
     add("accept", _accept, "warehouse").add_argument("--strict", action="store_true")
     add("sql", _sql, "warehouse").add_argument("statement")
-    add("check-ids", _check_ids, "warehouse").add_argument("statements", nargs=2, metavar="sql")
+    add("compare", _compare, "warehouse", "target").add_argument("--strict", action="store_true")
+    check_ids = add("check-ids", _check_ids, "warehouse")
+    check_ids.add_argument("statements", nargs=2, metavar="sql")
+    check_ids.add_argument("--target", help="run the second query on this other warehouse")
 
     past_runs = add("backfill", _backfill, "data", "model", "warehouse")
     past_runs.add_argument("--first", type=date.fromisoformat)
     past_runs.add_argument("--last", type=date.fromisoformat)
 
-    add("query", _query, "data").add_argument("name", choices=all_queries(), metavar="name")
-    streams = [name for name in all_queries() if name.startswith("stream_")]
-    add("stream", _stream, "data", "folder").add_argument("name", choices=streams)
+    query = add("query", _query, "data")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--location", help="keep what the query stores here")
+
+    stream = add("stream", _stream, "data", "folder")
+    stream.add_argument("name", choices=[n for n in all_queries() if n.startswith("stream_")])
+    stream.add_argument("--state-partitions", type=int, help="fixed by the stream's first run")
+    stream.add_argument("--salts", type=int, help="partitions of state for one film's reviews")
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -7,10 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.functions.sentiment import REPORT_SCALE
 from reelmood.models.store import load_model
 from reelmood.operators.frames import union_labelled
 from reelmood.plans.loading import load_staging
-from reelmood.plans.report import numbered, publish_report, section
+from reelmood.plans.report import ReportSql, numbered, publish_report, section
+from reelmood.plans.training import Settings, train_from_archives
 from reelmood.plans.warehouse import Warehouse
 from reelmood.quality.census import row_counts
 from reelmood.quality.gates import failed_checks, run_gates
@@ -29,18 +31,23 @@ def build_warehouse(
     strict_load: bool = False,
     run_id: str | None = None,
     one_pass: bool = False,
+    database: str | None = None,
+    scale: float = REPORT_SCALE,
+    statements: ReportSql = ReportSql(),
 ) -> DataFrame:
     """Stage, refresh, score, check and report. A failed gate always blocks the report.
 
     `strict_gates` also makes it fail the run, as `strict_load` does for a rejected line. Giving
     the `run_id` of an interrupted run resumes it. `one_pass` writes the facts already scored,
     which is cheaper than updating them but leaves the old facts in place until scoring is done.
+    The tables are published by name in `database`, if one is given. `scale` and `statements` go
+    to `publish_report`.
 
     Returns rows in the report's shape: section 'table' with the row counts, section 'gate' with
     the numbers of missing ids, and the report's own sections if it was published.
     """
     model = load_model(spark, model_path)
-    warehouse = Warehouse(spark, warehouse_path)
+    warehouse = Warehouse(spark, warehouse_path, database)
     load_staging(landing, warehouse.staging, strict_load, run_id)
     build = warehouse.build_in_one_pass if one_pass else warehouse.build
     build(warehouse.staging, model, run_id)
@@ -59,4 +66,20 @@ def build_warehouse(
     if failed := failed_checks(gates):
         _log.warning("the report is withheld because of %s", failed)
         return outcome
-    return outcome.unionByName(publish_report(star, report_folder, as_of))
+    return outcome.unionByName(publish_report(star, report_folder, as_of, scale, statements))
+
+
+def train_and_build(
+    spark: SparkSession,
+    landing: str,
+    model_path: str,
+    warehouse_path: str,
+    report_folder: str,
+    as_of: datetime,
+    settings: Settings,
+    **build_options: object,
+) -> DataFrame:
+    """Train and save a classifier, then `build_warehouse` with the model as it loads again."""
+    train_from_archives(spark, landing, model_path, settings)
+    locations = landing, model_path, warehouse_path, report_folder
+    return build_warehouse(spark, *locations, as_of, **build_options)

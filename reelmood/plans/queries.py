@@ -1,29 +1,34 @@
 """Ready-made runs of the jobs over a folder of input tables.
 
-Each stores its tables in a new working folder and returns what it finds there afterwards.
+Each stores its tables in a new working folder and returns what it finds there afterwards. Those
+that take a `location` store there instead, so that a model or warehouse can be used again.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.dataset import Dataset
+from reelmood.models.base import SHORT_MAX_LENGTH
 from reelmood.models.recurrent_training import RecurrentSettings
 from reelmood.models.store import load_model
 from reelmood.operators.star import DerivedStar, review_dimension
 from reelmood.plans import feeds
 from reelmood.plans.backfill import backfill, runs_table
-from reelmood.plans.build import build_warehouse
-from reelmood.plans.loading import load_staging, load_summary
+from reelmood.plans.build import build_warehouse, train_and_build
+from reelmood.plans.increment import take_delivery
+from reelmood.plans.loading import load_staging, load_summary, store_staging
 from reelmood.plans.report import publish_report
 from reelmood.plans.training import train_and_save, train_from_archives
 from reelmood.plans.warehouse import ClassTarget, Warehouse
 from reelmood.quality import census
 from reelmood.quality.gates import run_acceptance
-from reelmood.runtime import concurrently, work_folder
+from reelmood.runtime import concurrently, session_like, work_folder
 from reelmood.schemas import CLASS, FILM_FACTS, STAGING
 from reelmood.sources.corpus import TRAINING_SOURCE
 from reelmood.sources.landing import landed
@@ -56,6 +61,49 @@ def warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
         )
 
 
+def recurrent_warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    settings: RecurrentSettings = RecurrentSettings(max_length=SHORT_MAX_LENGTH),
+) -> DataFrame:
+    """Each review's facts and verdict in a warehouse scored by a newly trained recurrent network.
+
+    By default the network reads the last 30 tokens of a text.
+    """
+    folder = location or work_folder(spark, "build")
+    model, tables, reports = (f"{folder}/{name}" for name in ("model", "warehouse", "reports"))
+    with landed(Dataset(spark, data_dir).archives, [*STAGING, TRAINING_SOURCE]) as landing:
+        train_and_build(spark, landing, model, tables, reports, REPORT_DATE, settings)
+    warehouse = Warehouse(spark, tables)
+    chances = warehouse.scores().read().drop(CLASS)
+    reviews = census.review_census(warehouse.star()).join(chances, "review_id", "left")
+    return reviews.select("table_name", "review_id", "fact_rows", "p_negative", CLASS)
+
+
+def warehouse_increment(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Each table's rows and sentiment per year, before and after the feed is taken in."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark, location)
+    staging = partial(store_staging, data, warehouse.staging)
+    concurrently(spark, [staging, partial(warehouse.build_in_one_pass, data, data.word_model)])
+    before = warehouse.star()
+    take_delivery(spark, warehouse.path, data.path("feed_lines"), data.path("model_words"))
+    return census.growth_census(before, warehouse.star())
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """What another SQL session finds, column by column, in the star tables published by name."""
+    data, database = Dataset(spark, data_dir), database or f"reelmood_{uuid.uuid4().hex}"
+    warehouse = _new_warehouse(spark, location, database)
+    warehouse.refresh(data)
+    warehouse.build(data, data.word_model)
+    return census.catalog_census(session_like(spark), database)
+
+
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging tables from the downloaded archives, and account for files and lines."""
     area = StagingArea(spark, work_folder(spark, "staging"))
@@ -140,31 +188,40 @@ def merge_film_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.merge_films(*_store_and_deliver(data, feeds.film_catalogue(data.films), "films"))
 
 
-def classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_train(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train on the downloaded corpus, then score the labelled reviews with the reloaded model."""
-    data, model_path = Dataset(spark, data_dir), work_folder(spark, "model")
+    data, model_path = Dataset(spark, data_dir), location or work_folder(spark, "model")
     with landed(data.archives, [TRAINING_SOURCE]) as landing:
         train_from_archives(spark, landing, model_path)
     predictions = load_model(spark, model_path).predict(data.labelled_reviews)
     return predictions.select("row_id", "p_negative", CLASS)
 
 
-def train_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_classify(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The stored film fact, scored by a classifier that was first trained and saved."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, "trained")
+    data, folder = Dataset(spark, data_dir), location or work_folder(spark, "trained")
     train_and_save(data.labelled_reviews, f"{folder}/model")
     star = DerivedStar(data, load_model(spark, f"{folder}/model"))
     return Table(spark, f"{folder}/{FILM_FACTS}").replace(star.film_facts)
 
 
-def recurrent_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurrent_classifier_train(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    settings: RecurrentSettings = RecurrentSettings(),
+) -> DataFrame:
     """Train and save the recurrent classifier; returns its accuracy and loss after each epoch."""
     corpus = Dataset(spark, data_dir).labelled_reviews
-    return train_and_save(corpus, work_folder(spark, "model"), RecurrentSettings())
+    return train_and_save(corpus, location or work_folder(spark, "model"), settings)
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, work_folder(spark, "warehouse"))
+def _new_warehouse(
+    spark: SparkSession, location: str | None = None, database: str | None = None
+) -> Warehouse:
+    return Warehouse(spark, location or work_folder(spark, "warehouse"), database)
 
 
 def _scored_warehouse(data: Dataset) -> Warehouse:

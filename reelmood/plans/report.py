@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,23 @@ from reelmood.sources.stored import Table
 SECTION_COLUMNS = {"position": "int", "label": "string", "sentiment": "double", "value": "double"}
 
 
+class ReportSql(NamedTuple):
+    """SQL over the star tables to use in place of the report's own totals.
+
+    Each statement returns two columns: a title, year or name, and its sentiment.
+    """
+
+    films: str | None = None
+    years: str | None = None
+    cast: str | None = None
+
+
 def publish_report(
-    star: Star, folder: str, as_of: datetime, scale: float = REPORT_SCALE
+    star: Star,
+    folder: str,
+    as_of: datetime,
+    scale: float = REPORT_SCALE,
+    statements: ReportSql = ReportSql(),
 ) -> DataFrame:
     """Write the report to `<folder>/<as_of in epoch seconds>` and return its rows.
 
@@ -29,9 +45,17 @@ def publish_report(
     The sections are 'headline', 'top_films', 'worst_films' and 'top_cast', whose `value` is the
     normalized score; 'density', the distribution curve; and 'years', the yearly series.
     """
-    table = report_table(star.film_facts.sparkSession, folder, as_of)
-    with materialized(sentiment.by_title(star.film_facts, star.dim_films)) as titles:
-        rows = _sections(star, titles, scale).repartition(1)
+
+    def totals(statement: str | None, own: DataFrame) -> DataFrame:
+        return star.sql(statement).toDF(*own.columns) if statement else own
+
+    facts = star.summed_film_facts
+    films = totals(statements.films, sentiment.by_title(facts, star.dim_films))
+    years = totals(statements.years, sentiment.by_year(facts))
+    names = totals(statements.cast, sentiment.by_name(facts, star.dim_cast))
+    table = report_table(facts.sparkSession, folder, as_of)
+    with materialized(films) as titles:
+        rows = _sections(titles, years, names, scale).repartition(1)
         return table.replace(rows, {"title": f"What audiences think of films ({as_of:%Y-%m-%d})"})
 
 
@@ -57,12 +81,11 @@ def numbered(rows: DataFrame, order: str) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(Window.orderBy(order)))
 
 
-def _sections(star: Star, titles: DataFrame, scale: float) -> DataFrame:
+def _sections(titles: DataFrame, years: DataFrame, names: DataFrame, scale: float) -> DataFrame:
     def listed(ranking: Callable[..., DataFrame], totals: DataFrame, label: str) -> DataFrame:
         rows = ranking(totals, label, scale=scale)
         return section(rows, label=label, value="normalized_sentiment")
 
-    names = sentiment.by_name(star.film_facts, star.dim_cast)
     top_films = listed(rankings.best_normalized, titles, "title")
     return union_labelled(
         "section",
@@ -72,6 +95,6 @@ def _sections(star: Star, titles: DataFrame, scale: float) -> DataFrame:
             "worst_films": listed(rankings.worst_normalized, titles, "title"),
             "top_cast": listed(rankings.best_normalized, names, "full_name"),
             "density": section(distribution.density(titles), value="density"),
-            "years": section(numbered(sentiment.by_year(star.film_facts), "year"), label="year"),
+            "years": section(numbered(years, "year"), label="year"),
         },
     )

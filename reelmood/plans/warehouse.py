@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 import logging
-import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.models.base import SentimentModel
+from reelmood.operators.joins import has_hot_key
 from reelmood.operators.star import (
     DerivedStar,
     Staging,
     Star,
     StarFrames,
+    bucketed_cast_facts,
     cast_facts,
     unscored_film_facts,
 )
-from reelmood.operators.updates import greatest_scores, with_scores
-from reelmood.runtime import concurrently
+from reelmood.operators.updates import best_predictions, with_scores
+from reelmood.runtime import concurrently, tidy_run
 from reelmood.schemas import CAST_FACTS, CLASS, DIMENSIONS, FILM_FACTS, STAR
+from reelmood.sources.buckets import Buckets
 from reelmood.sources.staging import StagingArea
 from reelmood.sources.stored import Table
 
 _log = logging.getLogger(__name__)
 
-# View names belong to the session, which several warehouses may share.
-_NAMING_VIEWS = threading.Lock()
+# The scores of fewer reviews than this are small enough for Spark to broadcast.
+BUCKETED_FROM_REVIEWS = 200_000
 
 
 class TextSource(NamedTuple):
@@ -57,9 +59,13 @@ class Warehouse:
 
     Every step writes one table and, in the same commit, notes the `run_id` it belongs to. Calling
     `build` again with the id of an interrupted run therefore skips exactly the finished steps.
+
+    With a `database`, every step also publishes its table there, under the table's name, so that
+    any session sharing the catalog reads the current rows without this library.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+        self.database = database
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging = StagingArea(spark, f"{self.path}/staging")
@@ -67,22 +73,31 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def scores(self, source: TextSource = REVIEW_TEXTS) -> Table:
+        """The classes last given to the texts of `source`. A key's greatest is the one in force."""
+        return self.table(f"{source.table}_scores")
+
+    def publish(self, names: Iterable[str] = STAR) -> None:
+        """Point the `database`, if there is one, at the current rows of these star tables."""
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            for name in STAR.keys() & names:
+                self.table(name).register(f"{self.database}.{name}")
+
     def star(self) -> Star:
         """The six tables as they stand now. Later writes do not affect the returned DataFrames."""
         return StarFrames(*(self.table(name).read() for name in STAR))
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL over the six tables, by their names. `parameters` fill its `:name` markers."""
-        with _NAMING_VIEWS:
-            for name, rows in self.star().tables().items():
-                rows.createOrReplaceTempView(name)
-            return self.spark.sql(statement, parameters or None)
+        return self.star().sql(statement, **parameters)
 
     def create(self) -> None:
         """Create, empty but typed, whichever of the six tables do not exist yet."""
         for name, spec in STAR.items():
             if not self.table(name).exists():
                 self.table(name).replace(self.spark.createDataFrame([], spec.ddl))
+        self.publish()
 
     def build(self, staging: Staging, model: SentimentModel, run_id: str | None = None) -> None:
         """Refresh all tables, then update both facts with the model's classes."""
@@ -98,9 +113,12 @@ class Warehouse:
         self._write_facts("refresh with scores", run_id, scored)
 
     def refresh(self, staging: Staging, run_id: str | None = None) -> None:
-        """Replace the four dimensions, then the two facts, which are left unscored."""
+        """Replace the four dimensions, then the two facts, which are left unscored.
+
+        Large facts are bucketed by review id, so that `classify` need not shuffle them.
+        """
         self._refresh_dimensions(staging, run_id)
-        self._write_facts("refresh", run_id, self._unscored_facts())
+        self._write_facts("refresh", run_id, self._unscored_facts(), self._fact_buckets())
 
     def classify(
         self,
@@ -112,11 +130,14 @@ class Warehouse:
         """Score the texts of `source` once, and update each target table by key."""
         scores = self._score(model, source, run_id)
 
-        def update(target: ClassTarget) -> DataFrame:
-            renamed = scores.toDF(target.key, target.column)
-            return with_scores(self._read(target.table), renamed, target.key, target.column)
+        def update(name: str, key: str, column: str) -> None:
+            table = self.table(name)
+            bucketed = bool(table.buckets) and table.buckets.key == key
+            rows = table.read_bucketed() if bucketed else table.read()
+            updated = partial(with_scores, rows, scores.toDF(key, column), key, column, bucketed)
+            self._run_step("classify", run_id, name, updated, table.buckets if bucketed else None)
 
-        self._run_steps("classify", run_id, {t.table: partial(update, t) for t in targets})
+        concurrently(self.spark, (partial(update, *target) for target in targets))
 
     def finished_steps(self, name: str, run_id: str) -> list[str]:
         """The steps of a run that table `name` has been through."""
@@ -128,39 +149,58 @@ class Warehouse:
 
     def _refresh_dimensions(self, staging: Staging, run_id: str | None) -> None:
         derived = DerivedStar(staging)
-        contents = {name: partial(getattr, derived, name) for name in DIMENSIONS}
-        self._run_steps("refresh", run_id, contents)
+
+        def refresh(name: str) -> None:
+            self._run_step("refresh", run_id, name, partial(getattr, derived, name))
+
+        concurrently(self.spark, (partial(refresh, name) for name in DIMENSIONS))
 
     def _unscored_facts(self) -> DataFrame:
         return unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
 
-    def _write_facts(self, step: str, run_id: str | None, film_facts: DataFrame) -> None:
-        self._run_steps(step, run_id, {FILM_FACTS: lambda: film_facts})
-        passed_on = partial(cast_facts, self._read("dim_cast"), self._read(FILM_FACTS))
-        self._run_steps(step, run_id, {CAST_FACTS: passed_on})
+    def _fact_buckets(self) -> Buckets | None:
+        """No buckets if the scores will be broadcast, or if one review id would crowd its own."""
+        reviews, conf = self._read("dim_reviews"), self.spark.conf
+        may_broadcast = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if may_broadcast and reviews.count() < BUCKETED_FROM_REVIEWS:
+            return None
+        if has_hot_key(reviews, "review_id"):
+            return None
+        return Buckets("review_id", int(conf.get("spark.sql.shuffle.partitions")))
+
+    def _write_facts(
+        self, step: str, run_id: str | None, film_facts: DataFrame, buckets: Buckets | None = None
+    ) -> None:
+        arranged = buckets.arrange(film_facts) if buckets else film_facts
+        self._run_step(step, run_id, FILM_FACTS, lambda: arranged, buckets)
+        pass_on = partial(bucketed_cast_facts, buckets=buckets) if buckets else cast_facts
+        passed_on = partial(pass_on, self._read("dim_cast"), self._read(FILM_FACTS))
+        self._run_step(step, run_id, CAST_FACTS, passed_on, buckets)
 
     def _score(self, model: SentimentModel, source: TextSource, run_id: str | None) -> DataFrame:
         def score() -> DataFrame:
             texts = self._read(source.table).select(source.key, source.text)
-            return greatest_scores(model.classify(texts, source.text), source.key)
+            return best_predictions(model.predict(texts, source.text), source.key)
 
-        name = f"{source.table}_scores"
-        self._run_steps("score", run_id, {name: score})
-        return self._read(name)
+        self._run_step("score", run_id, f"{source.table}_scores", score)
+        return self.scores(source).read().select(source.key, CLASS)
 
-    def _run_steps(
-        self, step: str, run_id: str | None, contents: dict[str, Callable[[], DataFrame]]
+    def _run_step(
+        self,
+        step: str,
+        run_id: str | None,
+        name: str,
+        contents: Callable[[], DataFrame],
+        buckets: Buckets | None = None,
     ) -> None:
-        """Write the named tables side by side, except those that have had this run's `step`."""
+        """Write table `name`, unless it has had this run's `step`."""
         run_id = run_id or uuid.uuid4().hex
-
-        def write(name: str) -> None:
-            finished = self.finished_steps(name, run_id)
-            if step in finished:
-                _log.info("%s: step '%s' was finished before", name, step)
-                return
+        finished = self.finished_steps(name, run_id)
+        if step in finished:
+            _log.info("%s: step '%s' was finished before", name, step)
+        else:
             notes = {"run_id": run_id, "steps": [*finished, step]}
-            self.table(name).replace(contents[name](), notes)
+            with tidy_run(self.spark):
+                self.table(name).replace(contents(), notes, buckets)
             _log.info("%s: step '%s' is finished", name, step)
-
-        concurrently(self.spark, (partial(write, name) for name in contents))
+        self.publish([name])

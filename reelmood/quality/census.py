@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import UNSCORED, net_sentiment
-from reelmood.operators.frames import total, union_labelled
+from reelmood.operators.frames import total, union_all, union_labelled
 from reelmood.operators.star import Star
-from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, KEY_OWNERS
+from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, KEY_OWNERS, STAR
 
+_FACTS = (FILM_FACTS, CAST_FACTS)
 _COUNTED_IDS = {table: key for key, table in KEY_OWNERS.items()} | {
     FILM_FACTS: "review_id",
     CAST_FACTS: "cast_id",
@@ -56,6 +57,51 @@ def year_census(star: Star) -> DataFrame:
     )
 
 
+def review_census(star: Star) -> DataFrame:
+    """Per fact table, review id and class: its rows."""
+    by_review = _both_facts(star).groupBy("table_name", "review_id", CLASS)
+    return by_review.agg(F.count("*").alias("fact_rows"))
+
+
+def growth_census(before: Star, after: Star) -> DataFrame:
+    """Per table and release year: its rows and, for a fact, its net sentiment at two times."""
+
+    def counted(rows: DataFrame, time: str) -> DataFrame:
+        year = F.year("date_id") if "date_id" in rows.columns else F.lit(None).cast("int")
+        verdict = F.col(CLASS) if CLASS in rows.columns else F.lit(0)
+        return rows.groupBy(year.alias("year")).agg(
+            F.count("*").alias(f"rows_{time}"), F.sum(verdict).alias(f"sentiment_{time}")
+        )
+
+    stars, is_fact = {"before": before, "after": after}, F.col("table_name").isin(*_FACTS)
+    counts = union_all(
+        union_labelled("table_name", {n: counted(rows, time) for n, rows in star.tables().items()})
+        for time, star in stars.items()
+    )
+    return counts.groupBy("table_name", "year").agg(
+        *(total(f"rows_{time}").alias(f"rows_{time}") for time in stars),
+        *(F.when(is_fact, total(f"sentiment_{time}")).alias(f"sentiment_{time}") for time in stars),
+    )
+
+
+def catalog_census(spark: SparkSession, database: str) -> DataFrame:
+    """Per column of each star table that `spark` finds by name: its type, rows and values."""
+
+    def census(rows: DataFrame) -> DataFrame:
+        figures = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_distinct(name).alias("distinct_values"),
+            )
+            for name, kind in rows.dtypes
+        )
+        return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    return union_labelled("table_name", {n: census(spark.table(f"{database}.{n}")) for n in STAR})
+
+
 def _both_facts(star: Star) -> DataFrame:
     return union_labelled("table_name", {FILM_FACTS: star.film_facts, CAST_FACTS: star.cast_facts})
 

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.dataset import Dataset
+from reelmood.operators.history import latest_fetches
 from reelmood.operators.star import StagingFrames, Star
 from reelmood.plans.warehouse import Warehouse
-from reelmood.quality import constraints, coverage, credits, gates, reconciliation
+from reelmood.quality import comparison, constraints, coverage, credits, gates, reconciliation
 from reelmood.runtime import concurrently, materialize, work_folder
 from reelmood.schemas import STAGING
 from reelmood.sources import records
@@ -31,6 +32,16 @@ def missing_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_keys(star.dim_reviews.select(pair), star.film_facts.select(pair))
 
 
+def compare_warehouses(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The keys that a warehouse of only the latest fetches lacks against one of all rows."""
+    data = Dataset(spark, data_dir)
+    films, reviews = map(latest_fetches, (data.films, data.reviews))
+    latest = StagingFrames(films, reviews, data.credits, data.people)
+    source, target = (Warehouse(spark, work_folder(spark, side)) for side in ("source", "target"))
+    concurrently(spark, [partial(source.refresh, data), partial(target.refresh, latest)])
+    return comparison.missing_star_keys(spark, source.path, target.path, strict)
+
+
 def stale_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the facts would lack if the dimensions took in the feed and they were not rebuilt."""
     data = Dataset(spark, data_dir)
@@ -52,13 +63,13 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_class_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classes in the scored facts are exactly -1 and 1."""
     star = Dataset(spark, data_dir).scored_star
-    return constraints.check_class_domain(star.film_facts, star.cast_facts)
+    return constraints.check_class_domain(star.film_facts, star.cast_fact_classes)
 
 
 def observed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that occur in either scored fact."""
     star = Dataset(spark, data_dir).scored_star
-    return constraints.observed_classes(star.film_facts, star.cast_facts)
+    return constraints.observed_classes(star.film_facts, star.cast_fact_classes)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from reelmood.catalog import all_queries
 from reelmood.cli import main
+from reelmood.models.store import load_model
 from reelmood.sources.inputs import Inputs
 from reelmood.sources.landing import land_downloads
 from tests.compare import rows_of
@@ -48,3 +49,13 @@ def test_backfill(spark, tmp_path, tiny_dir, capsys):
     places = [f"--data={tiny_dir}", f"--model={tiny_dir}/model_words.parquet"]
     assert main(["backfill", *places, f"--warehouse={tmp_path}"]) == 0
     assert "2021-01-02" in capsys.readouterr().out
+
+
+def test_training_settings_reach_the_network(spark, tmp_path, odd_dir, capsys):
+    land_downloads(Inputs(spark, odd_dir).archives, f"{tmp_path}/landing")
+    train = ["train", f"--landing={tmp_path}/landing", f"--model={tmp_path}/model", "--units=3"]
+    assert main(train) == 1
+    assert "do not apply here: units" in capsys.readouterr().err
+    more = ["--dimensions=5", "--epochs=1", "--batch-size=2", "--replicas=2", "--learning-rate=0.1"]
+    assert main([*train, "--kind=recurrent", *more]) == 0
+    assert load_model(spark, f"{tmp_path}/model").network.kernel.shape == (5, 4 * 3)

@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelmood.dataset import Dataset
 from reelmood.models import queries as text_queries
 from reelmood.models.lookup import WordLookup
-from reelmood.operators import queries
+from reelmood.operators import joins, queries
 from reelmood.operators.joins import broadcast_if_small, fanout_join, skew_join
+from reelmood.plans.queries import classify_facts
+from reelmood.plans.warehouse import Warehouse
+from reelmood.quality import census
 from reelmood.quality import queries as audits
+from reelmood.schemas import CAST_FACTS
+from reelmood.sources.stored import Table
 from tests.compare import assert_matches_sql, rows_of
 
 # With these options small inputs are planned as large ones would be.
@@ -143,3 +149,62 @@ def test_keys_are_marked_for_broadcast_only_if_they_fit(spark):
     keys = spark.range(100).select(F.col("id").cast("string"))
     assert broadcast_if_small(keys, max_bytes=1000) is keys
     assert broadcast_if_small(keys, max_bytes=100_000) is not keys
+
+
+def test_the_film_fact_takes_one_scan_and_two_shuffles_of_reviews(spark, settings, odd_dir):
+    settings(AS_IF_LARGE)
+    plan = final_plan(queries.fact_film(spark, odd_dir))
+    of_films = 1
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1 + of_films, 2 + of_films)
+
+
+def test_a_hot_review_id_is_kept_out_of_a_single_task(spark, settings, odd_dir, monkeypatch):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_TASK", 1)
+    result = queries.fact_film(spark, odd_dir)
+    assert "Window" not in final_plan(result)
+    assert_matches_sql(result, queries.fact_film, odd_dir)
+
+
+def test_the_cast_ranking_derives_the_cast_dimension_once(spark, settings, odd_dir):
+    settings(AS_IF_LARGE)
+    plan = queries._names(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [tconst") == 1
+
+
+def test_a_hot_film_with_few_credits_is_tiled(spark):
+    one_film = (F.col("id") % 1).alias("key")
+    reviews = spark.range(0, 20_000, 1, 1).select(one_film, "id")
+    credits = spark.range(4).select(one_film, F.col("id").alias("credit"))
+    joined = fanout_join(reviews, credits, "key", rows_per_task=4000)
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    most, rows = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert rows == 80_000 and most < rows / 3
+
+
+def test_scoring_does_not_shuffle_stored_facts(spark, settings, odd_dir, tmp_path, monkeypatch):
+    settings(AS_IF_LARGE)
+    data, warehouse, plans = Dataset(spark, odd_dir), Warehouse(spark, str(tmp_path)), []
+    write = Table._write
+
+    def noting_plan(table, rows, buckets):
+        if table.path.endswith(CAST_FACTS):
+            plans.append(final_plan(rows))
+        return write(table, rows, buckets)
+
+    monkeypatch.setattr(Table, "_write", noting_plan)
+    warehouse.build(data, data.word_model)
+    refresh, update = plans
+    assert refresh.index("Generate") < refresh.index("Exchange")
+    assert update.index("Bucketed: true") < update.index("Exchange")
+    assert update.count("Exchange") == 1
+    assert_matches_sql(census.class_census(warehouse.star()), classify_facts, odd_dir)
+    assert_matches_sql(warehouse.star().cast_facts, queries.fact_cast, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "query", [audits.check_class_domain, audits.observed_classes, audits.stale_fact_audit]
+)
+def test_checks_of_distinct_values_never_form_the_cast_fact(spark, tiny_dir, monkeypatch, query):
+    monkeypatch.delattr("reelmood.operators.star.cast_facts")
+    query(spark, tiny_dir)

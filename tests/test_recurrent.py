@@ -5,10 +5,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from reelmood.dataset import Dataset
 from reelmood.models import examples, queries
 from reelmood.models.averaging import average_over_tasks
+from reelmood.models.evaluation import metrics
 from reelmood.models.lstm import Network, backpropagate, initial_network
 from reelmood.models.recurrent_training import RecurrentSettings, train_recurrent
 from reelmood.models.rmsprop import RMSprop
@@ -17,8 +19,10 @@ from reelmood.models.store import load_model, save_model
 from reelmood.models.vocabulary import Tokenizer
 from reelmood.operators.queries import top_films_recurrent
 from reelmood.operators.star import DerivedStar
-from reelmood.plans.queries import recurrent_classifier_train
-from reelmood.schemas import CLASS
+from reelmood.plans.queries import recurrent_classifier_train, recurrent_warehouse_build
+from reelmood.plans.warehouse import Warehouse
+from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS
+from reelmood.sources.queries import read_labelled_csv
 from tests import brute_force
 from tests.compare import assert_rows_equal, in_order, rows_of, sql_rows
 
@@ -30,7 +34,7 @@ SMALL = RecurrentSettings(
     dropout=0.1,
     batch_size=10,
     epochs=2,
-    optimizer=RMSprop(0.02),
+    optimizer=RMSprop(0.05),
 )
 
 
@@ -124,3 +128,38 @@ def test_the_full_network_reaches_a_good_held_out_accuracy(spark, large_dir):
     assert len(curve) == 10
     assert curve[5, "train"][2] < curve[1, "train"][2]
     assert curve[5, "valid"][1] >= 0.75
+
+
+def test_training_does_not_depend_on_the_clusters_size(spark, small_dir, monkeypatch):
+    rows = examples.with_split(examples.labelled(Dataset(spark, small_dir).labelled_reviews))
+    networks = []
+    for cores in (2, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        networks.append(train_recurrent(rows, SMALL)[0].network)
+    for few, many in zip(*networks, strict=True):
+        np.testing.assert_allclose(few, many, atol=1e-6)
+
+
+@pytest.mark.parametrize("replicas", [2, 8])
+def test_a_reloaded_network_judges_unseen_texts(spark, large_dir, tmp_path, replicas):
+    settings = RecurrentSettings(max_length=30, replicas=replicas)
+    recurrent_classifier_train(spark, large_dir, str(tmp_path), settings)
+    unseen = load_model(spark, str(tmp_path)).predict(read_labelled_csv(spark, large_dir))
+    measured = unseen.agg(*metrics()).first()
+    assert measured.examples > 1000 and measured.accuracy >= 0.78
+
+
+def test_a_network_trained_on_the_archives_scores_both_facts(spark, large_dir, tmp_path):
+    found = recurrent_warehouse_build(spark, large_dir, str(tmp_path)).collect()
+    classes = {row.review_id: row[CLASS] for row in found if row.table_name == FILM_FACTS}
+    for row in found:
+        verdict = 0 if row.review_id is None else -1 if row.p_negative > 0.5 else 1
+        assert row[CLASS] == classes[row.review_id] == verdict
+
+    staging = Warehouse(spark, f"{tmp_path}/warehouse").staging
+    by_words = DerivedStar(staging, Dataset(spark, large_dir).word_model)
+    expected = dict(rows_of(by_words.film_facts.select("review_id", CLASS).dropna()))
+    assert np.mean([classes[review_id] == expected[review_id] for review_id in expected]) >= 0.75
+    cast_rows = sum(row.fact_rows for row in found if row.table_name == CAST_FACTS)
+    assert cast_rows == by_words.cast_facts.count()
+    assert any((tmp_path / "reports").iterdir())

@@ -14,9 +14,10 @@ from reelmood.plans import feeds, queries
 from reelmood.plans.backfill import backfill, runs_table
 from reelmood.plans.build import build_warehouse
 from reelmood.plans.loading import load_staging, load_summary
-from reelmood.plans.report import publish_report, report_table
+from reelmood.plans.report import ReportSql, publish_report, report_table
 from reelmood.plans.warehouse import ClassTarget, TextSource, Warehouse
 from reelmood.quality import census
+from reelmood.quality.comparison import missing_between, missing_star_keys
 from reelmood.quality.queries import check_no_missing_ids
 from reelmood.schemas import CAST_FACTS, STAGING, STAR
 from reelmood.sources.landing import landed
@@ -164,7 +165,7 @@ def test_a_restart_redoes_only_the_step_that_was_cut_short(spark, tmp_path, odd_
     finished, restarted = commits_under(tmp_path), Warehouse(spark, str(tmp_path))
     assert restarted.star().cast_facts.where("review_sentiment_class <> 0").isEmpty()
     restarted.build(data, data.word_model, "night")
-    assert commits_under(tmp_path) - finished == {f"{CAST_FACTS}/table_version=3"}
+    assert commits_under(tmp_path) - finished == {f"{CAST_FACTS}/version-3"}
     assert_matches_sql(census.year_census(restarted.star()), queries.warehouse_resume, odd_dir)
 
     restarted.classify(data.word_model)
@@ -204,7 +205,7 @@ def test_backfilling_in_pieces_equals_backfilling_at_once(spark, tmp_path, odd_d
     assert runs.read().where(F.col("run_date") == second).first()["review_rows"] == 0
     backfill(data.films, data.reviews, data.word_model, runs, second, second)
     assert_matches_sql(runs.read(), queries.daily_backfill, odd_dir)
-    assert [path.name for path in tmp_path.glob("*=3/run_date=*")] == ["run_date=2021-01-02"]
+    assert [path.name for path in tmp_path.glob("version-3/run_date=*")] == ["run_date=2021-01-02"]
 
 
 def test_a_run_on_a_quiet_day_repeats_the_totals(spark, tmp_path, tiny_dir):
@@ -241,3 +242,55 @@ def test_score_batches_may_come_one_by_one_and_the_last_twice(spark, tmp_path, o
     for day in [*days, days[-1]]:
         feeds.apply_score_batches(facts, scores.where(F.col("day") == day), "day")
     assert_matches_sql(facts.read(), queries.apply_scores, odd_dir)
+
+
+def test_a_failed_strict_load_leaves_all_staging_tables_as_they_were(spark, tmp_path):
+    area = StagingArea(spark, f"{tmp_path}/staging")
+
+    def land(film: str, review: str) -> str:
+        for source, line in [("films", film), ("reviews", review)]:
+            (tmp_path / "in" / source).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / source / "a.zip").write_bytes(made_up.zipped(("b.json", line)))
+        return f"{tmp_path}/in"
+
+    load_staging(land('{"id": 1}', "{}"), area, strict=True)
+    with pytest.raises(RejectedLinesError, match=r"a.zip/b.json: 'made-up junk' \(line 2\)"):
+        load_staging(land('{"id": 2}', "{}\nmade-up junk"), area, strict=True)
+    assert rows_of(area.films.select("id")) == [(1,)]
+
+
+def test_the_report_takes_the_callers_own_totals(spark, tmp_path, tiny_dir):
+    own = ReportSql(
+        films="SELECT title, count(*) FROM dim_films GROUP BY title",
+        years="SELECT year, count(*) FROM dim_dates GROUP BY year",
+        cast="SELECT full_name, count(*) FROM dim_cast GROUP BY full_name",
+    )
+    report = publish_report(Dataset(spark, tiny_dir).star, str(tmp_path), AS_OF, 1, own)
+    first = {row[0]: row[2:] for row in rows_of(report.where("position = 1"))}
+    assert first["worst_films"] == ("Beta", 1, 1.5) and first["top_cast"] == ("Ash", 2, 2)
+    assert first["years"] == ("2019", 1, None)
+
+
+def test_the_catalog_shows_the_current_scored_tables(on_all_tables):
+    views = {n: n.removeprefix("fact_").replace("review_sentiments", "facts") for n in STAR}
+    statement = " UNION ALL ".join(
+        f"SELECT '{name}', '{column}', '{kind}', count(*), count(DISTINCT {column}) FROM {view}"
+        for name, view in views.items()
+        for column, kind in STAR[name].columns.items()
+    )
+    for data_dir, result in on_all_tables(queries.warehouse_catalog).items():
+        assert len(result) == 21 and rows_of(result) == sql_rows(statement, data_dir)
+
+
+def test_two_warehouses_are_compared_as_they_stand(spark, tmp_path, tiny_dir):
+    source, target = (Warehouse(spark, f"{tmp_path}/{side}") for side in ("source", "target"))
+    source.refresh(Dataset(spark, tiny_dir))
+    target.create()
+    commits = commits_under(tmp_path)
+    assert missing_star_keys(spark, target.path, source.path).isEmpty()
+    titles = {"titles": ("SELECT title FROM dim_films", "SELECT 'Beta'")}
+    found = rows_of(missing_between(spark, source.path, target.path, titles))
+    assert found == [("titles", "Alpha", 2), ("titles", "Delta", 1)]
+    with pytest.raises(QualityError, match="Alpha"):
+        missing_between(spark, source.path, target.path, titles, strict=True)
+    assert commits_under(tmp_path) == commits
