@@ -67,16 +67,14 @@ def rewrite_in_blocks(
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     n_blocks = max(math.ceil(rows.agg(total(size)).first()[0] / block_bytes), 1)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = rows.withColumn("block", block).repartitionById(n_blocks, "block")
+    blocks = _Blocks(rows.withColumn("block", block), n_blocks, script, replies=[])
 
-    replies: list[DataFrame] = []
     for number, step in enumerate(steps):
         n_shards = math.ceil(n_blocks / step.blocks_per_shard)
         arrays = ", ".join(f"{name} array<{kind}>" for name, kind in step.columns.items())
-        asked = _pass(blocks, replies, script, _asker(n_shards), f"block int, shard int, {arrays}")
+        asked = blocks.replay(_asker(n_shards), f"block int, shard int, {arrays}")
         shards = asked.repartitionById(n_shards, "shard").groupBy("shard")
-        answered = shards.applyInArrow(_answerer(number, step), _REPLY_SCHEMA)
-        replies.append(answered.repartitionById(n_blocks, "block"))
+        blocks.hear(shards.applyInArrow(_answerer(number, step), _REPLY_SCHEMA))
 
     added = StructType.fromDDL(results)
     schema = StructType([*rows.schema, *added]).toNullable()
@@ -84,31 +82,44 @@ def rewrite_in_blocks(
     def finish(block: pa.Table, found: dict) -> pa.Table:
         return pa.table({n: found[n] if n in found else block[n] for n in schema.names})
 
-    return restore(_pass(blocks, replies, script, finish, schema), docs, *added.names)
+    return restore(blocks.replay(finish, schema), docs, *added.names)
 
 
-def _pass(
-    blocks: DataFrame,
-    replies: list[DataFrame],
-    script: Script,
-    emit: Callable[[pa.Table, Questions | dict], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Replay `script` on each block with the `replies` so far, and `emit` what it yields next."""
-    n_steps = len(replies)
-
-    def replay(block: pa.Table, heard: pa.Table | None) -> pa.Table:
-        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        running = script(block["doc_id"].combine_chunks(), block["text"].combine_chunks())
-        said = next(running)
-        for step in range(n_steps):
-            said = running.send(_bits(heard.filter(pc.equal(heard["step"], step))))
-        return emit(block, said)
-
-    if not replies:
-        return blocks.groupBy("block").applyInArrow(lambda block: replay(block, None), schema)
-    together = blocks.groupBy("block").cogroup(union_all(replies).groupBy("block"))
-    return together.applyInArrow(replay, schema)
+class _Blocks(NamedTuple):
+    """Documents in `count` blocks, with the `replies` that their `script` has had, step by step."""
+
+    rows: DataFrame
+    count: int
+    script: Script
+    replies: list[DataFrame]
+
+    def hear(self, replies: DataFrame) -> None:
+        """Later passes reuse the shuffle of the replies, so the shards answer only once."""
+        self.replies.append(self._by_block(replies))
+
+    def replay(
+        self, emit: Callable[[pa.Table, Questions | dict], pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """Run the script on each block with the replies so far, and `emit` what it yields next."""
+        script, n_steps = self.script, len(self.replies)
+
+        def run(block: pa.Table, heard: pa.Table | None) -> pa.Table:
+            block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+            running = script(block["doc_id"].combine_chunks(), block["text"].combine_chunks())
+            said = next(running)
+            for step in range(n_steps):
+                said = running.send(_bits(heard.filter(pc.equal(heard["step"], step))))
+            return emit(block, said)
+
+        blocks = self._by_block(self.rows).groupBy("block")
+        if not self.replies:
+            return blocks.applyInArrow(lambda block: run(block, None), schema)
+        # Unless both sides are seen to be partitioned alike, Spark shuffles the texts again.
+        heard = self._by_block(union_all(self.replies)).groupBy("block")
+        return blocks.cogroup(heard).applyInArrow(run, schema)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, "block")
 
 
 def _asker(n_shards: int) -> Callable[[pa.Table, Questions], pa.Table]:

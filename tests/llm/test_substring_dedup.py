@@ -45,6 +45,7 @@ def test_texts_are_shuffled_once(spark):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert plan.count("LocalTableScan") == 1
+    assert "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_no_documents(spark):
