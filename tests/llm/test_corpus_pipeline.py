@@ -42,6 +42,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert_clashes_survive(mixed)
 
 
+@pytest.mark.filterwarnings("ignore::reelmood.errors.NotConvergedWarning")
+def test_each_later_stage_takes_unfiltered_rows_too(spark):
+    emptied = [(doc_id, "the same line\n") for doc_id in range(100, 110)]
+    docs = with_clashes(frame(spark, [(*doc, None, None) for doc in odd_docs() + emptied]), "kept")
+    lines, distinct, mixed, packed = (
+        stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert texts_of(lines) == in_order(odd_docs())
+    assert {(1, None), (2, ""), (None, None), emptied[0]} < set(texts_of(distinct))
+    assert emptied[1] not in texts_of(distinct)
+    assert set() < set(texts_of(mixed)) < set(odd_docs() + emptied)
+    assert {row.doc_id for row in packed if row.batch_id is None} == {1, 2, None}
+
+
 def test_run_packs_part_of_the_corpus(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     kept = read_documents(spark, small_dir).join(packed, "doc_id", "left_semi").collect()
