@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,8 +21,12 @@ from reelmood.llm.spans import Bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# How byte-level BPE cuts a text into pieces before it merges bytes within each.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE cuts a text into pieces before it merges bytes within each. A run of white
+# space also gives up its last character to a following word. That rule is applied apart, because
+# with a lookahead in its pattern the tokenizer overflows its stack on a megabyte-long piece.
+BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_SPACE = r"[^\S\x1c-\x1f]"
+_BEFORE_LAST_SPACE = re.compile(rf"(?<={_SPACE})(?={_SPACE}(?!{_SPACE}|\Z))")
 
 _MAX_REMEMBERED_CHARS = 8 << 20
 
@@ -86,7 +91,7 @@ class _Lengths(dict):
             self.clear()
             self._chars = 0
         self._chars += len(word)
-        self[word] = length = len(self._encode(word))
+        self[word] = length = sum(map(len, map(self._encode, _BEFORE_LAST_SPACE.split(word))))
         return length
 
 

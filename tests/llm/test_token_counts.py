@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,14 @@ def test_counts_equal_those_of_encoding_each_whole_text(spark, name):
     assert rows_of(counted) == in_order(zip((doc_id for doc_id, _ in docs), expected, strict=True))
 
 
+def test_huge_words_and_any_mix_of_white_space_are_counted_exactly(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("   \n\t\x1c\x85\xa0\u2003aé's1.", k=30)) for _ in range(2000)]
+    texts += ["z" * 1_100_000, " " * 1_100_000 + "z"]
+    counted = frame(spark, list(enumerate(texts))).select("doc_id", token_count("text"))
+    assert rows_of(counted) == list(enumerate(plain_lengths(texts)))
+
+
 def test_query_matches_brute_force(spark, small_dir):
     lengths = plain_lengths([t for (t,) in brute_force.table_rows(small_dir, "documents", "text")])
     expected = [limit_row(lengths, limit) for limit in sorted({*lengths, *CONTEXT_LIMITS})]
