@@ -20,14 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmood.llm.hashing import offsets_of, run_heads
 from reelmood.llm.rows import restore, set_aside
 from reelmood.operators.frames import total, union_all
 
-BLOCK_BYTES = 8 << 20
-
+_LEAST_BLOCK_BYTES = 8 << 20
+_LEAST_BYTES_PER_SHARD = 100
 _ROW_BYTES = 64
 _REPLY_SCHEMA = "block int, step int, shard int, n_bits long, bits binary"
 
@@ -55,17 +56,23 @@ Script = Callable[[pa.Array, pa.Array], Generator[Questions | dict, np.ndarray,
 
 
 def rewrite_in_blocks(
-    docs: DataFrame, script: Script, steps: Sequence[Step], results: str, block_bytes: int
+    docs: DataFrame, script: Script, steps: Sequence[Step], results: str, block_bytes: int | None
 ) -> DataFrame:
     """Run `script` on every block of `docs`, and add the columns that `results` declares.
 
     `script(doc_ids, texts)` is a deterministic generator. For each of the `steps` it yields
     `Questions` and is sent their answers, end to end. Last it yields a dictionary with the new
     `text` and the `results`.
+
+    The memory of a task is in proportion to `block_bytes`. By default that is 8 MB, and beyond a
+    terabyte it grows with the square root of the corpus, to 100 MB at 100 TB, so that a block still
+    has many questions for each shard. Only rows equal in both id and text always share a block.
     """
     rows = set_aside(docs, "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    n_blocks = max(math.ceil(rows.agg(total(size)).first()[0] / block_bytes), 1)
+    n_bytes = rows.agg(total(size)).first()[0]
+    fitting = max(math.isqrt(_LEAST_BYTES_PER_SHARD * n_bytes), _LEAST_BLOCK_BYTES)
+    n_blocks = max(math.ceil(n_bytes / (block_bytes or fitting)), 1)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = _Blocks(rows.withColumn("block", block), n_blocks, script, replies=[])
 
@@ -78,9 +85,11 @@ def rewrite_in_blocks(
 
     added = StructType.fromDDL(results)
     schema = StructType([*rows.schema, *added]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def finish(block: pa.Table, found: dict) -> pa.Table:
-        return pa.table({n: found[n] if n in found else block[n] for n in schema.names})
+        columns = {name: found[name] if name in found else block[name] for name in schema.names}
+        return pa.table(columns).cast(arrow_schema)
 
     return restore(blocks.replay(finish, schema), docs, *added.names)
 

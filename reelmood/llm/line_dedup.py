@@ -152,7 +152,6 @@ class LineRuns:
             full = next((level for level in levels if len(level) >= self._runs_per_level), None)
             if full is None:
                 return
-            # Read as plain files, since Spark 4.1 groups a union of bucketed scans wrongly.
             folders = (f"{self._folder}/{run.name}" for run in full)
             together = self._layout.arrange(self._spark.read.schema(_RUN_SCHEMA).parquet(*folders))
             merged = together.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))

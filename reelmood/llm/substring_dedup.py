@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmood.llm.blocks import BLOCK_BYTES, Questions, Step, rewrite_in_blocks
+from reelmood.llm.blocks import Questions, Step, rewrite_in_blocks
 from reelmood.llm.hashing import Words, run_heads, scramble, split_words, window_hashes
 from reelmood.llm.spans import SPANS_TYPE, Bytes, Spans
 
@@ -19,7 +19,7 @@ def remove_repeated_passages(
     window: int = 13,
     sketch_depth: int = 3,
     counters_per_window: float = 3.0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word within `window` consecutive words that a smaller `doc_id` also has.
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from reelmood.llm.blocks import BLOCK_BYTES, Questions, Step, rewrite_in_blocks
+from reelmood.llm.blocks import Questions, Step, rewrite_in_blocks
 from reelmood.llm.hashing import (
     in_longer_run,
     offsets_of,
@@ -41,7 +41,7 @@ _SORTED_AT_ONCE = 1 << 16
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, crowded_at: int = 8192, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, length: int = 200, crowded_at: int = 8192, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every UTF-8 byte within a string of `length` bytes that also starts anywhere else.
 

@@ -48,6 +48,20 @@ def test_texts_are_shuffled_once(spark):
     assert "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_other_columns_of_any_type_come_through(spark):
+    others = [
+        "timestamp'2021-01-02 03:04:05'",
+        "timestamp_ntz'2021-01-02 03:04:05'",
+        "1.50",
+        "NULL",
+        "map('a', array(1))",
+        "named_struct('a', 1, 'b', array('c'))",
+    ]
+    docs = frame(spark, odd_docs()[:5]).selectExpr("*", *others)
+    found = remove_repeated_passages(docs).collect()
+    assert sorted(row[: len(docs.columns)] for row in found) == list(map(tuple, docs.collect()))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
