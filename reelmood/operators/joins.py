@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.frames import in_memory, total
+from reelmood.operators.frames import in_memory, total, union_all
 from reelmood.runtime import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -18,6 +20,11 @@ _MAX_BROADCAST_GRIDS = 100_000
 _LOAD_SLOTS = 1 << 12
 _HOT_SLOT_FACTOR = 4
 
+# With no more rows than this for any key of a lookup table, output is in proportion to input.
+_MODEST_REPEATS = 64
+
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on `key` in a shape in which adaptive execution can split a hot key over many tasks.
@@ -76,6 +83,16 @@ def fanout_join(
     return light.unionByName(heavy.drop("_across", "_down"))
 
 
+def lookup_join(*keys: DataFrame) -> Join:
+    """The join for lookup tables with these columns of `keys`, which ought to be nearly unique.
+
+    One look at those small tables usually spares `fanout_join` its count of the large ones.
+    """
+    counts = union_all(rows.dropna().groupBy(rows.columns).count().select("count") for rows in keys)
+    most = counts.agg(F.max("count")).first()[0] or 0
+    return fanout_join if most > _MODEST_REPEATS else skew_join
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether partitioning by `key` would overload some task. Takes one scan of that column."""
     loads = rows.groupBy(F.pmod(F.hash(key), F.lit(_LOAD_SLOTS))).count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import UNSCORED
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import fanout_join, has_hot_key, having_key, skew_join
+from reelmood.operators.joins import Join, fanout_join, has_hot_key, having_key, skew_join
 from reelmood.operators.updates import greatest_scores, with_greatest_score, with_scores
 from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS, STAR
 from reelmood.sources.buckets import Buckets
@@ -81,7 +81,9 @@ def review_dimension(reviews: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def cast_dimension(credits: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
+def cast_dimension(
+    credits: DataFrame, people: DataFrame, films: DataFrame, join: Join = skew_join
+) -> DataFrame:
     """One row per acting credit of a known person in a dated film.
 
     Credits know a film by its title key and reviews by its id; the films table links the two.
@@ -90,19 +92,21 @@ def cast_dimension(credits: DataFrame, people: DataFrame, films: DataFrame) -> D
     roles = acting(credits).select("tconst", F.col("nconst").alias("cast_id"))
     titles = dated(films).select(F.col("id_imdb").alias("tconst"), "film_id")
     names = people.select(F.col("nconst").alias("cast_id"), F.col("primaryname").alias("full_name"))
-    named = skew_join(skew_join(roles, titles, "tconst"), names, "cast_id")
+    named = join(join(roles, titles, "tconst"), names, "cast_id")
     return named.select(*STAR["dim_cast"].columns)
 
 
-def film_facts(dim_films: DataFrame, verdicts: DataFrame) -> DataFrame:
+def film_facts(dim_films: DataFrame, verdicts: DataFrame, join: Join = skew_join) -> DataFrame:
     """One fact per film row and review row. `verdicts` has a film id, review id and class."""
     reviews = verdicts.select("film_id", "review_id", CLASS)
-    paired = skew_join(reviews, dim_films.select("film_id", "date_id"), "film_id")
+    paired = join(reviews, dim_films.select("film_id", "date_id"), "film_id")
     return paired.select(*STAR[FILM_FACTS].columns)
 
 
-def unscored_film_facts(dim_films: DataFrame, dim_reviews: DataFrame) -> DataFrame:
-    return film_facts(dim_films, dim_reviews.withColumn(CLASS, F.lit(UNSCORED)))
+def unscored_film_facts(
+    dim_films: DataFrame, dim_reviews: DataFrame, join: Join = skew_join
+) -> DataFrame:
+    return film_facts(dim_films, dim_reviews.withColumn(CLASS, F.lit(UNSCORED)), join)
 
 
 def cast_facts(dim_cast: DataFrame, facts: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.models.base import SentimentModel
-from reelmood.operators.joins import has_hot_key
+from reelmood.operators.joins import Join, has_hot_key, lookup_join
 from reelmood.operators.star import (
     DerivedStar,
     Staging,
     Star,
     StarFrames,
     bucketed_cast_facts,
+    cast_dimension,
     cast_facts,
     unscored_film_facts,
 )
@@ -108,8 +109,8 @@ class Warehouse:
         self, staging: Staging, model: SentimentModel, run_id: str | None = None
     ) -> None:
         """Give the tables of `build`, but score first, so that each fact is written only once."""
-        self._refresh_dimensions(staging, run_id)
-        scored = with_scores(self._unscored_facts(), self._score(model, REVIEW_TEXTS, run_id))
+        unscored = self._unscored_facts(self._refresh_dimensions(staging, run_id))
+        scored = with_scores(unscored, self._score(model, REVIEW_TEXTS, run_id))
         self._write_facts("refresh with scores", run_id, scored)
 
     def refresh(self, staging: Staging, run_id: str | None = None) -> None:
@@ -117,8 +118,8 @@ class Warehouse:
 
         Large facts are bucketed by review id, so that `classify` need not shuffle them.
         """
-        self._refresh_dimensions(staging, run_id)
-        self._write_facts("refresh", run_id, self._unscored_facts(), self._fact_buckets())
+        unscored = self._unscored_facts(self._refresh_dimensions(staging, run_id))
+        self._write_facts("refresh", run_id, unscored, self._fact_buckets())
 
     def classify(
         self,
@@ -147,16 +148,18 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def _refresh_dimensions(self, staging: Staging, run_id: str | None) -> None:
-        derived = DerivedStar(staging)
-
-        def refresh(name: str) -> None:
-            self._run_step("refresh", run_id, name, partial(getattr, derived, name))
-
-        concurrently(self.spark, (partial(refresh, name) for name in DIMENSIONS))
-
-    def _unscored_facts(self) -> DataFrame:
-        return unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"))
+    def _refresh_dimensions(self, staging: Staging, run_id: str | None) -> Join:
+        """Also returns the join that suits how often films and people are repeated."""
+        films, people, derived = staging.films, staging.people, DerivedStar(staging)
+        join = lookup_join(films.select("id"), films.select("id_imdb"), people.select("nconst"))
+        contents = {name: partial(getattr, derived, name) for name in DIMENSIONS}
+        contents["dim_cast"] = partial(cast_dimension, staging.credits, people, films, join)
+        steps = (partial(self._run_step, "refresh", run_id, *table) for table in contents.items())
+        concurrently(self.spark, steps)
+        return join
+
+    def _unscored_facts(self, join: Join) -> DataFrame:
+        return unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"), join)
 
     def _fact_buckets(self) -> Buckets | None:
         """No buckets if the scores will be broadcast, or if one review id would crowd its own."""

@@ -182,6 +182,21 @@ def test_a_hot_film_with_few_credits_is_tiled(spark):
     assert rows == 80_000 and most < rows / 3
 
 
+def test_much_repeated_films_and_people_are_joined_in_tiles(spark, odd_dir, tmp_path, monkeypatch):
+    tiled_keys = []
+
+    def in_small_tiles(left, right, key):
+        tiled_keys.append(key)
+        return fanout_join(left, right, key, rows_per_task=15)
+
+    monkeypatch.setattr(joins, "_MODEST_REPEATS", 1)
+    monkeypatch.setattr(joins, "fanout_join", in_small_tiles)
+    data, warehouse = Dataset(spark, odd_dir), Warehouse(spark, str(tmp_path))
+    warehouse.build_in_one_pass(data, data.word_model)
+    assert tiled_keys == ["tconst", "cast_id", "film_id"]
+    assert_matches_sql(warehouse.star().cast_facts, queries.fact_cast, odd_dir)
+
+
 def test_scoring_does_not_shuffle_stored_facts(spark, settings, odd_dir, tmp_path, monkeypatch):
     settings(AS_IF_LARGE)
     data, warehouse, plans = Dataset(spark, odd_dir), Warehouse(spark, str(tmp_path)), []
