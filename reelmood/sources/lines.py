@@ -95,7 +95,7 @@ def line_blocks(share: dict) -> Iterator[bytes]:
 
 def _count_lines(shares: pa.Array) -> pa.Array:
     def count(share: dict) -> int:
-        is_last = share["share"] == share["shares"] - 1
+        is_last = share["share"] == share["shares"] - 1 or share["uri"].endswith(_COMPRESSED)
         return 0 if is_last else sum(block.count(b"\n") for block in line_blocks(share))
 
     return pa.array(map(count, shares.to_pylist()), pa.int64())

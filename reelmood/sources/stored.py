@@ -163,8 +163,8 @@ class Table:
         """Complete the writes that were published together with this table's last."""
         for path, fields in self.notes.get(_FOLLOWERS, {}).items():
             table, commit = Table(self.spark, path), Commit(*fields)
-            last = table._last_commit()
-            if last is None or last.parts[-1] < commit.parts[-1]:
+            last, version = table._last_commit(), commit.parts[-1]
+            if version in table._versions() and (last is None or last.parts[-1] < version):
                 Draft(table, commit).publish()
 
     def superseded_folders(self) -> list[str]:
