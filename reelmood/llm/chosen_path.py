@@ -73,6 +73,14 @@ class Forest:
             by_one_place = agreement * (1 - parted)
         return float(1 - chances @ (1 - by_one_place) ** self.trees)
 
+    def inseparable_meetings(self, depth: int) -> float:
+        """Sets that share so many nodes at `depth` expect to share one at the last depth too."""
+
+        def paths(depth: int) -> float:
+            return self.trees / self.threshold ** (depth - 1)
+
+        return paths(depth) / paths(self.last_depth) ** (depth / self.last_depth)
+
     def first_nodes(self, sets: DataFrame) -> DataFrame:
         """A row for each `node` that each `vertex` reaches with its `signature`."""
         roots = F.sequence(F.lit(1).cast("long"), F.lit(self.trees))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrow_text import in_slices
@@ -20,7 +20,7 @@ from reelmood.runtime import ScratchTables, materialize, scratch_tables
 
 _PIVOTS_PER_SET = 2
 
-# A set counts once against the size of a tile, and once more for each so many bytes of its text.
+# A set counts against the size of a tile once for each so many bytes of its text.
 _BYTES_PER_LOAD = 16 << 10
 
 
@@ -30,8 +30,8 @@ class NearDuplicates:
 
     Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity
     of `min_percent` or more. The hardest such pair is found with probability `recall`. A node is
-    compared exhaustively once it has at most `leaf_size` sets not yet known to belong with its
-    largest group, and a task compares `tile_size` sets with as many others at a time.
+    compared exhaustively once branching could part no more than `leaf_size` sets from its largest
+    group, and a task compares `tile_size` sets with as many others at a time.
     """
 
     shingle_words: int = 5
@@ -81,18 +81,22 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 
 def _groups(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """For each row: its `row_key`, `n_shingles`, and the `first_key` of its group."""
-    first_key = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key"))
+    first = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("row_key")
     with scratch_tables(docs.sparkSession, "near-dedup") as scratch:
         rows = scratch.store(_described(docs, settings.shingle_words))
         sets = rows.dropna(subset="set_id").groupBy("set_id")
-        sets = sets.agg(first_key.alias("row_key"), F.first("signature").alias("signature"))
+        sets = sets.agg(first, F.first("signature").alias("signature"), F.count("*").alias("rows"))
         # Stored at once, so that a set keeps its number when a task is retried.
         sets = scratch.store(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
         components = _ChosenPathJoin(docs, sets, settings, scratch).components()
-        sets = _with_component(sets.drop("signature"), components)
-        firsts = sets.groupBy("component").agg(first_key.alias("first_key"))
-        named = skew_join(sets, firsts, "component").select("set_id", "first_key")
+        ends = F.explode(F.array("node", "parent")).alias("vertex")
+        linked = components.select(F.col("parent").alias("component"), ends).distinct()
+        linked = scratch.store(linked.join(sets.drop("signature"), "vertex"))
+        firsts = linked.groupBy("component").agg(first)
+        similar = skew_join(linked.drop("row_key"), firsts, "component")
+        grouped = union_all([similar, sets.where(F.col("rows") > 1)])
+        named = grouped.groupBy("set_id").agg(first).withColumnRenamed("row_key", "first_key")
         group = F.coalesce("first_key", "row_key").alias("first_key")
         return materialize(
             skew_join(rows, named, "set_id", "left").select("row_key", "n_shingles", group)
@@ -135,15 +139,18 @@ class _ChosenPathJoin:
         """A link from each linked vertex, as `node`, to the least of its component, as `parent`."""
         members = self._shared_first_nodes()
         texts = self._texts_of(members)
-        large = members.where(F.col("size") > self._settings.leaf_size)
+        is_large = F.col("size") > self._settings.leaf_size
+        large = members.where(is_large)
+        leaves = [members.where(~is_large).select(F.col("pivot").alias("main"), "vertex")]
         known = members.select("node", F.col("pivot").alias("parent")).limit(0)
         if not large.isEmpty():
             known = self._connect(self._links(_around_pivots(large), texts))
-        leaves = self._leaves(members.select("node", "vertex"), known)
+            leaves += self._leaves(large.select("node", "vertex"), known)
 
         # Leaves around one component hold much the same sets in every tree, so they are merged.
-        circles = leaves.select(F.col("main").alias("circle"), "vertex", "component").distinct()
-        circles = circles.withColumn("is_open", F.col("component") != F.col("circle"))
+        circles = union_all(leaves).select(F.col("main").alias("circle"), "vertex").distinct()
+        is_open = F.col("component") != F.col("circle")
+        circles = _with_component(circles, known).withColumn("is_open", is_open)
         return self._connect(self._links(circles, texts).unionByName(known))
 
     def _connect(self, links: DataFrame) -> DataFrame:
@@ -160,22 +167,34 @@ class _ChosenPathJoin:
         wanted = self._sets.select("vertex", "row_key").join(members, "vertex", "left_semi")
         texts = self._docs.select(row_key().alias("row_key"), "text")
         texts = skew_join(texts, wanted, "row_key").dropDuplicates(["vertex"])
-        load = 1 + F.floor(F.octet_length("text") / _BYTES_PER_LOAD)
-        return self._scratch.store(texts.select("vertex", "text", load.alias("load")))
-
-    def _leaves(self, members: DataFrame, known: DataFrame) -> DataFrame:
-        """Branch until nodes are small. Those still large at the last depth are leaves as well."""
-        leaves = []
-        is_small = F.col("n_open") <= self._settings.leaf_size
-        nodes = self._unsettled(members, known)
-        for _ in range(self._forest.first_depth, self._forest.last_depth, LEVELS_PER_SHUFFLE):
-            if nodes.where(~is_small).isEmpty():
+        load = F.ceil(F.octet_length("text") / _BYTES_PER_LOAD)
+        load = F.least(load, F.lit(self._settings.tile_size)).alias("load")
+        return self._scratch.store(texts.select("vertex", "text", load))
+
+    def _leaves(self, members: DataFrame, known: DataFrame) -> list[DataFrame]:
+        """Branch nodes for as long as that pays, and at most down to the last depth."""
+        leaves, nodes = [], self._unsettled(members, known)
+        for depth in range(self._forest.first_depth, self._forest.last_depth, LEVELS_PER_SHUFFLE):
+            branching = self._scratch.store(self._worth_branching(nodes, depth))
+            if branching.isEmpty():
                 break
-            leaves.append(nodes.where(is_small))
-            reached = nodes.where(~is_small).groupBy("vertex")
+            leaves.append(skew_join(nodes, branching, "node", "left_anti"))
+            reached = skew_join(nodes, branching, "node", "left_semi").groupBy("vertex")
             reached = reached.agg(F.collect_list("node").alias("nodes")).join(self._sets, "vertex")
             nodes = self._unsettled(self._forest.descend(reached), known)
-        return union_all([*leaves, nodes])
+        return [*leaves, nodes]
+
+    def _worth_branching(self, nodes: DataFrame, depth: int) -> DataFrame:
+        """The nodes in which branching can shed many, and most, of the open sets.
+
+        A set that meets a component in many nodes is so like it that it would follow it to the
+        last depth. Branching for its sake would only multiply the paths of both.
+        """
+        meetings = F.count("*").over(Window.partitionBy("main", "vertex"))
+        outsiders = nodes.where(F.col("component") != F.col("main")).withColumn("met", meetings)
+        separable = outsiders.where(F.col("met") < self._forest.inseparable_meetings(depth))
+        enough = F.col("count") > F.greatest(F.lit(self._settings.leaf_size), F.col("n_open") / 2)
+        return separable.groupBy("node", "n_open").count().where(enough).select("node")
 
     def _unsettled(self, members: DataFrame, known: DataFrame) -> DataFrame:
         """The members of nodes with `n_open` sets outside their `main` component, if any."""
@@ -236,7 +255,7 @@ def _tiles(circles: DataFrame, tile_size: int) -> DataFrame:
 
     tiles = F.when(F.col("fits"), F.array(tile(F.lit(0), F.lit(0))))
     tiles = tiles.otherwise(F.transform(partners, lambda partner: tile(own, partner)))
-    return skew_join(circles, sizes, "circle").withColumn("tiles", tiles)
+    return skew_join(circles, sizes.where(n_open > 0), "circle").withColumn("tiles", tiles)
 
 
 def _link_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
