@@ -9,8 +9,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def row_key() -> Column:
-    """Tells rows apart even where ids are null or repeated. It is never null itself."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Tells rows apart even where ids are null or repeated. It is never null itself.
+
+    Its type is the one it has when read back from storage, so joins on it keep their partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def word_count(text: Column | str) -> Column:
