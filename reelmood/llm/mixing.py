@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from reelmood.errors import NotConvergedWarning
 from reelmood.functions.random import uniform_draw
 from reelmood.llm.rows import restore, set_aside, word_count
+from reelmood.operators.frames import total, union_all
 from reelmood.operators.joins import skew_join
-from reelmood.runtime import ScratchTables, materialize, scratch_tables
+from reelmood.runtime import ScratchTables, concurrently, materialize, scratch_tables
 
 # Telltale strings of each topic, for a corpus that comes without topic labels.
 TOPIC_MARKERS = {
@@ -28,8 +29,9 @@ TOPIC_MARKERS = {
     "listing": (" | ",),
 }
 
+MAX_CELLS_IN_ONE_TASK = 100_000
+
 _SWEEPS_PER_JOB = 6
-_CELLS_PER_TASK = 500_000
 _MAX_WEIGHT = 1e12
 
 
@@ -96,18 +98,18 @@ def mix_to_targets(
     if not targets or not 0 < keep_share <= 1 or max_sweeps < 1:
         raise ValueError("need a target, a keep_share in (0, 1] and at least one sweep")
     levels = [f"level_{number}" for number in range(len(targets))]
-    cell = F.struct(*(F.col(name).alias(levels[number]) for number, name in enumerate(targets)))
+    # Each level is wrapped in a struct, so that null joins like any other value.
+    wrapped = (F.struct(F.col(name).alias("value")) for name in targets)
+    cell = F.struct(*(value.alias(level) for value, level in zip(wrapped, levels, strict=True)))
     size = F.sum(F.greatest(tokens, F.lit(0))).cast("double")
 
     with scratch_tables(docs.sparkSession, "mixing") as scratch:
         cells = docs.groupBy(cell.alias("cell")).agg(size.alias("tokens"))
         cells = scratch.store(cells.select("cell.*", "tokens"))
-        wanted = [
-            _wanted_tokens(cells, level, target, keep_share)
-            for level, target in zip(levels, targets.values(), strict=True)
-        ]
-        raking = _Raking(levels, cells.count() <= _CELLS_PER_TASK, scratch)
-        cells = reduce(_with_wanted, wanted, cells).withColumn("weight", F.lit(float(keep_share)))
+        n_cells, n_tokens = cells.agg(F.count("*"), total("tokens")).first()
+        raking = _Raking(levels, n_cells <= MAX_CELLS_IN_ONE_TASK, keep_share * n_tokens, scratch)
+        cells = raking.with_wanted_tokens(cells, targets.values())
+        cells = cells.withColumn("weight", F.lit(float(keep_share)))
         cells, error = raking.fit(cells, tolerance, max_sweeps)
         probability = _probability().alias("_probability")
         chances = materialize(cells.select(F.struct(*levels).alias("_cell"), probability))
@@ -125,75 +127,86 @@ def mix_to_targets(
     return restore(skew_join(rows, chances, "_cell").withColumns(results), docs, *results)
 
 
-def _wanted_tokens(cells: DataFrame, level: str, target: Target, keep_share: float) -> DataFrame:
-    """The tokens to draw from each level: its weight times one common factor, or all it has."""
-    sizes = cells.groupBy(F.col(level).alias("level")).agg(F.sum("tokens").alias("available"))
-    sizes = sizes.withColumn("weight", _target_weight(target))
-    available, weight = F.col("available"), F.col("weight")
-
-    # Levels run out in this order. Each one gives the factor that holds if it is the first not to.
-    scarce_first = Window.orderBy(F.try_divide(available, weight).asc_nulls_last(), "level")
-    earlier = scarce_first.rowsBetween(Window.unboundedPreceding, -1)
-    every = scarce_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_of(column: Column, share: float) -> Column:
-        return share * F.sum(column).over(every) - F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    factor = F.when(weight > 0, F.try_divide(left_of(available, keep_share), left_of(weight, 1)))
-    wanted = F.least(available, weight * F.coalesce(F.max("factor").over(every), F.lit(0)))
-    return sizes.withColumn("factor", factor).select("level", wanted.alias(f"wanted_{level}"))
-
-
-def _target_weight(target: Target) -> Column:
+def _target_weight(level: str, target: Target) -> Column:
     if isinstance(target, Tempered):
         return F.when(F.col("available") > 0, F.pow("available", target.exponent)).otherwise(0.0)
     if not all(0 <= weight < math.inf for weight in target.values()):
         raise ValueError("target weights must be finite and not negative")
-    named = (F.when(F.col("level").eqNullSafe(level), float(w)) for level, w in target.items())
+    value = F.col(level)["value"]
+    named = (F.when(value.eqNullSafe(name), float(weight)) for name, weight in target.items())
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _with_wanted(cells: DataFrame, wanted: DataFrame) -> DataFrame:
-    level = wanted.columns[-1].removeprefix("wanted_")
-    return cells.join(wanted, F.col(level).eqNullSafe(F.col("level"))).drop("level")
-
-
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
 @dataclass(frozen=True)
 class _Raking:
-    """Iterative proportional fitting on the table of cells. If `few`, it needs no shuffle."""
+    """Iterative proportional fitting of the table of cells to a `budget` of tokens.
+
+    A table of `few` cells is raked in one task, many sweeps to a job. A larger one is summed and
+    joined across the cluster at every step.
+    """
 
     levels: Sequence[str]
     few: bool
+    budget: float
     scratch: ScratchTables
 
+    def with_wanted_tokens(self, cells: DataFrame, targets: Iterable[Target]) -> DataFrame:
+        pairs = zip(self.levels, targets, strict=True)
+        jobs = (partial(self._wanted_tokens, cells, level, target) for level, target in pairs)
+        for wanted in concurrently(cells.sparkSession, jobs):
+            cells = skew_join(cells, wanted, wanted.columns[0])
+        return cells
+
     def fit(self, cells: DataFrame, tolerance: float, max_sweeps: int) -> tuple[DataFrame, float]:
-        for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
-            cells = cells.coalesce(1) if self.few else cells
-            steps = [*self.levels] * min(_SWEEPS_PER_JOB, max_sweeps - done)
-            cells = self.scratch.store(reduce(self._scale, steps, cells))
+        at_once = _SWEEPS_PER_JOB if self.few else 1
+        for done in range(0, max_sweeps, at_once):
+            steps = [*self.levels] * min(at_once, max_sweeps - done)
+            cells = self.scratch.store(reduce(self._scale, steps, self._placed(cells)))
             error = self._error(cells)
             if error <= tolerance:
                 break
         return cells, error
 
-    @staticmethod
-    def _scale(cells: DataFrame, level: str) -> DataFrame:
+    def _placed(self, cells: DataFrame) -> DataFrame:
+        return cells.coalesce(1) if self.few else cells
+
+    def _wanted_tokens(self, cells: DataFrame, level: str, target: Target) -> DataFrame:
+        """The tokens to draw from each level: its weight times one common factor, or all it has.
+
+        The factor rises until no further level runs out.
+        """
+        sizes = self._placed(cells).groupBy(level).agg(F.sum("tokens").alias("available"))
+        available, weight, factor = F.col("available"), _target_weight(level, target), 0.0
+        while True:
+            wanted = F.least(available, weight * factor)
+            growing = F.when(wanted < available, weight)
+            drawn, slope = sizes.agg(total(wanted), total(growing)).first()
+            if not slope or math.isclose(drawn, self.budget):
+                return sizes.select(level, wanted.alias(f"wanted_{level}"))
+            factor += (self.budget - drawn) / slope
+
+    def _scale(self, cells: DataFrame, level: str) -> DataFrame:
         """Scale each level to its target. What it lacks must come from cells not yet used up."""
-        expected, same_level = F.col("tokens") * _probability(), Window.partitionBy(level)
-        drawn, wanted = F.sum(expected).over(same_level), F.col(f"wanted_{level}")
-        adjustable = F.sum(F.when(F.col("weight") < 1, expected)).over(same_level)
-        growth = F.try_divide(wanted - drawn, F.when(wanted > drawn, adjustable).otherwise(drawn))
-        weight = F.col("weight") * (1 + F.coalesce(growth, F.lit(0.0)))
-        return cells.withColumn("weight", F.least(weight, F.lit(_MAX_WEIGHT)))
+        expected, wanted = F.col("tokens") * _probability(), F.col(f"wanted_{level}")
+        sums = F.sum(expected), F.sum(F.when(F.col("weight") < 1, expected))
+        if self.few:
+            summed, (drawn, free) = cells, (one.over(Window.partitionBy(level)) for one in sums)
+        else:
+            cells, drawn, free = self.scratch.store(cells), F.col("drawn"), F.col("free")
+            per_level = cells.groupBy(level).agg(*sums).toDF(level, "drawn", "free")
+            summed = skew_join(cells, per_level, level)
+        growth = F.try_divide(wanted - drawn, F.when(wanted > drawn, free).otherwise(drawn))
+        weight = F.least(F.col("weight") * (1 + F.coalesce(growth, F.lit(0.0))), F.lit(_MAX_WEIGHT))
+        return summed.withColumn("weight", weight).select(cells.columns)
 
     def _error(self, cells: DataFrame) -> float:
-        cells = cells.coalesce(1) if self.few else cells
-        drawn = F.sum(F.col("tokens") * _probability())
-        gaps = [drawn.over(Window.partitionBy(n)) - F.col(f"wanted_{n}") for n in self.levels]
-        cells = cells.withColumn("gap", F.greatest(F.lit(0.0), *map(F.abs, gaps)))
-        error = F.try_divide(F.max("gap"), F.greatest(drawn, F.max("gap")))
-        return cells.agg(error).first()[0] or 0.0
+        def gaps(level: str) -> DataFrame:
+            gap = F.sum(F.col("tokens") * _probability()) - F.first(f"wanted_{level}")
+            return self._placed(cells).groupBy(level).agg(F.abs(gap).alias("gap")).select("gap")
+
+        widest = union_all(map(gaps, self.levels)).agg(F.max("gap")).first()[0]
+        return widest / self.budget if self.budget else 0.0

@@ -54,7 +54,9 @@ def test_three_marginals_are_met_as_plain_raking_meets_them(spark):
         assert drawn == pytest.approx(shares, abs=0.03)
 
 
-def test_a_scarce_level_is_taken_whole_and_an_unnamed_one_left_out(spark):
+@pytest.mark.parametrize("max_cells", [100, 0], ids=["one task", "spread out"])
+def test_a_scarce_level_is_taken_whole_and_an_unnamed_one_left_out(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("reelmood.llm.mixing.MAX_CELLS_IN_ONE_TASK", max_cells)
     targets = {"source": {"web": 1, None: 5, "absent": 3}, "lang": Tempered(1)}
     rows = mix_to_targets(corpus(spark, 2000), targets, keep_share=0.4).collect()
     everything = sum(row.n_tokens for row in rows)
