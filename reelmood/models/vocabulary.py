@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions import arrow_text
 from reelmood.functions.text import FIRST_WORD_ID, UNKNOWN_ID, UNKNOWN_WORD, pad, tokens
 from reelmood.models.base import DEFAULT_VOCAB_SIZE
 from reelmood.models.lookup import MAX_BROADCAST_WORDS, WordLookup
@@ -41,19 +47,36 @@ class Tokenizer:
 def word_counts(corpus: DataFrame, *groups: str) -> DataFrame:
     """Each word's `frequency` in `corpus` (`row_id`, `text`), and when it was `first_seen`.
 
-    Row and place are packed into one number, because the minimum of a struct would make Spark
-    sort every token instead of hashing it.
+    Each slice of texts is counted where it is read. Row and place are then packed into one number,
+    because the minimum of a struct would make Spark sort the words instead of hashing them.
     """
+    rows = corpus.select(*groups, "row_id", "text")
+    schema = f"{rows.drop('text').schema.toDDL()}, word string, place long, frequency long"
+    counts = rows.mapInArrow(partial(_count_words, groups), schema)
     start = F.col("row_id").cast("decimal(19,0)") * _PLACES_PER_TEXT
-    words = corpus.withColumn("start", start).select(
-        *groups, "start", F.posexplode(tokens("text")).alias("place", "word")
-    )
-    return words.groupBy(*groups, "word").agg(
-        F.count("*").alias("frequency"),
-        F.min(F.col("start") + F.col("place")).alias("first_seen"),
+    return counts.groupBy(*groups, "word").agg(
+        F.sum("frequency").alias("frequency"), F.min(start + F.col("place")).alias("first_seen")
     )
 
 
+def _count_words(groups: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rest = batch.sort_by("row_id")
+        for texts in arrow_text.in_slices(rest["text"]):
+            rows, rest = rest[: len(texts)].drop_columns("text"), rest[len(texts) :]
+            lists = arrow_text.tokenize(texts)
+            words, owners = lists.flatten(), arrow_text.owner_rows(lists)
+            keys = {name: rows[name].take(owners) for name in groups} | {"word": words}
+            numbered = pa.table(keys | {"at": np.arange(len(words))})
+            grouped = numbered.group_by(list(keys), use_threads=False)
+            counts = grouped.aggregate([("at", "min"), ("at", "count")])
+            first = counts["at_min"].to_numpy()
+            found = rows.take(owners[first]).append_column("word", words.take(first))
+            places = first - lists.offsets.to_numpy()[owners[first]]
+            found = found.append_column("place", pa.array(places))
+            yield found.append_column("frequency", counts["at_count"].combine_chunks())
+
+
 def most_frequent(counts: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Give the most frequent words of `word_counts` the ids from 2 to `size` - 1.
 
