@@ -151,12 +151,18 @@ class Warehouse:
     def _refresh_dimensions(self, staging: Staging, run_id: str | None) -> Join:
         """Also returns the join that suits how often films and people are repeated."""
         films, people, derived = staging.films, staging.people, DerivedStar(staging)
-        join = lookup_join(films.select("id"), films.select("id_imdb"), people.select("nconst"))
-        contents = {name: partial(getattr, derived, name) for name in DIMENSIONS}
-        contents["dim_cast"] = partial(cast_dimension, staging.credits, people, films, join)
-        steps = (partial(self._run_step, "refresh", run_id, *table) for table in contents.items())
-        concurrently(self.spark, steps)
-        return join
+
+        def refresh(name: str) -> None:
+            self._run_step("refresh", run_id, name, partial(getattr, derived, name))
+
+        def refresh_cast() -> Join:
+            join = lookup_join(films.select("id"), films.select("id_imdb"), people.select("nconst"))
+            rows = partial(cast_dimension, staging.credits, people, films, join)
+            self._run_step("refresh", run_id, "dim_cast", rows)
+            return join
+
+        others = (partial(refresh, name) for name in DIMENSIONS if name != "dim_cast")
+        return concurrently(self.spark, [refresh_cast, *others])[0]
 
     def _unscored_facts(self, join: Join) -> DataFrame:
         return unscored_film_facts(self._read("dim_films"), self._read("dim_reviews"), join)
