@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from reelmood.llm.packing import pack_in_length_buckets
 from reelmood.llm.quality import apply_quality_rules
 from reelmood.llm.queries import read_documents
 from reelmood.llm.rows import WORD_PATTERN, restore, set_aside
-from reelmood.runtime import materialize, scratch_tables
+from reelmood.runtime import materialize, scratch_folder, tidy_run, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,13 +73,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batches made from `documents.parquet`. Each stage's result is stored and read back."""
+    """The batches made from `documents.parquet`.
+
+    Each stage's result is written as Parquet and read back, and is removed once the next is safe.
+    """
     docs = read_documents(spark, sf_dir)
-    *earlier, (_, last) = STAGES
-    with scratch_tables(spark, "corpus-pipeline") as scratch:
-        for _, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+
+    def store(stage: Callable[..., DataFrame], given: DataFrame, folder: str) -> DataFrame:
+        with tidy_run(spark):
+            return materialize(stage(spark, given, sf_dir), f"{folder}/rows")
+
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as stored:
+        for name, stage in earlier:
+            with stored.pop_all():
+                docs = store(stage, docs, stored.enter_context(scratch_folder(spark, name)))
+        return store(last_stage, docs, work_folder(spark, last_name))
 
 
 def _as_documents(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -93,7 +103,8 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the batches")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, arguments.tables).write.parquet(arguments.output)
+    with tidy_run(spark):
+        run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
