@@ -209,10 +209,15 @@ class _ChosenPathJoin:
     def _links(self, circles: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare each member of a `circle` that `is_open` with all its others, tile by tile."""
         circles = self._scratch.store(circles.join(texts.select("vertex", "load"), "vertex"))
-        tiles = _tiles(circles, self._settings.tile_size)
-        tiles = tiles.join(texts, "vertex").select("circle", F.inline("tiles"), "component", "text")
+        tiles = _tiles(circles, self._settings.tile_size).join(texts, "vertex")
+        tiles = tiles.select("circle", F.explode("tiles").alias("tile"), "component", "text")
+
+        # A circle's tiles are dealt to the tasks in turn; hashing would give some task several.
+        n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.pmod(F.hash("circle") + F.col("tile"), F.lit(n_tasks)).cast("int")
+        dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
         width, percent = self._settings.shingle_words, self._settings.min_percent
-        return tiles.groupBy("circle", "low", "high").applyInArrow(
+        return dealt.groupBy("task", "circle", "tile").applyInArrow(
             lambda tile: _link_tile(tile, width, percent), "node long, parent long"
         )
 
@@ -232,10 +237,10 @@ def _around_pivots(large: DataFrame) -> DataFrame:
 
 
 def _tiles(circles: DataFrame, tile_size: int) -> DataFrame:
-    """Add the `tiles` that each member goes to.
+    """Add the numbers of the `tiles` that each member goes to.
 
     The open members of a large circle are cut into chunks, and its other members into further
-    ones. A tile is two chunks, `low` and `high`, of which the first is open.
+    ones. A tile is two chunks, of which at least one is open.
     """
 
     def chunks(members: Column) -> Column:
@@ -251,9 +256,9 @@ def _tiles(circles: DataFrame, tile_size: int) -> DataFrame:
     partners = F.array_remove(F.sequence(F.lit(0), n_partners - 1), own)
 
     def tile(one: Column, other: Column) -> Column:
-        return F.struct(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+        return F.greatest(one, other) * n_open + F.least(one, other)
 
-    tiles = F.when(F.col("fits"), F.array(tile(F.lit(0), F.lit(0))))
+    tiles = F.when(F.col("fits"), F.array(F.lit(0)))
     tiles = tiles.otherwise(F.transform(partners, lambda partner: tile(own, partner)))
     return skew_join(circles, sizes.where(n_open > 0), "circle").withColumn("tiles", tiles)
 
