@@ -103,19 +103,32 @@ def _ranked_in_bucket(sequences: DataFrame, count: int, seed: int) -> DataFrame:
     """Add each sequence's `rank` from 0 in its bucket, which no task needs to see whole.
 
     Sequences are numbered within stripes of a bucket, and the stripes' sizes give their offsets.
+    Equal sequences, such as those of one length without ids, are counted and dealt out in turn.
     """
     partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_stripes = max(math.ceil(count / SEQUENCES_PER_STRIPE), partitions)
     identity = ["doc_id", "token_start", "n_tokens"]
     draw = F.xxhash64(F.lit(seed), *identity)
-    striped = sequences.withColumn("stripe", F.pmod(draw, F.lit(n_stripes)))
-
-    sizes = striped.groupBy("bucket", "stripe").count()
-    running = F.sum("count").over(Window.partitionBy("bucket").orderBy("stripe"))
-    offsets = sizes.select("bucket", "stripe", (running - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("bucket", "stripe").orderBy(draw, *identity))
-    numbered = striped.withColumn("place", place).join(offsets, ["bucket", "stripe"])
-    return numbered.withColumn("rank", F.col("offset") + F.col("place") - 1)
+    copies, turn = F.col("count"), F.col("turn")
+    turns = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n_stripes)) - 1))
+    dealt = {
+        "stripe": (F.pmod(draw, F.lit(n_stripes)) + turn) % n_stripes,
+        "count": F.ceil((copies - turn) / n_stripes),
+    }
+    alike = sequences.groupBy("bucket", *identity).count()
+    striped = alike.withColumn("turn", turns).withColumns(dealt)
+
+    sizes = striped.groupBy("bucket", "stripe").agg(F.sum(copies).alias("count"))
+    offset = F.sum(copies).over(Window.partitionBy("bucket").orderBy("stripe")) - copies
+    offsets = sizes.select("bucket", "stripe", offset.alias("offset"))
+
+    # Counted rows look small, so left to itself Spark would expand them all in a few tasks.
+    striped = striped.repartition(partitions, "bucket", "stripe")
+    placed = striped.join(offsets.hint("shuffle_hash"), ["bucket", "stripe"])
+    in_stripe = Window.partitionBy("bucket", "stripe").orderBy(draw, *identity)
+    end = F.col("offset") + F.sum(copies).over(in_stripe)
+    ranks = F.explode(F.sequence(F.col("end") - copies, F.col("end") - 1))
+    return placed.withColumn("end", end).withColumn("rank", ranks)
 
 
 def _literal(numbers: np.ndarray) -> Column:

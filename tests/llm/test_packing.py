@@ -3,9 +3,11 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelmood.llm.packing import optimal_boundaries, pack_in_length_buckets
 from reelmood.llm.queries import length_bucket_batches
+from reelmood.runtime import session_like
 from tests.compare import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import with_clashes
@@ -72,6 +74,17 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
     assert rows_of(packed) == rows_of(again)
 
 
+def test_equal_sequences_are_numbered_by_many_tasks(spark):
+    session = session_like(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = [(None, 7)] * 1003 + [(1, 7), (2, 9)]
+    given = session.createDataFrame(docs, "doc_id long, n_tokens long")
+    packed = pack_in_length_buckets(given, "n_tokens", max_length=32, token_budget=100)
+    rows = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert_well_packed(rows, docs, 32, 100)
+    assert max(Counter(row.task for row in rows).values()) < 0.6 * len(docs)
+
+
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], "doc_id long, n_tokens long")
     assert pack_in_length_buckets(nothing, "n_tokens").collect() == []
