@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Generator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,12 +25,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmood.llm.hashing import offsets_of, run_heads
-from reelmood.llm.rows import restore, set_aside
+from reelmood.llm.rows import restore, row_key, set_aside
 from reelmood.operators.frames import total, union_all
+from reelmood.operators.joins import skew_join
+from reelmood.runtime import materialize
 
 _LEAST_BLOCK_BYTES = 8 << 20
 _LEAST_BYTES_PER_SHARD = 100
 _ROW_BYTES = 64
+_CROWDING_SHARE = 1 / 8
 _REPLY_SCHEMA = "block int, step int, shard int, n_bits long, bits binary"
 
 
@@ -62,17 +66,53 @@ def rewrite_in_blocks(
 
     `script(doc_ids, texts)` is a deterministic generator. For each of the `steps` it yields
     `Questions` and is sent their answers, end to end. Last it yields a dictionary with the new
-    `text` and the `results`.
+    `text` and the `results`. Those must not change when a row that occurs twice occurs more often.
 
     The memory of a task is in proportion to `block_bytes`. By default that is 8 MB, and beyond a
     terabyte it grows with the square root of the corpus, to 100 MB at 100 TB, so that a block still
-    has many questions for each shard. Only rows equal in both id and text always share a block.
+    has many questions for each shard. That holds too where a third of the rows are equal in both id
+    and text, as copies without ids are: only two of them enter a block.
     """
     rows = set_aside(docs, "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    n_bytes = rows.agg(total(size)).first()[0]
+    alike = rows.groupBy(row_key().alias("row_key"))
+    alike = alike.agg(F.count("*").alias("copies"), F.sum(size).alias("bytes"))
+    repeated_bytes = F.when(F.col("copies") > 2, F.col("bytes"))
+    n_bytes, most_repeated = alike.agg(total("bytes"), F.max(repeated_bytes)).first()
     fitting = max(math.isqrt(_LEAST_BYTES_PER_SHARD * n_bytes), _LEAST_BLOCK_BYTES)
-    n_blocks = max(math.ceil(n_bytes / (block_bytes or fitting)), 1)
+    block_bytes = block_bytes or fitting
+    n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
+
+    added = StructType.fromDDL(results)
+    rewrite = partial(_rewrite, script=script, steps=steps, added=added, n_blocks=n_blocks)
+    allowed = _CROWDING_SHARE * block_bytes
+    if (most_repeated or 0) <= allowed:
+        return restore(rewrite(rows), docs, *added.names)
+    crowding = materialize(alike.where(repeated_bytes > allowed).select("row_key"))
+    return restore(_through_stand_ins(rows, crowding, rewrite, added.names), docs, *added.names)
+
+
+def _through_stand_ins(
+    rows: DataFrame,
+    crowding: DataFrame,
+    rewrite: Callable[[DataFrame], DataFrame],
+    results: Sequence[str],
+) -> DataFrame:
+    """Let two rows stand in for all with a `crowding` key, and pass their outcome on to those."""
+    keyed = rows.withColumn("row_key", row_key())
+    repeats = skew_join(keyed, crowding, "row_key", "left_semi")
+    others = skew_join(keyed, crowding, "row_key", "left_anti").drop("row_key")
+    stand_ins = materialize(repeats.select("row_key", "doc_id", "text").distinct())
+    rewritten = rewrite(union_all([others, stand_ins, stand_ins]))
+
+    outcomes = rewritten.where(F.isnotnull("row_key")).select("row_key", "text", *results)
+    repeats = skew_join(repeats.drop("text"), outcomes.dropDuplicates(["row_key"]), "row_key")
+    return union_all([rewritten.where(F.isnull("row_key")), repeats])
+
+
+def _rewrite(
+    rows: DataFrame, script: Script, steps: Sequence[Step], added: StructType, n_blocks: int
+) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = _Blocks(rows.withColumn("block", block), n_blocks, script, replies=[])
 
@@ -83,7 +123,6 @@ def rewrite_in_blocks(
         shards = asked.repartitionById(n_shards, "shard").groupBy("shard")
         blocks.hear(shards.applyInArrow(_answerer(number, step), _REPLY_SCHEMA))
 
-    added = StructType.fromDDL(results)
     schema = StructType([*rows.schema, *added]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -91,7 +130,7 @@ def rewrite_in_blocks(
         columns = {name: found[name] if name in found else block[name] for name in schema.names}
         return pa.table(columns).cast(arrow_schema)
 
-    return restore(blocks.replay(finish, schema), docs, *added.names)
+    return blocks.replay(finish, schema)
 
 
 class _Blocks(NamedTuple):

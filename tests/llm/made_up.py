@@ -60,6 +60,12 @@ def odd_docs() -> list[Doc]:
     ]
 
 
+def much_repeated_docs() -> list[Doc]:
+    """Short `odd_docs`, and many rows equal in both id and text that hold a passage of theirs."""
+    repeated = [(-20, f"{prose(3, 30)} {prose(10, 50)}"), (20, prose(2, 80)), (None, prose(11, 60))]
+    return odd_docs()[:17] + [*repeated, (None, None)] * 40
+
+
 def frame(spark: SparkSession, rows: list[tuple], n_columns: int = 2) -> DataFrame:
     """Rows of `doc_id` and `text`, and of `source` and `lang` as far as they go."""
     schema = pa.schema(_FIELDS[: len(rows[0]) if rows else n_columns])

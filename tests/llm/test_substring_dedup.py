@@ -6,7 +6,14 @@ from reelmood.llm.queries import repeated_passage_removal
 from reelmood.llm.substring_dedup import estimated_repeated, remove_repeated_passages
 from tests.compare import assert_matches_sql, in_order
 from tests.llm import brute_force
-from tests.llm.made_up import assert_clashes_survive, frame, odd_docs, prose, with_clashes
+from tests.llm.made_up import (
+    assert_clashes_survive,
+    frame,
+    much_repeated_docs,
+    odd_docs,
+    prose,
+    with_clashes,
+)
 
 
 def summary(rows) -> list[tuple]:
@@ -33,6 +40,13 @@ def test_odd_rows_match_brute_force(spark, options):
     assert {(row.doc_id, row.text) for row in rows if not row.n_removed} <= set(odd_docs())
 
 
+def test_much_repeated_rows_match_brute_force(spark):
+    docs = much_repeated_docs()
+    rows = remove_repeated_passages(with_clashes(frame(spark, docs)), block_bytes=16_000).collect()
+    assert summary(rows) == in_order(brute_force.without_repeated_passages(docs, 13))
+    assert_clashes_survive(rows)
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     docs = [(i, f"start{i}\n\n{prose(0, 5)}  end{i}\n") for i in range(300)]
     rows = remove_repeated_passages(frame(spark, docs), window=5, block_bytes=8000).collect()

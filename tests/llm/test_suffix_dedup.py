@@ -9,7 +9,14 @@ from reelmood.llm.queries import repeated_byte_removal
 from reelmood.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from tests.compare import in_order, rows_of
 from tests.llm import brute_force
-from tests.llm.made_up import assert_clashes_survive, frame, odd_docs, prose, with_clashes
+from tests.llm.made_up import (
+    assert_clashes_survive,
+    frame,
+    much_repeated_docs,
+    odd_docs,
+    prose,
+    with_clashes,
+)
 
 
 def summary(rows) -> list[tuple]:
@@ -49,6 +56,13 @@ def test_odd_rows_match_brute_force(spark, options):
     assert by_id[17] == ("", b"\xc3\xa9")
 
 
+def test_much_repeated_rows_match_brute_force(spark):
+    docs = much_repeated_docs()
+    rows = remove_repeated_bytes(with_clashes(frame(spark, docs)), block_bytes=16_000).collect()
+    assert summary(rows) == in_order(brute_force.without_repeated_bytes(docs, 200))
+    assert_clashes_survive(rows)
+
+
 @pytest.mark.parametrize("length, crowded_at", [(1, 9), (11, 8192), (16, 40), (23, 8192)])
 def test_two_letter_texts_match_brute_force(spark, length, crowded_at):
     draw = random.Random(length)
