@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.vantage_tree import Search, Vectors, arrange
+from reelmood.llm.vantage_tree import LEAF_SIZE, Search, Vectors, arrange
 from reelmood.operators.frames import ranked_within
-from reelmood.operators.joins import skew_join
+from reelmood.operators.joins import rows_per_key, skew_join
 from reelmood.runtime import materialize
 
 VALUES_PER_SHARD = 1 << 20
@@ -24,10 +24,11 @@ def build_index(embeddings: DataFrame, values_per_shard: int = VALUES_PER_SHARD)
     """Deal all vectors into shards of about so many components, and make each shard a tree.
 
     The index is an ordinary table, to be stored and searched any number of times: `dims`, `shard`,
-    `position`, `radius`, `vec_id` and `embedding`. Shards are chosen by id as well as by value, so
-    neither a dense region nor a much copied vector can crowd one.
+    `position`, `radius`, `vec_id`, `embedding` and the number of `copies` that an entry stands for.
+    Shards are chosen by id as well as by value, so neither a dense region nor a much copied vector
+    can crowd one, and a much repeated row is entered only once.
     """
-    sharded = _in_parts(_usable(embeddings), "shard", values_per_shard)
+    sharded = _in_parts(_counted(embeddings), "shard", values_per_shard)
     schema = sharded.schema.toNullable().add("position", "integer").add("radius", "double")
 
     def plant(shard: pa.Table) -> pa.Table:
@@ -66,7 +67,11 @@ def search_index(
             return pa.table({})
         shard = shard.sort_by("position")
         found = Search(_vectors(shard), shard["radius"].to_numpy(), _vectors(block), k, relaxation)
-        return pa.table(found.run(), ["query_id", "vec_id", "score"])
+        query_ids, positions, scores = found.run()
+        entries = shard.select(["vec_id", "copies"]).take(positions)
+        nearest = pa.table({"query_id": query_ids, "vec_id": entries["vec_id"], "score": scores})
+        listings = np.minimum(entries["copies"].to_numpy(), k)
+        return nearest.take(np.repeat(np.arange(len(nearest)), listings))
 
     task = ["dims", "shard", "block"]
     shards = _for_each_part(index, queries, "block").groupBy(task)
@@ -90,9 +95,18 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
 
 
+def _counted(embeddings: DataFrame) -> DataFrame:
+    """The usable rows with their `copies`. A look at the ids mostly spares them a shuffle."""
+    vectors, ids = _usable(embeddings), embeddings.select("vec_id").dropna()
+    if rows_per_key(ids, "vec_id", "rows").where(F.col("rows") > LEAF_SIZE).isEmpty():
+        return vectors.withColumn("copies", F.lit(1).cast("long"))
+    return vectors.groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
+
+
 def _in_parts(vectors: DataFrame, part: str, values_per_part: int) -> DataFrame:
     """Add `dims`, a hash `draw`, and a `part` number from 0 among the vectors of that size."""
-    vectors = vectors.withColumns({"dims": F.size("embedding"), "draw": F.xxhash64("*")})
+    draw = F.xxhash64("vec_id", "embedding")
+    vectors = vectors.withColumns({"dims": F.size("embedding"), "draw": draw})
     counts = vectors.groupBy("dims").agg(F.ceil(F.sum("dims") / values_per_part).alias("n_parts"))
     counted = skew_join(vectors, materialize(counts), "dims")
     return counted.withColumn(part, F.pmod("draw", "n_parts")).drop("n_parts")

@@ -56,14 +56,14 @@ class Search:
         self._tree, self._radii, self._queries, self._relaxation = tree, radii, queries, relaxation
         self._tree_squares, self._query_squares = _squares(tree.values), _squares(queries.values)
         self._distances = np.full((len(queries.ids), k), np.inf)
-        self._ids = np.zeros((len(queries.ids), k), np.int64)
+        self._positions = np.zeros((len(queries.ids), k), np.int64)
         self.compared = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query ids, row ids and distances found."""
+        """The query ids, positions in the tree and distances found."""
         self._visit(0, len(self._tree.ids), np.arange(len(self._queries.ids)))
         found = np.isfinite(self._distances)
-        return self._queries.ids[found.nonzero()[0]], self._ids[found], self._distances[found]
+        return self._queries.ids[found.nonzero()[0]], self._positions[found], self._distances[found]
 
     def _visit(self, start: int, stop: int, asking: np.ndarray) -> None:
         if not len(asking):
@@ -88,11 +88,10 @@ class Search:
         """Screen rows with one matrix product, and measure those that may be nearer exactly."""
         self.compared += len(asking) * (stop - start)
         queries, values = self._queries.values[asking], self._tree.values[start:stop]
-        ids = self._tree.ids[start:stop]
         squares = self._query_squares[asking, None] + self._tree_squares[start:stop]
         rough = (1 - _SLACK) * squares - 2 * queries @ values.T
         near = rough <= self._distances[asking, -1:] ** 2
-        near &= self._queries.ids[asking, None] != ids
+        near &= self._queries.ids[asking, None] != self._tree.ids[start:stop]
         rows, columns = near.nonzero()
         if not len(rows):
             return
@@ -102,10 +101,11 @@ class Search:
         improved = near.any(axis=1)
         asking, exact = asking[improved], exact[improved]
         distances = np.hstack([self._distances[asking], exact])
-        ids = np.hstack([self._ids[asking], np.broadcast_to(ids, exact.shape)])
-        best = np.lexsort((ids, distances))[:, : self._ids.shape[1]]
+        compared = np.broadcast_to(np.arange(start, stop), exact.shape)
+        positions = np.hstack([self._positions[asking], compared])
+        best = np.lexsort((self._tree.ids[positions], distances))[:, : self._positions.shape[1]]
         self._distances[asking] = np.take_along_axis(distances, best, axis=1)
-        self._ids[asking] = np.take_along_axis(ids, best, axis=1)
+        self._positions[asking] = np.take_along_axis(positions, best, axis=1)
 
 
 def _middle(start: int, stop: int) -> int:

@@ -47,6 +47,16 @@ def test_factor_one_is_exact_with_ties_copies_and_odd_vectors(spark):
     assert_rows_equal(rows_of(found), nearest(usable, queries, 7))
 
 
+def test_a_much_repeated_row_is_indexed_once_and_listed_as_often_as_it_fits(spark):
+    line = [(i, [1.0 + i, 2.0]) for i in range(100)]
+    rows = line + [line[3]] * 200 + [line[41]] * 2
+    table = spark.createDataFrame(rows, SCHEMA)
+    index = materialize(build_index(table))
+    assert index.count() == len(line)
+    found = search_index(index, table.where("vec_id % 20 = 0"), k=7, relaxation=1)
+    assert_rows_equal(rows_of(found), nearest(rows, line[::20], 7))
+
+
 def test_a_greater_factor_prunes_more_and_bounds_the_error():
     values = np.random.default_rng(0).normal(size=(20_000, 6))
     order, radii = arrange(values)
