@@ -13,7 +13,6 @@ from reelmood.functions import arrow_text
 from reelmood.functions.random import uniform_draw
 from reelmood.functions.sentiment import POSITIVE
 from reelmood.models.base import SentimentModel
-from reelmood.operators.frames import in_memory, ranked_within
 from reelmood.operators.joins import rows_per_key, skew_join
 from reelmood.runtime import materialize
 from reelmood.schemas import CLASS
@@ -94,55 +93,59 @@ def sampled_positive_share(
 ) -> DataFrame:
     """Per release year, the share of positive facts in a uniform sample of `size` of them.
 
-    The draw works on the columns other than the text. Texts are read once, and only those of drawn
-    rows are looked at: a second draw picks among rows that differ in nothing else. The sample
-    depends on the rows' values alone, not on their order or files.
+    The draw narrows in three steps, each of which shuffles only what the one before has chosen:
+    films by their numbers of facts, their reviews by the columns other than the text, and texts
+    among rows that differ in nothing else. The sample depends on the rows' values alone, not on
+    their order or files.
     """
     narrow = (name for name in dim_reviews.columns if name != "text")
-    reviews = dim_reviews.withColumn("key", F.xxhash64(*narrow))
+    reviews = dim_reviews.select("film_id", F.xxhash64(*narrow).alias("key"), "text")
     years = dim_films.groupBy("film_id", F.year("date_id").alias("year")).agg(
         F.count("*").alias("film_rows")
     )
-    place, copies = ["year", "film_id", "key"], F.col("film_rows") * F.col("count")
-    facts = skew_join(reviews.groupBy("film_id", "key").count(), years, "film_id")
-    waiting = _with_waiting_times(facts, place, copies, F.lit(size), seed)
-    drawn = ranked_within(waiting, "year", ["time", *place], size).groupBy(*place, "film_rows")
-    # At most `size` short rows for each calendar year.
-    drawn = F.broadcast(in_memory(drawn.agg(F.count("*").alias("wanted"))))
-
-    texts = reviews.join(drawn, ["film_id", "key"]).groupBy(*drawn.columns, "text").count()
-    waiting = _with_waiting_times(texts, [*place, "text"], copies, F.col("wanted"), seed + 1)
-    turn = F.row_number().over(Window.partitionBy(place).orderBy("time", "text"))
-    chosen = waiting.withColumn("turn", turn).where(F.col("turn") <= size)
-    chosen = chosen.where(F.col("turn") <= F.col("wanted")).select("year", "text")
+    films = skew_join(years, rows_per_key(reviews, "film_id", "count"), "film_id")
+
+    drawn = _draw(films.withColumn("wanted", F.lit(size)), ["year"], "film_id", size, seed)
+    for chosen, unit in ((["film_id"], "key"), (["film_id", "key"], "text")):
+        # At most `size` short rows for each calendar year are broadcast.
+        units = reviews.join(F.broadcast(drawn), chosen).groupBy(*drawn.columns, unit).count()
+        drawn = _draw(units, ["year", *chosen], unit, size, seed)
+
+    positive = F.sum(F.col("wanted") * (F.col(CLASS) == POSITIVE).cast("int"))
     sample = (
-        model.classify(chosen)
+        model.classify(drawn.select("year", "wanted", "text"))
         .groupBy("year")
         .agg(
-            F.count("*").alias("sampled_rows"),
-            F.avg((F.col(CLASS) == POSITIVE).cast("int")).alias("positive_share"),
+            F.sum("wanted").alias("sampled_rows"),
+            (positive / F.sum("wanted")).alias("positive_share"),
         )
     )
-    per_film = skew_join(years, rows_per_key(dim_reviews, "film_id", "count"), "film_id")
-    return per_film.groupBy("year").agg(F.sum(copies).alias("fact_rows")).join(sample, "year")
+    return films.groupBy("year").agg(F.sum(_facts()).alias("fact_rows")).join(sample, "year")
 
 
-def _with_waiting_times(
-    rows: DataFrame, identity: list[str], copies: Column, at_most: Column, seed: int
-) -> DataFrame:
-    """A row with its `time` for each of the earliest of the `copies` that a row stands for.
+def _facts() -> Column:
+    return F.col("film_rows") * F.col("count")
 
-    Every copy gets an exponential waiting time, so the earliest are a uniform draw without
-    replacement. Only a row's first `at_most` can win, and their times are sums of gaps that can be
-    generated directly.
-    """
 
-    def gap(turn: Column) -> Column:
-        return -F.log(uniform_draw(*identity, turn, seed=seed)) / (copies - turn)
+def _draw(units: DataFrame, group: list[str], unit: str, size: int, seed: int) -> DataFrame:
+    """Draw the facts `wanted` of each `group`, at most `size`, and count them for each `unit`.
 
-    def add_next(times: Column, turn: Column) -> Column:
-        return F.array_append(times, F.element_at(times, -1) + gap(turn))
+    Every fact gets an exponential waiting time, so the earliest are a uniform draw without
+    replacement. A unit's times are sums of gaps that can be generated in order, and only a unit
+    whose first time is among the earliest needs any further ones.
+    """
 
-    first, count = F.array(gap(F.lit(0))), F.least(copies, at_most)
-    several = F.aggregate(F.sequence(F.lit(1), count - 1), first, add_next)
-    return rows.withColumn("time", F.explode(F.when(count == 1, first).otherwise(several)))
+    def gap(turn: Column) -> Column:
+        return -F.log(uniform_draw(*group, unit, turn.cast("long"), seed=seed)) / (_facts() - turn)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(group).orderBy("time", unit))
+        # Spark applies the constant limit in every task, before the shuffle.
+        placed = rows.withColumn("place", place).where(F.col("place") <= size)
+        return placed.where(F.col("place") <= F.col("wanted"))
+
+    contenders = earliest(units.withColumn("time", gap(F.lit(0))))
+    turns = F.sequence(F.lit(0), F.least(_facts() - 1, F.col("wanted") - F.col("place")))
+    time = F.sum(gap(F.col("turn"))).over(Window.partitionBy(*group, unit).orderBy("turn"))
+    winners = earliest(contenders.withColumn("turn", F.explode(turns)).withColumn("time", time))
+    return winners.groupBy(*group, unit, "film_rows").agg(F.count("*").alias("wanted"))

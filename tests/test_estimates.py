@@ -103,3 +103,14 @@ def test_copies_are_drawn_like_other_rows_and_only_the_sample_is_scored(spark, t
     )
     assert first == shuffled == [(2019, 30_000, 400, pytest.approx(1 / 3, abs=0.08))]
     assert model.rows_scored <= 2 * 400
+
+
+def test_films_are_drawn_in_proportion_to_their_facts(spark, tiny_dir):
+    # Film 0 is listed four times, so its 500 good reviews are a quarter of the 8,000 facts.
+    film_id = F.greatest("id", F.lit(0)).cast("string").alias("film_id")
+    films = spark.range(-3, 6001).select(film_id, F.to_date(F.lit("2019-05-01")).alias("date_id"))
+    text = F.when(F.col("id") <= 0, "good").otherwise("bad").alias("text")
+    reviews = spark.range(-499, 6001).select(F.col("id").alias("review_id"), film_id, text)
+    model = Dataset(spark, tiny_dir).word_model
+    found = rows_of(estimates.sampled_positive_share(films, reviews, model, size=1000))
+    assert found == [(2019, 8000, 1000, pytest.approx(1 / 4, abs=0.05))]
