@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -58,6 +58,20 @@ def track_changes(
     )
 
 
+def this_batch() -> Column:
+    """A mark that tells a batch's rows from the earlier ones in an aggregate's state.
+
+    Spark fixes the current time once for each batch, and keeps it when the batch is run again.
+    """
+    return F.current_timestamp()
+
+
+def signed_changes(rows: DataFrame, before: Column, after: Column) -> DataFrame:
+    """The fields of struct `before` with `change` -1, and of `after` with 1. Null gives no row."""
+    sides = before.withField("change", F.lit(-1)), after.withField("change", F.lit(1))
+    return rows.select(F.inline(F.array(*sides))).where(F.isnotnull("change"))
+
+
 def with_film_columns(reviews: DataFrame, per_film: DataFrame) -> DataFrame:
     """Join a stream to a table with one row per `movie_id`, keeping the reviews of other films.
 

@@ -6,22 +6,17 @@ outcome does not depend on the order of arrival. Every row must have its `fetche
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmood.functions.sentiment import NEGATIVE, POSITIVE
 from reelmood.models.base import SentimentModel
+from reelmood.runtime import materialize
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Runner
-from reelmood.streaming.retraction import adjusted, track_changes, with_film_columns
-
-_NO_YEAR = -(2**31)
+from reelmood.streaming.retraction import adjusted, signed_changes, this_batch, with_film_columns
 
 
 class CurrentReviews:
@@ -49,10 +44,17 @@ class CurrentReviews:
 
 
 class YearlySentiment:
-    """The verdicts of the current reviews, by the year of their film's first release."""
+    """The verdicts of the current reviews, by the year of their film's first release.
+
+    A verdict is a year and a class. A streaming aggregate finds each review's current one, but
+    cannot tell which it replaced. As long as a review's versions agree, any earlier one tells
+    that. Once they disagree, the counted verdict is noted in a table of such disputed reviews,
+    which holds no texts and is read only by a batch that brings one of them again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._series = Table(spark, f"{path}/series")
+        self._disputed = KeyedTable(spark, f"{path}/disputed", ["review_id"])
 
     def start(
         self, reviews: DataFrame, dim_films: DataFrame, model: SentimentModel, runner: Runner
@@ -61,33 +63,38 @@ class YearlySentiment:
         years = dim_films.groupBy(F.col("film_id").cast("bigint").alias("movie_id")).agg(
             F.year(F.min("date_id")).alias("year")
         )
-        # Without nulls, and in order of precedence, so that versions compare as plain tuples.
-        versions = with_film_columns(_scored(reviews, model), years).select(
-            "review_id",
-            F.col("fetched_at").cast("string"),
-            F.coalesce(F.concat(F.lit(" "), "content"), F.lit("")).alias("content"),
-            F.isnotnull("movie_id").alias("has_film"),
-            F.coalesce("movie_id", F.lit(0)).alias("movie_id"),
-            F.coalesce("year", F.lit(_NO_YEAR)).alias("year"),
-            CLASS,
+        versions = with_film_columns(_scored(reviews, model), years).withColumns(
+            {"batch": this_batch(), "verdict": F.struct("year", CLASS)}
         )
-        state, change = versions.drop("review_id").schema, f"year int, {CLASS} int, change long"
-        changes = track_changes(versions, _newest_of_each, _supersede, state.toDDL(), change)
-        return runner.start_stateful(changes, self._apply, "append")
+        return runner.start_stateful(_verdicts(versions), self._apply, "update")
 
     def read(self) -> DataFrame:
         return self._series.read()
 
     def _apply(self, batch: Batch) -> None:
-        change, verdict = F.col("change"), F.col(CLASS)
-        changes = batch.rows.where(F.col("year") != _NO_YEAR).select(
+        reviews = materialize(batch.rows.where(F.isnull("earlier") | F.col("disputed")))
+        signed = signed_changes(self._as_counted(reviews), F.col("earlier"), F.col("verdict"))
+        change, verdict = F.col("change").cast("bigint"), F.col(CLASS)
+        changes = signed.where(F.isnotnull("year")).select(
             "year",
             change.alias("review_count"),
             F.when(verdict == POSITIVE, change).otherwise(0).alias("positives"),
             F.when(verdict == NEGATIVE, change).otherwise(0).alias("negatives"),
             (change * verdict).alias("sentiment"),
         )
+        # The series goes first: after a crash, it must still find the verdicts it has to withdraw.
         batch.replace(self._series, adjusted(self._series, "year", changes))
+        batch.upsert(self._disputed, reviews.where("disputed").select("review_id", "verdict"))
+
+    def _as_counted(self, reviews: DataFrame) -> DataFrame:
+        """`reviews`, with `earlier` being the very verdict that the series holds of each."""
+        in_doubt = F.col("disputed") & F.isnotnull("earlier")
+        if not self._disputed.exists() or reviews.where(in_doubt).isEmpty():
+            return reviews
+        noted = self._disputed.read().withColumnRenamed("verdict", "noted")
+        found = reviews.where(in_doubt).join(noted, "review_id", "left")
+        settled = found.withColumn("earlier", F.coalesce("noted", "earlier")).drop("noted")
+        return reviews.where(~in_doubt).unionByName(settled)
 
 
 def _scored(reviews: DataFrame, model: SentimentModel) -> DataFrame:
@@ -95,17 +102,17 @@ def _scored(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     return model.predict(keyed, "content")
 
 
-def _newest_of_each(versions: pa.Table) -> pa.Table:
-    ranked = versions.sort_by([(name, "descending") for name in versions.column_names])
-    ids = ranked["review_id"]
-    return ranked.filter(np.append(True, ids[1:].to_numpy() != ids[:-1].to_numpy()))
-
+def _verdicts(versions: DataFrame) -> DataFrame:
+    """Each review's current `verdict`, one from an `earlier` batch if any, and if it is `disputed`.
 
-def _supersede(current: tuple | None, arrived: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
-    """Versions end in their year and class. One that comes again takes its film's present year."""
-    newest = max(arrived)
-    if current is None:
-        return newest, [(*newest[-2:], 1)]
-    if newest[:-2] < current[:-2] or newest == current:
-        return current, []
-    return newest, [(*current[-2:], -1), (*newest[-2:], 1)]
+    Of equal versions the later batch's wins, so one that comes again takes its film's present year.
+    """
+    newest = F.max(F.struct("fetched_at", "content", "movie_id", "batch", "verdict"))
+    # Both ends are kept, since the clock may have been set back between two batches.
+    first, last = (end(F.struct("batch", "verdict")) for end in (F.min, F.max))
+    earlier = (F.when(end["batch"] != this_batch(), end["verdict"]) for end in (first, last))
+    return versions.groupBy("review_id").agg(
+        newest["verdict"].alias("verdict"),
+        F.coalesce(*earlier).alias("earlier"),
+        (F.min("verdict") != F.max("verdict")).alias("disputed"),
+    )

@@ -185,3 +185,32 @@ def test_a_batch_reads_none_of_the_history_and_state_is_on_disk(spark, tmp_path,
     assert sum(opened) < 10
     partitions = list(tmp_path.glob("work/checkpoint/state/0/[0-9]*"))
     assert len(partitions) == 2 and all(any(path.glob("*.changelog")) for path in partitions)
+
+
+def _deliver_reviews(folder, number, rows):
+    (folder / "reviews.parquet").mkdir(exist_ok=True)
+    names = "id", "movie_id", "content", "fetched_at"
+    table = made_up.arrow_table("reviews", [dict(zip(names, row, strict=True)) for row in rows])
+    pq.write_table(table, folder / "reviews.parquet" / f"{number}.parquet")
+
+
+def _state_operators(spark, folder):
+    operators = spark.read.format("state-metadata").load(f"{folder}/checkpoint")
+    return {row.operatorName for row in operators.collect()}
+
+
+def test_a_review_edited_back_and_forth_counts_once_without_python_state(spark, tmp_path):
+    query, work = queries.stream_year_sentiment, f"{tmp_path}/work"
+    folder = made_up.write_tables(tmp_path, made_up.tiny_tables(), skip=["reviews"])
+    # Made-up edits: one flips, comes late, leaves its year and returns; the other breaks ties.
+    batches = [
+        [("a", 1, "good", 2), ("b", 1, "bad", 1)],
+        [("a", 3, "bad", 3), ("a", 1, "bad", 4), ("b", 1, "bad", 1)],
+        [("a", 3, "good", 1), ("b", 1, "good", 1), ("b", 3, None, 1)],
+        [("a", None, "good", 5), ("b", 3, "good", 1)],
+        [("a", 1, "good", 6), ("b", None, "good", 1)],
+    ]
+    for number, rows in enumerate(batches):
+        _deliver_reviews(tmp_path, number, [(*row, datetime(2021, 1, day)) for *row, day in rows])
+        assert_matches_sql(query(spark, folder, work, state_partitions=2), query, folder)
+    assert _state_operators(spark, work) == {"stateStoreSave"}
