@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmood.functions.sentiment import NEGATIVE, verdict_counts
+from reelmood.functions.sentiment import verdict_counts
 from reelmood.models.base import SentimentModel
 from reelmood.operators.rankings import RANKING_SIZE, best_and_worst
 from reelmood.schemas import CLASS
 from reelmood.sources.stored import KeyedTable, Table
 from reelmood.streaming.batches import Batch, Runner
-from reelmood.streaming.retraction import adjusted, track_changes, with_film_columns
+from reelmood.streaming.retraction import adjusted, signed_changes, this_batch, with_film_columns
 
 
 class FilmRankings:
@@ -34,22 +31,19 @@ class FilmRankings:
     ) -> StreamingQuery:
         films = dim_films.select(F.col("film_id").cast("bigint").alias("movie_id")).distinct()
         verdicts = model.classify(reviews.where(F.isnotnull("id")), "content")
+        # Rows of unknown films count for no film, but their class still holds for their id.
         arrived = with_film_columns(verdicts, films.withColumn("known", F.lit(True))).select(
             F.col("id").alias("review_id"),
             CLASS,
-            F.isnotnull("known").alias("known"),
-            F.coalesce("movie_id", F.lit(0)).alias("movie_id"),
+            F.when(F.col("known"), F.col("movie_id")).alias("movie_id"),
         )
-        state = f"{CLASS} int, films array<long>"
-        change = "movie_id long, review_count long, sentiment long"
-        changes = track_changes(arrived, _distinct, _count_review, state, change)
 
         def handle(batch: Batch) -> None:
             batch.replace(self._totals, adjusted(self._totals, "movie_id", batch.rows))
             rankings = best_and_worst(self._totals.read(), "movie_id", self._size)
             batch.replace(self._rankings, rankings)
 
-        return runner.start_stateful(changes, handle, "append")
+        return runner.start_stateful(_film_changes(arrived), handle, "update")
 
     def read(self) -> DataFrame:
         return self._rankings.read()
@@ -79,18 +73,21 @@ class DailySentiment:
         return self._days.read()
 
 
-def _distinct(rows: pa.Table) -> pa.Table:
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
-
+def _film_changes(arrived: DataFrame) -> DataFrame:
+    """What each batch adds to the films' `review_count` and `sentiment`.
 
-def _count_review(state: tuple | None, arrived: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
-    """Rows of unknown films count for no film, but their class still holds for their id."""
-    before, counted = state or (NEGATIVE, [])
-    greatest, films = before, set(counted)
-    for verdict, known, movie_id in arrived:
-        greatest = max(greatest, verdict)
-        if known:
-            films.add(movie_id)
-    added = [(movie_id, 1, greatest) for movie_id in films.difference(counted)]
-    raised = [(movie_id, 0, greatest - before) for movie_id in counted if greatest > before]
-    return (greatest, sorted(films)), added + raised
+    Repeats are dropped first, so a review's state lists each of its films at most once per class.
+    """
+    reviews = arrived.dropDuplicates().withColumn("batch", this_batch()).groupBy("review_id")
+    seen = reviews.agg(F.collect_list(F.struct("movie_id", CLASS, "batch")).alias("sightings"))
+    earlier = F.filter("sightings", lambda sighting: sighting["batch"] != this_batch())
+    return signed_changes(seen, _counted(earlier), _counted(F.col("sightings"))).select(
+        F.explode("films").alias("movie_id"),
+        F.col("change").cast("bigint").alias("review_count"),
+        (F.col("change") * F.col(CLASS)).cast("bigint").alias("sentiment"),
+    )
+
+
+def _counted(sightings: Column) -> Column:
+    films = F.array_distinct(F.array_compact(sightings["movie_id"]))
+    return F.struct(films.alias("films"), F.array_max(sightings[CLASS]).alias(CLASS))

@@ -1,20 +1,14 @@
 """Keeping totals right when an arriving row changes what an earlier one said.
 
-Spark's keyed state remembers what each review id contributes. When that changes, the stream emits
-the old contribution with `change` -1 and the new one with `change` 1, and totals just add these up.
-A batch looks up only its own ids, so its cost does not grow with the stream's history.
+A streaming aggregate keeps each review id's state. For the ids of a batch, the old contribution is
+emitted with `change` -1 and the new one with `change` 1, and totals just add these up. The
+aggregates are built-in ones, since state kept by a Python function costs milliseconds for every id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from reelmood.operators.frames import union_all
 from reelmood.sources.stored import Table
@@ -23,40 +17,6 @@ MAX_BROADCAST_FILMS = 2_000_000
 
 _SALTS = 16
 
-# From a key's state, if any, and its new rows: its next state and the changes that follow.
-Transition = Callable[[tuple | None, Iterator[tuple]], tuple[tuple, list[tuple]]]
-
-
-def track_changes(
-    rows: DataFrame,
-    thin: Callable[[pa.Table], pa.Table],
-    transition: Transition,
-    state_schema: str,
-    change_schema: str,
-) -> DataFrame:
-    """The stream of changes that `transition` makes of each review's `rows`.
-
-    The first column is `review_id`, and `transition` sees the others, which must not be null. Each
-    task first passes its rows through `thin`, so a much repeated id is no burden on its partition.
-    """
-    names = StructType.fromDDL(change_schema).names
-
-    def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from thin(pa.table(batch)).to_batches()
-
-    def step(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        arrived = (tuple(row[1:]) for frame in arrivals for row in frame.to_numpy().tolist())
-        after, changes = transition(state.get if state.exists else None, arrived)
-        state.update(after)
-        if changes:
-            yield pd.DataFrame(changes, columns=names)
-
-    by_review = rows.mapInArrow(thin_batches, rows.schema.toNullable()).groupBy("review_id")
-    return by_review.applyInPandasWithState(
-        step, change_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def this_batch() -> Column:
     """A mark that tells a batch's rows from the earlier ones in an aggregate's state.

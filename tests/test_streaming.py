@@ -214,3 +214,18 @@ def test_a_review_edited_back_and_forth_counts_once_without_python_state(spark,
         _deliver_reviews(tmp_path, number, [(*row, datetime(2021, 1, day)) for *row, day in rows])
         assert_matches_sql(query(spark, folder, work, state_partitions=2), query, folder)
     assert _state_operators(spark, work) == {"stateStoreSave"}
+
+
+def test_a_redelivery_raises_all_its_films_without_python_state(spark, tmp_path):
+    query, work = queries.stream_film_rankings, f"{tmp_path}/work"
+    folder = made_up.write_tables(tmp_path, made_up.tiny_tables(), skip=["reviews"])
+    # Made-up deliveries. Film 99 is unknown, but its text still raises the review's class.
+    batches = [
+        [("a", 1, "bad"), ("a", 2, "bad"), ("b", None, "good")] * 50,
+        [("a", 1, "bad"), ("a", 99, "good"), ("b", 1, "bad")],
+        [("a", 1, "good"), ("a", 3, "bad"), ("b", 1, "bad")],
+    ]
+    for number, rows in enumerate(batches):
+        _deliver_reviews(tmp_path, number, [(*row, datetime(2021, 1, 1)) for row in rows])
+        assert_matches_sql(query(spark, folder, work, state_partitions=2), query, folder)
+    assert _state_operators(spark, work) == {"dedupe", "stateStoreSave"}
