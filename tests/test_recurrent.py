@@ -8,10 +8,10 @@ import pytest
 from pyspark import SparkContext
 
 from reelmood.dataset import Dataset
-from reelmood.models import examples, queries
+from reelmood.models import examples, queries, recurrent_training
 from reelmood.models.averaging import average_over_tasks
 from reelmood.models.evaluation import metrics
-from reelmood.models.lstm import Network, backpropagate, initial_network
+from reelmood.models.lstm import Network, Workspace, backpropagate, initial_network
 from reelmood.models.recurrent_training import RecurrentSettings, train_recurrent
 from reelmood.models.rmsprop import RMSprop
 from reelmood.models.sequence_model import LAYER_COLUMNS, SequenceModel
@@ -82,6 +82,28 @@ def test_gradients_equal_finite_differences(dropout):
             assert gradient[place] == pytest.approx((above - loss()) / 1e-6, abs=1e-4)
 
 
+def test_a_batch_steps_only_its_own_words_and_equals_a_step_over_all(monkeypatch):
+    options, workspace = replace(SMALL, vocab_size=1000), Workspace()
+    own, whole = (recurrent_training._State.initial(options) for _ in range(2))
+    labels, stepped, step = np.array([0, 1]), [], RMSprop.step
+
+    def counting(optimizer, weights, *rest):
+        stepped.append(len(weights))
+        step(optimizer, weights, *rest)
+
+    monkeypatch.setattr(RMSprop, "step", counting)
+    batches = [[[7, 0], [999, 7]], [[3, 4, 5], [5, 5, 1]], [[0], [0]], [[999], [0]]]
+    for ids in map(np.array, batches):
+        draws, same_draws = np.random.default_rng(1), np.random.default_rng(1)
+        found = recurrent_training._train_batch(own, ids, labels, options, draws, workspace)
+        expected, gradient = backpropagate(whole.network, ids, labels, options.dropout, same_draws)
+        for parts in zip(whole.network, whole.mean_squares, gradient, strict=True):
+            step(options.optimizer, *parts)
+        np.testing.assert_array_equal(found, expected)
+        np.testing.assert_array_equal(own.vector, whole.vector)
+    assert max(stepped) == 4 * options.units
+
+
 def test_any_predictor_over_padded_ids_can_score_the_facts(spark, tiny_dir):
     def load_contrarian():
         return lambda ids: np.where((ids == 2).any(axis=1)[:, None], [0.0, 1.0], [0.5, 0.5])
