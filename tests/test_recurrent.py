@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from reelmood.models.store import load_model, save_model
 from reelmood.models.vocabulary import Tokenizer
 from reelmood.operators.queries import top_films_recurrent
 from reelmood.operators.star import DerivedStar
+from reelmood.plans import build
 from reelmood.plans.queries import recurrent_classifier_train, recurrent_warehouse_build
 from reelmood.plans.warehouse import Warehouse
 from reelmood.schemas import CAST_FACTS, CLASS, FILM_FACTS
@@ -185,3 +187,20 @@ def test_a_network_trained_on_the_archives_scores_both_facts(spark, large_dir, t
     cast_rows = sum(row.fact_rows for row in found if row.table_name == CAST_FACTS)
     assert cast_rows == by_words.cast_facts.count()
     assert any((tmp_path / "reports").iterdir())
+
+
+def test_staging_loads_once_and_beside_the_training(spark, odd_dir, tmp_path, monkeypatch):
+    loaded, load, train = Event(), build.load_staging, build.train_from_archives
+
+    def load_and_tell(*arguments):
+        load(*arguments)
+        loaded.set()
+
+    def train_and_wait(*arguments):
+        train(*arguments)
+        assert loaded.wait(120)
+
+    monkeypatch.setattr(build, "load_staging", load_and_tell)
+    monkeypatch.setattr(build, "train_from_archives", train_and_wait)
+    recurrent_warehouse_build(spark, odd_dir, str(tmp_path), replace(SMALL, epochs=1))
+    assert Warehouse(spark, f"{tmp_path}/warehouse").staging.manifest.superseded_folders() == []
